@@ -15,6 +15,7 @@ from pairgauge.schema import (
     NAME_COLUMNS,
     PAIR_COLUMNS,
     ROW_ID,
+    THRESHOLDS,
     TRUTH_TABLE,
 )
 
@@ -46,7 +47,6 @@ class MatchRule:
 
 
 STANDARD_RULE = MatchRule()
-THRESHOLDS = tuple(field.name for field in fields(MatchRule))
 
 # The names under which the digits of a mismatch code are reported, by position.
 DEFAULT_LOOKUP = (

@@ -6,9 +6,9 @@ from dataclasses import asdict
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pairgauge.config import STANDARD_RULE, THRESHOLDS, MatchRule
+from pairgauge.config import STANDARD_RULE, MatchRule
 from pairgauge.functions.values import all_of, holds
-from pairgauge.schema import MATCHED, NOT_MATCHED
+from pairgauge.schema import MATCHED, NOT_MATCHED, THRESHOLDS
 
 # Thresholds that a score has to exceed; it only has to reach the others.
 STRICT_THRESHOLDS = ("er_score_min", "address_line_score")

@@ -12,7 +12,7 @@ from pairgauge.functions.values import all_of
 from pairgauge.operators.sides import Side
 from pairgauge.schema import CODE, SIDE_FLAG, VALIDATION_STATUS
 
-_LEFT, _RIGHT = Side("left"), Side("right")
+_LEFT, _RIGHT = Side("_left"), Side("_right")
 
 
 def diff_tables(left: DataFrame, right: DataFrame, key_columns: str | Iterable[str]) -> DataFrame:

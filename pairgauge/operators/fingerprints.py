@@ -20,6 +20,11 @@ def joined_text(names: Iterable[str], separator: str = "-") -> Column:
     return F.array_join(values, separator, "")
 
 
+def fingerprint(names: Iterable[str], separator: str = "-") -> Column:
+    """The MD5 of ``joined_text``, in lower-case hex."""
+    return F.md5(joined_text(names, separator))
+
+
 def with_fingerprint(
     table: DataFrame | str,
     key_columns: str | Iterable[str],
@@ -41,6 +46,6 @@ def with_fingerprint(
     return rows.withColumns(
         {
             KEY_TEXT: joined_text(column_list(key_columns), separator),
-            FINGERPRINT: F.md5(joined_text(hashed, separator)),
+            FINGERPRINT: fingerprint(hashed, separator),
         }
     )

@@ -1,29 +1,32 @@
 """Joins for tables in which one key may hold a large share of the rows.
 
-Adaptive execution splits a hot key over many tasks only in a one-sided join whose inputs both come
-straight from a shuffle. These operators keep to that shape. None of them forces a broadcast: Spark
-chooses one when it finds a side small enough.
+Adaptive execution splits a hot key over many tasks only in an inner or one-sided join whose inputs
+both come straight from a shuffle. These operators keep to that shape. None of them forces a
+broadcast: Spark chooses one when it finds a side small enough, and shuffles otherwise.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pairgauge.functions.values import all_of
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: Sequence[str] | Mapping[str, str], how: str = "left"
 ) -> DataFrame:
-    """Join ``rows``, where keys may be hot, to a ``table`` that has one row per key.
+    """Join ``rows``, where keys may be hot, to a ``table`` that has few rows per key.
 
     ``on`` names the key columns, or maps their names in ``rows`` to those in ``table``. Null keys
     equal each other. The result has the columns of ``rows`` and the other columns of ``table``.
     """
     pairs = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
-    # Packing the key hides that the table may already be partitioned by it. Spark would use that
-    # to skip the table's shuffle, and could then no longer split the hot keys of the other side.
-    packed = table.withColumn("_key", _packed(list(pairs.values()))).drop(*pairs.values())
-    return rows.join(packed, _packed(list(pairs)) == F.col("_key"), how).drop("_key")
+    hidden = {name: f"_key_{name}" for name in pairs.values()}
+    # Null-safe keys also hide that the table may already be partitioned by them. Spark would use
+    # that to skip the table's shuffle, and could then no longer split the other side's hot keys.
+    same_key = all_of(F.col(own).eqNullSafe(F.col(hidden[other])) for own, other in pairs.items())
+    return rows.join(table.withColumnsRenamed(hidden), same_key, how).drop(*hidden.values())
 
 
 def absent_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,14 +34,6 @@ def absent_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataF
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
-def outer_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """A full outer join of ``rows``, where keys may be hot, and a ``table`` with few rows per key.
-
-    Spark cannot split a full outer join, so this is a left join plus the rest of the table.
-    """
-    rest = table.join(rows.select(key).distinct(), key, "left_anti")
-    return rows.join(table, key, "left").unionByName(rest, allowMissingColumns=True)
-
-
-def _packed(names: Sequence[str]) -> Column:
-    return F.struct(*(F.col(name).alias(f"part{index}") for index, name in enumerate(names)))
+def present_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows, repeats included, whose key is in ``other``. Keys may be hot on both sides."""
+    return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")

@@ -12,23 +12,32 @@ from pairgauge.functions.values import column
 class Side:
     """One side of a comparison. Calling it with a column's plain name gives that side's column."""
 
-    label: str
+    suffix: str
 
     def name(self, plain: str) -> str:
-        return f"{plain}_{self.label}"
+        return plain + self.suffix
 
     def __call__(self, plain: str) -> Column:
         return column(self.name(plain))
 
     def tag(self, rows: DataFrame, names: Iterable[str] | None = None) -> DataFrame:
-        """Add this side's suffix to the given columns, by default to all."""
+        """Add this side's suffix to the given columns, by default to all.
+
+        Tag before deriving a column from many others, such as a fingerprint. Spark restates what it
+        knows of a derived column for every subset of its renamed inputs, which is exponential.
+        """
         tagged = set(rows.columns if names is None else names)
         return rows.toDF(*(self.name(name) if name in tagged else name for name in rows.columns))
 
+    def untag(self, rows: DataFrame) -> DataFrame:
+        """Take this side's suffix off the columns that end in it."""
+        return rows.toDF(*(name.removesuffix(self.suffix) for name in rows.columns))
+
     def plain(self, *names: str) -> list[Column]:
         """This side's columns under their plain names, for a ``select``."""
         return [self(name).alias(name) for name in names]
 
 
-ER = Side("er")
-TRUTH = Side("truth")
+PLAIN = Side("")
+ER = Side("_er")
+TRUTH = Side("_truth")

@@ -7,26 +7,33 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pairgauge.config import STANDARD_RULE, THRESHOLDS, MatchRule
+from pairgauge.config import STANDARD_RULE, MatchRule
 from pairgauge.functions.confusion import COUNTS, ratios
 from pairgauge.functions.rule import decide, is_match, rule_tests, tested_column
 from pairgauge.functions.values import holds, literal_rows
 from pairgauge.operators.reshape import one_row_each, union_all
 from pairgauge.operators.sides import ER
 from pairgauge.plans.pairs import on_both_sides, pair_up, read_audit_inputs
-from pairgauge.schema import ER_STATUS, ERROR_CLASS, MATCHED, RULE_SET_TABLE, SCORES, TRUTH_STATUS
+from pairgauge.schema import (
+    ER_STATUS,
+    ERROR_CLASS,
+    MATCHED,
+    RULE_SET_TABLE,
+    RULE_SET_TYPES,
+    SCORES,
+    THRESHOLDS,
+    TRUTH_STATUS,
+)
 from pairgauge.sources.tables import read_table
 
 # The most rule sets that are written into the plan of one pass over the pairs.
 RULES_PER_PASS = 512
 
-RULE_SET_TYPES = {"rule_set": "string", **dict.fromkeys(THRESHOLDS, "double")}
-
 
 def decide_under_each(
     pairs: DataFrame, rule_sets: DataFrame, rules_per_pass: int = RULES_PER_PASS
 ) -> DataFrame:
-    """Each pair once per rule set, with its ``rule_set``, thresholds and whether it is ``accepted``.
+    """Each pair once per rule set, with ``rule_set``, thresholds and whether it is ``accepted``.
 
     The rule sets travel as constants, a bounded number per pass, and the multiplied rows exist
     only inside the task that aggregates them.

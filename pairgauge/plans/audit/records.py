@@ -2,7 +2,8 @@
 
 The latest row of each matcher pair meets every truth row with the same composite key. The
 matcher's side therefore has few rows per key, while the truth may have any number: it is the side
-that Spark splits when a key is hot.
+that Spark splits when a key is hot. A full outer join could not be split, which is why the extra
+records come from an anti join of their own that reads only the truth's keys.
 """
 
 from collections.abc import Sequence
@@ -12,23 +13,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairgauge.config import DEFAULT_CONFIG, AuditConfig
-from pairgauge.functions.codes import (
-    code_status,
-    decoded,
-    mismatch_code,
-    mismatch_type,
-    side_flag,
-    status_of,
-)
+from pairgauge.functions.codes import code_status, decoded, mismatch_code, mismatch_type, status_of
 from pairgauge.functions.names import share_piece
-from pairgauge.operators.fingerprints import with_fingerprint
-from pairgauge.operators.joins import absent_from, outer_join
-from pairgauge.operators.reshape import union_labelled
-from pairgauge.operators.sides import ER, TRUTH, Side
-from pairgauge.plans.audit.statuses import classify_pairs, latest_er, load_er, load_truth
+from pairgauge.functions.values import column
+from pairgauge.operators.fingerprints import fingerprint, joined_text, with_fingerprint
+from pairgauge.operators.joins import absent_from, lookup
+from pairgauge.operators.reshape import union_all, union_labelled
+from pairgauge.operators.sides import PLAIN, TRUTH, Side
+from pairgauge.plans.audit.statuses import classify_pairs, latest_er, load_truth
 from pairgauge.plans.pairs import apply_exceptions, read_audit_inputs, read_sides
 from pairgauge.schema import (
     CODE,
+    ER_STATUS,
     FINGERPRINT,
     KEY_TEXT,
     KEYS,
@@ -54,13 +50,12 @@ class RecordComparison:
     config: AuditConfig = DEFAULT_CONFIG
 
     def compared(self) -> DataFrame:
-        """The records on both sides, with each side's columns under its suffix.
+        """The records on both sides: the matcher's columns, and the truth's ending in ``_truth``.
 
         ``validation_status`` compares fingerprints and ``mismatches_code`` compares columns. They
         can disagree: fingerprints take null for '', while the code is lenient with names.
         """
-        er, truth = self._tagged(self._er_rows(), ER), self._tagged(self._truth_rows(), TRUTH)
-        return self._judged(truth.join(er, KEY_TEXT))
+        return self._compare(self._er_rows(), self._truth_rows(), "inner")
 
     def matches(self) -> DataFrame:
         """The compared records whose fingerprints are equal."""
@@ -72,17 +67,17 @@ class RecordComparison:
 
     def extra(self) -> DataFrame:
         """The matcher's pairs whose composite key the truth does not have."""
-        return self._one_sided(self._er_rows(), self._truth_rows(), missing=False)
+        return self._one_sided(self._er_rows(), self.truth, missing=False)
 
     def missing(self) -> DataFrame:
         """The truth's rows whose composite key the matcher's output does not have."""
-        er = load_er(self.er, self.config.selected_columns)
-        rows = self._one_sided(self._truth_rows(), er, missing=True)
+        rows = self._one_sided(self._truth_rows(), self.er, missing=True)
         return apply_exceptions(rows, self.exceptions, repeats=True)
 
     def all_records(self) -> DataFrame:
         """Compared, extra and missing records together, in the layout of ``compared``."""
-        return self._aligned(self._er_rows(), self._truth_rows())
+        reviewed = self._compare(self._er_rows(), self._truth_rows(), "left")
+        return union_all([reviewed, self._extra()])
 
     def distinct_records(self) -> DataFrame:
         """``all_records`` with the error class, and with equal truth rows as one.
@@ -94,11 +89,10 @@ class RecordComparison:
         er = classify_pairs(
             self.er, self.truth, self.exceptions, config.selected_columns, config.rule
         )
-        truth = self._truth_rows()
-        versions = truth.groupBy(*(name for name in truth.columns if name != ROW_ID)).agg(
-            F.max(ROW_ID).alias(ROW_ID), F.count("*").alias(COPIES)
-        )
-        return self._aligned(er, versions).fillna(1, [COPIES])
+        truth = self._truth_rows().drop(ROW_ID)
+        versions = truth.groupBy(*map(column, truth.columns)).agg(F.count("*").alias(COPIES))
+        extra = self._extra().withColumn(COPIES, F.lit(1))
+        return union_all([self._compare(er, versions, "left"), extra])
 
     def _er_rows(self) -> DataFrame:
         return latest_er(self.er, self.config.selected_columns, self.config.rule)
@@ -107,48 +101,56 @@ class RecordComparison:
         """The truth before exceptions; they are applied last, when most columns are gone."""
         return load_truth(self.truth, None, self.config.selected_columns, self.config.rule)
 
-    def _fingerprinted(self, rows: DataFrame) -> DataFrame:
-        config = self.config
-        return with_fingerprint(
-            rows, config.key_columns, config.selected_columns, separator=config.separator
-        )
+    def _extra(self) -> DataFrame:
+        return self.extra().withColumn(FINGERPRINT, self._fingerprint(PLAIN))
 
-    def _tagged(self, rows: DataFrame, side: Side) -> DataFrame:
-        two_sided = (ROW_ID, FINGERPRINT, *self.config.selected_columns)
-        return side.tag(self._fingerprinted(rows), two_sided)
+    def _key_text(self, side: Side) -> Column:
+        return joined_text(map(side.name, self.config.key_columns), self.config.separator)
 
-    def _one_sided(self, rows: DataFrame, other: DataFrame, missing: bool) -> DataFrame:
-        alone = absent_from(self._fingerprinted(rows), self._fingerprinted(other), [KEY_TEXT])
-        return alone.select(
-            *rows.columns,
-            F.lit(MISMATCH).alias(VALIDATION_STATUS),
-            F.lit("0" * self.config.one_sided_digits).alias(CODE),
-            F.lit(missing).alias(SIDE_FLAG),
+    def _fingerprint(self, side: Side) -> Column:
+        return fingerprint(map(side.name, self.config.selected_columns), self.config.separator)
+
+    def _identified(self, rows: DataFrame, side: Side) -> DataFrame:
+        """The rows under a side's column names, with their composite key and fingerprint."""
+        tagged = side.tag(rows, (ROW_ID, *self.config.selected_columns))
+        return tagged.withColumns(
+            {KEY_TEXT: self._key_text(side), side.name(FINGERPRINT): self._fingerprint(side)}
         )
 
-    def _aligned(self, er: DataFrame, truth: DataFrame) -> DataFrame:
-        return self._judged(outer_join(self._tagged(truth, TRUTH), self._tagged(er, ER), KEY_TEXT))
+    def _one_sided(self, rows: DataFrame, other: DataFrame, missing: bool) -> DataFrame:
+        key = self._key_text(PLAIN).alias(KEY_TEXT)
+        alone = absent_from(rows.select("*", key), other.select(key), [KEY_TEXT])
+        return alone.drop(KEY_TEXT).withColumns(
+            {
+                VALIDATION_STATUS: F.lit(MISMATCH),
+                CODE: F.lit("0" * self.config.one_sided_digits),
+                SIDE_FLAG: F.lit(missing),
+            }
+        )
 
-    def _judged(self, joined: DataFrame) -> DataFrame:
-        """Add status, code and side flag to joined records, and settle the truth's status."""
+    def _compare(self, er: DataFrame, truth: DataFrame, how: str) -> DataFrame:
+        """Judge each truth row against the matcher's rows; a left join keeps the missing ones."""
         config = self.config
-        flag = side_flag(ER(FINGERPRINT).isNotNull(), TRUTH(FINGERPRINT).isNotNull())
-        identical = ER(FINGERPRINT) == TRUTH(FINGERPRINT)
+        sides = self._identified(truth, TRUTH), self._identified(er, PLAIN)
+        joined = lookup(*sides, [KEY_TEXT], how)
+        missing = F.col(ER_STATUS).isNull()
+        identical = PLAIN(FINGERPRINT) == TRUTH(FINGERPRINT)
         code = mismatch_code(
-            share_piece(ER(name), TRUTH(name))
+            share_piece(PLAIN(name), TRUTH(name))
             if name in config.name_columns
-            else ER(name).eqNullSafe(TRUTH(name))
+            else PLAIN(name).eqNullSafe(TRUTH(name))
             for name in config.selected_columns
         )
         if not config.keep_null_keys:
             # Records without a source key meet by accident, so a difference says nothing.
-            identified = ER(SOURCE_KEY).isNotNull() & TRUTH(SOURCE_KEY).isNotNull()
-            joined = joined.where(identified | identical | flag.isNotNull())
-        judged = joined.select(
-            "*",
-            status_of(identical).alias(VALIDATION_STATUS),
-            F.when(flag.isNull(), code).otherwise("0" * config.one_sided_digits).alias(CODE),
-            flag.alias(SIDE_FLAG),
+            has_sources = PLAIN(SOURCE_KEY).isNotNull() & TRUTH(SOURCE_KEY).isNotNull()
+            joined = joined.where(has_sources | identical | missing)
+        judged = joined.withColumns(
+            {
+                VALIDATION_STATUS: status_of(identical),
+                CODE: F.when(missing, "0" * config.one_sided_digits).otherwise(code),
+                SIDE_FLAG: F.when(missing, True),
+            }
         )
         truth_keys = [TRUTH.name(key) for key in KEYS]
         return apply_exceptions(judged, self.exceptions, repeats=True, keys=truth_keys)
@@ -185,7 +187,7 @@ def count_stages(comparison: RecordComparison) -> DataFrame:
 
 
 def _row_ids() -> list[Column]:
-    return [ER(ROW_ID).alias("er_row_id"), TRUTH(ROW_ID).alias("truth_row_id")]
+    return [F.col(ROW_ID).alias("er_row_id"), TRUTH(ROW_ID).alias("truth_row_id")]
 
 
 def row_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -198,7 +200,7 @@ def row_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def compared_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the records that both sides have, by fingerprint and column by column."""
     compared = RecordComparison(*read_sides(spark, data_dir)).compared()
-    return compared.select(*_row_ids(), *ER.plain(*KEYS), VALIDATION_STATUS, CODE, SIDE_FLAG)
+    return compared.select(*_row_ids(), *KEYS, VALIDATION_STATUS, CODE, SIDE_FLAG)
 
 
 def extra_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql.types import NumericType
 
 from pairgauge.config import DEFAULT_CONFIG, AuditConfig, ConfigError
 from pairgauge.functions.codes import decoded, mismatch_type
+from pairgauge.functions.values import column
 from pairgauge.operators.reshape import union_all, union_labelled
-from pairgauge.operators.sides import ER
 from pairgauge.plans.audit.records import (
     COPIES,
     RecordComparison,
@@ -186,10 +186,10 @@ class Audit:
     def _describe(self, records: DataFrame, batch_id: str) -> DataFrame:
         code, lookup = F.col(CODE), self.config.lookup
         return records.select(
-            *ER.plain(*self.config.selected_columns),
+            *map(column, self.config.selected_columns),
             ER_STATUS,
             ERROR_CLASS,
-            ER(FINGERPRINT).alias("src_tgt_md5_hash_column"),
+            F.col(FINGERPRINT).alias("src_tgt_md5_hash_column"),
             TRUTH_STATUS,
             REVIEW,
             VALIDATION_STATUS,

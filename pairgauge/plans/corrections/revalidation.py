@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pairgauge.config import STANDARD_RULE, MatchRule
 from pairgauge.functions.confusion import error_class
-from pairgauge.operators.joins import lookup
+from pairgauge.operators.joins import present_in
 from pairgauge.operators.sides import ER, TRUTH
 from pairgauge.plans.audit.reconcile import RECONCILED_TYPES, describe_pairs, reconcile
 from pairgauge.plans.corrections.changes import (
@@ -77,8 +77,7 @@ class StoredAudit:
 
     def _audit_again(self, changes: DataFrame) -> DataFrame:
         """Audit rows for the changed pairs. A change holds the whole truth row, so none is read."""
-        touched = changes.where(is_valid_change()).select(*KEYS).distinct()
-        er = current_er(lookup(self._er, touched, KEYS, "left_semi"), self._rule)
+        er = current_er(present_in(self._er, changes.where(is_valid_change()), KEYS), self._rule)
         truth = newest_changes(changes, self._exceptions, self._rule)
         paired = (
             TRUTH.tag(truth, TWO_SIDED_COLUMNS)

@@ -64,7 +64,7 @@ def _resolve(pairs: DataFrame, status: str, side: str) -> DataFrame:
 
 
 def _overlaps(assignments: DataFrame) -> DataFrame:
-    """The sources that each truth entity ('split') and matcher entity ('merge') share with another."""
+    """The sources that a truth entity ('split') or matcher entity ('merge') shares with another."""
     er_id, truth_id = F.col("er_entity_id"), F.col("truth_entity_id")
     views = {
         "split": {"entity_id": truth_id, "counterpart": er_id},
@@ -94,7 +94,7 @@ def find_splits_and_merges(assignments: DataFrame) -> DataFrame:
 
 
 def score_clustering(assignments: DataFrame) -> DataFrame:
-    """Pairwise, B-cubed and adjusted Rand measures, from entity sizes without listing any couple."""
+    """Pairwise, B-cubed and adjusted Rand measures, from entity sizes without listing couples."""
 
     def couples(size: Column) -> Column:
         # Decimals, since the couples of a catch-all entity can outgrow 64-bit integers.

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from operator import mul
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from pairgauge.plans.learning.folds import FOLDS, fold, is_held_out
 from pairgauge.plans.pairs import current_rows, pair_up, read_sides
 from pairgauge.schema import COMPONENT_SCORES, KEYS, ROW_ID, SCORES, TRUTH_TABLE
 from pairgauge.sources.storage import materialize, scratch_folder
-from pairgauge.sources.tables import constant_table, read_table
+from pairgauge.sources.tables import read_table
 
 INPUTS = (*SCORES, "er_rank")
 
@@ -46,8 +47,9 @@ class MatchModel:
         )
         # One example without scores for each class acts as a prior, and keeps the fit defined
         # when a class has no verdicts yet.
-        prior = constant_table(pairs.sparkSession, [{"label": 0}, {"label": 1}], {"label": "double"})
-        training = union_all([examples, prior]).select(_features().alias("features"), "label")
+        prior = pairs.sparkSession.range(2, numPartitions=1).toDF("label")
+        vector = array_to_vector(F.array(*_features()))
+        training = union_all([examples, prior]).select(vector.alias("features"), "label")
         return cls(LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-5).fit(training))
 
     @classmethod
@@ -59,12 +61,13 @@ class MatchModel:
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add the ``probability`` of a match to rows with the nine scores and the rank."""
-        scored = self.regression.transform(pairs.withColumn("features", _features()))
-        return scored.select(*pairs.columns, vector_to_array("probability")[1].alias("probability"))
+        weights = self.regression.coefficients.toArray().tolist()
+        log_odds = sum(map(mul, _features(), weights)) + self.regression.intercept
+        return pairs.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
 
-def _features() -> Column:
-    """The inputs as a vector. Percentages are scaled down; absent and absurd scores are flagged."""
+def _features() -> list[Column]:
+    """The model's inputs. Percentages are scaled down; absent and absurd scores are flagged."""
 
     def usable(name: str) -> Column:
         score = F.col(name)
@@ -79,7 +82,7 @@ def _features() -> Column:
         holds(rank == 1),
     )
     numbers = [F.coalesce(value, F.lit(0.0)) for value in (*scores.values(), 1 / rank)]
-    return array_to_vector(F.array(*numbers, *(flag.cast("double") for flag in flags)))
+    return [*numbers, *(flag.cast("double") for flag in flags)]
 
 
 def challenge_rule(paired: DataFrame, model_path: str) -> DataFrame:

@@ -12,15 +12,15 @@ from dataclasses import asdict, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairgauge.config import STANDARD_RULE, THRESHOLDS, MatchRule
+from pairgauge.config import STANDARD_RULE, MatchRule
 from pairgauge.functions.rule import decide, is_match, passes, rule_tests, tested_column
 from pairgauge.functions.values import all_of, is_confirmed
 from pairgauge.operators.reshape import one_row_each, union_all
 from pairgauge.operators.sides import ER
-from pairgauge.plans.accuracy.rules import RULE_SET_TYPES, decide_under_each
+from pairgauge.plans.accuracy.rules import decide_under_each
 from pairgauge.plans.learning.folds import is_held_out
 from pairgauge.plans.pairs import on_both_sides, pair_up, read_sides
-from pairgauge.schema import RULE_SET_TABLE, SCORES
+from pairgauge.schema import RULE_SET_TABLE, RULE_SET_TYPES, SCORES, THRESHOLDS
 from pairgauge.sources.storage import materialize_measured
 from pairgauge.sources.tables import constant_table, read_table
 

@@ -25,7 +25,7 @@ from pairgauge.sources.tables import read_tables
 # The 95th percentile of the chi-squared distribution with one degree of freedom.
 MCNEMAR_LIMIT = 3.841
 
-_BEFORE, _AFTER = Side("before"), Side("after")
+_BEFORE, _AFTER = Side("_before"), Side("_after")
 
 
 def align_versions(

@@ -58,6 +58,8 @@ TARGET_VALUES = tuple(name for name in TEXT_VALUES if name.startswith("target_")
 SCORES = tuple(name for name in PAIR_COLUMNS if PAIR_TYPES[name] == "double")
 COMPONENT_SCORES = tuple(name for name in SCORES if name != "er_score")
 NAME_COLUMNS = ("source_first_name", "source_last_name")
+# The match rule has two thresholds for the overall score, and one per component but the suffix.
+THRESHOLDS = ("er_score_threshold", "er_score_min", *COMPONENT_SCORES[:-1])
 
 ROW_ID = "row_id"
 REVIEW = "human_review"
@@ -84,11 +86,23 @@ CHANGE_TYPES = {
     **PAIR_TYPES,
     REVIEW: "string",
 }
+MERGE_TYPES = {
+    "merge_id": "bigint",
+    "old_entity_id": "string",
+    "new_entity_id": "string",
+    "merged_at": "timestamp",
+}
+LINE_TYPES = {"line_id": "bigint", "file_name": "string", "raw_line": "string"}
+RULE_SET_TYPES = {"rule_set": "string", **dict.fromkeys(THRESHOLDS, "double")}
 TABLE_TYPES = {
     ER_TABLE: ER_TYPES,
     RERUN_TABLE: ER_TYPES,
     TRUTH_TABLE: TRUTH_TYPES,
+    EXCEPTION_TABLE: KEY_TYPES,
+    RULE_SET_TABLE: RULE_SET_TYPES,
     CHANGE_TABLE: CHANGE_TYPES,
+    MERGE_TABLE: MERGE_TYPES,
+    LINE_TABLE: LINE_TYPES,
 }
 
 

@@ -90,23 +90,25 @@ def start_reconciling(
     """
     table = UpsertTable(er_stream.sparkSession, join_path(folder, "result"), RECONCILED_TYPES, KEYS)
 
-    def packed(rows: DataFrame, side: Side, status: str, *further: str) -> DataFrame:
-        tagged = side.tag(rows.withColumn(status, match_status(rule)), TWO_SIDED_COLUMNS)
-        row = F.struct(*map(side, TWO_SIDED_COLUMNS), status, *further)
-        return tagged.where(is_keyed()).select(*KEYS, row.alias(side.label))
+    def packed(rows: DataFrame, name: str, side: Side, status: str, *further: str) -> DataFrame:
+        tagged = side.tag(rows.where(is_keyed()), TWO_SIDED_COLUMNS)
+        by_rule = match_status(rule, side).alias(status)
+        row = F.struct(*map(side.name, TWO_SIDED_COLUMNS), by_rule, *further)
+        return tagged.select(*KEYS, row.alias(name))
 
     arrivals = union_all(
-        [packed(er_stream, ER, ER_STATUS), packed(truth_stream, TRUTH, TRUTH_STATUS, REVIEW)]
+        [
+            packed(er_stream, "er", ER, ER_STATUS),
+            packed(truth_stream, "truth", TRUTH, TRUTH_STATUS, REVIEW),
+        ]
     )
     latest = arrivals.groupBy(*KEYS).agg(
-        *(
-            F.max_by(side.label, F.col(side.label)[side.name(ROW_ID)]).alias(side.label)
-            for side in (ER, TRUTH)
-        )
+        F.max_by("er", f"er.{ER.name(ROW_ID)}").alias("er"),
+        F.max_by("truth", f"truth.{TRUTH.name(ROW_ID)}").alias("truth"),
     )
 
     def audit(changed: DataFrame, batch: int) -> None:
-        paired = changed.select(*KEYS, f"{ER.label}.*", f"{TRUTH.label}.*")
+        paired = changed.select(*KEYS, "er.*", "truth.*")
         paired = apply_exceptions(paired, exceptions, repeats=False)
         table.upsert(describe_pairs(paired.withColumn(ERROR_CLASS, error_class())), batch)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pairgauge.config import STANDARD_RULE, MatchRule
 from pairgauge.functions.rule import is_match
 from pairgauge.functions.values import is_keyed
-from pairgauge.operators.joins import lookup
+from pairgauge.operators.joins import present_in
 from pairgauge.operators.ordered import nearest_value, running_totals, sort_into_slices
 from pairgauge.operators.reshape import one_row_each, union_all, union_labelled
 from pairgauge.schema import ER_TABLE, KEY_TYPES, KEYS, REVIEW, ROW_ID, TRUTH_TABLE
@@ -111,10 +111,10 @@ def start_review_lag(
             return
         # Scorings from here to there can be affected, and their reviews come up to a span later.
         start, end = times.get["min"] - span, times.get["max"]
-        nearby = log.read(log.batches(before=batch + 1)).where(F.col("at").between(start, end + span))
-        touched = log.read([batch]).select(*KEYS).distinct()
+        logged = log.read(log.batches(before=batch + 1)).drop(BATCH)
+        nearby = logged.where(F.col("at").between(start, end + span))
         with scratch_scope(spark):
-            lags = review_lags(lookup(nearby, touched, KEYS, "left_semi").drop(BATCH), deadline)
+            lags = review_lags(present_in(nearby, log.read([batch]), KEYS), deadline)
             table.upsert(lags.where(F.unix_micros("scored_at") <= end), batch)
 
     events = review_events(er_stream, truth_stream, rule)
