@@ -116,6 +116,8 @@ class AuditConfig:
         separator: text between the values of keys and fingerprints.
         one_sided_digits: number of zeros in the code of an extra or missing record.
         keep_null_keys: whether mismatches with a null source key stay in the result.
+        crowded_key_rows: the number of rows above which a composite key is spread over many
+            tasks. It changes the plan, never the result.
     """
 
     er_table: str = ER_TABLE
@@ -132,6 +134,7 @@ class AuditConfig:
     separator: str = "-"
     one_sided_digits: int = 21
     keep_null_keys: bool = False
+    crowded_key_rows: int = 10_000
 
     def __post_init__(self) -> None:
         for name in _COLUMN_SETTINGS:
@@ -147,21 +150,28 @@ class AuditConfig:
             raise ConfigError(f"selected_columns must include {', '.join(unselected)}")
         if any(len(pair) != 2 for pair in self.exception_pairs):
             raise ConfigError("each of exception_pairs must be a source key and a target key")
-        if self.one_sided_digits < 1:
-            raise ConfigError("one_sided_digits must be at least 1")
+        for name in ("one_sided_digits", "crowded_key_rows"):
+            if getattr(self, name) < 1:
+                raise ConfigError(f"{name} must be at least 1")
 
     def override(self, **settings: Any) -> AuditConfig:
         """A copy with the given settings replaced. Single thresholds can be set by their name."""
         thresholds = {name: float(settings.pop(name)) for name in THRESHOLDS if name in settings}
         if unknown := sorted(set(settings) - {field.name for field in fields(self)}):
             raise ConfigError(f"unknown settings: {', '.join(unknown)}")
-        rule = replace(settings.pop("rule", self.rule), **thresholds)
-        return replace(self, rule=rule, **settings)
+        rule = settings.pop("rule", self.rule)
+        if not isinstance(rule, MatchRule):
+            raise ConfigError("rule must be a MatchRule; set single thresholds by their own names")
+        return replace(self, rule=replace(rule, **thresholds), **settings)
 
     @classmethod
     def from_file(cls, path: str | Path) -> AuditConfig:
         """The defaults, overridden by the members of the JSON object in a file."""
-        return cls().override(**json.loads(Path(path).read_text(encoding="utf-8")))
+        try:
+            settings = json.loads(Path(path).read_text(encoding="utf-8"))
+        except (OSError, ValueError) as error:
+            raise ConfigError(f"cannot read the settings in {path}: {error}") from error
+        return cls().override(**settings)
 
 
 DEFAULT_CONFIG = AuditConfig()

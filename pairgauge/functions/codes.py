@@ -1,4 +1,8 @@
-"""Mismatch codes: one digit per compared column, 1 where the sides agree and 0 where not."""
+"""Mismatch codes: one digit per compared column, 1 where the sides agree and 0 where not.
+
+Codes are built and read with array functions. A separate expression per column would make the
+generated method of the surrounding join too long for the JVM to compile.
+"""
 
 from collections.abc import Iterable, Sequence
 
@@ -19,7 +23,8 @@ UNKNOWN = "Unknown Error"
 
 def mismatch_code(agreements: Iterable[Column]) -> Column:
     """The code for a sequence of conditions that say whether each column agrees."""
-    return F.concat(*(F.when(agrees, "1").otherwise("0") for agrees in agreements))
+    digits = F.transform(F.array(*agreements), lambda agrees: F.when(agrees, "1").otherwise("0"))
+    return F.array_join(digits, "")
 
 
 def side_flag(has_left: Column, has_right: Column) -> Column:
@@ -39,10 +44,8 @@ def code_status(code: Column) -> Column:
 
 def differing_columns(code: Column, lookup: Sequence[str]) -> Column:
     """The lookup names at the code's zeros, joined by commas. Zeros past its end are skipped."""
-    names = (
-        F.when(code.substr(position, 1) == "0", name) for position, name in enumerate(lookup, 1)
-    )
-    return F.when(code.contains("0"), F.concat_ws(",", *names)).when(code.isNotNull(), "")
+    names = F.filter(F.lit(list(lookup)), lambda _, index: code.substr(index + 1, F.lit(1)) == "0")
+    return F.when(code.contains("0"), F.array_join(names, ",")).when(code.isNotNull(), "")
 
 
 def deviation(code: Column, lookup: Sequence[str]) -> Column:

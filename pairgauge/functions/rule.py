@@ -62,3 +62,7 @@ def match_status(rule: Thresholds = STANDARD_RULE, source: ColumnSource = F.col)
 
 def opposite_status(status: Column) -> Column:
     return F.when(status == MATCHED, NOT_MATCHED).when(status == NOT_MATCHED, MATCHED)
+
+
+def opposite_if(condition: Column, status: Column) -> Column:
+    return F.when(condition, opposite_status(status)).otherwise(status)

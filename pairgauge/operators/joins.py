@@ -37,3 +37,9 @@ def absent_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataF
 def present_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows, repeats included, whose key is in ``other``. Keys may be hot on both sides."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")
+
+
+def with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is also on another row."""
+    repeated = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
+    return lookup(rows, repeated, keys, "left_semi")

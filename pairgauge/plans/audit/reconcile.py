@@ -62,6 +62,7 @@ def describe_pairs(paired: DataFrame, *kept: str | Column) -> DataFrame:
     equal = {name: ER(name).eqNullSafe(TRUTH(name)) for name in VALUE_COLUMNS}
     lenient = {name: equal[name] | share_word(ER(name), TRUTH(name)) for name in NAME_COLUMNS}
     agreements = dict.fromkeys(KEYS, F.lit(True)) | equal | lenient
+    identical = ~F.col(CODE).contains("0") & all_of(equal[name] for name in NAME_COLUMNS)
 
     flag = side_flag(F.col(ER_STATUS).isNotNull(), F.col(TRUTH_STATUS).isNotNull())
     code = F.when(flag.isNull(), mismatch_code(agreements[name] for name in PAIR_COLUMNS))
@@ -76,7 +77,7 @@ def describe_pairs(paired: DataFrame, *kept: str | Column) -> DataFrame:
         CODE,
         *decoded(F.col(CODE), PAIR_COLUMNS),
         mismatch_type(F.col(CODE), F.col(SIDE_FLAG), PAIR_COLUMNS).alias("mismatch_type"),
-        status_of(F.col(SIDE_FLAG).isNull() & all_of(equal.values())).alias(VALIDATION_STATUS),
+        status_of(identical).alias(VALIDATION_STATUS),
         *kept,
     )
 

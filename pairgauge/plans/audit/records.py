@@ -1,10 +1,4 @@
-"""The record-by-record comparison of matcher output and truth.
-
-The latest row of each matcher pair meets every truth row with the same composite key. The
-matcher's side therefore has few rows per key, while the truth may have any number: it is the side
-that Spark splits when a key is hot. A full outer join could not be split, which is why the extra
-records come from an anti join of their own that reads only the truth's keys.
-"""
+"""The record-by-record comparison of matcher output and truth."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,18 +7,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairgauge.config import DEFAULT_CONFIG, AuditConfig
-from pairgauge.functions.codes import code_status, decoded, mismatch_code, mismatch_type, status_of
+from pairgauge.functions.codes import (
+    code_status,
+    decoded,
+    mismatch_code,
+    mismatch_type,
+    side_flag,
+    status_of,
+)
 from pairgauge.functions.names import share_piece
-from pairgauge.functions.values import column
-from pairgauge.operators.fingerprints import fingerprint, joined_text, with_fingerprint
-from pairgauge.operators.joins import absent_from, lookup
-from pairgauge.operators.reshape import union_all, union_labelled
-from pairgauge.operators.sides import PLAIN, TRUTH, Side
-from pairgauge.plans.audit.statuses import classify_pairs, latest_er, load_truth
+from pairgauge.operators.fingerprints import with_fingerprint
+from pairgauge.operators.joins import absent_from
+from pairgauge.operators.reshape import union_labelled
+from pairgauge.operators.sides import PLAIN, TRUTH
+from pairgauge.plans.audit.alignment import COPIES, align_records, key_text
+from pairgauge.plans.audit.statuses import latest_er, load_truth
 from pairgauge.plans.pairs import apply_exceptions, read_audit_inputs, read_sides
 from pairgauge.schema import (
     CODE,
-    ER_STATUS,
     FINGERPRINT,
     KEY_TEXT,
     KEYS,
@@ -37,25 +37,29 @@ from pairgauge.schema import (
     VALIDATION_STATUS,
 )
 
-COPIES = "copies"
-
 
 @dataclass(frozen=True)
 class RecordComparison:
-    """The lazy results of comparing a matcher table with a truth table under one configuration."""
+    """The results of comparing a matcher table with a truth table under one configuration."""
 
     er: DataFrame
     truth: DataFrame
     exceptions: DataFrame | None = None
     config: AuditConfig = DEFAULT_CONFIG
 
-    def compared(self) -> DataFrame:
-        """The records on both sides: the matcher's columns, and the truth's ending in ``_truth``.
+    def records(self, merge_copies: bool = False) -> DataFrame:
+        """Compared, extra and missing records together; the truth's columns end in ``_truth``.
 
         ``validation_status`` compares fingerprints and ``mismatches_code`` compares columns. They
-        can disagree: fingerprints take null for '', while the code is lenient with names.
+        can disagree: fingerprints take null for '', while the code is lenient with names. With
+        ``merge_copies``, equal truth rows give one record, and ``copies`` counts them.
         """
-        return self._compare(self._er_rows(), self._truth_rows(), "inner")
+        return self._judged(self._aligned(merge_copies))
+
+    def compared(self) -> DataFrame:
+        """The records that are on both sides."""
+        on_both_sides = PLAIN(FINGERPRINT).isNotNull() & TRUTH(FINGERPRINT).isNotNull()
+        return self._judged(self._aligned(merge_copies=False).where(on_both_sides))
 
     def matches(self) -> DataFrame:
         """The compared records whose fingerprints are equal."""
@@ -67,58 +71,21 @@ class RecordComparison:
 
     def extra(self) -> DataFrame:
         """The matcher's pairs whose composite key the truth does not have."""
-        return self._one_sided(self._er_rows(), self.truth, missing=False)
+        pairs = latest_er(self.er, self.config.selected_columns, self.config.rule)
+        return self._one_sided(pairs, self.truth, missing=False)
 
     def missing(self) -> DataFrame:
         """The truth's rows whose composite key the matcher's output does not have."""
-        rows = self._one_sided(self._truth_rows(), self.er, missing=True)
-        return apply_exceptions(rows, self.exceptions, repeats=True)
-
-    def all_records(self) -> DataFrame:
-        """Compared, extra and missing records together, in the layout of ``compared``."""
-        reviewed = self._compare(self._er_rows(), self._truth_rows(), "left")
-        return union_all([reviewed, self._extra()])
-
-    def distinct_records(self) -> DataFrame:
-        """``all_records`` with the error class, and with equal truth rows as one.
-
-        ``copies`` is the number of records that a row stands for. Equal rows are merged before
-        the join, so that a flood of copies is reduced in the tasks that read it.
-        """
-        config = self.config
-        er = classify_pairs(
-            self.er, self.truth, self.exceptions, config.selected_columns, config.rule
-        )
-        truth = self._truth_rows().drop(ROW_ID)
-        versions = truth.groupBy(*map(column, truth.columns)).agg(F.count("*").alias(COPIES))
-        extra = self._extra().withColumn(COPIES, F.lit(1))
-        return union_all([self._compare(er, versions, "left"), extra])
-
-    def _er_rows(self) -> DataFrame:
-        return latest_er(self.er, self.config.selected_columns, self.config.rule)
-
-    def _truth_rows(self) -> DataFrame:
-        """The truth before exceptions; they are applied last, when most columns are gone."""
-        return load_truth(self.truth, None, self.config.selected_columns, self.config.rule)
+        rows = load_truth(self.truth, None, self.config.selected_columns, self.config.rule)
+        alone = self._one_sided(rows, self.er, missing=True)
+        return apply_exceptions(alone, self.exceptions, repeats=True)
 
-    def _extra(self) -> DataFrame:
-        return self.extra().withColumn(FINGERPRINT, self._fingerprint(PLAIN))
-
-    def _key_text(self, side: Side) -> Column:
-        return joined_text(map(side.name, self.config.key_columns), self.config.separator)
-
-    def _fingerprint(self, side: Side) -> Column:
-        return fingerprint(map(side.name, self.config.selected_columns), self.config.separator)
-
-    def _identified(self, rows: DataFrame, side: Side) -> DataFrame:
-        """The rows under a side's column names, with their composite key and fingerprint."""
-        tagged = side.tag(rows, (ROW_ID, *self.config.selected_columns))
-        return tagged.withColumns(
-            {KEY_TEXT: self._key_text(side), side.name(FINGERPRINT): self._fingerprint(side)}
-        )
+    def _aligned(self, merge_copies: bool) -> DataFrame:
+        return align_records(self.er, self.truth, self.exceptions, self.config, merge_copies)
 
     def _one_sided(self, rows: DataFrame, other: DataFrame, missing: bool) -> DataFrame:
-        key = self._key_text(PLAIN).alias(KEY_TEXT)
+        """An anti join, which reads nothing but the keys of the other side."""
+        key = key_text(self.config)
         alone = absent_from(rows.select("*", key), other.select(key), [KEY_TEXT])
         return alone.drop(KEY_TEXT).withColumns(
             {
@@ -128,12 +95,10 @@ class RecordComparison:
             }
         )
 
-    def _compare(self, er: DataFrame, truth: DataFrame, how: str) -> DataFrame:
-        """Judge each truth row against the matcher's rows; a left join keeps the missing ones."""
+    def _judged(self, aligned: DataFrame) -> DataFrame:
+        """Add the status, the code and the side flag to aligned records."""
         config = self.config
-        sides = self._identified(truth, TRUTH), self._identified(er, PLAIN)
-        joined = lookup(*sides, [KEY_TEXT], how)
-        missing = F.col(ER_STATUS).isNull()
+        flag = side_flag(PLAIN(FINGERPRINT).isNotNull(), TRUTH(FINGERPRINT).isNotNull())
         identical = PLAIN(FINGERPRINT) == TRUTH(FINGERPRINT)
         code = mismatch_code(
             share_piece(PLAIN(name), TRUTH(name))
@@ -144,19 +109,17 @@ class RecordComparison:
         if not config.keep_null_keys:
             # Records without a source key meet by accident, so a difference says nothing.
             has_sources = PLAIN(SOURCE_KEY).isNotNull() & TRUTH(SOURCE_KEY).isNotNull()
-            joined = joined.where(has_sources | identical | missing)
-        judged = joined.withColumns(
+            aligned = aligned.where(has_sources | identical | flag.isNotNull())
+        return aligned.withColumns(
             {
                 VALIDATION_STATUS: status_of(identical),
-                CODE: F.when(missing, "0" * config.one_sided_digits).otherwise(code),
-                SIDE_FLAG: F.when(missing, True),
+                CODE: F.when(flag.isNull(), code).otherwise("0" * config.one_sided_digits),
+                SIDE_FLAG: flag,
             }
         )
-        truth_keys = [TRUTH.name(key) for key in KEYS]
-        return apply_exceptions(judged, self.exceptions, repeats=True, keys=truth_keys)
 
 
-def outcome_counts(weight: Column) -> list[Column]:
+def outcome_counts() -> list[Column]:
     """Aggregates that count matching, mismatching, extra and missing records."""
     flag, status = F.col(SIDE_FLAG), F.col(VALIDATION_STATUS)
     outcomes = {
@@ -166,7 +129,7 @@ def outcome_counts(weight: Column) -> list[Column]:
         "missing_records": flag,
     }
     return [
-        F.coalesce(F.sum(F.when(applies, weight)), F.lit(0)).alias(name)
+        F.coalesce(F.sum(F.when(applies, F.col(COPIES))), F.lit(0)).alias(name)
         for name, applies in outcomes.items()
     ]
 
@@ -182,7 +145,7 @@ def input_counts(comparison: RecordComparison) -> list[Column]:
 
 def count_stages(comparison: RecordComparison) -> DataFrame:
     """One row with the number of records loaded on each side and the number of each outcome."""
-    outcomes = comparison.all_records().agg(*outcome_counts(F.lit(1)))
+    outcomes = comparison.records().agg(*outcome_counts())
     return outcomes.select(*input_counts(comparison), "*")
 
 
@@ -217,7 +180,7 @@ def mismatch_columns(
     spark: SparkSession, data_dir: str, lookup: Sequence[str] = DEFAULT_CONFIG.lookup
 ) -> DataFrame:
     """Name the differing columns of every record, and give their share as a percentage."""
-    records = RecordComparison(*read_sides(spark, data_dir)).all_records()
+    records = RecordComparison(*read_sides(spark, data_dir)).records()
     return records.select(*_row_ids(), CODE, *decoded(F.col(CODE), lookup))
 
 
@@ -225,7 +188,7 @@ def mismatch_types(
     spark: SparkSession, data_dir: str, lookup: Sequence[str] = DEFAULT_CONFIG.lookup
 ) -> DataFrame:
     """Put every record into a mismatch category by its code and side flag."""
-    records = RecordComparison(*read_sides(spark, data_dir)).all_records()
+    records = RecordComparison(*read_sides(spark, data_dir)).records()
     return records.select(
         *_row_ids(),
         CODE,

@@ -1,7 +1,9 @@
 -- The result of the default audit, without its batch id.
 -- uses: audit_records, classed_pairs
 WITH records AS (
-    SELECT DISTINCT ON (er_row_id, t.cells, t.human_review) * FROM audit_records WHERE audit = 'er'
+    SELECT DISTINCT ON (er_row_id, t.cells, t.written, t.human_review) *
+    FROM audit_records
+    WHERE audit = 'er'
 ),
 classes AS (SELECT e.row_id AS er_row_id, error_matrix FROM classed_pairs)
 SELECT

@@ -13,7 +13,7 @@ truth AS (
     FROM latest_rows JOIN decisions USING (side, row_id)
     WHERE side = 'truth'
 )
-SELECT DISTINCT ON (er_row_id, t.cells[:21], t.human_review, manual.decision)
+SELECT DISTINCT ON (er_row_id, t.cells[:21], t.written[:21], t.human_review, manual.decision)
     e.source_primary_key, e.target_primary_key, e.target_entity_id, t.human_review,
     matcher.decision AS match_status_er, manual.decision AS match_status_manual, error_matrix,
     mismatches_code, mismatches_columns, mismatch_deviation, mismatch_type, validation_status

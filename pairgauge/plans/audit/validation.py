@@ -4,8 +4,9 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
+from functools import cached_property
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -13,13 +14,7 @@ from pairgauge.config import DEFAULT_CONFIG, AuditConfig, ConfigError
 from pairgauge.functions.codes import decoded, mismatch_type
 from pairgauge.functions.values import column
 from pairgauge.operators.reshape import union_all, union_labelled
-from pairgauge.plans.audit.records import (
-    COPIES,
-    RecordComparison,
-    count_stages,
-    input_counts,
-    outcome_counts,
-)
+from pairgauge.plans.audit.records import RecordComparison, input_counts, outcome_counts
 from pairgauge.schema import (
     CODE,
     ER_STATUS,
@@ -37,12 +32,12 @@ from pairgauge.schema import (
     VALIDATION_STATUS,
 )
 from pairgauge.sources.exports import replace_table
-from pairgauge.sources.storage import join_path, materialize, scratch_folder
+from pairgauge.sources.storage import join_path, scratch_folder
 from pairgauge.sources.tables import constant_table, register_tables, require_columns
 
 logger = logging.getLogger(__name__)
 
-EXPORT_FORMATS = ("csv", "json", "orc")
+EXPORT_FORMATS = ("orc", "csv", "json")
 
 _THROUGH_RANK = PAIR_COLUMNS[: PAIR_COLUMNS.index("er_rank") + 1]
 
@@ -76,18 +71,35 @@ class StageCounts:
 
 @dataclass
 class _Run:
+    """A planned audit. Computing it leaves a ``stored`` table and the counted ``outcomes``."""
+
     comparison: RecordComparison
     records: DataFrame
-    batch_id: str
-    result: DataFrame
-    counts: StageCounts | None = None
+    columns: list[Column]
+    stored: DataFrame | None = None
+    outcomes: dict[str, int] | None = None
+
+    @cached_property
+    def counts(self) -> StageCounts:
+        outcomes = self.outcomes or self.records.agg(*outcome_counts()).first().asDict()
+        one_row = self.records.sparkSession.range(1, numPartitions=1)
+        inputs = one_row.select(*input_counts(self.comparison)).first()
+        return StageCounts(**inputs.asDict(), **outcomes)
+
+    def store(self, path: str, file_format: str, names: Sequence[str] = ("*",)) -> DataFrame:
+        """Write the result, or some of its columns, and count the outcomes in the same pass."""
+        outcomes = Observation()
+        result = self.records.observe(outcomes, *outcome_counts()).select(*self.columns)
+        self.stored = replace_table(result.select(*names), path, file_format)
+        self.outcomes = outcomes.get
+        return self.stored
 
 
 class Audit:
     """Audits a matcher table against a truth table in the caller's session.
 
-    ``run`` only checks the inputs and plans the work. ``save`` then computes the result and its
-    counts in one pass.
+    ``run`` checks the inputs, looks for crowded keys and plans the work. ``save`` then computes the
+    result and counts its outcomes in one pass.
     """
 
     def __init__(
@@ -109,51 +121,50 @@ class Audit:
             self._exceptions(),
             self.config,
         )
-        records = comparison.distinct_records()
-        result = self._describe(records, batch_id)
+        run = _Run(comparison, comparison.records(merge_copies=True), self._columns(batch_id))
+        result = run.records.select(*run.columns)
         require_columns(result, self.config.report_columns, "the result for the report")
-        self._last_run = _Run(comparison, records, batch_id, result)
+        self._last_run = run
         return result
 
     @property
     def result(self) -> DataFrame:
-        return self._run.result
+        return self._run.records.select(*self._run.columns)
 
     def report(self) -> DataFrame:
-        """The configured report columns of the result."""
-        return self.result.select(*self.config.report_columns)
+        """The configured report columns, read from the saved result if there is one."""
+        stored = self._run.stored
+        return (self.result if stored is None else stored).select(*self.config.report_columns)
 
     def show(self, rows: int = 20) -> DataFrame:
         """Print the start of the report and return all of it, computed only once."""
-        report = materialize(self.report(), "report")
+        if self._run.stored is None:
+            folder = scratch_folder(self.spark, "report")
+            self._run.store(folder, "parquet", self.config.report_columns)
+        report = self.report()
         report.show(rows, truncate=40)
         return report
 
     def counts(self) -> StageCounts:
-        """The stage counts, at no cost after ``save``."""
-        run = self._run
-        if run.counts is None:
-            run.counts = StageCounts(**count_stages(run.comparison).first().asDict())
-        return run.counts
+        """The stage counts. After ``show`` or ``save`` only the inputs' keys are read for them."""
+        return self._run.counts
 
     def save(self, path: str, file_format: str = "parquet") -> DataFrame:
         """Replace the folder ``path`` with the result, log the counts and return the saved rows."""
-        run, outcomes = self._run, Observation()
-        counted = run.records.observe(outcomes, *outcome_counts(F.col(COPIES)))
-        saved = replace_table(self._describe(counted, run.batch_id), path, file_format)
-        inputs = self.spark.range(1).select(*input_counts(run.comparison)).first()
-        run.counts = StageCounts(**inputs.asDict(), **outcomes.get)
-        logger.info("Saved batch %s to %s: %s", run.batch_id, path, asdict(run.counts))
+        saved = self._run.store(path, file_format)
+        logger.info("Saved the audit to %s: %s", path, asdict(self.counts()))
         return saved
 
     def export(self, folder: str, formats: Sequence[str] = EXPORT_FORMATS) -> DataFrame:
         """Replace the export in ``<folder>/<format>`` for each format, from one computation.
 
-        Returns the rows as they read back from each export, labelled by ``file_format``.
+        The other exports are copied from the first, which is best a columnar one. Returns the rows
+        as they read back from each export, labelled by ``file_format``.
         """
-        result = materialize(self.result, "result")
-        exports = {name: replace_table(result, join_path(folder, name), name) for name in formats}
-        return union_labelled("file_format", exports)
+        first, *others = formats
+        saved = self._run.store(join_path(folder, first), first)
+        copies = {name: replace_table(saved, join_path(folder, name), name) for name in others}
+        return union_labelled("file_format", {first: saved, **copies})
 
     @property
     def _run(self) -> _Run:
@@ -183,28 +194,28 @@ class Audit:
             lists.append(constant_table(self.spark, pairs, KEY_TYPES))
         return union_all(lists) if lists else None
 
-    def _describe(self, records: DataFrame, batch_id: str) -> DataFrame:
+    def _columns(self, batch_id: str) -> list[Column]:
+        """The columns of the result, made from those of the compared records."""
         code, lookup = F.col(CODE), self.config.lookup
-        return records.select(
-            *map(column, self.config.selected_columns),
-            ER_STATUS,
-            ERROR_CLASS,
+        return [
+            *map(column, (*self.config.selected_columns, ER_STATUS, ERROR_CLASS)),
             F.col(FINGERPRINT).alias("src_tgt_md5_hash_column"),
-            TRUTH_STATUS,
-            REVIEW,
-            VALIDATION_STATUS,
-            CODE,
-            SIDE_FLAG,
+            *map(column, (TRUTH_STATUS, REVIEW, VALIDATION_STATUS, CODE, SIDE_FLAG)),
             *decoded(code, lookup),
             mismatch_type(code, F.col(SIDE_FLAG), lookup).alias("mismatch_type"),
             F.lit(batch_id).alias("batch_id"),
-        )
+        ]
 
 
-def audit_folder(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULT_CONFIG) -> Audit:
-    """Register the configured tables of a data folder in the catalog and run an audit on them."""
+def register_inputs(spark: SparkSession, data_dir: str, config: AuditConfig) -> None:
+    """Put the configured tables of a data folder into the session's catalog."""
     names = (config.er_table, config.truth_table, config.exception_table)
     register_tables(spark, data_dir, *filter(None, names))
+
+
+def audit_folder(spark: SparkSession, data_dir: str, config: AuditConfig = DEFAULT_CONFIG) -> Audit:
+    """An audit that has been run on the configured tables of a data folder."""
+    register_inputs(spark, data_dir, config)
     audit = Audit(spark, config)
     audit.run()
     return audit

@@ -7,6 +7,7 @@ from pairgauge.config import STANDARD_RULE, MatchRule
 from pairgauge.functions.confusion import COUNTS, error_class, ratios
 from pairgauge.functions.rule import match_status
 from pairgauge.functions.values import utc_day
+from pairgauge.operators.joins import present_in
 from pairgauge.operators.ordered import nearest_value, running_totals, sort_into_slices
 from pairgauge.operators.ranking import latest_rows
 from pairgauge.operators.reshape import union_all
@@ -59,7 +60,7 @@ def truth_versions(
     untouched = current_truth(truth, exceptions, rule).join(touched, list(KEYS), "left_anti")
 
     content = F.struct(*_CONTENT)
-    reviewed = current_rows(truth).join(touched, list(KEYS), "left_semi")
+    reviewed = current_rows(present_in(truth, valid, KEYS))
     decisive = latest_rows(valid, [*KEYS, "changed_at"], ["change_id"])
     events = union_all(
         [

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pairgauge.config import STANDARD_RULE, MatchRule
 from pairgauge.functions.rule import decide, rule_tests
 from pairgauge.functions.values import is_finite, most_frequent
+from pairgauge.operators.joins import with_repeated_key
 from pairgauge.operators.ordered import running_totals, sort_into_slices
 from pairgauge.operators.reshape import one_row_each
 from pairgauge.plans.pairs import current_rows
@@ -49,8 +50,8 @@ def find_wrong_ranks(er: DataFrame, rule: MatchRule = STANDARD_RULE) -> DataFram
 def find_record_conflicts(er: DataFrame) -> DataFrame:
     """The columns in which one record shows different values in different pairs.
 
-    Equal descriptions of a record are counted as a whole before they are cut into cells, since
-    most records are described the same way everywhere.
+    Equal descriptions of a record are first counted as a whole. Most records have only one, and
+    just the others are cut into cells.
     """
     records = {
         role: {"record_key": F.col(key), "values": F.array(*names)}
@@ -60,11 +61,14 @@ def find_record_conflicts(er: DataFrame) -> DataFrame:
         F.lit(list(TARGET_VALUES))
     )
     record = ["role", "record_key"]
-    return (
+    descriptions = (
         current_rows(er)
         .select(one_row_each("role", records))
         .groupBy(*record, "values")
         .agg(F.count("*").alias("uses"))
+    )
+    return (
+        with_repeated_key(descriptions, record)
         .select(*record, "uses", F.posexplode("values").alias("position", "value"))
         .where(F.col("value").isNotNull())
         .groupBy(*record, "position", "value")

@@ -8,51 +8,45 @@ from pairgauge.functions.confusion import error_class
 from pairgauge.functions.rule import is_match, opposite_status
 from pairgauge.functions.values import holds, is_confirmed, is_keyed
 from pairgauge.operators.fingerprints import joined_text
+from pairgauge.operators.joins import with_repeated_key
 from pairgauge.operators.reshape import union_labelled
 from pairgauge.plans.pairs import current_er, current_truth, read_audit_inputs, read_sides
-from pairgauge.schema import ER_STATUS, KEY_TEXT, KEYS, PAIR_TYPES, ROW_ID, TRUTH_STATUS
+from pairgauge.schema import ER_STATUS, KEY_TEXT, KEYS, PAIR_COLUMNS, ROW_ID, TRUTH_STATUS
 
 
 def find_duplicates(er: DataFrame, truth: DataFrame, rule: MatchRule = STANDARD_RULE) -> DataFrame:
     """The keyed pairs with several rows on a side, and whether those rows disagree.
 
-    ``loads`` counts distinct row ids and ``versions`` distinct contents. Rows are rolled up from
-    load to version to pair, so that no step needs all rows of a pair in one place.
+    ``loads`` counts distinct row ids and ``versions`` distinct contents. The rows of repeated pairs
+    are rolled up from load to version to pair, so that no step needs them all in one place.
     """
     pair = ["side", *KEYS]
-    loads = (
+    rows = (
         union_labelled("side", {"er": er, "truth": truth})
         .where(is_keyed())
-        .groupBy(
+        .select(
             *pair,
             ROW_ID,
-            _content_digest().alias("content"),
+            _content_hash().alias("content"),
             is_match(rule).alias("matched"),
             is_confirmed().alias("confirmed"),
         )
-        .agg(F.count("*").alias("rows"))
     )
-    return (
-        loads.groupBy(*pair)
-        .agg(
-            F.sum("rows").alias("total_rows"),
-            F.count("*").alias("loads"),
-            F.count_distinct("content").alias("versions"),
-            F.max(ROW_ID).alias("latest_row_id"),
-            (F.min("matched") != F.max("matched")).alias("status_conflict"),
-            holds(F.min("confirmed") != F.max("confirmed")).alias("verdict_conflict"),
-        )
-        .where(F.col("total_rows") > 1)
+    loads = with_repeated_key(rows, pair).groupBy(*rows.columns).agg(F.count("*").alias("rows"))
+    return loads.groupBy(*pair).agg(
+        F.sum("rows").alias("total_rows"),
+        F.count("*").alias("loads"),
+        F.count_distinct("content").alias("versions"),
+        F.max(ROW_ID).alias("latest_row_id"),
+        (F.min("matched") != F.max("matched")).alias("status_conflict"),
+        holds(F.min("confirmed") != F.max("confirmed")).alias("verdict_conflict"),
     )
 
 
-def _content_digest() -> Column:
-    """A SHA-256 of the pair columns, to shuffle in their place. Adding 0.0 turns -0.0 into 0.0."""
-    values = (
-        (F.col(name) + 0.0).alias(name) if kind == "double" else F.col(name)
-        for name, kind in PAIR_TYPES.items()
-    )
-    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
+def _content_hash() -> Column:
+    """128 bits to shuffle in place of the pair columns. Hashes skip nulls, hence the flags."""
+    parts = [part for name in PAIR_COLUMNS for part in (F.isnull(name), name)]
+    return F.array(*(F.xxhash64(F.lit(seed), *parts) for seed in range(2)))
 
 
 def find_collisions(er: DataFrame, truth: DataFrame, separator: str = "-") -> DataFrame:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from pairgauge.config import STANDARD_RULE, MatchRule
 from pairgauge.functions.confusion import error_class
-from pairgauge.functions.rule import match_status, opposite_status
-from pairgauge.functions.values import is_keyed
+from pairgauge.functions.rule import match_status, opposite_if
+from pairgauge.functions.values import column, is_keyed
 from pairgauge.operators.joins import lookup
 from pairgauge.operators.ranking import latest_rows
 from pairgauge.operators.sides import ER, TRUTH
@@ -36,6 +36,8 @@ from pairgauge.sources.tables import read_tables
 # The columns that both sides have, and that therefore carry a side's suffix once they are joined.
 TWO_SIDED_COLUMNS = (ROW_ID, *VALUE_COLUMNS)
 
+LISTED = "_listed"
+
 
 def current_rows(rows: DataFrame) -> DataFrame:
     """The latest row of each pair that has both keys."""
@@ -69,12 +71,16 @@ def apply_exceptions(
     """
     if exceptions is None:
         return rows
-    pairs = exceptions.where(is_keyed()).select(*KEYS).distinct()
-    listed = pairs.toDF(*keys).withColumn("_listed", F.lit(True))
+    listed = listed_pairs(exceptions, keys)
     marked = lookup(rows, listed, keys) if repeats else rows.join(listed, list(keys), "left")
-    status = F.col(TRUTH_STATUS)
-    final = F.when(F.col("_listed"), opposite_status(status)).otherwise(status)
-    return marked.withColumn(TRUTH_STATUS, final).select(*rows.columns)
+    status = opposite_if(F.col(LISTED), F.col(TRUTH_STATUS))
+    return marked.withColumn(TRUTH_STATUS, status).select(*map(column, rows.columns))
+
+
+def listed_pairs(exceptions: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Each keyed pair of the exception list once, under the names ``keys`` and marked as listed."""
+    pairs = exceptions.where(is_keyed()).select(*KEYS).distinct()
+    return pairs.toDF(*keys).withColumn(LISTED, F.lit(True))
 
 
 def pair_up(

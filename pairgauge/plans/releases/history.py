@@ -7,7 +7,7 @@ from pairgauge.plans.audit.reconcile import RECONCILED_TYPES, reconcile
 from pairgauge.plans.pairs import read_audit_inputs
 from pairgauge.schema import KEYS, MISMATCH, RERUN_TABLE, VALIDATION_STATUS
 from pairgauge.sources.batches import BATCH, BatchLog
-from pairgauge.sources.storage import scratch_folder
+from pairgauge.sources.storage import materialize, scratch_folder
 from pairgauge.sources.tables import constant_table, read_table
 
 
@@ -58,7 +58,7 @@ def batch_history(
     The first batch is stored once more at the end, as a retried run would do; that changes nothing.
     """
     er, truth, exceptions = read_audit_inputs(spark, data_dir)
-    first = reconcile(er, truth, exceptions)
+    first = materialize(reconcile(er, truth, exceptions), "audit")
     second = reconcile(read_table(spark, data_dir, RERUN_TABLE), truth, exceptions)
     history = AuditHistory(spark, output_dir or scratch_folder(spark, "history"))
     history.store(first, batch_id)

@@ -4,6 +4,7 @@ Both readers take rows with a ``raw_line`` and add a ``status`` and the pair col
 null unless the status is 'ok'.
 """
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -55,14 +56,15 @@ def read_json_lines(lines: DataFrame) -> DataFrame:
     """Read lines of one JSON object each, matching members by name. Empty lines are skipped."""
     line = F.col("raw_line")
     # Spark's JSON reader stops after the first value. Reading the line as the first of two array
-    # elements proves that nothing follows it.
-    closed = F.concat(F.lit("["), line, F.lit(',{"_end":"end"}]'))
+    # elements, with a second that no line can imitate, proves that nothing follows it.
+    token = uuid.uuid4().hex
+    closed = F.concat(F.lit("["), line, F.lit(f',{{"_end":"{token}"}}]'))
     texts = F.from_json(closed, f"array<struct<{ddl(_TEXT_TYPES)}, _end string>>", _JSON_OPTIONS)
     numbers = F.from_json(line, f"{ddl(_NUMBER_TYPES)}, _unreadable string", _JSON_OPTIONS)
     split = lines.where(line != "").withColumns({"texts": texts, "numbers": numbers})
 
     record, end = F.get("texts", 0), F.get("texts", 1)
-    complete = (F.size("texts") == 2) & record.isNotNull() & (end["_end"] == "end")
+    complete = (F.size("texts") == 2) & record.isNotNull() & (end["_end"] == token)
     values = {
         name: record[name] if name in _TEXT_TYPES else F.col(f"numbers.{name}")
         for name in PAIR_COLUMNS

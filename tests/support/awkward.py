@@ -33,8 +33,8 @@ TEXTS = [
     "quill-",
     "-ada",
     "josé",
-    "josé",
-    " ada",
+    "jose\u0301",
+    "\u00a0ada",
     "𠮷田",
     "吉田",
     "007",

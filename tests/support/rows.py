@@ -106,4 +106,6 @@ def deliver(data_dir: Path, name: str, rows: Iterable[Mapping]) -> None:
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    pq.write_table(arrow_table(rows, TABLE_TYPES[name]), folder / f"part-{number}.parquet")
+    # Running streams skip hidden files, and so never see half of this one.
+    pq.write_table(arrow_table(rows, TABLE_TYPES[name]), folder / ".arriving")
+    (folder / ".arriving").rename(folder / f"part-{number}.parquet")
