@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from pairgauge.plans.accuracy import confusion, ranking, rules, triage, verdicts
+from pairgauge.plans.accuracy import confusion, coverage, ranking, rules, triage, verdicts
 from pairgauge.plans.audit import reconcile, records, statuses, validation
 from pairgauge.plans.corrections import revalidation, timeline, upsert
 from pairgauge.plans.entities import assignments, clusters, merges
@@ -29,6 +29,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         statuses.error_matrix,
         records.row_fingerprints,
         records.compared_records,
+        records.mismatched_records,
         records.extra_records,
         records.missing_records,
         records.mismatch_columns,
@@ -44,6 +45,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         keys.key_collisions,
         consistency.rank_audit,
         consistency.record_conflicts,
+        consistency.score_sum_audit,
         keys.exception_pair_audit,
         confusion.accuracy_summary,
         confusion.accuracy_by_segment,
@@ -55,6 +57,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         ranking.recall_at_rank,
         verdicts.human_review_agreement,
         triage.review_sample,
+        coverage.review_coverage,
         patterns.mismatch_summary,
         cells.column_mismatch_rates,
         patterns.mismatch_patterns,
@@ -65,6 +68,7 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         orphans.orphan_fuzzy_links,
         triage.error_slices,
         root_causes.mismatch_root_causes,
+        root_causes.root_cause_pairs,
         assignments.entity_assignments,
         assignments.entity_splits_and_merges,
         assignments.entity_cluster_metrics,

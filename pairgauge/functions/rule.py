@@ -24,7 +24,7 @@ def tested_column(test: str) -> str:
     return "er_score" if test in ("er_score_threshold", "er_score_min") else test
 
 
-def passes(test: str, score: Column, threshold: Column | float) -> Column:
+def _passes(test: str, score: Column, threshold: Column | float) -> Column:
     return score > threshold if test in STRICT_THRESHOLDS else score >= threshold
 
 
@@ -36,7 +36,7 @@ def rule_tests(rule: Thresholds = STANDARD_RULE, source: ColumnSource = F.col) -
     """
     thresholds = asdict(rule) if isinstance(rule, MatchRule) else rule
     tests = {
-        name: passes(name, source(tested_column(name)), thresholds[name]) for name in THRESHOLDS
+        name: _passes(name, source(tested_column(name)), thresholds[name]) for name in THRESHOLDS
     }
     return tests | {"er_rank": source("er_rank") == 1, "suffix_score": source("suffix_score") > 0}
 

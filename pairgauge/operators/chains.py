@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pairgauge.operators.joins import lookup
 from pairgauge.operators.reshape import union_all
+from pairgauge.operators.skew import CROWD_ROWS, NO_CROWDS, Crowds, find_crowds
 from pairgauge.sources.storage import materialize, materialize_measured
 
 
@@ -22,9 +23,10 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
         "chains",
     )
     ended: list[DataFrame] = []
+    crowds = find_crowds(pending, ["next"])
     while True:
         step, counts = materialize_measured(
-            _jump(pending, union_all([pending, *ended])),
+            _jump(pending, union_all([pending, *ended]), crowds),
             "chains",
             nodes=F.count("*"),
             ended=F.count_if("ended"),
@@ -34,15 +36,17 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
         # While any open chain has an end, its node closest to that end reaches it in every pass.
         if counts["ended"] in (0, counts["nodes"]):
             break
+        is_few = counts["nodes"] - counts["ended"] <= CROWD_ROWS
+        crowds = NO_CROWDS if is_few else find_crowds(pending, ["next"])
 
     resolved = union_all(ended).select("node", F.col("next").alias("end"), "hops")
     return union_all([resolved, pending.select("node")])
 
 
-def _jump(pending: DataFrame, known: DataFrame) -> DataFrame:
+def _jump(pending: DataFrame, known: DataFrame, crowds: Crowds) -> DataFrame:
     """Move each pending node's pointer on to where its target points."""
     ahead = known.select("node", F.struct("next", "hops", "ended").alias("ahead"))
-    return lookup(pending, ahead, {"next": "node"}).select(
+    return lookup(pending, ahead, {"next": "node"}, crowds=crowds).select(
         "node",
         F.coalesce("ahead.next", "next").alias("next"),
         (F.col("hops") + F.coalesce("ahead.hops", F.lit(0))).alias("hops"),

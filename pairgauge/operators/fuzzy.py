@@ -1,10 +1,10 @@
 """An exact join on texts that are at most two edits apart, without comparing all pairs.
 
-Each indexed text is cut into ``_SEGMENTS`` even segments. Two edits touch at most two of them, so a
-close text contains all the others, at places that follow from how the edits changed the length. A
-text is indexed once for every choice of two segments to leave out, and probes try every such choice
-and change of length. Only texts that agree on one of these signatures are compared. The number of
-signatures is fixed, whatever the length of a text.
+Texts start in the bucket of their block, and are compared once one side of their bucket is small.
+In a crowded bucket, the indexed texts are cut into four even segments. Two edits touch at most two
+of them, so a close probe contains the other two, at places that follow from how the edits changed
+the length. Every choice of two segments to keep makes a new bucket. The edits then lie in the other
+half of the text, which is cut in the same way if that bucket is still crowded.
 """
 
 from collections.abc import Sequence
@@ -14,69 +14,110 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairgauge.functions.values import literal_rows
+from pairgauge.operators.joins import salted_lookup
+from pairgauge.operators.reshape import union_all
+from pairgauge.sources.storage import materialize_measured
 
 MAX_EDITS = 2
 
-_SEGMENTS = 8
-_SHAPE_TYPES = dict.fromkeys(("first", "second", "first_growth", "second_growth"), "int")
+_SEGMENTS = 4
+# A shape leaves out the segments from a up to b and from c up to d. Its growths are the numbers of
+# code points that edits have added to these two gaps.
+_SHAPE_TYPES = dict.fromkeys(("a", "b", "c", "d", "first_growth", "second_growth"), "int")
 
 
-def close_texts(probes: DataFrame, index: DataFrame, block: Sequence[str], text: str) -> DataFrame:
-    """All (probe, index) rows of the same block whose ``text`` differs by at most two edits.
+def close_texts(texts: DataFrame, block: Sequence[str], few: int = 500) -> DataFrame:
+    """Each probe with every indexed text of its block that is at most two edits away.
 
-    Each table must have one row per block and text, without nulls in them. Returns the block
-    columns, the probe's ``text``, the indexed text as ``close_text``, and their ``distance``.
+    ``texts`` has distinct rows of the block columns, ``text`` and ``is_probe``, without nulls.
+    Returns the block columns, the probe's ``text``, the ``close_text`` and their ``distance``. A
+    bucket is compared directly if one of its sides has at most ``few`` texts, as that costs less
+    than cutting it.
     """
-    probing = _signatures(probes, block, text, _shapes(with_growth=True))
-    indexed = _signatures(index, block, text, _shapes(with_growth=False))
+    identity = [*block, "text", "is_probe"]
+    start = {"bucket": F.xxhash64(*block), "rest": F.col("text")}
+    entries = texts.select(*identity).withColumns(start)
+    settled = []
+    while True:
+        entries, counts = materialize_measured(
+            salted_lookup(entries, _shared_buckets(entries, few), ["bucket"], "inner"),
+            "buckets",
+            crowded=F.count_if("is_crowded"),
+        )
+        settled.append(entries.where(~F.col("is_crowded")))
+        if not counts["crowded"]:
+            return _compare(union_all(settled), block)
+        entries = _refine(entries.where("is_crowded"), identity)
+
+
+def _shared_buckets(entries: DataFrame, few: int) -> DataFrame:
+    """The buckets that hold both sides: which is the smaller, and whether to cut them further."""
+    is_probe = F.col("is_probe")
+    probes, indexed = F.count_if(is_probe), F.count_if(~is_probe)
+    can_be_cut = F.bool_or(~is_probe & (F.length("rest") > MAX_EDITS))
+    buckets = entries.groupBy("bucket").agg(
+        F.least(probes, indexed).alias("partners"),
+        (probes < indexed).alias("has_fewer_probes"),
+        (can_be_cut & (F.least(probes, indexed) > few)).alias("is_crowded"),
+    )
+    # Spark's estimates overlook that each text became many entries, and it might broadcast them.
+    return buckets.where(F.col("partners") > 0).drop("partners").hint("merge")
+
+
+def _compare(entries: DataFrame, block: Sequence[str]) -> DataFrame:
+    """The close texts within each bucket, found by taking its smaller side to its larger one."""
+    keys, is_probe = ["bucket", *block], F.col("is_probe")
+    is_smaller = is_probe == F.col("has_fewer_probes")
+    partners = entries.where(is_smaller).select(*keys, F.col("text").alias("partner"))
+    own, partner = F.col("text"), F.col("partner")
     return (
-        probing.join(indexed.withColumnRenamed(text, "close_text"), [*block, "signature"])
-        .withColumn("distance", F.levenshtein(text, "close_text", MAX_EDITS))
+        salted_lookup(entries.where(~is_smaller), partners.hint("merge"), keys, "inner")
+        .select(
+            *block,
+            F.when(is_probe, own).otherwise(partner).alias("text"),
+            F.when(is_probe, partner).otherwise(own).alias("close_text"),
+            F.levenshtein(own, partner, MAX_EDITS).alias("distance"),
+        )
         .where(F.col("distance") >= 0)
-        .select(*block, text, "close_text", "distance")
         .distinct()
     )
 
 
-def _shapes(with_growth: bool) -> list[dict[str, int]]:
-    """Choices of two segments, and of how many code points edits have added to each."""
-    shapes = []
-    for first, second in combinations(range(_SEGMENTS), 2):
-        if not with_growth:
-            growths = [(0, 0)]
-        elif second == first + 1:
-            # Neighbours leave one gap, which also covers both edits falling into one segment.
-            growths = [(0, growth) for growth in range(-MAX_EDITS, MAX_EDITS + 1)]
-        else:
-            growths = list(product((-1, 0, 1), repeat=2))
-        shapes += [dict(zip(_SHAPE_TYPES, (first, second, *growth))) for growth in growths]
-    return shapes
-
-
-def _signatures(
-    rows: DataFrame, block: Sequence[str], text: str, shapes: list[dict[str, int]]
-) -> DataFrame:
-    """For every shape, a hash of what the text would keep of an indexed text of that shape."""
-    first, second, first_growth, second_growth = map(F.col, _SHAPE_TYPES)
+def _refine(entries: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """For each shape: the bucket of the segments that it keeps, and its gaps as the new rest."""
+    a, b, c, d, first_growth, second_growth = map(F.col, _SHAPE_TYPES)
     growth = first_growth + second_growth
-    length = F.length(text) - growth
+    indexed_length = F.length("rest") - growth
 
-    def start(segment: Column) -> Column:
-        return (segment * length / _SEGMENTS).cast("int")
+    def border(segment: Column) -> Column:
+        return (segment * indexed_length / _SEGMENTS).cast("int")
 
-    def part(begin: Column, end: Column, shift: Column) -> Column:
-        return F.col(text).substr(begin + shift + 1, end - begin)
+    def part(start: Column, end: Column) -> Column:
+        return F.col("rest").substr(start + 1, end - start)
 
-    signature = F.xxhash64(
-        first,
-        second,
-        length,
-        part(F.lit(0), start(first), F.lit(0)),
-        part(start(first + 1), start(second), first_growth),
-        part(start(second + 1), length, growth),
-    )
+    gaps = [(border(a), border(b) + first_growth), (border(c) + first_growth, border(d) + growth)]
+    kept = [(F.lit(0), gaps[0][0]), (gaps[0][1], gaps[1][0]), (gaps[1][1], F.length("rest"))]
+    bucket = F.xxhash64("bucket", a, d, indexed_length, *(part(*span) for span in kept))
+    shapes = F.when(F.col("is_probe"), _shapes(edited=True)).otherwise(_shapes(edited=False))
     return (
-        rows.select(*block, text, F.inline(literal_rows(shapes, _SHAPE_TYPES)))
-        .where(length >= 0)
-        .select(*block, text, signature.alias("signature"))
+        entries.select("*", F.inline(shapes))
+        .where((gaps[0][0] <= gaps[0][1]) & (gaps[1][0] <= gaps[1][1]))
+        .select(
+            *identity, bucket.alias("bucket"), F.concat(*(part(*gap) for gap in gaps)).alias("rest")
+        )
     )
+
+
+def _shapes(edited: bool) -> Column:
+    """Every choice of two segments to leave out; if ``edited``, with every possible growth."""
+    shapes = []
+    for first, second in combinations(range(_SEGMENTS), 2):
+        if second == first + 1:
+            # Neighbours make one gap, which also covers both edits falling into one segment.
+            borders = (first, first, first, second + 1)
+            growths = product([0], range(-MAX_EDITS, MAX_EDITS + 1))
+        else:
+            borders = (first, first + 1, second, second + 1)
+            growths = product((-1, 0, 1), repeat=2)
+        shapes += [(*borders, *growth) for growth in growths if edited or growth == (0, 0)]
+    return literal_rows([dict(zip(_SHAPE_TYPES, shape)) for shape in shapes], _SHAPE_TYPES)

@@ -3,7 +3,7 @@
 Both rest on star contraction. On each level every vertex picks the neighbour with the smallest
 hash, and the vertices that nobody picked are merged into their pick. That removes a whole star at
 once and a constant share of any other component, so there are O(log n) levels however long the
-chains are. Each level is a few aggregations and lookups, which stay parallel around a hub. Once the
+chains are. Each level is a few aggregations, and lookups that are salted around hubs. Once the
 contracted graph is known to be small, one task finishes it, and the results are passed back down.
 
 The edges along which vertices are merged form a spanning forest. To find the bridges among them,
@@ -19,8 +19,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairgauge.operators.joins import lookup
+from pairgauge.operators.joins import lookup, salted_lookup
 from pairgauge.operators.reshape import union_all
+from pairgauge.operators.skew import Crowds, find_crowds, find_crowds_among
+from pairgauge.operators.tasks import sent_with_the_task
 from pairgauge.sources.storage import materialize, materialize_measured
 
 # The most edges that a contracted graph may have for one task to finish it.
@@ -34,6 +36,7 @@ class _Level:
     """A graph, and the merges (``vertex`` into ``neighbour`` along ``edge``) that shrink it."""
 
     edges: DataFrame
+    hubs: Crowds
     merges: DataFrame
 
 
@@ -44,18 +47,19 @@ def connected_components(edges: DataFrame, max_remaining: int = MAX_REMAINING_ED
     unweighted = remaining.withColumns({"u_size": F.lit(1), "v_size": F.lit(1)})
     members = _members(levels, _finish(unweighted))
 
-    vertices = numbered.select(F.explode(F.array("u", "v")).alias("vertex")).distinct()
-    rooted = vertices.join(members, "vertex", "left").select(
-        "vertex", F.coalesce("root", "vertex").alias("root")
-    )
-    others = members.groupBy("root").agg(
-        F.min("vertex").alias("smallest"), F.count("*").alias("others")
-    )
-    return lookup(rooted, others, ["root"]).select(
-        "vertex",
-        F.least("root", "smallest").alias("component"),
-        (F.coalesce("others", F.lit(0)) + 1).alias("component_size"),
+    # A vertex with nothing but a loop is a root that has no members.
+    looped = numbered.where(F.col("u") == F.col("v")).select(F.col("u").alias("root")).distinct()
+    loners = lookup(looped, members.select("vertex"), {"root": "vertex"}, "left_anti")
+    roots = union_all([members, loners]).groupBy("root")
+    components = materialize(
+        roots.agg(
+            F.least("root", F.min("vertex")).alias("component"),
+            (F.count("vertex") + 1).alias("component_size"),
+        ),
+        "components",
     )
+    others = salted_lookup(members, components, ["root"]).drop("root")
+    return others.unionByName(components.withColumnRenamed("root", "vertex"))
 
 
 def bridges(edges: DataFrame, max_remaining: int = MAX_REMAINING_EDGES) -> DataFrame:
@@ -77,13 +81,14 @@ def bridges(edges: DataFrame, max_remaining: int = MAX_REMAINING_EDGES) -> DataF
 
     members = _members(levels, top)
     others = members.groupBy("root").agg(F.count("*").alias("others"))
-    rooted = lookup(numbered, members, {"u": "vertex"}).withColumn("root", F.coalesce("root", "u"))
+    rooted = lookup(numbered, members, {"u": "vertex"}, crowds=levels[0].hubs)
+    rooted = rooted.withColumn("root", F.coalesce("root", "u"))
     cuts = forest.where(F.col("mark") == 0).select("edge", "flow")
 
     size, flow = F.coalesce("others", F.lit(0)) + 1, F.col("flow")
     u_side = F.when(flow > 0, flow).otherwise(size + flow)
     return (
-        lookup(rooted, others, ["root"])
+        lookup(rooted, others, ["root"], crowds=find_crowds(members, ["root"]))
         .join(cuts, "edge", "left")
         .select(
             *edges.columns,
@@ -108,9 +113,11 @@ def _contract(
     edges = numbered.select("edge", "u", "v").where(F.col("u") != F.col("v"))
     while True:
         merges = materialize(_merges(edges, seed=len(levels)), "merges")
-        levels.append(_Level(edges, merges))
+        hubs = find_crowds_among(edges, ["u", "v"])
+        levels.append(_Level(edges, hubs, merges))
+        moves = merges.select("vertex", "neighbour")
         for end in ("u", "v"):
-            moved = lookup(edges, merges.select("vertex", "neighbour"), {end: "vertex"})
+            moved = lookup(edges, moves, {end: "vertex"}, crowds=hubs)
             edges = moved.withColumn(end, F.coalesce("neighbour", end)).drop("neighbour")
         edges = edges.where(F.col("u") != F.col("v"))
         if not keep_parallel:
@@ -159,6 +166,7 @@ def _finish(remaining: DataFrame) -> DataFrame:
     return materialize(marked.groupBy().applyInPandas(_spanning_forest, _FOREST_SCHEMA), "forest")
 
 
+@sent_with_the_task
 def _spanning_forest(edges: pd.DataFrame) -> pd.DataFrame:
     """One row per vertex below a root, with the edge to its parent and that edge's flow and mark.
 
@@ -195,7 +203,7 @@ def _members(levels: list[_Level], top: DataFrame) -> DataFrame:
     """Every ``vertex`` that is not the root of its component, with that ``root``."""
     members = top.select("vertex", "root")
     for level in reversed(levels):
-        merged = lookup(level.merges, members, {"neighbour": "vertex"}).select(
+        merged = lookup(level.merges, members, {"neighbour": "vertex"}, crowds=level.hubs).select(
             "vertex", F.coalesce("root", "neighbour").alias("root")
         )
         members = members.unionByName(materialize(merged, "members"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pairgauge.operators.ordered import SLICE, sort_into_slices
 from pairgauge.operators.reshape import union_all
+from pairgauge.operators.tasks import sent_with_the_task
 
 _POOL_SCHEMA = "start double, first_slice int, last_slice int, hits long, trials long"
 
@@ -58,6 +59,7 @@ def isotonic_rates(
     )
 
 
+@sent_with_the_task
 def _pool_violators(pools: pd.DataFrame) -> pd.DataFrame:
     """Merge neighbouring pools until their rates rise strictly, in exact integer arithmetic."""
     columns = ["start", "first_slice", "last_slice", "hits", "trials"]

@@ -1,8 +1,9 @@
 """Joins for tables in which one key may hold a large share of the rows.
 
-Adaptive execution splits a hot key over many tasks only in an inner or one-sided join whose inputs
-both come straight from a shuffle. These operators keep to that shape. None of them forces a
-broadcast: Spark chooses one when it finds a side small enough, and shuffles otherwise.
+Keys that are known to be crowded are salted. Any other hot key is left to adaptive execution, which
+splits it only in an inner or one-sided join whose inputs both come straight from a shuffle, so
+these operators keep to that shape. None of them forces a broadcast: Spark chooses one when it finds
+a side small enough, and shuffles otherwise.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,35 +12,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pairgauge.functions.values import all_of
+from pairgauge.operators.skew import NO_CROWDS, Crowds, find_crowds
+
+# Key columns, or their names in the rows mapped to their names in the table.
+JoinKeys = Sequence[str] | Mapping[str, str]
+
+_SALT = "_salt"
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str] | Mapping[str, str], how: str = "left"
+    rows: DataFrame, table: DataFrame, on: JoinKeys, how: str = "left", crowds: Crowds = NO_CROWDS
 ) -> DataFrame:
     """Join ``rows``, where keys may be hot, to a ``table`` that has few rows per key.
 
-    ``on`` names the key columns, or maps their names in ``rows`` to those in ``table``. Null keys
-    equal each other. The result has the columns of ``rows`` and the other columns of ``table``.
+    Null keys equal each other. The result has the columns of ``rows`` and the other columns of
+    ``table``. Rows with a key in ``crowds`` are dealt out over copies of their rows in the table.
     """
     pairs = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
+    if crowds:
+        # A row's partition tells even equal rows apart, and is the same when a task is retried.
+        rows = rows.withColumn(_SALT, F.spark_partition_id() % crowds.parts(list(pairs)))
+        salts = F.sequence(F.lit(0), crowds.parts(list(pairs.values())) - 1)
+        table = table.withColumn(_SALT, F.explode(salts))
+        pairs[_SALT] = _SALT
+
     hidden = {name: f"_key_{name}" for name in pairs.values()}
     # Null-safe keys also hide that the table may already be partitioned by them. Spark would use
     # that to skip the table's shuffle, and could then no longer split the other side's hot keys.
     same_key = all_of(F.col(own).eqNullSafe(F.col(hidden[other])) for own, other in pairs.items())
-    return rows.join(table.withColumnsRenamed(hidden), same_key, how).drop(*hidden.values())
+    return rows.join(table.withColumnsRenamed(hidden), same_key, how).drop(_SALT, *hidden.values())
+
 
+def salted_lookup(rows: DataFrame, table: DataFrame, on: JoinKeys, how: str = "left") -> DataFrame:
+    """``lookup`` after a look for crowded keys, for ``rows`` that are cheap to read again."""
+    return lookup(rows, table, on, how, find_crowds(rows, list(on)))
 
-def absent_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+
+def absent_from(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], crowds: Crowds = NO_CROWDS
+) -> DataFrame:
     """The rows, repeats included, whose key is not in ``other``. Keys may be hot on both sides."""
-    return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
+    return lookup(rows, other.select(*keys).distinct(), keys, "left_anti", crowds)
 
 
-def present_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+def present_in(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], crowds: Crowds = NO_CROWDS
+) -> DataFrame:
     """The rows, repeats included, whose key is in ``other``. Keys may be hot on both sides."""
-    return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")
+    return lookup(rows, other.select(*keys).distinct(), keys, "left_semi", crowds)
 
 
-def with_repeated_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_repeated_key(
+    rows: DataFrame, keys: Sequence[str], crowds: Crowds = NO_CROWDS
+) -> DataFrame:
     """The rows whose key is also on another row."""
     repeated = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
-    return lookup(rows, repeated, keys, "left_semi")
+    return lookup(rows, repeated, keys, "left_semi", crowds)

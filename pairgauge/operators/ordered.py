@@ -3,6 +3,7 @@
 A plain window sends a whole group to one task. Here ``sort_into_slices`` first cuts the sorted rows
 into slices of similar size, so that a large group spans many of them. Windows then run within one
 group and slice, and a summary per slice carries in what they need from the group's other slices.
+Where most groups are small, ``slice_crowds`` spares them that work.
 
 ``group`` followed by ``order`` must be the columns by which the rows were sliced. The order is
 ascending with nulls first, and has to be unique within a group.
@@ -14,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pairgauge.operators.joins import lookup
+from pairgauge.operators.reshape import union_all
+from pairgauge.operators.skew import Crowds
 from pairgauge.sources.storage import materialize
 
 SLICE = "slice_id"
@@ -28,6 +31,17 @@ def sort_into_slices(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return materialize(sliced, "slices")
 
 
+def slice_crowds(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], crowds: Crowds
+) -> DataFrame:
+    """``sort_into_slices`` for the crowded groups only; the rest stay whole, in a null slice."""
+    if not crowds:
+        return rows.withColumn(SLICE, F.lit(None).cast("int"))
+    is_crowded = crowds.include(group)
+    sliced = sort_into_slices(rows.where(is_crowded), [*group, *order])
+    return union_all([rows.where(~is_crowded), sliced])
+
+
 def running_totals(
     sliced: DataFrame, group: Sequence[str], order: Sequence[str], amounts: Sequence[str]
 ) -> DataFrame:
@@ -44,8 +58,8 @@ def running_totals(
             F.sum(name).over(within.rowsBetween(*whole)), F.col(elsewhere)
         )
 
-    summaries = sliced.groupBy(*group, SLICE).agg(*(F.sum(name).alias(name) for name in amounts))
-    return _with_carried(sliced, summaries, group, carried).withColumns(results).drop(*carried)
+    summary = [F.sum(name).alias(name) for name in amounts]
+    return _with_carried(sliced, group, summary, carried).withColumns(results).drop(*carried)
 
 
 def nearest_value(
@@ -60,10 +74,10 @@ def nearest_value(
     across, within = _windows(group, order, descending=later)
     outermost = F.min_by if later else F.max_by
     place = F.when(value.isNotNull(), F.struct(*order))
-    summaries = sliced.groupBy(*group, SLICE).agg(outermost(value, place).alias("_outermost"))
+    summary = [outermost(value, place).alias("_outermost")]
     carried = {"_carried": F.last("_outermost", ignorenulls=True).over(across)}
     nearest = F.coalesce(F.last(value, ignorenulls=True).over(within), F.col("_carried"))
-    return _with_carried(sliced, summaries, group, carried).withColumn(name, nearest).drop(*carried)
+    return _with_carried(sliced, group, summary, carried).withColumn(name, nearest).drop(*carried)
 
 
 def _windows(
@@ -79,11 +93,14 @@ def _windows(
 
 
 def _with_carried(
-    sliced: DataFrame, summaries: DataFrame, group: Sequence[str], carried: dict[str, Column]
+    sliced: DataFrame, group: Sequence[str], summary: list[Column], carried: dict[str, Column]
 ) -> DataFrame:
     """Attach values made from slice summaries to the rows of groups that span several slices."""
     spanning = (
-        summaries.withColumns({**carried, "_slices": F.count("*").over(Window.partitionBy(*group))})
+        sliced.where(F.col(SLICE).isNotNull())
+        .groupBy(*group, SLICE)
+        .agg(*summary)
+        .withColumns({**carried, "_slices": F.count("*").over(Window.partitionBy(*group))})
         .where(F.col("_slices") > 1)
         .select(*group, SLICE, *carried)
     )

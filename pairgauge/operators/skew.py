@@ -1,26 +1,70 @@
-"""Finding the keys that are too frequent to be sent to one task."""
+"""Finding the keys that have too many rows for one task, so that operators can spread them."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from math import ceil
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most keys that are reported. Any other key has less than this part of the rows.
-MAX_CROWDED_KEYS = 10_000
+from pairgauge.functions.values import literal_rows
+
+CROWD_ROWS = 10_000
 
-# How often a key with exactly the given number of rows is expected to be drawn.
+# Only this many keys reach the plan. Any other has less than a ten-thousandth of the rows.
+_MAX_CROWDS = 10_000
+_MAX_PARTS = 65_536
+# How often a key that is just on the limit is expected to be drawn.
 _DRAWS_AT_LIMIT = 50
 
+Keys = Sequence[Column | str]
 
-def crowded_keys(rows: DataFrame, key: str, max_rows: int) -> list:
-    """The non-null values of a column that are on more than about ``max_rows`` rows.
 
-    The counts are estimates, so use the answer to choose a plan for a key, never to drop it.
+@dataclass(frozen=True)
+class Crowds:
+    """The crowded keys of a table, by their hash, with the number of parts to cut each into.
+
+    They are estimates, which choose the plan for a key and never change a result. The methods take
+    key columns of the same types as those in which the crowds were found.
+    """
+
+    parts_by_hash: Mapping[int, int]
+
+    def __bool__(self) -> bool:
+        return bool(self.parts_by_hash)
+
+    def include(self, keys: Keys) -> Column:
+        """Whether a row's key is crowded; never null."""
+        return F.xxhash64(*keys).isin(list(self.parts_by_hash))
+
+    def parts(self, keys: Keys) -> Column:
+        """The number of parts for a row's key, which is 1 unless it is crowded."""
+        entries = [{"hash": key, "parts": parts} for key, parts in self.parts_by_hash.items()]
+        parts = F.map_from_entries(literal_rows(entries, {"hash": "bigint", "parts": "int"}))
+        return F.when(self.include(keys), parts[F.xxhash64(*keys)]).otherwise(1)
+
+
+NO_CROWDS = Crowds({})
+
+
+def find_crowds(rows: DataFrame, keys: Keys, max_rows: int = CROWD_ROWS) -> Crowds:
+    """The keys with more than about ``max_rows`` rows.
+
+    This runs a job over the key columns, so pass a scan rather than the result of a shuffle.
     """
     fraction = min(1.0, _DRAWS_AT_LIMIT / max_rows)
     frequent = (
-        rows.select(key)
+        rows.select(F.xxhash64(*keys).alias("hash"))
         .sample(fraction, seed=0)
-        .groupBy(key)
-        .agg(F.count(key).alias("draws"))
-        .where(F.col("draws") > fraction * max_rows)
+        .groupBy("hash")
+        .agg((F.count("*") / (fraction * max_rows)).alias("parts"))
+        .where(F.col("parts") > 1)
+        .orderBy(F.desc("parts"))
+        .take(_MAX_CROWDS)
     )
-    return [row[key] for row in frequent.orderBy(F.desc("draws")).take(MAX_CROWDED_KEYS)]
+    return Crowds({key: min(ceil(parts), _MAX_PARTS) for key, parts in frequent})
+
+
+def find_crowds_among(rows: DataFrame, columns: Sequence[str]) -> Crowds:
+    """The crowded values of several columns that hold the same kind of key."""
+    return find_crowds(rows.select(F.explode(F.array(*columns)).alias("key")), ["key"])

@@ -24,7 +24,7 @@ from pairgauge.operators.joins import absent_from, lookup
 from pairgauge.operators.ranking import latest_rows
 from pairgauge.operators.reshape import union_all
 from pairgauge.operators.sides import PLAIN, TRUTH, Side
-from pairgauge.operators.skew import crowded_keys
+from pairgauge.operators.skew import Crowds, find_crowds
 from pairgauge.plans.audit.statuses import classify_pairs, load_er, load_truth
 from pairgauge.plans.pairs import LISTED, apply_exceptions, listed_pairs
 from pairgauge.schema import (
@@ -57,19 +57,17 @@ def align_records(
 ) -> DataFrame:
     """The records of both sides; with ``merge_copies``, equal truth rows count as one."""
     sides = _Sides(er, truth, exceptions, config, merge_copies)
-    if set(config.key_columns) != set(KEYS):
-        # Under any other key the rows of a pair, or too many pairs, would not share one task.
-        return sides.align_spread_out()
-
     key = key_text(config)
     keys = er.select(key).union(truth.select(key))
-    crowded = crowded_keys(keys, KEY_TEXT, config.crowded_key_rows)
-    if not crowded:
+    crowds = find_crowds(keys, [KEY_TEXT], config.crowded_key_rows)
+    if set(config.key_columns) != set(KEYS):
+        # Any other key can part the rows of a pair, or lump any number of pairs together.
+        return sides.align_spread_out(crowds)
+    if not crowds:
         return sides.align_by_key()
-    is_crowded = key.isin(crowded)
-    return union_all(
-        [sides.where(~is_crowded).align_by_key(), sides.where(is_crowded).align_spread_out()]
-    )
+    is_crowded = crowds.include([key])
+    ordinary, crowded = sides.where(~is_crowded), sides.where(is_crowded)
+    return union_all([ordinary.align_by_key(), crowded.align_spread_out(crowds)])
 
 
 @dataclass(frozen=True)
@@ -97,17 +95,17 @@ class _Sides:
             .fillna(1, [COPIES])
         )
 
-    def align_spread_out(self) -> DataFrame:
-        """Look the matcher's pairs up from the truth's rows, which Spark broadcasts or splits."""
+    def align_spread_out(self, crowds: Crowds) -> DataFrame:
+        """Take the matcher's pairs to the truth's rows, by broadcast if they are few enough."""
         config = self.config
         classified = classify_pairs(
             self.er, self.truth, self.exceptions, config.selected_columns, config.rule
         )
         pairs = materialize(self._identified(classified), "pairs")
         truth = self._counted(self._truth_rows())
-        reviewed = apply_exceptions(
-            lookup(truth, pairs, [KEY_TEXT]), self.exceptions, repeats=True, keys=_TRUTH_KEYS
-        )
+        compared = lookup(truth, pairs, [KEY_TEXT], crowds=crowds)
+        crowded_pairs = find_crowds(self.truth, KEYS, config.crowded_key_rows)
+        reviewed = apply_exceptions(compared, self.exceptions, crowded_pairs, _TRUTH_KEYS)
         extra = absent_from(pairs, self.truth.select(key_text(config)), [KEY_TEXT])
         return union_all([reviewed, extra.withColumn(COPIES, F.lit(1))])
 

@@ -20,6 +20,7 @@ from pairgauge.operators.fingerprints import with_fingerprint
 from pairgauge.operators.joins import absent_from
 from pairgauge.operators.reshape import union_labelled
 from pairgauge.operators.sides import PLAIN, TRUTH
+from pairgauge.operators.skew import NO_CROWDS, Crowds, find_crowds
 from pairgauge.plans.audit.alignment import COPIES, align_records, key_text
 from pairgauge.plans.audit.statuses import latest_er, load_truth
 from pairgauge.plans.pairs import apply_exceptions, read_audit_inputs, read_sides
@@ -76,17 +77,22 @@ class RecordComparison:
 
     def missing(self) -> DataFrame:
         """The truth's rows whose composite key the matcher's output does not have."""
-        rows = load_truth(self.truth, None, self.config.selected_columns, self.config.rule)
-        alone = self._one_sided(rows, self.er, missing=True)
-        return apply_exceptions(alone, self.exceptions, repeats=True)
+        config = self.config
+        rows = load_truth(self.truth, None, config.selected_columns, config.rule)
+        crowds = find_crowds(rows, [key_text(config)], config.crowded_key_rows)
+        alone = self._one_sided(rows, self.er, missing=True, crowds=crowds)
+        crowded_pairs = find_crowds(rows, KEYS, config.crowded_key_rows) if crowds else NO_CROWDS
+        return apply_exceptions(alone, self.exceptions, crowded_pairs)
 
     def _aligned(self, merge_copies: bool) -> DataFrame:
         return align_records(self.er, self.truth, self.exceptions, self.config, merge_copies)
 
-    def _one_sided(self, rows: DataFrame, other: DataFrame, missing: bool) -> DataFrame:
+    def _one_sided(
+        self, rows: DataFrame, other: DataFrame, missing: bool, crowds: Crowds = NO_CROWDS
+    ) -> DataFrame:
         """An anti join, which reads nothing but the keys of the other side."""
         key = key_text(self.config)
-        alone = absent_from(rows.select("*", key), other.select(key), [KEY_TEXT])
+        alone = absent_from(rows.select("*", key), other.select(key), [KEY_TEXT], crowds)
         return alone.drop(KEY_TEXT).withColumns(
             {
                 VALIDATION_STATUS: F.lit(MISMATCH),
@@ -166,6 +172,12 @@ def compared_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return compared.select(*_row_ids(), *KEYS, VALIDATION_STATUS, CODE, SIDE_FLAG)
 
 
+def mismatched_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each mismatching record with the matcher's and the truth's values side by side."""
+    mismatches = RecordComparison(*read_sides(spark, data_dir)).mismatches()
+    return mismatches.select(*_row_ids(), CODE, *PAIR_COLUMNS, *map(TRUTH.name, PAIR_COLUMNS))
+
+
 def extra_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the matcher's pairs that the truth does not have."""
     return RecordComparison(*read_sides(spark, data_dir)).extra()

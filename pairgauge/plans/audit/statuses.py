@@ -9,6 +9,7 @@ from pairgauge.functions.confusion import error_class
 from pairgauge.functions.rule import match_status
 from pairgauge.operators.ranking import latest_rows
 from pairgauge.operators.reshape import fill_blank_text, union_labelled
+from pairgauge.operators.skew import find_crowds
 from pairgauge.plans.pairs import apply_exceptions, current_truth, read_audit_inputs
 from pairgauge.schema import (
     ER_STATUS,
@@ -47,7 +48,9 @@ def load_truth(
     """Every row of a truth table with ``match_status_manual``: the rule's, inverted if listed."""
     by_rule = match_status(rule).alias(TRUTH_STATUS)
     rows = as_table(table).select(ROW_ID, *columns, by_rule, REVIEW)
-    return apply_exceptions(rows, exceptions, repeats=True)
+    if exceptions is None:
+        return rows
+    return apply_exceptions(rows, exceptions, find_crowds(rows, KEYS))
 
 
 def latest_er(

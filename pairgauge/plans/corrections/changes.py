@@ -33,4 +33,4 @@ def newest_changes(
 ) -> DataFrame:
     """The newest valid change of each pair, with the ``match_status_manual`` that it leads to."""
     valid = changes.where(is_valid_change()).withColumn(TRUTH_STATUS, status_after_change(rule))
-    return apply_exceptions(latest_rows(valid, KEYS, CHANGE_ORDER), exceptions, repeats=False)
+    return apply_exceptions(latest_rows(valid, KEYS, CHANGE_ORDER), exceptions)

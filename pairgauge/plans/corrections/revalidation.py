@@ -7,6 +7,7 @@ from pairgauge.config import STANDARD_RULE, MatchRule
 from pairgauge.functions.confusion import error_class
 from pairgauge.operators.joins import present_in
 from pairgauge.operators.sides import ER, TRUTH
+from pairgauge.operators.skew import Crowds, find_crowds
 from pairgauge.plans.audit.reconcile import RECONCILED_TYPES, describe_pairs, reconcile
 from pairgauge.plans.corrections.changes import (
     CHANGE_ORDER,
@@ -62,9 +63,10 @@ class StoredAudit:
         cuts, last = ends.first()
         if last is None:
             return
+        crowds = find_crowds(self._er, KEYS)
         for end in sorted({*(cut for cut in cuts if cut < last), last}):
             instalment = self._pending(changes).where(F.col("change_id") <= end)
-            self._rows.upsert(self._audit_again(instalment), end)
+            self._rows.upsert(self._audit_again(instalment, crowds), end)
 
     def read(self) -> DataFrame:
         """The current audit; ``revalidated`` marks the pairs that a correction has touched."""
@@ -75,9 +77,10 @@ class StoredAudit:
         applied = self.applied_through()
         return changes if applied is None else changes.where(F.col("change_id") > applied)
 
-    def _audit_again(self, changes: DataFrame) -> DataFrame:
+    def _audit_again(self, changes: DataFrame, crowds: Crowds) -> DataFrame:
         """Audit rows for the changed pairs. A change holds the whole truth row, so none is read."""
-        er = current_er(present_in(self._er, changes.where(is_valid_change()), KEYS), self._rule)
+        touched = present_in(self._er, changes.where(is_valid_change()), KEYS, crowds)
+        er = current_er(touched, self._rule)
         truth = newest_changes(changes, self._exceptions, self._rule)
         paired = (
             TRUTH.tag(truth, TWO_SIDED_COLUMNS)

@@ -8,9 +8,10 @@ from pairgauge.functions.confusion import COUNTS, error_class, ratios
 from pairgauge.functions.rule import match_status
 from pairgauge.functions.values import utc_day
 from pairgauge.operators.joins import present_in
-from pairgauge.operators.ordered import nearest_value, running_totals, sort_into_slices
+from pairgauge.operators.ordered import nearest_value, running_totals, slice_crowds
 from pairgauge.operators.ranking import latest_rows
 from pairgauge.operators.reshape import union_all
+from pairgauge.operators.skew import Crowds, find_crowds
 from pairgauge.plans.corrections.changes import (
     CHANGE_ORDER,
     is_upsert,
@@ -37,7 +38,7 @@ from pairgauge.schema import (
     VALUE_COLUMNS,
 )
 from pairgauge.sources.exports import replace_table
-from pairgauge.sources.storage import materialize, scratch_folder
+from pairgauge.sources.storage import scratch_folder
 from pairgauge.sources.tables import read_table, read_tables
 
 _CONTENT = (*VALUE_COLUMNS, REVIEW)
@@ -60,7 +61,7 @@ def truth_versions(
     untouched = current_truth(truth, exceptions, rule).join(touched, list(KEYS), "left_anti")
 
     content = F.struct(*_CONTENT)
-    reviewed = current_rows(present_in(truth, valid, KEYS))
+    reviewed = current_rows(present_in(truth, valid, KEYS, find_crowds(truth, KEYS)))
     decisive = latest_rows(valid, [*KEYS, "changed_at"], ["change_id"])
     events = union_all(
         [
@@ -68,26 +69,26 @@ def truth_versions(
             decisive.select(*KEYS, "changed_at", F.when(is_upsert(), content).alias("content")),
         ]
     )
-    by_rule = _periods(events).withColumn(TRUTH_STATUS, match_status(rule))
-    corrected = apply_exceptions(by_rule, exceptions, repeats=True)
+    crowds = find_crowds(valid, KEYS)
+    by_rule = _periods(events, crowds).withColumn(TRUTH_STATUS, match_status(rule))
+    corrected = apply_exceptions(by_rule, exceptions, crowds)
     versions = union_all([corrected, untouched.withColumn("version", F.lit(1))])
     return versions.select(*KEYS, *_PERIOD, *_CONTENT, TRUTH_STATUS)
 
 
-def _periods(events: DataFrame) -> DataFrame:
+def _periods(events: DataFrame, crowds: Crowds) -> DataFrame:
     """Versions from each pair's events, whose ``content`` is the new row, or null for a delete.
 
     An event matters when its content differs from that of the event before it. Each one that
     matters ends the version in force, and starts the next unless it is a delete.
     """
     order, content = ["changed_at"], F.col("content")
-    sliced = sort_into_slices(events, [*KEYS, *order])
+    sliced = slice_crowds(events, KEYS, order, crowds)
     with_previous = nearest_value(sliced, KEYS, order, F.struct(content), "previous")
-    effective = materialize(
+    effective = (
         with_previous.where(~content.eqNullSafe(F.col("previous.content")))
         .drop("previous")
-        .withColumn("starts", content.isNotNull().cast("int")),
-        "events",
+        .withColumn("starts", content.isNotNull().cast("int"))
     )
     numbered = running_totals(effective, KEYS, order, ["starts"])
     closed = nearest_value(numbered, KEYS, order, F.col("changed_at"), "valid_to", later=True)
@@ -124,7 +125,7 @@ def restate_accuracy(
     )
     # Both windows below hold at most one row per calendar day.
     moves = (
-        apply_exceptions(states, exceptions, repeats=False)
+        apply_exceptions(states, exceptions)
         .join(current_er(er, rule).select(*KEYS, ER_STATUS).hint("merge"), list(KEYS))
         .withColumn(ERROR_CLASS, error_class())
         .withColumn("left", F.lag(ERROR_CLASS).over(Window.partitionBy(*KEYS).orderBy("day")))

@@ -8,6 +8,7 @@ from pairgauge.functions.values import holds, is_confirmed
 from pairgauge.operators.graph import bridges, connected_components
 from pairgauge.operators.joins import lookup
 from pairgauge.operators.reshape import union_labelled
+from pairgauge.operators.skew import find_crowds_among
 from pairgauge.plans.pairs import (
     current_er,
     current_rows,
@@ -25,6 +26,7 @@ from pairgauge.schema import (
     TARGET_KEY,
     TRUTH_STATUS,
 )
+from pairgauge.sources.storage import materialize
 
 
 def links(pairs: DataFrame, status: str, *kept: str) -> DataFrame:
@@ -61,14 +63,15 @@ def find_transitive_errors(
     er: DataFrame, truth: DataFrame, rule: MatchRule = STANDARD_RULE
 ) -> DataFrame:
     """The pairs whose verdict contradicts whether the matcher's links connect their records."""
-    edges = links(current_er(er, rule), ER_STATUS)
-    clusters = connected_components(edges)
+    edges = materialize(links(current_er(er, rule), ER_STATUS), "links")
+    clusters = materialize(connected_components(edges), "clusters")
 
     judged = current_rows(truth).select(*KEYS, is_confirmed().alias("confirmed"))
     judged = judged.where(F.col("confirmed").isNotNull())
+    crowds = find_crowds_among(truth, KEYS)
     for role, key in (("source", SOURCE_KEY), ("target", TARGET_KEY)):
         cluster = clusters.select("vertex", F.struct("component", "component_size").alias(role))
-        judged = lookup(judged, cluster, {key: "vertex"})
+        judged = lookup(judged, cluster, {key: "vertex"}, crowds=crowds)
 
     same_cluster = holds(F.col("source.component") == F.col("target.component"))
     together = (F.col(SOURCE_KEY) == F.col(TARGET_KEY)) | same_cluster

@@ -7,8 +7,10 @@ from pairgauge.operators.chains import follow_chains
 from pairgauge.operators.joins import lookup
 from pairgauge.operators.ranking import latest_rows
 from pairgauge.operators.sides import ER, TRUTH
+from pairgauge.operators.skew import find_crowds_among
 from pairgauge.plans.pairs import on_both_sides, pair_up, read_sides
 from pairgauge.schema import ENTITY, KEYS, MERGE_TABLE
+from pairgauge.sources.storage import materialize
 from pairgauge.sources.tables import read_table
 
 
@@ -29,16 +31,19 @@ def resolve_merges(merges: DataFrame) -> DataFrame:
 
 def explain_entity_mismatches(paired: DataFrame, survivors: DataFrame) -> DataFrame:
     """The pairs whose entity ids differ, with both ids resolved by ``resolve_merges``."""
-    pairs = (
+    pairs = materialize(
         on_both_sides(paired)
         .where(~ER(ENTITY).eqNullSafe(TRUTH(ENTITY)))
-        .select(*KEYS, ER(ENTITY).alias("er_entity_id"), TRUTH(ENTITY).alias("truth_entity_id"))
+        .select(*KEYS, ER(ENTITY).alias("er_entity_id"), TRUTH(ENTITY).alias("truth_entity_id")),
+        "mismatches",
     )
+    crowds = find_crowds_among(pairs, ["er_entity_id", "truth_entity_id"])
     for side in ("er", "truth"):
         entity_id = f"{side}_entity_id"
         never_merged = F.when(F.col("cyclic").isNull(), F.col(entity_id))
         survivor = never_merged.otherwise(F.col("surviving_entity_id")).alias(f"{side}_survivor")
-        pairs = lookup(pairs, survivors, {entity_id: "entity_id"}).select(*pairs.columns, survivor)
+        resolved = lookup(pairs, survivors, {entity_id: "entity_id"}, crowds=crowds)
+        pairs = resolved.select(*pairs.columns, survivor)
 
     er_survivor, truth_survivor = F.col("er_survivor"), F.col("truth_survivor")
     cause = (

@@ -1,18 +1,30 @@
-"""Checks that the matcher's output agrees with itself across pairs."""
+"""Checks that the matcher's output agrees with itself."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairgauge.config import STANDARD_RULE, MatchRule
-from pairgauge.functions.rule import decide, rule_tests
+from pairgauge.functions.rule import decide, is_match, rule_tests
 from pairgauge.functions.values import is_finite, most_frequent
 from pairgauge.operators.joins import with_repeated_key
-from pairgauge.operators.ordered import running_totals, sort_into_slices
+from pairgauge.operators.ordered import running_totals, slice_crowds
 from pairgauge.operators.reshape import one_row_each
+from pairgauge.operators.skew import find_crowds
 from pairgauge.plans.pairs import current_rows
-from pairgauge.schema import ER_TABLE, KEYS, SOURCE_KEY, SOURCE_VALUES, TARGET_KEY, TARGET_VALUES
+from pairgauge.schema import (
+    COMPONENT_SCORES,
+    ER_TABLE,
+    KEYS,
+    SOURCE_KEY,
+    SOURCE_VALUES,
+    TARGET_KEY,
+    TARGET_VALUES,
+)
 from pairgauge.sources.tables import read_table
 
+# Nine scores that are each rounded to three decimals can be this far from adding up.
+SUM_TOLERANCE = 0.0045
+
 _ROLES = {"source": (SOURCE_KEY, SOURCE_VALUES), "target": (TARGET_KEY, TARGET_VALUES)}
 
 
@@ -29,9 +41,10 @@ def find_wrong_ranks(er: DataFrame, rule: MatchRule = STANDARD_RULE) -> DataFram
         .select(*KEYS, "er_score", "er_rank", "matches_if_first")
         .withColumn("negated_score", -F.col("er_score"))
     )
-    sliced = sort_into_slices(candidates, [SOURCE_KEY, "negated_score", TARGET_KEY])
+    source, order = [SOURCE_KEY], ["negated_score", TARGET_KEY]
+    sliced = slice_crowds(candidates, source, order, find_crowds(er, source))
     counted = sliced.withColumns({"candidates": F.lit(1), "ties": F.lit(1)})
-    counted = running_totals(counted, [SOURCE_KEY], ["negated_score", TARGET_KEY], ["candidates"])
+    counted = running_totals(counted, source, order, ["candidates"])
     counted = running_totals(counted, [SOURCE_KEY, "negated_score"], [TARGET_KEY], ["ties"])
 
     rank = F.col("er_rank")
@@ -67,8 +80,10 @@ def find_record_conflicts(er: DataFrame) -> DataFrame:
         .groupBy(*record, "values")
         .agg(F.count("*").alias("uses"))
     )
+    keys = er.select(*(F.col(key).alias(role) for role, (key, _) in _ROLES.items()))
+    crowds = find_crowds(keys.unpivot([], list(_ROLES), *record), record)
     return (
-        with_repeated_key(descriptions, record)
+        with_repeated_key(descriptions, record, crowds)
         .select(*record, "uses", F.posexplode("values").alias("position", "value"))
         .where(F.col("value").isNotNull())
         .groupBy(*record, "position", "value")
@@ -84,6 +99,30 @@ def find_record_conflicts(er: DataFrame) -> DataFrame:
     )
 
 
+def find_inconsistent_scores(
+    er: DataFrame, rule: MatchRule = STANDARD_RULE, tolerance: float = SUM_TOLERANCE
+) -> DataFrame:
+    """The pairs whose overall score is not the sum of their components, with the ``fault``.
+
+    A null component adds nothing. A score on a percent scale passes every threshold, so
+    ``status_changes`` tells whether the rule would decide otherwise on the sum.
+    """
+    score, total = F.col("er_score"), F.col("component_sum")
+    fault = (
+        F.when(~(is_finite(score) & is_finite(total)), "not_finite")
+        .when(F.abs(score - total) <= tolerance, None)
+        .when(F.abs(score / 100 - total) <= tolerance, "percent_scale")
+        .when(score > total, "above_sum")
+        .otherwise("below_sum")
+    )
+    on_sum = is_match(rule, lambda name: total if name == "er_score" else F.col(name))
+    judged = er.withColumn("component_sum", sum(map(F.zeroifnull, COMPONENT_SCORES))).withColumns(
+        {"fault": fault, "status_changes": is_match(rule) != on_sum}
+    )
+    faulty = current_rows(judged).where(F.col("fault").isNotNull())
+    return faulty.select(*KEYS, "feed", "er_score", "component_sum", "fault", "status_changes")
+
+
 def rank_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs whose rank contradicts their score, which matters as the rule trusts rank 1."""
     return find_wrong_ranks(read_table(spark, data_dir, ER_TABLE))
@@ -92,3 +131,8 @@ def rank_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find records that the matcher's output describes in more than one way."""
     return find_record_conflicts(read_table(spark, data_dir, ER_TABLE))
+
+
+def score_sum_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find overall scores that their components do not add up to, such as percentages."""
+    return find_inconsistent_scores(read_table(spark, data_dir, ER_TABLE))

@@ -5,11 +5,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairgauge.operators.joins import absent_from
+from pairgauge.operators.joins import salted_lookup
 from pairgauge.schema import LINE_TABLE, PAIR_COLUMNS, PAIR_TYPES
 from pairgauge.sources.batches import BatchLog
 from pairgauge.sources.lines import OK, read_csv_lines, read_json_lines
-from pairgauge.sources.storage import scratch_folder
+from pairgauge.sources.storage import materialize, scratch_folder
 from pairgauge.sources.tables import read_table
 
 _READERS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -40,7 +40,11 @@ class DeliveryStore:
     def load(self, lines: DataFrame, file_format: str) -> None:
         """Load the new files of a format, 'csv' or 'json', from a table with all their lines."""
         delivered = lines.where(F.col("file_name").endswith(f".{file_format}"))
-        read = _READERS[file_format](absent_from(delivered, self._loads.read(), ["file_name"]))
+        if self._loads.batches():
+            # Once stored, the names have a known size, and a short list spares the lines a shuffle.
+            loaded = materialize(self._loads.read().select("file_name").distinct(), "files")
+            delivered = salted_lookup(delivered, loaded, ["file_name"], "left_anti")
+        read = _READERS[file_format](delivered)
         is_ok = F.col("status") == OK
         routed = read.withColumns(
             {

@@ -10,6 +10,7 @@ from pairgauge.functions.values import holds, is_confirmed, is_keyed
 from pairgauge.operators.fingerprints import joined_text
 from pairgauge.operators.joins import with_repeated_key
 from pairgauge.operators.reshape import union_labelled
+from pairgauge.operators.skew import find_crowds
 from pairgauge.plans.pairs import current_er, current_truth, read_audit_inputs, read_sides
 from pairgauge.schema import ER_STATUS, KEY_TEXT, KEYS, PAIR_COLUMNS, ROW_ID, TRUTH_STATUS
 
@@ -32,7 +33,8 @@ def find_duplicates(er: DataFrame, truth: DataFrame, rule: MatchRule = STANDARD_
             is_confirmed().alias("confirmed"),
         )
     )
-    loads = with_repeated_key(rows, pair).groupBy(*rows.columns).agg(F.count("*").alias("rows"))
+    repeated = with_repeated_key(rows, pair, find_crowds(rows, pair))
+    loads = repeated.groupBy(*rows.columns).agg(F.count("*").alias("rows"))
     return loads.groupBy(*pair).agg(
         F.sum("rows").alias("total_rows"),
         F.count("*").alias("loads"),

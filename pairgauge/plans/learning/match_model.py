@@ -5,8 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from operator import mul
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +37,7 @@ VERDICT_ERROR_RATE = 0.02
 class MatchModel:
     """A logistic regression from a pair's nine scores and rank to its chance of being a match."""
 
-    regression: LogisticRegressionModel
+    regression: GeneralizedLinearRegressionModel
 
     @classmethod
     def fit(cls, pairs: DataFrame, confirmed: Column) -> MatchModel:
@@ -50,11 +50,13 @@ class MatchModel:
         prior = pairs.sparkSession.range(2, numPartitions=1).toDF("label")
         vector = array_to_vector(F.array(*_features()))
         training = union_all([examples, prior]).select(vector.alias("features"), "label")
-        return cls(LogisticRegression(regParam=1e-4, maxIter=50, tol=1e-5).fit(training))
+        # With so few inputs, Newton's method needs a tenth of the passes of gradient steps.
+        newton = GeneralizedLinearRegression(family="binomial", regParam=1e-4, maxIter=15, tol=1e-2)
+        return cls(newton.fit(training))
 
     @classmethod
     def load(cls, path: str) -> MatchModel:
-        return cls(LogisticRegressionModel.load(path))
+        return cls(GeneralizedLinearRegressionModel.load(path))
 
     def save(self, path: str) -> None:
         self.regression.write().overwrite().save(path)

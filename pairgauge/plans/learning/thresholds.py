@@ -6,15 +6,15 @@ aggregation counts the pairs by that value for all nine thresholds at once. It y
 of every single move, in at most about 9,000 rows, and the best move is taken.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable
 from dataclasses import asdict, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairgauge.config import STANDARD_RULE, MatchRule
-from pairgauge.functions.rule import decide, is_match, passes, rule_tests, tested_column
-from pairgauge.functions.values import all_of, is_confirmed
+from pairgauge.functions.rule import STRICT_THRESHOLDS, decide, is_match, rule_tests, tested_column
+from pairgauge.functions.values import all_of, is_confirmed, literal_rows
 from pairgauge.operators.reshape import one_row_each, union_all
 from pairgauge.operators.sides import ER
 from pairgauge.plans.accuracy.rules import decide_under_each
@@ -30,6 +30,9 @@ MIN_GAIN = 0.0005
 _GRID_STEPS = 1000
 _NUDGE = 0.01
 
+# By threshold and the highest value of it that accepts them: the confirmed pairs and all pairs.
+LimitCounts = dict[tuple[str, float], tuple[int, int]]
+
 
 def tune_rule(paired: DataFrame, rule_sets: DataFrame, min_gain: float = MIN_GAIN) -> DataFrame:
     """One row with the tuned thresholds, and their and the standard rule's F1 on both splits.
@@ -50,7 +53,8 @@ def tune_rule(paired: DataFrame, rule_sets: DataFrame, min_gain: float = MIN_GAI
     )
     training = pairs.where(~held_out)
     rule = _best_start(training, rule_sets)
-    while better := _best_move(training, rule, totals["positives"], min_gain):
+    count_limits = _limit_counter(training)
+    while better := _best_move(rule, count_limits(rule), totals["positives"], min_gain):
         rule = better
 
     tuned, standard = is_match(rule), is_match(STANDARD_RULE)
@@ -84,10 +88,9 @@ def _best_start(training: DataFrame, rule_sets: DataFrame) -> MatchRule:
 
 
 def _best_move(
-    training: DataFrame, rule: MatchRule, positives: int, min_gain: float
+    rule: MatchRule, counts: LimitCounts, positives: int, min_gain: float
 ) -> MatchRule | None:
     """The rule after the change of one threshold that gains most, if any gains enough."""
-    counts = _acceptance_limits(training, rule)
     moves = []
     for name, current in asdict(rule).items():
         f1, tp, accepted = {}, 0, 0
@@ -105,36 +108,52 @@ def _best_move(
     return replace(rule, **{name: value}) if gain > min_gain else None
 
 
-def _acceptance_limits(
-    training: DataFrame, rule: MatchRule
-) -> dict[tuple[str, float], tuple[int, int]]:
-    """By threshold and its highest value that accepts them: the confirmed pairs and all pairs."""
-    tests = rule_tests(rule)
+def _limit_counter(training: DataFrame) -> Callable[[MatchRule], LimitCounts]:
+    """A function that counts the pairs by limit under a rule, in one pass.
+
+    The rule enters as a column, so that every pass runs the same generated code.
+    """
+    current = {name: F.col(f"rule.{name}") for name in THRESHOLDS}
+    tests = rule_tests(current)
     outcomes = {name: F.col(f"passes_{name}") for name in tests}
-    limits = {}
-    for name, current in asdict(rule).items():
-        regardless = decide(outcomes | {name: F.lit(False)})
-        if_passed = decide(outcomes | {name: F.lit(True)})
-        highest = _highest_passed(name, _around(current))
-        limits[name] = {"limit": F.when(regardless, 1.0).when(if_passed, highest)}
-    counts = (
-        training.where(tests["er_rank"] & tests["suffix_score"])
-        .withColumns({f"passes_{name}": test for name, test in tests.items()})
-        .select("confirmed", one_row_each("threshold", limits))
-        .groupBy("threshold", "limit")
-        .agg(F.count_if("confirmed"), F.count("*"))
-    )
-    return {(name, limit): (tp, pairs) for name, limit, tp, pairs in counts.collect()}
+    cells = {
+        name: {
+            "score": F.col(tested_column(name)),
+            "current": current[name],
+            "regardless": decide(outcomes | {name: F.lit(False)}),
+            "if_passed": decide(outcomes | {name: F.lit(True)}),
+        }
+        for name in THRESHOLDS
+    }
+    per_threshold = one_row_each("threshold", cells)
+    limit = F.when(F.col("regardless"), 1.0).when(F.col("if_passed"), _highest_passed())
+    eligible = training.where(tests["er_rank"] & tests["suffix_score"])
+
+    def count_limits(rule: MatchRule) -> LimitCounts:
+        counts = (
+            eligible.withColumn("rule", F.explode(literal_rows([asdict(rule)], RULE_SET_TYPES)))
+            .withColumns({f"passes_{name}": test for name, test in tests.items()})
+            .select("confirmed", per_threshold)
+            .groupBy("threshold", limit)
+            .agg(F.count_if("confirmed"), F.count("*"))
+        )
+        return {(name, value): (tp, pairs) for name, value, tp, pairs in counts.collect()}
 
+    return count_limits
 
-def _highest_passed(name: str, further_values: Iterable[float]) -> Column:
-    """The highest of the grid and further values at which a test passes; null if there is none."""
-    score = F.col(tested_column(name))
-    step = F.rint(F.when(score > 1, 1.0).otherwise(score) * _GRID_STEPS)
-    values = [step / _GRID_STEPS, (step - 1) / _GRID_STEPS]
-    values += [F.lit(value) for value in further_values if not _on_grid(value)]
-    highest = F.greatest(*(F.when(passes(name, score, value), value) for value in values))
-    return F.when(highest >= 0, highest)
+
+def _highest_passed() -> Column:
+    """The highest value on the grid or around the current one that a score passes, if any."""
+    score, current = F.col("score"), F.col("current")
+    step = F.rint(F.when(score > 1, 1.0).when(score >= 0, score) * _GRID_STEPS)
+    on_grid = step / _GRID_STEPS, (step - 1) / _GRID_STEPS
+    around = current, F.greatest(current - _NUDGE, F.lit(0)), F.least(current + _NUDGE, F.lit(1))
+    is_strict = F.col("threshold").isin(*STRICT_THRESHOLDS)
+    passed = (
+        F.when((score > value) | ((score == value) & ~is_strict), value)
+        for value in (*on_grid, *around)
+    )
+    return F.greatest(*passed)
 
 
 def _around(value: float) -> set[float]:

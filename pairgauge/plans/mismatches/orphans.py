@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pairgauge.functions.values import any_of, is_blank
 from pairgauge.operators.fuzzy import close_texts
-from pairgauge.operators.joins import lookup
+from pairgauge.operators.joins import lookup, salted_lookup
 from pairgauge.operators.reshape import one_row_each
 from pairgauge.operators.sides import ER, TRUTH
 from pairgauge.plans.pairs import pair_up, read_sides
@@ -55,7 +55,7 @@ def explain_orphans(er: DataFrame, truth: DataFrame) -> DataFrame:
     )
     fits = F.when(is_extra, F.col(MISSING)).otherwise(F.col(EXTRA)).alias("fits")
     explained = (
-        lookup(signed, shared, ["priority", "signature"], "inner")
+        salted_lookup(signed, shared, ["priority", "signature"], "inner")
         .groupBy(*KEYS)
         .agg(F.min(F.struct("priority", "cause", fits)).alias("best"))
     )
@@ -65,11 +65,9 @@ def explain_orphans(er: DataFrame, truth: DataFrame) -> DataFrame:
         return keyed.select(SOURCE_KEY, F.lit(asked_by).alias("side"))
 
     elsewhere = sources(truth, EXTRA).union(sources(er, MISSING)).distinct()
-    return lookup(
-        alone.join(explained, list(KEYS), "left"),
-        elsewhere.withColumn("fallback", F.lit("other_candidates")),
-        [SOURCE_KEY, "side"],
-    ).select(
+    fallbacks = elsewhere.withColumn("fallback", F.lit("other_candidates"))
+    placed = salted_lookup(alone, fallbacks, [SOURCE_KEY, "side"])
+    return placed.join(explained, list(KEYS), "left").select(
         *KEYS,
         "side",
         F.coalesce("best.cause", "fallback", F.lit("source_absent")).alias("cause"),
@@ -80,8 +78,8 @@ def explain_orphans(er: DataFrame, truth: DataFrame) -> DataFrame:
 def link_orphans(paired: DataFrame) -> DataFrame:
     """Each missing pair with the closest extra pair of the same target, postal code and name.
 
-    Names may be two edits apart. Extra pairs with equal names are counted as one, and distinct
-    names meet only through the signatures of ``close_texts``, so a catch-all target is harmless.
+    Names may be two edits apart. Pairs with equal names are counted as one before any is compared,
+    and ``close_texts`` compares only similar names, so a catch-all target is harmless.
     """
     block = [TARGET_KEY, "source_postal_code"]
     needed = ("source_first_name", "source_last_name", "source_postal_code")
@@ -89,29 +87,26 @@ def link_orphans(paired: DataFrame) -> DataFrame:
     named = materialize(
         orphans(paired)
         .where(~any_of(is_blank(F.col(column)) for column in needed))
-        .select(SOURCE_KEY, *block, "side", name.alias("name")),
+        .withColumns({"text": name, "is_probe": F.col("side") == MISSING})
+        .select(SOURCE_KEY, *block, "text", "is_probe"),
         "orphans",
     )
-    two_sided = named.groupBy(*block).agg((F.min("side") != F.max("side")).alias("both"))
     names = materialize(
-        lookup(named, two_sided.where("both"), block, "left_semi")
-        .groupBy("side", *block, "name")
-        .agg(F.count("*").alias("pairs"), F.min(SOURCE_KEY).alias("extra_source_key")),
+        named.groupBy(*block, "text", "is_probe").agg(
+            F.count("*").alias("pairs"), F.min(SOURCE_KEY).alias("extra_source_key")
+        ),
         "names",
     )
-
-    is_extra = F.col("side") == EXTRA
-    close = close_texts(names.where(~is_extra), names.where(is_extra), block, "name")
-    extras = names.where(is_extra).withColumnRenamed("name", "close_text")
+    extras = names.where(~F.col("is_probe")).withColumnRenamed("text", "close_text")
     best = (
-        lookup(close, extras, [*block, "close_text"], "inner")
-        .groupBy(*block, "name")
+        lookup(close_texts(names, block), extras, [*block, "close_text"], "inner")
+        .groupBy(*block, "text")
         .agg(
             F.min(F.struct("distance", "extra_source_key")).alias("best"),
             F.sum("pairs").alias("fits"),
         )
     )
-    links = lookup(named.where(~is_extra), best, [*block, "name"], "inner")
+    links = salted_lookup(named.where("is_probe"), best, [*block, "text"], "inner")
     return links.select(*KEYS, "best.extra_source_key", "best.distance", "fits")
 
 

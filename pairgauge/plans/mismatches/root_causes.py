@@ -182,3 +182,11 @@ def _describe(grouped: DataFrame) -> DataFrame:
 def mismatch_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the likely faults behind the mismatching pairs, one row per fault."""
     return find_root_causes(pair_up(*read_audit_inputs(spark, data_dir))).groups
+
+
+def root_cause_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each mismatching pair under its likely fault, to hand it to the team that can fix it."""
+    causes = find_root_causes(pair_up(*read_audit_inputs(spark, data_dir)))
+    # There are at most max_causes groups.
+    symptoms = F.broadcast(causes.groups.select("cause_id", "symptoms"))
+    return causes.members.join(symptoms, "cause_id").select(*KEYS, "cause_id", "symptoms")

@@ -20,6 +20,7 @@ from pairgauge.functions.values import column, is_keyed
 from pairgauge.operators.joins import lookup
 from pairgauge.operators.ranking import latest_rows
 from pairgauge.operators.sides import ER, TRUTH
+from pairgauge.operators.skew import Crowds
 from pairgauge.schema import (
     ER_STATUS,
     ER_TABLE,
@@ -54,25 +55,31 @@ def current_truth(
 ) -> DataFrame:
     """The truth's current rows with their ``match_status_manual``."""
     by_rule = current_rows(truth.withColumn(TRUTH_STATUS, match_status(rule)))
-    return apply_exceptions(by_rule, exceptions, repeats=False)
+    return apply_exceptions(by_rule, exceptions)
 
 
 def apply_exceptions(
-    rows: DataFrame, exceptions: DataFrame | None, repeats: bool, keys: Sequence[str] = KEYS
+    rows: DataFrame,
+    exceptions: DataFrame | None,
+    crowds: Crowds | None = None,
+    keys: Sequence[str] = KEYS,
 ) -> DataFrame:
     """Invert ``match_status_manual`` on the rows whose pair is in the exception list.
 
     Args:
         rows: rows with the status that the rule gives.
         exceptions: the hand-kept list, which may hold repeats and null keys.
-        repeats: whether a pair may have many rows. If so the join can split a hot pair; if not it
-            reuses the partitioning of ``rows``.
+        crowds: the crowded pairs, where a pair may have many rows. Leave it out for few rows per
+            pair, and the join reuses their partitioning.
         keys: the names of the pair keys in ``rows``.
     """
     if exceptions is None:
         return rows
     listed = listed_pairs(exceptions, keys)
-    marked = lookup(rows, listed, keys) if repeats else rows.join(listed, list(keys), "left")
+    if crowds is None:
+        marked = rows.join(listed, list(keys), "left")
+    else:
+        marked = lookup(rows, listed, keys, crowds=crowds)
     status = opposite_if(F.col(LISTED), F.col(TRUTH_STATUS))
     return marked.withColumn(TRUTH_STATUS, status).select(*map(column, rows.columns))
 

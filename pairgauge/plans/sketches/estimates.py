@@ -1,9 +1,13 @@
-"""One-pass estimates. Each task sends a sketch of fixed size, so no rows are shuffled."""
+"""One-pass estimates. Each task sends sketches of a fixed size, so no rows are shuffled.
+
+Sketches are merged in two steps, first within lanes of tasks. On a table with a million splits, no
+task then has to merge more than about a thousand.
+"""
 
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from pairgauge.config import STANDARD_RULE, MatchRule
@@ -17,11 +21,12 @@ from pairgauge.sources.tables import read_table
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 _IDENTIFIERS = (*KEYS, ENTITY)
+_LANES = 1024
 # A theta sketch of 2**15 entries is exact up to that many values, and has a standard error of
 # 0.55% beyond.
 _LOG_SKETCH_ENTRIES = 15
-# Quantiles are off by at most 1 / 5000 of the values.
-_QUANTILE_ACCURACY = 5000
+# With this size, a KLL sketch's quantiles are off by less than 0.04% of the values 99 times in 100.
+_QUANTILE_SKETCH_SIZE = 8192
 # A frequent-items sketch is off by at most 3.5 / counters of the rows. This many counters for each
 # value that could be reported keep that below a quarter of the share from which one is reported.
 _COUNTERS_PER_HOT_VALUE = 15
@@ -33,15 +38,19 @@ def estimate_overlap(er: DataFrame, truth: DataFrame) -> DataFrame:
         name: F.when(F.col(name).isNotNull(), F.xxhash64(name)) for name in _IDENTIFIERS
     }
     sides = {"er": er, "truth": truth}
-    sketches = {
+    sketches = (
+        F.theta_sketch_agg(hashed, _LOG_SKETCH_ENTRIES).alias(item)
+        for item, hashed in hashes.items()
+    )
+    merged = {
         item: {
-            side: F.theta_sketch_agg(F.when(F.col("side") == side, hashed), _LOG_SKETCH_ENTRIES)
+            side: F.theta_union_agg(F.when(F.col("side") == side, F.col(item)), _LOG_SKETCH_ENTRIES)
             for side in sides
         }
-        for item, hashed in hashes.items()
+        for item in hashes
     }
-    keyed = union_labelled("side", sides).where(is_keyed())
-    return keyed.select(one_row_each("item", sketches)).select(
+    lanes = _by_lane(union_labelled("side", sides).where(is_keyed()), "side").agg(*sketches)
+    return lanes.select(one_row_each("item", merged)).select(
         "item",
         F.theta_sketch_estimate("er").alias("er_distinct"),
         F.theta_sketch_estimate("truth").alias("truth_distinct"),
@@ -54,19 +63,27 @@ def estimate_quantiles(
     er: DataFrame, percents: Sequence[int] = PERCENTS, rule: MatchRule = STANDARD_RULE
 ) -> DataFrame:
     """Percentiles of each score's finite values among accepted and among rejected rows."""
-    shares = [percent / 100 for percent in percents]
+    finite = {name: F.when(is_finite(F.col(name)), F.col(name)) for name in SCORES}
+    sketches = (
+        F.kll_sketch_agg_double(score, _QUANTILE_SKETCH_SIZE).alias(name)
+        for name, score in finite.items()
+    )
+    quantiles = {
+        percent: {
+            "n": F.col("n"),
+            "estimate": F.kll_sketch_get_quantile_double("sketch", F.lit(percent / 100)),
+        }
+        for percent in percents
+    }
     return (
-        er.withColumn(ER_STATUS, match_status(rule))
-        .unpivot(ER_STATUS, list(SCORES), "score_name", "value")
-        .where(is_finite(F.col("value")))
+        _by_lane(er.withColumn(ER_STATUS, match_status(rule)), ER_STATUS)
+        .agg(*sketches)
+        .unpivot(ER_STATUS, list(SCORES), "score_name", "sketch")
         .groupBy(ER_STATUS, "score_name")
-        .agg(
-            F.count("*").alias("n"),
-            F.lit(list(percents)).alias("percent"),
-            F.percentile_approx("value", shares, _QUANTILE_ACCURACY).alias("estimate"),
-        )
-        .select(ER_STATUS, "score_name", "n", F.inline(F.arrays_zip("percent", "estimate")))
-        .select(ER_STATUS, "score_name", "percent", "n", "estimate")
+        .agg(F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .withColumn("n", F.kll_sketch_get_n_double("sketch"))
+        .where(F.col("n") > 0)
+        .select(ER_STATUS, "score_name", one_row_each("percent", quantiles))
     )
 
 
@@ -75,17 +92,21 @@ def estimate_hot_values(
 ) -> DataFrame:
     """The values of text columns that are estimated to be on at least ``share`` of the rows."""
     most = ceil(1 / share) + 1
-    sizes = F.lit(most), F.lit(most * _COUNTERS_PER_HOT_VALUE)
-    sketches = {
-        name: {
-            "frequent": F.call_function("approx_top_k", F.col(name), *sizes),
-            "total_rows": F.count("*"),
+    counters = F.lit(most * _COUNTERS_PER_HOT_VALUE)
+    sketches, merged = [], {}
+    for name in columns:
+        sketch = F.call_function("approx_top_k_accumulate", F.col(name), counters)
+        combined = F.call_function("approx_top_k_combine", F.col(name), counters)
+        sketches.append(sketch.alias(name))
+        merged[name] = {
+            "frequent": F.call_function("approx_top_k_estimate", combined, F.lit(most)),
+            "total_rows": F.sum("rows"),
         }
-        for name in columns
-    }
     is_hot = F.col("estimated_rows") >= share * F.col("total_rows")
     return (
-        rows.select(one_row_each("column_name", sketches))
+        _by_lane(rows)
+        .agg(*sketches, F.count("*").alias("rows"))
+        .select(one_row_each("column_name", merged))
         .select(
             "column_name", F.inline("frequent").alias("key_value", "estimated_rows"), "total_rows"
         )
@@ -93,6 +114,10 @@ def estimate_hot_values(
     )
 
 
+def _by_lane(rows: DataFrame, *columns: str) -> GroupedData:
+    return rows.withColumn("lane", F.spark_partition_id() % _LANES).groupBy("lane", *columns)
+
+
 def approx_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many pairs, records and entities each side has and how many they share."""
     return estimate_overlap(*read_sides(spark, data_dir))

@@ -20,9 +20,10 @@ SELECT
     source_primary_key IS NOT NULL AND target_primary_key IS NOT NULL AS keyed,
     concat(source_primary_key, '-', target_primary_key) AS key_columns,
     texts || [(x + 0.0)::VARCHAR FOR x IN [er_score, er_rank] || scores[2:]] AS cells,
-    er_score > 0.6 AND first_name_score >= 0.12 AND last_name_score >= 0.12
-        AND middle_name_score >= 0.02 AND city_score >= 0.08 AND address_line_score > 0.14
-        AND state_score >= 0.05 AND postal_code_score >= 0.11 AS supported,
+    first_name_score >= 0.12 AND last_name_score >= 0.12 AND middle_name_score >= 0.02
+        AND city_score >= 0.08 AND address_line_score > 0.14 AND state_score >= 0.05
+        AND postal_code_score >= 0.11 AS components_pass,
+    er_score > 0.6 AND components_pass AS supported,
     (er_rank = 1 AND suffix_score > 0 AND (er_score >= 0.8 OR supported)) IS TRUE AS rule_holds,
     rule_holds <> (side IN ('truth', 'change') AND listed IS TRUE) AS is_matched,
     if(is_matched, 'Matched', 'NOT Matched') AS status,

@@ -11,9 +11,6 @@ from pairgauge.functions.values import literal_rows
 from pairgauge.schema import TABLE_TYPES, ddl
 from pairgauge.sources.storage import join_path
 
-# Caps the input of one micro-batch, and with it the share that any hot key can send to one task.
-DEFAULT_STREAM_OPTIONS = {"maxBytesPerTrigger": str(16 * 2**30)}
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
@@ -34,13 +31,11 @@ def register_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
         read_table(spark, data_dir, name).createOrReplaceTempView(name)
 
 
-def stream_table(
-    spark: SparkSession,
-    data_dir: str,
-    name: str,
-    options: Mapping[str, str] = DEFAULT_STREAM_OPTIONS,
-) -> DataFrame:
-    """A table as a stream of its files, read with its declared schema."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+    """A table as a stream of its files, read with its declared schema.
+
+    ``options`` are those of Spark's file source, such as ``maxBytesPerTrigger``.
+    """
     # The file source takes a plain path for a folder; a glob matches a single file as well.
     pattern = join_path(data_dir, f"{{{name}.parquet}}")
     return spark.readStream.schema(ddl(TABLE_TYPES[name])).options(**options).parquet(pattern)

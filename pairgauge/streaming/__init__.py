@@ -1,6 +1,6 @@
 """Audits and monitors that stay current while their inputs arrive.
 
-No job uses a watermark, because a row may be days late and still has to count. Each keeps its
-checkpoint and its tables below one folder, and started on that folder again it goes on where it
-stopped: a batch that is repeated after a failure overwrites its own earlier attempt.
+No job sets a watermark by default, because a row may be days late and still has to count. Each
+keeps its checkpoint and its tables below one folder, and started on that folder again it goes on
+where it stopped: a batch that is repeated after a failure overwrites its own earlier attempt.
 """

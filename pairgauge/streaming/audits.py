@@ -7,6 +7,7 @@ from pairgauge.config import STANDARD_RULE, MatchRule
 from pairgauge.functions.confusion import error_class
 from pairgauge.functions.rule import match_status
 from pairgauge.functions.values import is_keyed
+from pairgauge.operators.joins import present_in
 from pairgauge.operators.reshape import union_all
 from pairgauge.operators.sides import ER, TRUTH, Side
 from pairgauge.plans.audit.reconcile import RECONCILED_TYPES, describe_pairs, unkeyed_rows
@@ -65,7 +66,9 @@ def start_classifying(
     )
 
     def classify(rows: DataFrame, batch: int) -> None:
-        pairs = current_er(rows, rule).join(statuses, list(KEYS), "left")
+        # Spark broadcasts the keys of a small batch, and then only scans the stored statuses.
+        needed = present_in(statuses, rows, KEYS)
+        pairs = current_er(rows, rule).join(needed, list(KEYS), "left")
         table.upsert(pairs.withColumn(ERROR_CLASS, error_class()), batch)
 
     queries = [
@@ -109,7 +112,7 @@ def start_reconciling(
 
     def audit(changed: DataFrame, batch: int) -> None:
         paired = changed.select(*KEYS, "er.*", "truth.*")
-        paired = apply_exceptions(paired, exceptions, repeats=False)
+        paired = apply_exceptions(paired, exceptions)
         table.upsert(describe_pairs(paired.withColumn(ERROR_CLASS, error_class())), batch)
 
     queries = [

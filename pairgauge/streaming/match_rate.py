@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pairgauge.config import STANDARD_RULE, MatchRule
 from pairgauge.functions.rule import is_match
 from pairgauge.functions.values import any_of
+from pairgauge.operators.tasks import thin_out_copies
 from pairgauge.schema import ER_TABLE, ROW_ID, SCORES
 from pairgauge.sources.batches import UpsertTable
 from pairgauge.sources.storage import join_path, scratch_folder
@@ -28,25 +29,29 @@ def start_match_rate(
     folder: str,
     rule: MatchRule = STANDARD_RULE,
     trigger: Trigger = UNTIL_CAUGHT_UP,
+    max_delay: str | None = None,
 ) -> StreamJob:
     """Count each feed's scorings in periods of 24 hours that start every 6 hours.
 
     A row that is delivered twice counts once, and ``incomplete`` counts those that lack a score.
+    By default rows count however late they are, so the state keeps every row id. A ``max_delay``
+    such as '7 days' bounds the state, and gives up the rows that are later than that.
     """
     table = UpsertTable(
         er_stream.sparkSession, join_path(folder, "result"), _PERIOD_TYPES, _PERIOD_KEYS
     )
-    scorings = (
-        er_stream.where(F.col("scored_at").isNotNull())
-        .select(
+    delivered = thin_out_copies(
+        er_stream.where(F.col("scored_at").isNotNull()).select(
             ROW_ID,
             "feed",
             "scored_at",
             is_match(rule).alias("matched"),
             any_of(F.col(name).isNull() for name in SCORES).alias("incomplete"),
         )
-        .dropDuplicates([ROW_ID])
     )
+    if max_delay:
+        delivered = delivered.withWatermark("scored_at", max_delay)
+    scorings = delivered.dropDuplicates([ROW_ID, "scored_at"])
     periods = (
         scorings.groupBy(F.window("scored_at", "24 hours", "6 hours"), "feed")
         .agg(

@@ -9,8 +9,9 @@ from pairgauge.config import STANDARD_RULE, MatchRule
 from pairgauge.functions.rule import is_match
 from pairgauge.functions.values import is_keyed
 from pairgauge.operators.joins import present_in
-from pairgauge.operators.ordered import nearest_value, running_totals, sort_into_slices
+from pairgauge.operators.ordered import nearest_value, running_totals, slice_crowds
 from pairgauge.operators.reshape import one_row_each, union_all, union_labelled
+from pairgauge.operators.skew import Crowds, find_crowds
 from pairgauge.schema import ER_TABLE, KEY_TYPES, KEYS, REVIEW, ROW_ID, TRUTH_TABLE
 from pairgauge.sources.batches import BATCH, BatchLog, UpsertTable
 from pairgauge.sources.storage import join_path, scratch_folder, scratch_scope
@@ -45,7 +46,9 @@ def review_events(er: DataFrame, truth: DataFrame, rule: MatchRule = STANDARD_RU
     return events.where(is_keyed() & F.col("at").isNotNull())
 
 
-def review_lags(events: DataFrame, deadline: timedelta = REVIEW_DEADLINE) -> DataFrame:
+def review_lags(
+    events: DataFrame, crowds: Crowds, deadline: timedelta = REVIEW_DEADLINE
+) -> DataFrame:
     """Each scoring with the number of its pair's reviews within the deadline, and the first.
 
     Scorings are not joined with reviews, which would be quadratic for a busy pair. The start and
@@ -60,7 +63,7 @@ def review_lags(events: DataFrame, deadline: timedelta = REVIEW_DEADLINE) -> Dat
 
     order = ["at", "mark", ROW_ID]
     marks = union_all([periods, reviews]).withColumn("reviews", (mark == _REVIEWED).cast("int"))
-    counted = running_totals(sort_into_slices(marks, [*KEYS, *order]), KEYS, order, ["reviews"])
+    counted = running_totals(slice_crowds(marks, KEYS, order, crowds), KEYS, order, ["reviews"])
     review = F.when(mark == _REVIEWED, F.struct("at", REVIEW))
     located = nearest_value(counted, KEYS, order, review, "next_review", later=True)
 
@@ -114,7 +117,9 @@ def start_review_lag(
         logged = log.read(log.batches(before=batch + 1)).drop(BATCH)
         nearby = logged.where(F.col("at").between(start, end + span))
         with scratch_scope(spark):
-            lags = review_lags(present_in(nearby, log.read([batch]), KEYS), deadline)
+            crowds = find_crowds(nearby, KEYS)
+            touched = present_in(nearby, log.read([batch]), KEYS, crowds) if batch else nearby
+            lags = review_lags(touched, crowds, deadline)
             table.upsert(lags.where(F.unix_micros("scored_at") <= end), batch)
 
     events = review_events(er_stream, truth_stream, rule)

@@ -1,6 +1,8 @@
 from itertools import product
 from random import Random
 
+import pytest
+
 from pairgauge.operators.fuzzy import close_texts
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.rows import frame
@@ -25,19 +27,21 @@ def edited(random, text):
     return text
 
 
-def test_the_join_finds_exactly_the_texts_that_comparing_all_would():
+@pytest.mark.parametrize("few", [0, 3, 1000])
+def test_the_join_finds_exactly_the_texts_that_comparing_all_would(few):
     random = Random(3)
     index = {
-        (length % 10, "".join(random.choices(LETTERS, k=length)))
-        for length in range(30)
+        (length % 6, "".join(random.choices(LETTERS, k=length)))
+        for length in [*range(20), 45]
         for _ in range(4)
     }
-    probes = {(block, edited(random, text)) for block, text in sorted(index) for _ in range(12)}
+    probes = {(block, edited(random, text)) for block, text in sorted(index) for _ in range(16)}
     expected = [
         (block, probe, text, distance)
         for (block, probe), (other_block, text) in product(probes, index)
         if block == other_block and (distance := edit_distance(probe, text)) <= 2
     ]
-    tables = (frame(rows, block="int", name="string") for rows in (probes, index))
+    rows = [(*row, True) for row in probes] + [(*row, False) for row in index]
+    texts = frame(rows, block="int", text="string", is_probe="boolean")
     assert len(expected) > 500
-    assert_same_rows(tuples(close_texts(*tables, ["block"], "name")), expected)
+    assert_same_rows(tuples(close_texts(texts, ["block"], few)), expected)

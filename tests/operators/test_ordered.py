@@ -4,7 +4,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pairgauge.operators.ordered import SLICE, nearest_value, running_totals, sort_into_slices
+from pairgauge.operators.ordered import (
+    SLICE,
+    nearest_value,
+    running_totals,
+    slice_crowds,
+    sort_into_slices,
+)
+from pairgauge.operators.skew import find_crowds
 from tests.support.compare import assert_same_table
 from tests.support.rows import frame
 
@@ -29,13 +36,20 @@ def rows():
     return frame(made, group="string", place="int", amount="bigint", note="string")
 
 
+@pytest.fixture(params=["all groups", "crowded groups", "no group"])
+def sliced(request, rows):
+    if request.param == "all groups":
+        return sort_into_slices(rows, ["group", "place"])
+    max_rows = 50 if request.param == "crowded groups" else 10_000
+    return slice_crowds(rows, ["group"], ["place"], find_crowds(rows, ["group"], max_rows))
+
+
 def test_a_large_group_spans_several_slices(rows):
     sizes = sort_into_slices(rows, ["group", "place"]).groupBy(SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 100
 
 
-def test_running_totals_equal_those_of_a_plain_window(rows):
-    sliced = sort_into_slices(rows, ["group", "place"])
+def test_running_totals_equal_those_of_a_plain_window(rows, sliced):
     expected = rows.select(
         "*",
         F.coalesce(F.sum("amount").over(neighbours()), F.lit(0)).alias("amount_before"),
@@ -46,8 +60,7 @@ def test_running_totals_equal_those_of_a_plain_window(rows):
 
 
 @pytest.mark.parametrize("later", [False, True])
-def test_nearest_values_are_carried_over_slices_without_one(rows, later):
-    sliced = sort_into_slices(rows, ["group", "place"])
+def test_nearest_values_are_carried_over_slices_without_one(rows, sliced, later):
     nearest = F.last("note", ignorenulls=True).over(neighbours(later))
     found = nearest_value(sliced, ["group"], ["place"], F.col("note"), "nearest", later)
     assert_same_table(found.drop(SLICE), rows.withColumn("nearest", nearest))

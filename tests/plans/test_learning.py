@@ -187,3 +187,9 @@ def test_planted_faults_come_out_as_root_causes():
     postal = groups[groups.error_rate == 1].squeeze()
     assert (postal.main_feed, postal.feed_share, postal.main_week) == ("web", 1, "2025-02-24")
     assert groups.pairs.sum() == len(members)
+
+
+def test_every_differing_pair_is_listed_under_one_cause(spark, awkward_dir):
+    cells = defined_result(awkward_dir, "compared_cells").to_pylist()
+    differing = {tuple(cell[key] for key in KEYS) for cell in cells if cell["differs"]}
+    assert tuples(QUERIES["root_cause_pairs"](spark, awkward_dir), *KEYS) == sorted(differing)

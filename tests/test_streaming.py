@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pairgauge.catalog import QUERIES
 from pairgauge.schema import CHANGE_TABLE, ER_TABLE, EXCEPTION_TABLE, SOURCE_KEY, TRUTH_TABLE
 from pairgauge.sources.tables import stream_table
+from pairgauge.streaming.match_rate import start_match_rate
 from pairgauge.streaming.truth_accuracy import start_truth_accuracy
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_table, by_key, defined_result, tuples
@@ -70,6 +71,16 @@ def test_a_late_review_updates_the_scorings_of_the_week_before_and_no_others(cat
     assert found == {1: (0, None), 2: (1, 7), 3: (2, 0), 4: (2, 5)}
 
 
+@pytest.mark.parametrize("max_delay, counted", [(None, 3), ("7 days", 2)])
+def test_a_very_late_scoring_counts_unless_a_delay_is_set(spark, tmp_path, max_delay, counted):
+    for days in ([30], [1, 25, 30]):
+        rows = [pair("s", "t", row_id=day, scored_at=at(days=day)) for day in days]
+        deliver(tmp_path, ER_TABLE, rows)
+        stream = stream_table(spark, str(tmp_path), ER_TABLE)
+        periods = start_match_rate(stream, str(tmp_path / "job"), max_delay=max_delay).finish()
+    assert periods.agg(F.sum("scorings")).first()[0] == 4 * counted
+
+
 def test_a_running_job_publishes_its_counts_after_each_batch(spark, tmp_path):
     deliver(tmp_path, CHANGE_TABLE, [])
     job = start_truth_accuracy(
