@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pairgauge.catalog import QUERIES
 from pairgauge.config import DEFAULT_CONFIG, AuditConfig, ConfigError
-from pairgauge.operators.diff import diff_tables
+from pairgauge.operators.diff import diff_tables, require_unique_key
 from pairgauge.plans.audit.validation import Audit, register_inputs
 from pairgauge.plans.releases.versions import release_gate, release_passes
 from pairgauge.session import create_session
@@ -108,6 +108,8 @@ def _gate(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _diff(spark: SparkSession, options: argparse.Namespace) -> int:
     left, right = spark.read.parquet(options.left), spark.read.parquet(options.right)
+    require_unique_key(left, options.keys, options.left)
+    require_unique_key(right, options.keys, options.right)
     _deliver(diff_tables(left, right, options.keys), options)
     return SUCCESS
 

@@ -115,9 +115,11 @@ class AuditConfig:
             rows is chosen by a hash of its content, the same one in every run.
         separator: text between the values of keys and fingerprints.
         one_sided_digits: number of zeros in the code of an extra or missing record.
+        names_by_word: whether names are compared by their words, in any case and script, rather
+            than by their pieces between characters outside a-z.
+        fill_blanks: whether null and '' become 'null' before the comparison. Keys stay as they are.
+        identify_missing: whether a missing record shows the truth's keys and entity id, not nulls.
         keep_null_keys: whether mismatches with a null source key stay in the result.
-        crowded_key_rows: the number of rows above which a composite key is spread over many
-            tasks. It changes the plan, never the result.
     """
 
     er_table: str = ER_TABLE
@@ -133,8 +135,10 @@ class AuditConfig:
     sequence_column: str | None = ROW_ID
     separator: str = "-"
     one_sided_digits: int = 21
+    names_by_word: bool = False
+    fill_blanks: bool = False
+    identify_missing: bool = False
     keep_null_keys: bool = False
-    crowded_key_rows: int = 10_000
 
     def __post_init__(self) -> None:
         for name in _COLUMN_SETTINGS:
@@ -150,9 +154,8 @@ class AuditConfig:
             raise ConfigError(f"selected_columns must include {', '.join(unselected)}")
         if any(len(pair) != 2 for pair in self.exception_pairs):
             raise ConfigError("each of exception_pairs must be a source key and a target key")
-        for name in ("one_sided_digits", "crowded_key_rows"):
-            if getattr(self, name) < 1:
-                raise ConfigError(f"{name} must be at least 1")
+        if self.one_sided_digits < 1:
+            raise ConfigError("one_sided_digits must be at least 1")
 
     def override(self, **settings: Any) -> AuditConfig:
         """A copy with the given settings replaced. Single thresholds can be set by their name."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pairgauge.operators.joins import lookup
 from pairgauge.operators.reshape import union_all
-from pairgauge.operators.skew import CROWD_ROWS, NO_CROWDS, Crowds, find_crowds
+from pairgauge.operators.skew import NO_CROWDS, Crowds, crowd_limit, find_crowds
 from pairgauge.sources.storage import materialize, materialize_measured
 
 
@@ -36,7 +36,7 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
         # While any open chain has an end, its node closest to that end reaches it in every pass.
         if counts["ended"] in (0, counts["nodes"]):
             break
-        is_few = counts["nodes"] - counts["ended"] <= CROWD_ROWS
+        is_few = counts["nodes"] - counts["ended"] <= crowd_limit(pending.sparkSession)
         crowds = NO_CROWDS if is_few else find_crowds(pending, ["next"])
 
     resolved = union_all(ended).select("node", F.col("next").alias("end"), "hops")

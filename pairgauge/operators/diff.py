@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, NumericType, StructT
 
 from pairgauge.config import ConfigError, column_list
 from pairgauge.functions.codes import code_status, decoded, mismatch_code, side_flag
-from pairgauge.functions.values import all_of
+from pairgauge.functions.values import all_of, column
 from pairgauge.operators.sides import Side
 from pairgauge.schema import CODE, SIDE_FLAG, VALIDATION_STATUS
 
@@ -18,9 +18,10 @@ _LEFT, _RIGHT = Side("_left"), Side("_right")
 def diff_tables(left: DataFrame, right: DataFrame, key_columns: str | Iterable[str]) -> DataFrame:
     """One row per key of either table, saying whether and where the two rows differ.
 
-    The key must identify a row in each table; null keys equal each other. The compared columns are
-    those that both tables have, in the left table's order. Null equals null and NaN equals NaN. A
-    key on the left only is flagged as extra, one on the right only as missing.
+    The key must identify a row in each table, which ``require_unique_key`` can check; null keys
+    equal each other. The compared columns are those that both tables have, in the left table's
+    order. Null equals null and NaN equals NaN. A key on the left only is flagged as extra, one on
+    the right only as missing.
     """
     keys = column_list(key_columns)
     shared = [name for name in left.columns if name in right.columns]
@@ -50,6 +51,13 @@ def diff_tables(left: DataFrame, right: DataFrame, key_columns: str | Iterable[s
     )
 
 
+def require_unique_key(table: DataFrame, key_columns: str | Iterable[str], label: str) -> None:
+    """Stop if a key is on several rows, since all of them would meet all of the other table's."""
+    keys = table.groupBy(F.struct(*map(column, column_list(key_columns))).alias("key")).count()
+    if repeated := keys.where(F.col("count") > 1).first():
+        raise ConfigError(f"{label} has {repeated['count']} rows with {repeated.key.asDict()}")
+
+
 def _equal(name: str, left_type: DataType, right_type: DataType) -> Column:
     """Whether a column agrees. Types that differ are compared as text unless both are numbers."""
     left, right = _comparable(_LEFT(name), left_type), _comparable(_RIGHT(name), right_type)

@@ -26,7 +26,7 @@ from pairgauge.operators.tasks import sent_with_the_task
 from pairgauge.sources.storage import materialize, materialize_measured
 
 # The most edges that a contracted graph may have for one task to finish it.
-MAX_REMAINING_EDGES = 250_000
+MAX_REMAINING_EDGES = 100_000
 
 _FOREST_SCHEMA = "vertex string, root string, edge long, flow long, mark long"
 
@@ -140,8 +140,8 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
         _ends(edges)
         .groupBy("vertex")
         .agg(
-            F.min(F.struct(priority.alias("priority"), "neighbour", "edge", "sign")).alias("pick"),
             F.struct(F.count("*").alias("degree"), "vertex").alias("standing"),
+            F.min(F.struct(priority.alias("priority"), "neighbour", "edge", "sign")).alias("pick"),
         )
     )
     picked = picks.groupBy(F.col("pick.neighbour").alias("vertex")).agg(

@@ -50,6 +50,6 @@ def with_totals(counts: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return levels.groupBy("level", *dimensions).agg(*sums)
 
 
-def fill_blank_text(rows: DataFrame, word: str = "null") -> DataFrame:
-    """Write ``word`` for null and '' in every text column; other columns stay as they are."""
-    return rows.replace("", word).fillna(word)
+def fill_blank_text(rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Write 'null' for null and '' in the text columns, by default in all of them."""
+    return rows.replace("", "null", columns).fillna("null", columns)

@@ -4,15 +4,16 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pairgauge.functions.values import literal_rows
 
-CROWD_ROWS = 10_000
+CROWD_SETTING = "spark.pairgauge.crowdedKeyRows"
 
 # Only this many keys reach the plan. Any other has less than a ten-thousandth of the rows.
 _MAX_CROWDS = 10_000
+# All crowds together get about this many parts, which bounds the copies that salting makes.
 _MAX_PARTS = 65_536
 # How often a key that is just on the limit is expected to be drawn.
 _DRAWS_AT_LIMIT = 50
@@ -47,11 +48,17 @@ class Crowds:
 NO_CROWDS = Crowds({})
 
 
-def find_crowds(rows: DataFrame, keys: Keys, max_rows: int = CROWD_ROWS) -> Crowds:
-    """The keys with more than about ``max_rows`` rows.
+def crowd_limit(spark: SparkSession) -> int:
+    """The number of rows above which a key counts as crowded in a session."""
+    return max(1, int(spark.conf.get(CROWD_SETTING, "10000")))
+
+
+def find_crowds(rows: DataFrame, keys: Keys) -> Crowds:
+    """The keys with more than about ``crowd_limit`` rows.
 
     This runs a job over the key columns, so pass a scan rather than the result of a shuffle.
     """
+    max_rows = crowd_limit(rows.sparkSession)
     fraction = min(1.0, _DRAWS_AT_LIMIT / max_rows)
     frequent = (
         rows.select(F.xxhash64(*keys).alias("hash"))
@@ -62,7 +69,8 @@ def find_crowds(rows: DataFrame, keys: Keys, max_rows: int = CROWD_ROWS) -> Crow
         .orderBy(F.desc("parts"))
         .take(_MAX_CROWDS)
     )
-    return Crowds({key: min(ceil(parts), _MAX_PARTS) for key, parts in frequent})
+    scale = _MAX_PARTS / max(sum(parts for _, parts in frequent), _MAX_PARTS)
+    return Crowds({key: ceil(parts * scale) for key, parts in frequent})
 
 
 def find_crowds_among(rows: DataFrame, columns: Sequence[str]) -> Crowds:

@@ -59,7 +59,7 @@ def align_records(
     sides = _Sides(er, truth, exceptions, config, merge_copies)
     key = key_text(config)
     keys = er.select(key).union(truth.select(key))
-    crowds = find_crowds(keys, [KEY_TEXT], config.crowded_key_rows)
+    crowds = find_crowds(keys, [KEY_TEXT])
     if set(config.key_columns) != set(KEYS):
         # Any other key can part the rows of a pair, or lump any number of pairs together.
         return sides.align_spread_out(crowds)
@@ -86,7 +86,7 @@ class _Sides:
         er = self._identified(load_er(self.er, self.config.selected_columns, self.config.rule))
         pairs = latest_rows(er.repartition(KEY_TEXT), [KEY_TEXT, *KEYS], [ROW_ID])
         # Several pairs can share a composite key. Among them, the source key tells which is meant.
-        own_status = F.when(_is_keyed(PLAIN), F.try_element_at("statuses", SOURCE_KEY))
+        own_status = F.when(_is_keyed(PLAIN), F.try_element_at("statuses", F.col(SOURCE_KEY)))
         return (
             pairs.join(self._settled_truth().hint("merge"), KEY_TEXT, "full")
             .withColumn("own_status", own_status)
@@ -104,7 +104,7 @@ class _Sides:
         pairs = materialize(self._identified(classified), "pairs")
         truth = self._counted(self._truth_rows())
         compared = lookup(truth, pairs, [KEY_TEXT], crowds=crowds)
-        crowded_pairs = find_crowds(self.truth, KEYS, config.crowded_key_rows)
+        crowded_pairs = find_crowds(self.truth, KEYS)
         reviewed = apply_exceptions(compared, self.exceptions, crowded_pairs, _TRUTH_KEYS)
         extra = absent_from(pairs, self.truth.select(key_text(config)), [KEY_TEXT])
         return union_all([reviewed, extra.withColumn(COPIES, F.lit(1))])

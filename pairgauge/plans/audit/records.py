@@ -15,7 +15,7 @@ from pairgauge.functions.codes import (
     side_flag,
     status_of,
 )
-from pairgauge.functions.names import share_piece
+from pairgauge.functions.names import share_piece, share_word
 from pairgauge.operators.fingerprints import with_fingerprint
 from pairgauge.operators.joins import absent_from
 from pairgauge.operators.reshape import union_labelled
@@ -79,9 +79,9 @@ class RecordComparison:
         """The truth's rows whose composite key the matcher's output does not have."""
         config = self.config
         rows = load_truth(self.truth, None, config.selected_columns, config.rule)
-        crowds = find_crowds(rows, [key_text(config)], config.crowded_key_rows)
+        crowds = find_crowds(rows, [key_text(config)])
         alone = self._one_sided(rows, self.er, missing=True, crowds=crowds)
-        crowded_pairs = find_crowds(rows, KEYS, config.crowded_key_rows) if crowds else NO_CROWDS
+        crowded_pairs = find_crowds(rows, KEYS) if crowds else NO_CROWDS
         return apply_exceptions(alone, self.exceptions, crowded_pairs)
 
     def _aligned(self, merge_copies: bool) -> DataFrame:
@@ -106,12 +106,7 @@ class RecordComparison:
         config = self.config
         flag = side_flag(PLAIN(FINGERPRINT).isNotNull(), TRUTH(FINGERPRINT).isNotNull())
         identical = PLAIN(FINGERPRINT) == TRUTH(FINGERPRINT)
-        code = mismatch_code(
-            share_piece(PLAIN(name), TRUTH(name))
-            if name in config.name_columns
-            else PLAIN(name).eqNullSafe(TRUTH(name))
-            for name in config.selected_columns
-        )
+        code = mismatch_code(map(self._agrees, config.selected_columns))
         if not config.keep_null_keys:
             # Records without a source key meet by accident, so a difference says nothing.
             has_sources = PLAIN(SOURCE_KEY).isNotNull() & TRUTH(SOURCE_KEY).isNotNull()
@@ -124,6 +119,14 @@ class RecordComparison:
             }
         )
 
+    def _agrees(self, name: str) -> Column:
+        ours, theirs = PLAIN(name), TRUTH(name)
+        if name not in self.config.name_columns:
+            return ours.eqNullSafe(theirs)
+        if self.config.names_by_word:
+            return ours.eqNullSafe(theirs) | share_word(ours, theirs)
+        return share_piece(ours, theirs)
+
 
 def outcome_counts() -> list[Column]:
     """Aggregates that count matching, mismatching, extra and missing records."""

@@ -13,10 +13,12 @@ from pyspark.sql.types import NumericType
 from pairgauge.config import DEFAULT_CONFIG, AuditConfig, ConfigError
 from pairgauge.functions.codes import decoded, mismatch_type
 from pairgauge.functions.values import column
-from pairgauge.operators.reshape import union_all, union_labelled
+from pairgauge.operators.reshape import fill_blank_text, union_all, union_labelled
+from pairgauge.operators.sides import TRUTH
 from pairgauge.plans.audit.records import RecordComparison, input_counts, outcome_counts
 from pairgauge.schema import (
     CODE,
+    ENTITY,
     ER_STATUS,
     ERROR_CLASS,
     FINGERPRINT,
@@ -172,14 +174,16 @@ class Audit:
             raise AuditNotRunError("this audit has no result yet: call run() first")
         return self._last_run
 
-    def _pair_table(self, name: str, *further_columns: str) -> DataFrame:
+    def _pair_table(self, table_name: str, *further_columns: str) -> DataFrame:
         """A configured input, checked for its columns, with its sequence number as ``row_id``."""
-        table, sequence = self.spark.table(name), self.config.sequence_column
+        table, sequence = self.spark.table(table_name), self.config.sequence_column
         needed = [*self.config.selected_columns, *SCORES, "er_rank", *further_columns]
-        require_columns(table, [*needed, sequence] if sequence else needed, f"table {name}")
+        require_columns(table, [*needed, sequence] if sequence else needed, f"table {table_name}")
         for field in table.select(*SCORES, "er_rank").schema:
             if not isinstance(field.dataType, NumericType):
-                raise ConfigError(f"column {field.name} of table {name} must be numeric")
+                raise ConfigError(f"column {field.name} of table {table_name} must be numeric")
+        if self.config.fill_blanks:
+            table = fill_blank_text(table, [name for name in needed if name not in KEYS])
         if sequence:
             return table.withColumn(ROW_ID, F.col(sequence))
         return table.withColumn(ROW_ID, F.md5(F.to_json(F.struct(*dict.fromkeys(needed)))))
@@ -197,8 +201,15 @@ class Audit:
     def _columns(self, batch_id: str) -> list[Column]:
         """The columns of the result, made from those of the compared records."""
         code, lookup = F.col(CODE), self.config.lookup
+        borrowed = (*KEYS, ENTITY) if self.config.identify_missing else ()
+
+        def value(name: str) -> Column:
+            if name not in borrowed:
+                return column(name)
+            return F.when(F.col(SIDE_FLAG), TRUTH(name)).otherwise(column(name)).alias(name)
+
         return [
-            *map(column, (*self.config.selected_columns, ER_STATUS, ERROR_CLASS)),
+            *map(value, (*self.config.selected_columns, ER_STATUS, ERROR_CLASS)),
             F.col(FINGERPRINT).alias("src_tgt_md5_hash_column"),
             *map(column, (TRUTH_STATUS, REVIEW, VALIDATION_STATUS, CODE, SIDE_FLAG)),
             *decoded(code, lookup),

@@ -38,7 +38,7 @@ from pairgauge.schema import (
     VALUE_COLUMNS,
 )
 from pairgauge.sources.exports import replace_table
-from pairgauge.sources.storage import scratch_folder
+from pairgauge.sources.storage import join_path, scratch_folder
 from pairgauge.sources.tables import read_table, read_tables
 
 _CONTENT = (*VALUE_COLUMNS, REVIEW)
@@ -149,7 +149,8 @@ def truth_history(spark: SparkSession, data_dir: str, output_dir: str | None = N
     versions = truth_versions(
         *read_tables(spark, data_dir, TRUTH_TABLE, CHANGE_TABLE, EXCEPTION_TABLE)
     )
-    stored = replace_table(versions, output_dir or scratch_folder(spark, "truth-history"))
+    folder = output_dir or scratch_folder(spark, "truth-history")
+    stored = replace_table(versions, join_path(folder, "versions"))
     return stored.select(*KEYS, *_PERIOD, ENTITY, "er_score", REVIEW, TRUTH_STATUS)
 
 

@@ -2,73 +2,79 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
-from operator import mul
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairgauge.functions.values import (
-    VERDICT_MATCH,
-    any_of,
-    holds,
-    is_confirmed,
-    is_keyed,
-    verdict,
-)
+from pairgauge.config import ConfigError
+from pairgauge.functions.values import VERDICT_MATCH, any_of, is_confirmed, is_keyed, verdict
 from pairgauge.operators.ordered import running_totals, sort_into_slices
 from pairgauge.operators.reshape import union_all
 from pairgauge.operators.sides import ER
 from pairgauge.plans.learning.folds import FOLDS, fold, is_held_out
 from pairgauge.plans.pairs import current_rows, pair_up, read_sides
 from pairgauge.schema import COMPONENT_SCORES, KEYS, ROW_ID, SCORES, TRUTH_TABLE
+from pairgauge.sources.batches import BatchLog
 from pairgauge.sources.storage import materialize, scratch_folder
-from pairgauge.sources.tables import read_table
+from pairgauge.sources.tables import constant_table, read_table
 
 INPUTS = (*SCORES, "er_rank")
 
 # The share of verdicts that is assumed to be wrong before any pair is looked at.
 VERDICT_ERROR_RATE = 0.02
 
+_INTERCEPT = "intercept"
+_WEIGHT_TYPES = {"feature": "string", "weight": "double"}
+
 
 @dataclass(frozen=True)
 class MatchModel:
     """A logistic regression from a pair's nine scores and rank to its chance of being a match."""
 
-    regression: GeneralizedLinearRegressionModel
+    weights: Mapping[str, float]
 
     @classmethod
     def fit(cls, pairs: DataFrame, confirmed: Column) -> MatchModel:
         """Learn from all pairs on which ``confirmed`` is not null."""
-        examples = pairs.select(*INPUTS, confirmed.cast("double").alias("label")).dropna(
-            subset="label"
-        )
+        examples = pairs.where(confirmed.isNotNull()).withColumn("label", confirmed.cast("long"))
         # One example without scores for each class acts as a prior, and keeps the fit defined
         # when a class has no verdicts yet.
         prior = pairs.sparkSession.range(2, numPartitions=1).toDF("label")
-        vector = array_to_vector(F.array(*_features()))
+        features = _features()
+        vector = array_to_vector(F.array(*features.values()))
         training = union_all([examples, prior]).select(vector.alias("features"), "label")
         # With so few inputs, Newton's method needs a tenth of the passes of gradient steps.
         newton = GeneralizedLinearRegression(family="binomial", regParam=1e-4, maxIter=15, tol=1e-2)
-        return cls(newton.fit(training))
+        fitted = newton.fit(training)
+        weights = zip(features, fitted.coefficients.toArray().tolist())
+        return cls({_INTERCEPT: fitted.intercept, **dict(weights)})
 
     @classmethod
-    def load(cls, path: str) -> MatchModel:
-        return cls(GeneralizedLinearRegressionModel.load(path))
-
-    def save(self, path: str) -> None:
-        self.regression.write().overwrite().save(path)
+    def load(cls, spark: SparkSession, path: str) -> MatchModel:
+        """The version that was saved last."""
+        versions = BatchLog(spark, path, _WEIGHT_TYPES)
+        if not (newest := versions.batches()[-1:]):
+            raise ConfigError(f"no match model has been saved at {path}")
+        return cls({row.feature: row.weight for row in versions.read(newest).collect()})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Add the weights to the table at ``path`` as a new version."""
+        rows = [dict(zip(_WEIGHT_TYPES, item)) for item in self.weights.items()]
+        versions = BatchLog(spark, path, _WEIGHT_TYPES)
+        versions.write(constant_table(spark, rows, _WEIGHT_TYPES), versions.next_batch())
 
     def score(self, pairs: DataFrame) -> DataFrame:
         """Add the ``probability`` of a match to rows with the nine scores and the rank."""
-        weights = self.regression.coefficients.toArray().tolist()
-        log_odds = sum(map(mul, _features(), weights)) + self.regression.intercept
+        terms = (self.weights[name] * feature for name, feature in _features().items())
+        log_odds = sum(terms, F.lit(self.weights[_INTERCEPT]))
         return pairs.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 
 
-def _features() -> list[Column]:
+def _features() -> dict[str, Column]:
     """The model's inputs. Percentages are scaled down; absent and absurd scores are flagged."""
 
     def usable(name: str) -> Column:
@@ -77,14 +83,15 @@ def _features() -> list[Column]:
 
     scores = {name: usable(name) for name in SCORES}
     rank = F.when(F.col("er_rank") >= 1, F.col("er_rank"))
-    flags = (
-        scores["er_score"].isNull(),
-        any_of(scores[name].isNull() for name in COMPONENT_SCORES),
-        rank.isNull(),
-        holds(rank == 1),
-    )
-    numbers = [F.coalesce(value, F.lit(0.0)) for value in (*scores.values(), 1 / rank)]
-    return [*numbers, *(flag.cast("double") for flag in flags)]
+    features = {
+        **scores,
+        "inverse_rank": 1 / rank,
+        "is_first": rank == 1,
+        "no_rank": rank.isNull(),
+        "no_score": scores["er_score"].isNull(),
+        "no_component": any_of(scores[name].isNull() for name in COMPONENT_SCORES),
+    }
+    return {name: F.zeroifnull(value.cast("double")) for name, value in features.items()}
 
 
 def challenge_rule(paired: DataFrame, model_path: str) -> DataFrame:
@@ -96,7 +103,7 @@ def challenge_rule(paired: DataFrame, model_path: str) -> DataFrame:
         "examples",
     )
     model = MatchModel.fit(pairs.where(~F.col("held_out")), F.col("verdict") == VERDICT_MATCH)
-    model.save(model_path)
+    model.save(paired.sparkSession, model_path)
     return model.score(pairs).drop(*INPUTS)
 
 

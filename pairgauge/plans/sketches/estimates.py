@@ -93,20 +93,21 @@ def estimate_hot_values(
     """The values of text columns that are estimated to be on at least ``share`` of the rows."""
     most = ceil(1 / share) + 1
     counters = F.lit(most * _COUNTERS_PER_HOT_VALUE)
-    sketches, merged = [], {}
-    for name in columns:
-        sketch = F.call_function("approx_top_k_accumulate", F.col(name), counters)
-        combined = F.call_function("approx_top_k_combine", F.col(name), counters)
-        sketches.append(sketch.alias(name))
-        merged[name] = {
-            "frequent": F.call_function("approx_top_k_estimate", combined, F.lit(most)),
-            "total_rows": F.sum("rows"),
-        }
+    sketches = (
+        F.call_function("approx_top_k_accumulate", F.col(name), counters).alias(name)
+        for name in columns
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     is_hot = F.col("estimated_rows") >= share * F.col("total_rows")
     return (
         _by_lane(rows)
         .agg(*sketches, F.count("*").alias("rows"))
-        .select(one_row_each("column_name", merged))
+        .unpivot("rows", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(
+            F.call_function("approx_top_k_estimate", merged, F.lit(most)).alias("frequent"),
+            F.sum("rows").alias("total_rows"),
+        )
         .select(
             "column_name", F.inline("frequent").alias("key_value", "estimated_rows"), "total_rows"
         )

@@ -49,7 +49,7 @@ class BatchLog:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the finished batches, in rising order."""
-        folders = finished_subfolders(self._spark, self._path)
+        folders = finished_subfolders(self._spark, self._path, f"{BATCH}=")
         numbers = sorted(int(folder.removeprefix(f"{BATCH}=")) for folder in folders)
         return [number for number in numbers if before is None or number < before]
 

@@ -79,9 +79,9 @@ def materialize_measured(
     return materialize(observed, label), observation.get
 
 
-def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the subfolders whose write has finished, as their ``_SUCCESS`` marker shows."""
-    file_system, pattern = _resolve(spark, join_path(folder, "*", "_SUCCESS"))
+def finished_subfolders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """The subfolders with a prefix whose write has finished, as their ``_SUCCESS`` marker shows."""
+    file_system, pattern = _resolve(spark, join_path(folder, f"{prefix}*", "_SUCCESS"))
     markers = file_system.globStatus(pattern) or []
     return [marker.getPath().getParent().getName() for marker in markers]
 

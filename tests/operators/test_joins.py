@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from pairgauge.operators.joins import absent_from, lookup, present_in, with_repeated_key
 from pairgauge.operators.ranking import latest_rows
-from pairgauge.operators.skew import find_crowds
+from pairgauge.operators.skew import CROWD_SETTING, find_crowds
 from tests.support.compare import assert_same_table, tuples
 from tests.support.plans import final_plan, largest_task_share
 from tests.support.rows import frame
@@ -44,17 +44,19 @@ def test_latest_rows_are_reduced_before_the_shuffle(skewed):
     assert "Partial" in final_plan(latest).partition("Exchange")[2]
 
 
-def test_only_keys_above_the_limit_are_crowded(skewed):
-    crowds = find_crowds(skewed, ["key"], max_rows=5_000)
+def test_only_keys_above_the_limit_are_crowded(skewed, configure):
+    crowds = find_crowds(skewed, ["key"])
     assert tuples(skewed.where(crowds.include(["key"])).select("key").distinct()) == [("hot",)]
-    assert not find_crowds(skewed, ["key"], max_rows=50_000)
+    configure({CROWD_SETTING: 50_000})
+    assert not find_crowds(skewed, ["key"])
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_salting_spreads_a_crowded_key_and_changes_no_row(skewed, how):
+def test_salting_spreads_a_crowded_key_and_changes_no_row(skewed, configure, how):
+    configure({CROWD_SETTING: 1_000})
     rows = skewed.withColumn("key", F.when(F.col("id") % 3 < 2, F.col("key")))
     table = frame([("hot", 1), ("hot", 2), ("4", 3), ("absent", 4)], key="string", value="int")
-    salted = lookup(rows, table, ["key"], how, find_crowds(rows, ["key"], max_rows=1_000))
+    salted = lookup(rows, table, ["key"], how, find_crowds(rows, ["key"]))
     assert_same_table(salted, lookup(rows, table, ["key"], how))
     assert largest_task_share(salted) < 0.4

@@ -11,7 +11,7 @@ from pairgauge.operators.ordered import (
     slice_crowds,
     sort_into_slices,
 )
-from pairgauge.operators.skew import find_crowds
+from pairgauge.operators.skew import CROWD_SETTING, find_crowds
 from tests.support.compare import assert_same_table
 from tests.support.rows import frame
 
@@ -37,11 +37,11 @@ def rows():
 
 
 @pytest.fixture(params=["all groups", "crowded groups", "no group"])
-def sliced(request, rows):
+def sliced(request, rows, configure):
     if request.param == "all groups":
         return sort_into_slices(rows, ["group", "place"])
-    max_rows = 50 if request.param == "crowded groups" else 10_000
-    return slice_crowds(rows, ["group"], ["place"], find_crowds(rows, ["group"], max_rows))
+    configure({CROWD_SETTING: 50 if request.param == "crowded groups" else 10_000})
+    return slice_crowds(rows, ["group"], ["place"], find_crowds(rows, ["group"]))
 
 
 def test_a_large_group_spans_several_slices(rows):

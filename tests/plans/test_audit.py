@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairgauge import DEFAULT_CONFIG, Audit, AuditNotRunError, ConfigError, RecordComparison
+from pairgauge.operators.skew import CROWD_SETTING
 from pairgauge.plans.audit.reconcile import reconcile_pairs
 from pairgauge.plans.audit.statuses import load_er, load_truth, null_filled_pairs
 from pairgauge.plans.audit.validation import audit_folder, validation_export
@@ -129,11 +130,38 @@ def test_a_mismatch_without_a_source_key_stays_only_on_request(keep, expected):
     assert audit_of(er, truth, keep_null_keys=keep).run().count() == expected
 
 
+@pytest.mark.parametrize(
+    "settings, differing",
+    [
+        ({}, "source_last_name,source_city"),
+        ({"names_by_word": True}, "source_first_name,source_city"),
+        ({"fill_blanks": True}, "source_last_name"),
+    ],
+)
+def test_settings_for_names_and_blanks(settings, differing):
+    ours = pair("s", "t", source_first_name="Ada", source_last_name="QUILL", source_city="")
+    theirs = pair("s", "t", source_first_name="Ida", source_last_name="quill", source_city=None)
+    result = audit_of(er_table(ours), truth_table(theirs), **settings).run()
+    assert tuples(result, "mismatches_columns") == [(differing,)]
+
+
+def test_a_missing_record_can_be_identified():
+    missing = small_audit(identify_missing=True).run().where("extra_or_missing_flag")
+    assert tuples(missing, *KEYS, ENTITY, "er_score") == [("missing", "t", "E1", None)]
+
+
+def test_keys_may_be_numbers():
+    as_numbers = {key: F.col(key).cast("bigint") for key in KEYS}
+    tables = (table(pair("1", "2"), pair("1", "3")) for table in (er_table, truth_table))
+    audit = audit_of(*(rows.withColumns(as_numbers) for rows in tables), exception_pairs=[(1, 3)])
+    assert tuples(audit.run(), *KEYS, ERROR_CLASS) == [(1, 2, "TP"), (1, 3, "FP")]
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("crowded_key_rows", [1, 4])
-def test_crowded_keys_give_the_same_result_and_counts(spark, awkward_dir, crowded_key_rows):
-    config = DEFAULT_CONFIG.override(crowded_key_rows=crowded_key_rows)
-    audit = audit_folder(spark, awkward_dir, config)
+@pytest.mark.parametrize("limit", [1, 10_000])
+def test_result_and_counts_do_not_depend_on_crowding(spark, awkward_dir, configure, limit):
+    configure({CROWD_SETTING: limit})
+    audit = audit_folder(spark, awkward_dir)
     assert_same_table(audit.result.drop("batch_id"), defined_result(awkward_dir, "audit_result"))
     [counts] = defined_result(awkward_dir, "validation_stage_counts").to_pylist()
     assert asdict(audit.counts()) == counts

@@ -69,7 +69,7 @@ def test_the_history_table_holds_each_version_whole(spark, tmp_path):
     deliver(tmp_path, "exception_pairs", [])
     truth_history(spark, str(tmp_path), str(tmp_path / "history"))
 
-    history = spark.read.parquet(str(tmp_path / "history"))
+    history = spark.read.parquet(str(tmp_path / "history" / "versions"))
     assert set(PAIR_COLUMNS) <= set(history.columns)
     assert tuples(history, "version", "valid_from", "valid_to", "source_city") == [
         (1, None, at(hours=2), "elmby"),

@@ -10,6 +10,8 @@ from pairgauge.plans.sketches import estimates
 from pairgauge.schema import ENTITY, KEYS, SCORES, SOURCE_KEY, TARGET_KEY
 from tests.support.compare import by_key, defined_result, tuples
 
+pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
+
 
 def numbered_pairs(spark, start, end):
     number = F.col("id")
@@ -83,3 +85,9 @@ def test_quantiles_are_values_at_the_right_rank(spark, request, folder):
         assert estimate in set(values)
         assert sum(values < estimate) <= (percent / 100 + 0.001) * count + 1
         assert sum(values <= estimate) >= (percent / 100 - 0.001) * count - 1
+
+
+def test_empty_tables(spark, empty_dir):
+    assert estimates.approx_hot_keys(spark, empty_dir).isEmpty()
+    assert estimates.approx_score_quantiles(spark, empty_dir).isEmpty()
+    assert tuples(estimates.approx_key_overlap(spark, empty_dir).drop("item")) == [(0,) * 4] * 4

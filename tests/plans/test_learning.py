@@ -41,7 +41,8 @@ def test_the_model_beats_the_rule_on_held_out_pairs_and_can_be_loaded(spark, sam
     squared_error = ((tested.probability - tested.confirmed) ** 2).mean()
     assert squared_error <= 0.8 * (tested.is_matched != tested.confirmed).mean()
 
-    later = MatchModel.load(str(tmp_path)).score(current_rows(read_sides(spark, sample_dir)[0]))
+    er, _ = read_sides(spark, sample_dir)
+    later = MatchModel.load(spark, str(tmp_path)).score(current_rows(er))
     assert tuples(later, *KEYS, "probability") == tuples(scored, *KEYS, "probability")
 
 

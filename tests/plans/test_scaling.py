@@ -3,8 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from pairgauge import DEFAULT_CONFIG, RecordComparison
+from pairgauge import RecordComparison
 from pairgauge.catalog import QUERIES
+from pairgauge.operators.skew import CROWD_SETTING
 from pairgauge.plans.audit.validation import audit_folder
 from pairgauge.schema import REVIEW, ROW_ID, SOURCE_KEY, TARGET_KEY
 from tests.support.plans import final_plan, largest_task_share
@@ -37,7 +38,7 @@ def test_jobs_on_decisions_read_no_names_or_addresses(spark, small_dir, configur
 
 @pytest.mark.parametrize("merge_copies", [False, True])
 def test_a_pair_with_a_third_of_all_rows_is_spread_over_tasks(spark, configure, merge_copies):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False, CROWD_SETTING: 1_000})
     number = F.col("id")
     rows = spark.range(30_000, numPartitions=8).withColumns(
         {name: F.lit(value) for name, value in ACCEPTED.items()}
@@ -48,7 +49,6 @@ def test_a_pair_with_a_third_of_all_rows_is_spread_over_tasks(spark, configure,
             REVIEW: number.cast("string"),
         }
     )
-    comparison = RecordComparison(rows, rows, None, DEFAULT_CONFIG.override(crowded_key_rows=1000))
-    records = comparison.records(merge_copies).select(REVIEW)
+    records = RecordComparison(rows, rows).records(merge_copies).select(REVIEW)
     assert records.count() == 30_000
     assert largest_task_share(records) < 0.15

@@ -54,6 +54,12 @@ def test_two_tables_are_compared_by_key(spark, data_dir, tmp_path):
     assert tuples(spark.read.parquet(f"{tmp_path}/out"), "mismatches_columns") == [("er_rank",)] * 5
 
 
+def test_a_diff_refuses_a_key_that_repeats(data_dir, capsys):
+    table = f"{data_dir}/{ER_TABLE}.parquet"
+    assert main(["diff", table, table, "--keys", "target_primary_key"]) == BAD_INPUT
+    assert "5 rows with {'target_primary_key': 't'}" in capsys.readouterr().err
+
+
 def test_bad_input_is_explained_in_one_line(tmp_path, capsys):
     assert main(["audit", "--data-dir", str(tmp_path)]) == BAD_INPUT
     assert "er_pairs.parquet" in capsys.readouterr().err

@@ -4,6 +4,7 @@ import pytest
 
 from pairgauge.catalog import QUERIES
 from pairgauge.definitions import defined_names
+from pairgauge.operators.skew import CROWD_SETTING
 from tests.support.compare import assert_same_table, defined_result
 
 # These results end in the time of the run, so their definitions leave that column out.
@@ -53,8 +54,8 @@ def test_sample_tables(spark, sample_dir, name):
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("name", DEFINED)
-def test_awkward_tables_in_many_partitions_and_a_far_time_zone(spark, awkward_dir, configure, name):
-    configure({"spark.sql.session.timeZone": "Pacific/Chatham"})
+def test_awkward_tables_with_crowded_keys_in_a_far_time_zone(spark, awkward_dir, configure, name):
+    configure({CROWD_SETTING: 8, "spark.sql.session.timeZone": "Pacific/Chatham"})
     assert_as_defined(spark, awkward_dir, name)
 
 
