@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from pairgauge.functions.confusion import is_error
 from pairgauge.functions.values import any_of, most_frequent, utc_week
-from pairgauge.operators.joins import lookup
+from pairgauge.operators.joins import salted_lookup
 from pairgauge.operators.sides import ER, TRUTH
 from pairgauge.plans.mismatches.cells import differs, names_swapped, score_change, text_difference
 from pairgauge.plans.pairs import on_both_sides, pair_up, read_audit_inputs
@@ -35,10 +35,20 @@ _MAX_FEATURES = 4096
 
 @dataclass(frozen=True)
 class RootCauses:
-    """``groups`` describes each cause, and ``members`` gives each mismatching pair's cause."""
+    """The mismatching pairs with their profiles, and the distinct profiles with their causes."""
 
-    groups: DataFrame
-    members: DataFrame
+    pairs: DataFrame
+    profiles: DataFrame
+
+    def groups(self) -> DataFrame:
+        """Per cause: its size, error rate, usual symptoms, main feed and week, and an example."""
+        return _describe(self.profiles)
+
+    def members(self) -> DataFrame:
+        """Each mismatching pair with its ``cause_id``."""
+        pairs = materialize(self.pairs.select(*KEYS, "profile"), "profiled")
+        causes = self.profiles.select("profile", "cause_id")
+        return salted_lookup(pairs, causes, ["profile"]).drop("profile")
 
 
 def find_root_causes(paired: DataFrame, max_causes: int = 20, passes: int = 4) -> RootCauses:
@@ -53,9 +63,7 @@ def find_root_causes(paired: DataFrame, max_causes: int = 20, passes: int = 4) -
         F.count_if("is_error").alias("errors"),
         F.min(F.struct(*KEYS)).alias("example"),
     )
-    grouped = _assign_causes(materialize(profiles, "profiles"), max_causes, passes)
-    members = lookup(pairs, grouped.select("profile", "cause_id"), ["profile"])
-    return RootCauses(_describe(grouped), members.select(*KEYS, "cause_id"))
+    return RootCauses(pairs, _assign_causes(materialize(profiles, "profiles"), max_causes, passes))
 
 
 def _profile() -> Column:
@@ -131,7 +139,7 @@ def _seeds(profiles: DataFrame, max_causes: int) -> list[str]:
 
 
 def _describe(grouped: DataFrame) -> DataFrame:
-    """Per cause: its size, error rate, usual symptoms, main feed and week, and an example."""
+    """A symptom is usual if half of a cause's pairs have it; a lift compares with all causes."""
     # None of these windows holds more than one row per cause.
     sizes = (
         grouped.groupBy("cause_id")
@@ -181,12 +189,12 @@ def _describe(grouped: DataFrame) -> DataFrame:
 
 def mismatch_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the likely faults behind the mismatching pairs, one row per fault."""
-    return find_root_causes(pair_up(*read_audit_inputs(spark, data_dir))).groups
+    return find_root_causes(pair_up(*read_audit_inputs(spark, data_dir))).groups()
 
 
 def root_cause_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each mismatching pair under its likely fault, to hand it to the team that can fix it."""
     causes = find_root_causes(pair_up(*read_audit_inputs(spark, data_dir)))
     # There are at most max_causes groups.
-    symptoms = F.broadcast(causes.groups.select("cause_id", "symptoms"))
-    return causes.members.join(symptoms, "cause_id").select(*KEYS, "cause_id", "symptoms")
+    symptoms = F.broadcast(causes.groups().select("cause_id", "symptoms"))
+    return causes.members().join(symptoms, "cause_id").select(*KEYS, "cause_id", "symptoms")

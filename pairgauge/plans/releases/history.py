@@ -42,7 +42,8 @@ class AuditHistory:
             .when(status == MISMATCH, "opened")
             .otherwise("resolved")
         )
-        rows = self._batches.read(batches).join(places, BATCH)
+        # The broadcast is the list of batch numbers that was just read, not data.
+        rows = self._batches.read(batches).join(F.broadcast(places), BATCH)
         return rows.select("batch_id", *RECONCILED_TYPES, trend.alias("trend"))
 
 

@@ -178,8 +178,8 @@ def test_planted_faults_come_out_as_root_causes():
 
     causes = find_root_causes(pair_up(er_table(*er), truth_table(*truth)), max_causes=3)
 
-    groups = causes.groups.toPandas().set_index("cause_id")
-    members = by_key(causes.members, SOURCE_KEY, "cause_id")
+    groups = causes.groups().toPandas().set_index("cause_id")
+    members = by_key(causes.members(), SOURCE_KEY, "cause_id")
     assert {(source.split()[0], groups.symptoms[cause]) for source, cause in members.items()} == {
         ("postal", "source_postal_code:absent_in_er,er_score:lower"),
         ("case", "source_first_name:case_or_space,source_last_name:case_or_space"),
