@@ -35,8 +35,8 @@ def decide_under_each(
 ) -> DataFrame:
     """Each pair once per rule set, with ``rule_set``, thresholds and whether it is ``accepted``.
 
-    The rule sets travel as constants, a bounded number per pass, and the multiplied rows exist
-    only inside the task that aggregates them.
+    The rule sets are settings that do not grow with the data. They travel as constants, a bounded
+    number per pass, and the multiplied rows exist only inside the task that aggregates them.
     """
     accepted = is_match({name: F.col(f"rule.{name}") for name in THRESHOLDS})
     passes = (

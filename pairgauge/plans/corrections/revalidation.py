@@ -7,19 +7,18 @@ from pairgauge.config import STANDARD_RULE, MatchRule
 from pairgauge.functions.confusion import error_class
 from pairgauge.operators.joins import present_in
 from pairgauge.operators.sides import ER, TRUTH
-from pairgauge.operators.skew import Crowds, find_crowds
+from pairgauge.operators.skew import find_crowds
 from pairgauge.plans.audit.reconcile import RECONCILED_TYPES, describe_pairs, reconcile
 from pairgauge.plans.corrections.changes import (
     CHANGE_ORDER,
     CHANGE_ORDER_TYPES,
     is_upsert,
-    is_valid_change,
     newest_changes,
 )
 from pairgauge.plans.pairs import TWO_SIDED_COLUMNS, current_er, read_audit_inputs
 from pairgauge.schema import CHANGE_TABLE, ER_STATUS, ERROR_CLASS, KEYS, REVIEW
 from pairgauge.sources.batches import UpsertTable
-from pairgauge.sources.storage import scratch_folder
+from pairgauge.sources.storage import materialize, scratch_folder, scratch_scope
 from pairgauge.sources.tables import read_table
 
 _STORED_TYPES = {**RECONCILED_TYPES, **CHANGE_ORDER_TYPES, "present": "boolean"}
@@ -63,10 +62,13 @@ class StoredAudit:
         cuts, last = ends.first()
         if last is None:
             return
-        crowds = find_crowds(self._er, KEYS)
-        for end in sorted({*(cut for cut in cuts if cut < last), last}):
-            instalment = self._pending(changes).where(F.col("change_id") <= end)
-            self._rows.upsert(self._audit_again(instalment, crowds), end)
+        # The matcher's output is scanned once, for the pairs of all instalments.
+        touched = present_in(self._er, self._pending(changes), KEYS, find_crowds(self._er, KEYS))
+        with scratch_scope(changes.sparkSession):
+            er = materialize(current_er(touched, self._rule), "touched")
+            for end in sorted({*(cut for cut in cuts if cut < last), last}):
+                instalment = self._pending(changes).where(F.col("change_id") <= end)
+                self._rows.upsert(self._audit_again(er, instalment), end)
 
     def read(self) -> DataFrame:
         """The current audit; ``revalidated`` marks the pairs that a correction has touched."""
@@ -77,10 +79,8 @@ class StoredAudit:
         applied = self.applied_through()
         return changes if applied is None else changes.where(F.col("change_id") > applied)
 
-    def _audit_again(self, changes: DataFrame, crowds: Crowds) -> DataFrame:
+    def _audit_again(self, er: DataFrame, changes: DataFrame) -> DataFrame:
         """Audit rows for the changed pairs. A change holds the whole truth row, so none is read."""
-        touched = present_in(self._er, changes.where(is_valid_change()), KEYS, crowds)
-        er = current_er(touched, self._rule)
         truth = newest_changes(changes, self._exceptions, self._rule)
         paired = (
             TRUTH.tag(truth, TWO_SIDED_COLUMNS)

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pairgauge.operators.joins import absent_from, present_in
 from pairgauge.operators.ranking import latest_rows
 from pairgauge.schema import ddl
 from pairgauge.sources.storage import finished_subfolders, join_path
@@ -106,12 +107,19 @@ class UpsertTable:
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those before a batch; ``only`` keeps just the keys that it holds."""
         snapshot, upserts = self._batches_to_read(before)
-        rows = self.snapshots.read(snapshot).unionByName(self.upserts.read(upserts))
+        base, recent = self.snapshots.read(snapshot), self.upserts.read(upserts)
         if only is not None:
-            rows = rows.join(only, self._keys, "left_semi").select(*rows.columns)
-        if len(snapshot) + len(upserts) > 1:
-            rows = latest_rows(rows, self._keys, self._version)
-        return rows.drop(BATCH)
+            base, recent = (present_in(rows, only, self._keys) for rows in (base, recent))
+        if len(snapshot) + len(upserts) <= 1:
+            return base.unionByName(recent).drop(BATCH)
+        if only is not None or not snapshot:
+            return self._latest(base, recent)
+        # Most rows of a snapshot have no later version, and need not be sorted to find that out.
+        untouched = absent_from(base, recent, self._keys).drop(BATCH)
+        return untouched.unionByName(self._latest(present_in(base, recent, self._keys), recent))
+
+    def _latest(self, base: DataFrame, recent: DataFrame) -> DataFrame:
+        return latest_rows(base.unionByName(recent), self._keys, self._version).drop(BATCH)
 
     def _batches_to_read(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the upserts that came after it."""

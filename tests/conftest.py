@@ -9,6 +9,7 @@ from pairgauge.schema import TABLE_TYPES
 from pairgauge.session import create_session
 from pairgauge.sources.storage import scratch_scope
 from tests.support.awkward import awkward_tables
+from tests.support.plans import CLUSTER_SETTINGS
 from tests.support.rows import deliver
 
 
@@ -19,6 +20,7 @@ def session() -> SparkSession:
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.showConsoleProgress": "false",
     }
     return create_session(settings)
@@ -50,13 +52,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, object]], Non
 
 @pytest.fixture
 def as_on_a_cluster(configure: Callable[[dict[str, object]], None]) -> None:
-    """Treat small tables like large ones: nothing is broadcast and rows stay in many partitions."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-        }
-    )
+    configure(CLUSTER_SETTINGS)
 
 
 @pytest.fixture(scope="session")

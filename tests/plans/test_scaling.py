@@ -1,13 +1,20 @@
-"""The shape of the plans, which decides how they behave on large and skewed tables."""
+"""How jobs behave on large and skewed tables, and when part of their work is lost."""
+
+from dataclasses import asdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from pairgauge import RecordComparison
+from pairgauge import RecordComparison, pair_up
 from pairgauge.catalog import QUERIES
 from pairgauge.operators.skew import CROWD_SETTING
+from pairgauge.plans.accuracy.rules import compare_rule_sets
 from pairgauge.plans.audit.validation import audit_folder
+from pairgauge.plans.pairs import read_audit_inputs
 from pairgauge.schema import REVIEW, ROW_ID, SOURCE_KEY, TARGET_KEY
+from pairgauge.sources.tables import read_table
+from tests.support.compare import assert_same_table, defined_result
+from tests.support.failures import losing_shuffles
 from tests.support.plans import final_plan, largest_task_share
 from tests.support.rows import ACCEPTED
 
@@ -52,3 +59,23 @@ def test_a_pair_with_a_third_of_all_rows_is_spread_over_tasks(spark, configure,
     records = RecordComparison(rows, rows).records(merge_copies).select(REVIEW)
     assert records.count() == 30_000
     assert largest_task_share(records) < 0.15
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_results_and_counts_survive_lost_shuffles(spark, awkward_dir, configure, tmp_path):
+    configure({CROWD_SETTING: 8})
+    with losing_shuffles(spark):
+        audit = audit_folder(spark, awkward_dir)
+        saved = audit.save(str(tmp_path)).drop("batch_id")
+        bridges = QUERIES["false_link_bridges"](spark, awkward_dir).toArrow()
+
+    assert_same_table(saved, defined_result(awkward_dir, "audit_result"))
+    assert_same_table(bridges, defined_result(awkward_dir, "false_link_bridges"))
+    [counts] = defined_result(awkward_dir, "validation_stage_counts").to_pylist()
+    assert asdict(audit.counts()) == counts
+
+
+def test_many_rule_sets_take_several_passes(spark, awkward_dir):
+    paired = pair_up(*read_audit_inputs(spark, awkward_dir))
+    compared = compare_rule_sets(paired, read_table(spark, awkward_dir, "rule_sets"), 4)
+    assert_same_table(compared, defined_result(awkward_dir, "rule_set_comparison"))

@@ -1,11 +1,13 @@
-"""Stopping a job in the middle of its work."""
+"""Failures in the middle of a job's work."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
 from pathlib import Path
+from threading import Event, Thread
 
 import pytest
+from pyspark.sql import SparkSession
 
 from pairgauge.sources.batches import BatchLog
 
@@ -29,3 +31,23 @@ def stopped_at_write(number: int, folder: Path, committed: bool = False) -> Iter
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
         patch.setattr(BatchLog, "write", write_and_stop)
         yield
+
+
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Make Spark forget all shuffle output once a second, as if its machine had been lost."""
+    environment, done = spark._jvm.org.apache.spark.SparkEnv.get(), Event()
+    host = environment.blockManager().blockManagerId().host()
+
+    def lose() -> None:
+        for _ in range(20):
+            if not done.wait(1):
+                environment.mapOutputTracker().removeOutputsOnHost(host)
+
+    thread = Thread(target=lose)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()

@@ -6,6 +6,12 @@ from contextlib import redirect_stdout
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Small tables are treated like large ones: nothing is broadcast and rows stay in many partitions.
+CLUSTER_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 
 def final_plan(rows: DataFrame) -> str:
     """Run a query and return the plan that adaptive execution ended with."""

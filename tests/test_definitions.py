@@ -1,11 +1,16 @@
 """Every query that SQL can state gives the same table as its SQL definition in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
+
 import pytest
 
 from pairgauge.catalog import QUERIES
 from pairgauge.definitions import defined_names
 from pairgauge.operators.skew import CROWD_SETTING
+from pairgauge.sources.storage import scratch_scope
 from tests.support.compare import assert_same_table, defined_result
+from tests.support.plans import CLUSTER_SETTINGS
 
 # These results end in the time of the run, so their definitions leave that column out.
 STAMPED = {
@@ -38,27 +43,43 @@ SENSITIVE_TO_EMPTY_INPUT = [
     "incremental_revalidation",
     "stream_review_lag",
 ]
+CASES = [
+    *product(["sample_dir", "awkward_dir"], DEFINED),
+    *product(["empty_dir"], SENSITIVE_TO_EMPTY_INPUT),
+]
 
-
-def assert_as_defined(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    if name in STAMPED:
-        result = result.drop("batch_id")
-    assert_same_table(result, defined_result(data_dir, STAMPED.get(name, name)))
+# The awkward tables also stand in for large ones with crowded keys, read in a far time zone.
+SETTINGS = {
+    "awkward_dir": {
+        **CLUSTER_SETTINGS,
+        CROWD_SETTING: 8,
+        "spark.sql.session.timeZone": "Pacific/Chatham",
+    }
+}
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_sample_tables(spark, sample_dir, name):
-    assert_as_defined(spark, sample_dir, name)
+def compare_with_definition(spark, settings, data_dir, name):
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    with scratch_scope(spark):
+        result = QUERIES[name](spark, data_dir)
+        if name in STAMPED:
+            result = result.drop("batch_id")
+        assert_same_table(result, defined_result(data_dir, STAMPED.get(name, name)))
 
 
-@pytest.mark.usefixtures("as_on_a_cluster")
-@pytest.mark.parametrize("name", DEFINED)
-def test_awkward_tables_with_crowded_keys_in_a_far_time_zone(spark, awkward_dir, configure, name):
-    configure({CROWD_SETTING: 8, "spark.sql.session.timeZone": "Pacific/Chatham"})
-    assert_as_defined(spark, awkward_dir, name)
+@pytest.fixture(scope="module")
+def comparisons(request, session):
+    """The selected cases, run a few at a time because a small query keeps only one core busy."""
+    items = (item for item in request.session.items if item.module is request.module)
+    pool, started = ThreadPoolExecutor(4), {}
+    for folder, name in (item.callspec.params["case"] for item in items):
+        arguments = session.newSession(), SETTINGS.get(folder, {}), request.getfixturevalue(folder)
+        started[folder, name] = pool.submit(compare_with_definition, *arguments, name)
+    yield started
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", SENSITIVE_TO_EMPTY_INPUT)
-def test_empty_tables(spark, empty_dir, name):
-    assert_as_defined(spark, empty_dir, name)
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_a_query_equals_its_definition(comparisons, case):
+    comparisons[case].result()
