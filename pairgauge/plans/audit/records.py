@@ -17,12 +17,13 @@ from pairgauge.functions.codes import (
 )
 from pairgauge.functions.names import share_piece, share_word
 from pairgauge.operators.fingerprints import with_fingerprint
-from pairgauge.operators.joins import absent_from
+from pairgauge.operators.joins import lookup
+from pairgauge.operators.ranking import latest_rows
 from pairgauge.operators.reshape import union_labelled
 from pairgauge.operators.sides import PLAIN, TRUTH
-from pairgauge.operators.skew import NO_CROWDS, Crowds, find_crowds
+from pairgauge.operators.skew import find_crowds
 from pairgauge.plans.audit.alignment import COPIES, align_records, key_text
-from pairgauge.plans.audit.statuses import latest_er, load_truth
+from pairgauge.plans.audit.statuses import latest_er, load_er, load_truth
 from pairgauge.plans.pairs import apply_exceptions, read_audit_inputs, read_sides
 from pairgauge.schema import (
     CODE,
@@ -72,27 +73,28 @@ class RecordComparison:
 
     def extra(self) -> DataFrame:
         """The matcher's pairs whose composite key the truth does not have."""
-        pairs = latest_er(self.er, self.config.selected_columns, self.config.rule)
-        return self._one_sided(pairs, self.truth, missing=False)
+        config = self.config
+        # A key within the pair keeps or drops all of a pair's rows, and then it is cheaper to
+        # choose the latest among the few that are left.
+        load = load_er if set(config.key_columns) <= set(KEYS) else latest_er
+        rows = load(self.er, config.selected_columns, config.rule)
+        return latest_rows(self._one_sided(rows, missing=False), KEYS, [ROW_ID])
 
     def missing(self) -> DataFrame:
         """The truth's rows whose composite key the matcher's output does not have."""
-        config = self.config
-        rows = load_truth(self.truth, None, config.selected_columns, config.rule)
-        crowds = find_crowds(rows, [key_text(config)])
-        alone = self._one_sided(rows, self.er, missing=True, crowds=crowds)
-        crowded_pairs = find_crowds(rows, KEYS) if crowds else NO_CROWDS
-        return apply_exceptions(alone, self.exceptions, crowded_pairs)
+        rows = load_truth(self.truth, None, self.config.selected_columns, self.config.rule)
+        alone = self._one_sided(rows, missing=True)
+        return apply_exceptions(alone, self.exceptions, find_crowds(rows, KEYS))
 
     def _aligned(self, merge_copies: bool) -> DataFrame:
         return align_records(self.er, self.truth, self.exceptions, self.config, merge_copies)
 
-    def _one_sided(
-        self, rows: DataFrame, other: DataFrame, missing: bool, crowds: Crowds = NO_CROWDS
-    ) -> DataFrame:
-        """An anti join, which reads nothing but the keys of the other side."""
+    def _one_sided(self, rows: DataFrame, missing: bool) -> DataFrame:
+        """An anti join that reads only the other side's keys, which are too many to broadcast."""
         key = key_text(self.config)
-        alone = absent_from(rows.select("*", key), other.select(key), [KEY_TEXT], crowds)
+        own, other = (self.truth, self.er) if missing else (self.er, self.truth)
+        others = other.select(key).distinct().hint("merge")
+        alone = lookup(rows.select("*", key), others, [KEY_TEXT], "anti", find_crowds(own, [key]))
         return alone.drop(KEY_TEXT).withColumns(
             {
                 VALIDATION_STATUS: F.lit(MISMATCH),

@@ -10,6 +10,8 @@ SETTINGS = {
     # Adaptive execution measures a join side before broadcasting it and splits hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows take far more room in memory than in Parquet, which matters when choosing a broadcast.
+    "spark.sql.sources.fileCompressionFactor": "10",
     # Beyond 2000 shuffle partitions Spark would average the block sizes, which hides a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording a call site for every column expression doubles the time to build wide plans.

@@ -7,7 +7,6 @@ from pairgauge.config import STANDARD_RULE, MatchRule
 from pairgauge.functions.confusion import error_class
 from pairgauge.functions.rule import match_status
 from pairgauge.functions.values import is_keyed
-from pairgauge.operators.joins import present_in
 from pairgauge.operators.reshape import union_all
 from pairgauge.operators.sides import ER, TRUTH, Side
 from pairgauge.plans.audit.reconcile import RECONCILED_TYPES, describe_pairs, unkeyed_rows
@@ -25,7 +24,7 @@ from pairgauge.schema import (
     TRUTH_TABLE,
 )
 from pairgauge.sources.batches import UpsertTable
-from pairgauge.sources.storage import join_path, materialize, scratch_folder
+from pairgauge.sources.storage import join_path, materialize, scratch_folder, scratch_scope
 from pairgauge.sources.tables import read_table, read_tables, stream_table
 from pairgauge.streaming.runner import (
     UNTIL_CAUGHT_UP,
@@ -66,10 +65,13 @@ def start_classifying(
     )
 
     def classify(rows: DataFrame, batch: int) -> None:
-        # Spark broadcasts the keys of a small batch, and then only scans the stored statuses.
-        needed = present_in(statuses, rows, KEYS)
-        pairs = current_er(rows, rule).join(needed, list(KEYS), "left")
-        table.upsert(pairs.withColumn(ERROR_CLASS, error_class()), batch)
+        arrived = current_er(rows, rule).select(*KEYS, ROW_ID, "er_score", ER_STATUS)
+        with scratch_scope(rows.sparkSession):
+            # Once stored, a batch has a known size. If it is small, Spark broadcasts its keys and
+            # only scans the statuses.
+            pairs = materialize(arrived, "batch")
+            classed = pairs.join(statuses.join(pairs, list(KEYS), "left_semi"), list(KEYS), "left")
+            table.upsert(classed.withColumn(ERROR_CLASS, error_class()), batch)
 
     queries = [
         for_each_batch(er_stream, classify, folder, trigger),

@@ -124,6 +124,13 @@ def test_other_key_columns_align_the_latest_row_of_each_pair():
     ]
 
 
+def test_under_other_key_columns_only_the_latest_row_of_a_pair_can_be_extra():
+    er = er_table(pair("s", "t", target_entity_id="outdated"), pair("s", "t"), pair("x", "t"))
+    config = DEFAULT_CONFIG.override(key_columns=[SOURCE_KEY, ENTITY])
+    extra = RecordComparison(er, truth_table(pair("s", "u")), None, config).extra()
+    assert tuples(extra, SOURCE_KEY) == [("x",)]
+
+
 @pytest.mark.parametrize("keep, expected", [(False, 0), (True, 1)])
 def test_a_mismatch_without_a_source_key_stays_only_on_request(keep, expected):
     er, truth = er_table(pair(None, "t")), truth_table(pair("", "t", er_rank=2))
