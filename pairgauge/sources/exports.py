@@ -5,6 +5,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from pairgauge.config import ConfigError
+from pairgauge.sources.storage import count_paths, is_file, join_path
+
 # Quotes are doubled as in RFC 4180, and no space is trimmed. Null is written as an empty field
 # and the empty text as two quotes.
 _CSV = {
@@ -18,7 +21,15 @@ _WRITE_OPTIONS = {"csv": _CSV, "json": {"ignoreNullFields": "false"}}
 
 
 def write_export(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
-    """Replace the export at ``path``. Any format that the session has a writer for will do."""
+    """Replace the export at ``path``. Any format that the session has a writer for will do.
+
+    A path that holds anything but the part files of an export is refused, so that a mistyped one
+    cannot wipe out other data.
+    """
+    spark = rows.sparkSession
+    visible, parts = (count_paths(spark, join_path(path, names)) for names in ("[^_.]*", "part-*"))
+    if visible > parts or is_file(spark, path):
+        raise ConfigError(f"{path} holds other data than an export, and is not replaced")
     options = _WRITE_OPTIONS.get(file_format.lower(), {})
     rows.write.mode("overwrite").format(file_format).options(**options).save(path)
 

@@ -6,7 +6,7 @@ executor, and its true size lets Spark choose joins on facts rather than on esti
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -81,11 +81,25 @@ def materialize_measured(
 
 def finished_subfolders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
     """The subfolders with a prefix whose write has finished, as their ``_SUCCESS`` marker shows."""
-    file_system, pattern = _resolve(spark, join_path(folder, f"{prefix}*", "_SUCCESS"))
-    markers = file_system.globStatus(pattern) or []
+    markers = _matching(spark, join_path(folder, f"{prefix}*", "_SUCCESS"))
     return [marker.getPath().getParent().getName() for marker in markers]
 
 
+def count_paths(spark: SparkSession, pattern: str) -> int:
+    """The number of files and folders that match a glob pattern."""
+    return len(_matching(spark, pattern))
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    file_system, path = _resolve(spark, location)
+    return file_system.isFile(path)
+
+
+def _matching(spark: SparkSession, pattern: str) -> Sequence[Any]:
+    file_system, path = _resolve(spark, pattern)
+    return file_system.globStatus(path) or []
+
+
 def _resolve(spark: SparkSession, location: str) -> tuple[Any, Any]:
     """The Hadoop file system and path of a location on local disk, HDFS or an object store."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

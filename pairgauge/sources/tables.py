@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from pairgauge.config import ConfigError
 from pairgauge.functions.values import literal_rows
-from pairgauge.schema import TABLE_TYPES, ddl
-from pairgauge.sources.storage import join_path
+from pairgauge.schema import EXCEPTION_TABLE, TABLE_TYPES, ddl
+from pairgauge.sources.storage import count_paths, join_path
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(join_path(data_dir, f"{name}.parquet"))
+    """A table of a data folder. Only the exception list may be absent, and is then empty."""
+    path = join_path(data_dir, f"{name}.parquet")
+    if name == EXCEPTION_TABLE and not count_paths(spark, path):
+        return constant_table(spark, [], TABLE_TYPES[name])
+    return spark.read.parquet(path)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pairgauge import DEFAULT_CONFIG, Audit, AuditNotRunError, ConfigError, RecordComparison
+from pairgauge.catalog import QUERIES
 from pairgauge.operators.skew import CROWD_SETTING
 from pairgauge.plans.audit.reconcile import reconcile_pairs
 from pairgauge.plans.audit.statuses import load_er, load_truth, null_filled_pairs
@@ -13,7 +14,7 @@ from pairgauge.plans.audit.validation import audit_folder, validation_export
 from pairgauge.schema import CODE, ENTITY, ER_STATUS, ERROR_CLASS, KEYS, SOURCE_KEY, TRUTH_STATUS
 from pairgauge.sources.exports import write_export
 from tests.support.compare import assert_same_table, by_key, defined_result, tuples
-from tests.support.rows import er_table, exception_table, pair, truth_table
+from tests.support.rows import deliver, er_table, exception_table, pair, truth_table
 
 ER_ROWS = [pair("same", "t"), pair("moved", "t", target_entity_id="E2"), pair("extra", "t")]
 TRUTH_ROWS = [pair("same", "t"), pair("same", "t"), pair("moved", "t"), pair("missing", "t")]
@@ -215,6 +216,13 @@ def test_an_exception_list_may_be_absent_empty_or_untidy():
     assert inverted(exception_table(("s", "t"), ("s", "t"), (None, "t"))) == [(1,)]
 
 
+@pytest.mark.parametrize("name", ["truth_match_status", "validation_run"])
+def test_a_data_folder_needs_no_exception_list(spark, tmp_path, name):
+    for table in ("er_pairs", "reviewed_pairs"):
+        deliver(tmp_path, table, [pair("s", "t")])
+    assert tuples(QUERIES[name](spark, str(tmp_path)), TRUTH_STATUS) == [("Matched",)]
+
+
 def test_the_views_hold_both_sides_before_filling(spark, awkward_dir):
     null_filled_pairs(spark, awkward_dir)
     views = {"source_data_view": "error_matrix", "target_data_view": "truth_match_status"}

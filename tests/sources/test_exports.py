@@ -2,6 +2,7 @@ from itertools import cycle
 
 import pytest
 
+from pairgauge import ConfigError
 from pairgauge.sources.exports import replace_table
 from tests.support.awkward import NUMBERS, TEXTS
 from tests.support.compare import tuples
@@ -17,3 +18,11 @@ def test_an_export_replaces_the_last_and_reads_back_unchanged(tmp_path, file_for
     rows = frame(made, text="string", number="double", flag="boolean")
     replace_table(frame([("earlier",)], text="string"), str(tmp_path), file_format)
     assert repr(tuples(replace_table(rows, str(tmp_path), file_format))) == repr(tuples(rows))
+
+
+@pytest.mark.parametrize("target", ["", "pairs.parquet"])
+def test_other_data_is_not_replaced(spark, tmp_path, target):
+    (tmp_path / "pairs.parquet").write_text("kept")
+    with pytest.raises(ConfigError, match="other data"):
+        replace_table(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "pairs.parquet").read_text() == "kept"
