@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pairgauge.functions.values import any_of, holds, is_blank, names_where
 from pairgauge.operators.reshape import union_labelled
 from pairgauge.plans.pairs import read_sides
-from pairgauge.schema import ENTITY, ER_TYPES, KEYS, ROW_ID, SCORES, TRUTH_TYPES
+from pairgauge.schema import ENTITY, KEYS, PAIR_TYPES, REVIEW, ROW_ID, SCORES
 from pairgauge.sources.exports import replace_table
 from pairgauge.sources.storage import join_path, scratch_folder
 from pairgauge.sources.tables import require_types
@@ -42,8 +42,9 @@ def screen_inputs(er: DataFrame, truth: DataFrame, folder: str) -> ScreenedInput
 
     Quarantined rows are kept whole, once per row id, with their ``side`` and ``reasons``.
     """
-    require_types(er, ER_TYPES, "the matcher's output")
-    require_types(truth, TRUTH_TYPES, "the truth")
+    audited = {ROW_ID: "bigint", **PAIR_TYPES}
+    require_types(er, audited, "the matcher's output")
+    require_types(truth, audited | {REVIEW: "string"}, "the truth")
 
     faults = row_faults()
     is_faulty = holds(any_of(faults.values()))

@@ -33,8 +33,9 @@ class StreamJob:
     def finish(self) -> DataFrame:
         """Wait for all queries to end and return the result. A failure stops the others."""
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            running = self.queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
         finally:
             self.stop()
         return self.result()
