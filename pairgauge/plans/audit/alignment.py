@@ -67,6 +67,8 @@ def align_records(
         return sides.align_by_key()
     is_crowded = crowds.include([key])
     ordinary, crowded = sides.where(~is_crowded), sides.where(is_crowded)
+    # The second plan reads its truth rows several times, and would scan the whole table for each.
+    crowded = replace(crowded, truth=materialize(crowded.truth, "crowded"))
     return union_all([ordinary.align_by_key(), crowded.align_spread_out(crowds)])
 
 

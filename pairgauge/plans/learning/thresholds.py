@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from pairgauge.config import STANDARD_RULE, MatchRule
 from pairgauge.functions.rule import STRICT_THRESHOLDS, decide, is_match, rule_tests, tested_column
-from pairgauge.functions.values import all_of, is_confirmed, literal_rows
+from pairgauge.functions.values import all_of, holds, is_confirmed, literal_rows
 from pairgauge.operators.reshape import one_row_each, union_all
 from pairgauge.operators.sides import ER
 from pairgauge.plans.accuracy.rules import decide_under_each
@@ -114,7 +114,7 @@ def _limit_counter(training: DataFrame) -> Callable[[MatchRule], LimitCounts]:
     The rule enters as a column, so that every pass runs the same generated code.
     """
     current = {name: F.col(f"rule.{name}") for name in THRESHOLDS}
-    tests = rule_tests(current)
+    tests = {name: holds(test) for name, test in rule_tests(current).items()}
     outcomes = {name: F.col(f"passes_{name}") for name in tests}
     cells = {
         name: {
