@@ -22,9 +22,9 @@ PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 _IDENTIFIERS = (*KEYS, ENTITY)
 _LANES = 1024
-# A theta sketch of 2**15 entries is exact up to that many values, and has a standard error of
-# 0.55% beyond.
-_LOG_SKETCH_ENTRIES = 15
+# A theta sketch of 2**17 entries is exact up to that many values, and has a standard error of
+# 0.28% beyond.
+_LOG_SKETCH_ENTRIES = 17
 # With this size, a KLL sketch's quantiles are off by less than 0.04% of the values 99 times in 100.
 _QUANTILE_SKETCH_SIZE = 8192
 # A frequent-items sketch is off by at most 3.5 / counters of the rows. This many counters for each

@@ -118,6 +118,7 @@ def start_review_lag(
         nearby = logged.where(F.col("at").between(start, end + span))
         with scratch_scope(spark):
             crowds = find_crowds(nearby, KEYS)
+            # The first batch is the whole log, so it touches every pair in it.
             touched = present_in(nearby, log.read([batch]), KEYS, crowds) if batch else nearby
             lags = review_lags(touched, crowds, deadline)
             table.upsert(lags.where(F.unix_micros("scored_at") <= end), batch)

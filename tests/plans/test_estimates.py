@@ -87,6 +87,19 @@ def test_quantiles_are_values_at_the_right_rank(spark, request, folder):
         assert sum(values <= estimate) >= (percent / 100 - 0.001) * count - 1
 
 
+def test_quantiles_of_far_more_values_than_a_sketch_holds(spark):
+    count = 1_000_000
+    shuffled = (F.col("id") * 7919 % count).cast("double")
+    er = spark.range(count, numPartitions=24).withColumns(
+        {"er_rank": F.lit(2), **dict.fromkeys(SCORES, shuffled)}
+    )
+    quantiles = tuples(estimates.estimate_quantiles(er), "percent", "n", "estimate")
+    assert len(quantiles) == len(SCORES) * len(estimates.PERCENTS)
+    for percent, counted, estimate in quantiles:
+        assert counted == count
+        assert estimate == pytest.approx(count * percent / 100, abs=count / 1000)
+
+
 def test_empty_tables(spark, empty_dir):
     assert estimates.approx_hot_keys(spark, empty_dir).isEmpty()
     assert estimates.approx_score_quantiles(spark, empty_dir).isEmpty()
