@@ -5,6 +5,7 @@ import pytest
 
 from pairgauge.operators.chains import follow_chains
 from pairgauge.operators.graph import bridges, connected_components
+from pairgauge.operators.skew import CROWD_SETTING
 from tests.support.compare import assert_same_rows, by_key, tuples
 from tests.support.rows import frame
 
@@ -57,3 +58,12 @@ def test_chains_end_or_run_into_cycles():
         **dict.fromkeys("abcdefg", (None, None)),
         "side": ("n0", 65),
     }
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_crowd_of_nodes_follows_one_chain(configure):
+    configure({CROWD_SETTING: 10})
+    crowd = [(f"leaf{number}", "n4") for number in range(100)]
+    chain = [(f"n{hops}", f"n{hops - 1}") for hops in range(1, 5)]
+    found = follow_chains(frame(crowd + chain, node="string", next="string"))
+    assert tuples(found.where("node like 'leaf%'"), "end", "hops") == [("n0", 5)] * 100
