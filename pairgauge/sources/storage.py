@@ -4,13 +4,13 @@ Jobs cut lineage by writing Parquet below ``spark.checkpoint.dir``. Such a table
 executor, and its true size lets Spark choose joins on facts rather than on estimates.
 """
 
-import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from pairgauge.config import ConfigError
@@ -26,15 +26,17 @@ def join_path(folder: str, *parts: str) -> str:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors reach. Only a local session falls back to a temporary one."""
+    """The folder that all executors reach.
+
+    A local session that names none uses Spark's own work folder, which Spark deletes on stopping.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise ConfigError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pairgauge-"))
-    return context.getCheckpointDir()
+    return f"file:{SparkFiles.getRootDirectory()}"
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -58,25 +60,51 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _scoped_folders.reset(token)
         for folder in folders:
-            file_system, path = _resolve(spark, folder)
-            file_system.delete(path, True)
+            _delete(spark, folder)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it."""
-    spark = rows.sparkSession
-    path = scratch_folder(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, scratch_folder(rows.sparkSession, label))
 
 
 def materialize_measured(
     rows: DataFrame, label: str, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, and evaluate aggregates over the rows in the same pass."""
-    observation = Observation()
-    observed = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
-    return materialize(observed, label), observation.get
+    return Succession(label).store(rows, **aggregates)
+
+
+def materialize_after(spark: SparkSession, work: Callable[[], DataFrame], label: str) -> DataFrame:
+    """``materialize`` the result of some work, and delete the scratch tables made on the way."""
+    path = scratch_folder(spark, label)
+    with scratch_scope(spark):
+        return _stored(work(), path)
+
+
+class Succession:
+    """The scratch tables of an iteration. Each is deleted once its successor has been written."""
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._path: str | None = None
+
+    def store(self, rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Write the next table. Return a scan of it and aggregates over its rows."""
+        spark, observation = rows.sparkSession, Observation()
+        named = (value.alias(name) for name, value in aggregates.items())
+        path = scratch_folder(spark, self._label)
+        stored = _stored(rows.observe(observation, *named), path)
+        if self._path:
+            _delete(spark, self._path)
+        self._path = path
+        return stored, observation.get
+
+
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A location as an absolute URI, which means the same to readers other than Spark's."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
 
 
 def finished_subfolders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
@@ -95,6 +123,16 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _delete(spark: SparkSession, scratch_path: str) -> None:
+    file_system, path = _resolve(spark, scratch_path)
+    file_system.delete(path, True)
+
+
 def _matching(spark: SparkSession, pattern: str) -> Sequence[Any]:
     file_system, path = _resolve(spark, pattern)
     return file_system.globStatus(path) or []
