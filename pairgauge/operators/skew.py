@@ -2,17 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairgauge.functions.values import literal_rows
-
 CROWD_SETTING = "spark.pairgauge.crowdedKeyRows"
 
-# Only this many keys reach the plan. Any other has less than a ten-thousandth of the rows.
-_MAX_CROWDS = 10_000
+# Keys are hashed into this many slots, so that any number of crowded keys fits into a plan.
+_SLOTS = 65_536
 # All crowds together get about this many parts, which bounds the copies that salting makes.
 _MAX_PARTS = 65_536
 # How often a key that is just on the limit is expected to be drawn.
@@ -23,26 +21,29 @@ Keys = Sequence[Column | str]
 
 @dataclass(frozen=True)
 class Crowds:
-    """The crowded keys of a table, by their hash, with the number of parts to cut each into.
+    """The slots that hold a table's crowded keys, with the number of parts to cut their keys into.
 
-    They are estimates, which choose the plan for a key and never change a result. The methods take
-    key columns of the same types as those in which the crowds were found.
+    They are estimates, which choose the plan for a key and never change a result. So it does no
+    harm that a key which shares its slot with a crowded one is cut as well. The methods take key
+    columns of the same types as those in which the crowds were found.
     """
 
-    parts_by_hash: Mapping[int, int]
+    parts_by_slot: Mapping[int, int]
 
     def __bool__(self) -> bool:
-        return bool(self.parts_by_hash)
+        return bool(self.parts_by_slot)
 
     def include(self, keys: Keys) -> Column:
-        """Whether a row's key is crowded; never null."""
-        return F.xxhash64(*keys).isin(list(self.parts_by_hash))
+        """Whether a row's key counts as crowded; never null."""
+        return _slot(keys).isin(list(self.parts_by_slot))
 
     def parts(self, keys: Keys) -> Column:
-        """The number of parts for a row's key, which is 1 unless it is crowded."""
-        entries = [{"hash": key, "parts": parts} for key, parts in self.parts_by_hash.items()]
-        parts = F.map_from_entries(literal_rows(entries, {"hash": "bigint", "parts": "int"}))
-        return F.when(self.include(keys), parts[F.xxhash64(*keys)]).otherwise(1)
+        """The number of parts for a row's key, which is 1 unless it counts as crowded."""
+        parts = F.lit(1)
+        for count in set(self.parts_by_slot.values()):
+            slots = [slot for slot, own in self.parts_by_slot.items() if own == count]
+            parts = F.when(_slot(keys).isin(slots), count).otherwise(parts)
+        return parts
 
 
 NO_CROWDS = Crowds({})
@@ -58,21 +59,29 @@ def find_crowds(rows: DataFrame, keys: Keys) -> Crowds:
 
     This runs a job over the key columns, so pass a scan rather than the result of a shuffle.
     """
-    max_rows = crowd_limit(rows.sparkSession)
-    fraction = min(1.0, _DRAWS_AT_LIMIT / max_rows)
-    frequent = (
-        rows.select(F.xxhash64(*keys).alias("hash"))
-        .sample(fraction, seed=0)
-        .groupBy("hash")
-        .agg((F.count("*") / (fraction * max_rows)).alias("parts"))
-        .where(F.col("parts") > 1)
-        .orderBy(F.desc("parts"))
-        .take(_MAX_CROWDS)
-    )
-    scale = _MAX_PARTS / max(sum(parts for _, parts in frequent), _MAX_PARTS)
-    return Crowds({key: ceil(parts * scale) for key, parts in frequent})
+    fraction = min(1.0, _DRAWS_AT_LIMIT / crowd_limit(rows.sparkSession))
+    drawn = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0)
+    counted = drawn.groupBy("hash").agg((F.count("*") / fraction).alias("rows"))
+    return _crowds(counted.select(F.pmod("hash", F.lit(_SLOTS)).alias("slot"), "rows"))
+
+
+def counted_crowds(counts: DataFrame, keys: Keys, rows: str) -> Crowds:
+    """The crowded keys of a table whose number of ``rows`` per key is known already."""
+    return _crowds(counts.select(_slot(keys).alias("slot"), F.col(rows).alias("rows")))
 
 
 def find_crowds_among(rows: DataFrame, columns: Sequence[str]) -> Crowds:
     """The crowded values of several columns that hold the same kind of key."""
     return find_crowds(rows.select(F.explode(F.array(*columns)).alias("key")), ["key"])
+
+
+def _slot(keys: Keys) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
+
+
+def _crowds(keys: DataFrame) -> Crowds:
+    """The crowds, given each key's ``slot`` and ``rows``. Parts are rounded up to powers of two."""
+    limit = crowd_limit(keys.sparkSession)
+    slots = keys.where(F.col("rows") > limit).groupBy("slot").agg(F.max("rows") / limit).collect()
+    scale = _MAX_PARTS / max(sum(parts for _, parts in slots), _MAX_PARTS)
+    return Crowds({slot: 2 ** max(ceil(log2(parts * scale)), 1) for slot, parts in slots})
