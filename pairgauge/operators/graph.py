@@ -1,10 +1,10 @@
-"""Connected components and bridges of an undirected graph with string vertices ``u`` and ``v``.
+"""Connected components and bridges of an undirected graph whose edges join ``u`` and ``v``.
 
 Both rest on star contraction. On each level every vertex picks the neighbour with the smallest
 hash, and the vertices that nobody picked are merged into their pick. That removes a whole star at
 once and a constant share of any other component, so there are O(log n) levels however long the
-chains are. Each level is a few aggregations, and lookups that are salted around hubs. Once the
-contracted graph is known to be small, one task finishes it, and the results are passed back down.
+chains are. Each level is a few aggregations, and lookups that are salted around hubs. When no edge
+remains, the results are passed back down the levels.
 
 The edges along which vertices are merged form a spanning forest. To find the bridges among them,
 every other edge gets a 64-bit hash as its mark, and a forest edge gets the XOR of the marks that
@@ -12,23 +12,15 @@ leave the subtree below it. It is a bridge when that is zero (Pritchard and Thur
 computation of small cuts via cycle space sampling"), wrongly so with probability 2**-64.
 """
 
-from collections import defaultdict
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairgauge.operators.joins import lookup, salted_lookup
+from pairgauge.operators.joins import lookup
 from pairgauge.operators.reshape import union_all
-from pairgauge.operators.skew import Crowds, find_crowds, find_crowds_among
-from pairgauge.operators.tasks import sent_with_the_task
-from pairgauge.sources.storage import materialize, materialize_measured
-
-# The most edges that a contracted graph may have for one task to finish it.
-MAX_REMAINING_EDGES = 100_000
-
-_FOREST_SCHEMA = "vertex string, root string, edge long, flow long, mark long"
+from pairgauge.operators.skew import NO_CROWDS, Crowds, counted_crowds, crowd_limit, find_crowds
+from pairgauge.sources.storage import Succession, materialize, materialize_measured
 
 
 @dataclass(frozen=True)
@@ -40,46 +32,37 @@ class _Level:
     merges: DataFrame
 
 
-def connected_components(edges: DataFrame, max_remaining: int = MAX_REMAINING_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``vertex`` with its ``component``, named by the smallest vertex, and that one's size."""
     numbered = _numbered(edges.select("u", "v"))
-    levels, remaining = _contract(numbered, max_remaining, keep_parallel=False)
-    unweighted = remaining.withColumns({"u_size": F.lit(1), "v_size": F.lit(1)})
-    members = _members(levels, _finish(unweighted))
+    members = _members(_contract(numbered, keep_edges=False))
 
     # A vertex with nothing but a loop is a root that has no members.
     looped = numbered.where(F.col("u") == F.col("v")).select(F.col("u").alias("root")).distinct()
     loners = lookup(looped, members.select("vertex"), {"root": "vertex"}, "left_anti")
     roots = union_all([members, loners]).groupBy("root")
-    components = materialize(
-        roots.agg(
-            F.least("root", F.min("vertex")).alias("component"),
-            (F.count("vertex") + 1).alias("component_size"),
-        ),
-        "components",
+    named = roots.agg(
+        F.least("root", F.min("vertex")).alias("component"),
+        (F.count("vertex") + 1).alias("component_size"),
     )
-    others = salted_lookup(members, components, ["root"]).drop("root")
+    components, large = _stored_with_crowds(named, "components", "root", "component_size")
+    others = lookup(members, components, ["root"], crowds=large).drop("root")
     return others.unionByName(components.withColumnRenamed("root", "vertex"))
 
 
-def bridges(edges: DataFrame, max_remaining: int = MAX_REMAINING_EDGES) -> DataFrame:
+def bridges(edges: DataFrame) -> DataFrame:
     """Add ``component_size``, ``is_bridge`` and a bridge's ``u_side`` and ``v_side`` to each edge.
 
     The sides count the vertices that stay connected to each end without the edge. Every row is an
     edge of its own, so parallel edges and loops are no bridges.
     """
     numbered = _numbered(edges)
-    levels, remaining = _contract(numbered, max_remaining, keep_parallel=True)
-    sizes = _sizes_after(levels)
-    for end in ("u", "v"):
-        remaining = _with_size(remaining, sizes[-1], end, f"{end}_size")
-    top = _finish(remaining)
-
-    forest = top.select("edge", "flow", "mark")
-    for level, sizes_before in reversed(list(zip(levels, [None, *sizes]))):
+    levels = _contract(numbered, keep_edges=True)
+    forest = edges.sparkSession.range(0).selectExpr("id AS edge", "id AS flow", "id AS mark")
+    for level, sizes_before in reversed(list(zip(levels, [None, *_sizes_after(levels[:-1])]))):
         forest = forest.unionByName(materialize(_flows(level, sizes_before, forest), "flows"))
 
-    members = _members(levels, top)
+    members = _members(levels)
     others = members.groupBy("root").agg(F.count("*").alias("others"))
     rooted = lookup(numbered, members, {"u": "vertex"}, crowds=levels[0].hubs)
     rooted = rooted.withColumn("root", F.coalesce("root", "u"))
@@ -105,26 +88,42 @@ def _numbered(edges: DataFrame) -> DataFrame:
     return materialize(edges.withColumn("edge", F.monotonically_increasing_id()), "edges")
 
 
-def _contract(
-    numbered: DataFrame, max_remaining: int, keep_parallel: bool
-) -> tuple[list[_Level], DataFrame]:
-    """Contract level by level until at most ``max_remaining`` edges remain."""
+def _contract(numbered: DataFrame, keep_edges: bool) -> list[_Level]:
+    """Contract level by level until no edge remains.
+
+    Without ``keep_edges``, parallel edges are merged and a level's edges are deleted once the next
+    level's are stored, which leaves enough to tell the components.
+    """
     levels: list[_Level] = []
     edges = numbered.select("edge", "u", "v").where(F.col("u") != F.col("v"))
+    graphs = Succession("edges")
     while True:
-        merges = materialize(_merges(edges, seed=len(levels)), "merges")
-        hubs = find_crowds_among(edges, ["u", "v"])
+        vertices = _merges_and_hubs(edges, seed=len(levels))
+        vertices, hubs = _stored_with_crowds(vertices, "merges", "vertex", "degree")
+        merges = vertices.where("is_merged").drop("is_merged", "degree")
         levels.append(_Level(edges, hubs, merges))
         moves = merges.select("vertex", "neighbour")
         for end in ("u", "v"):
             moved = lookup(edges, moves, {end: "vertex"}, crowds=hubs)
             edges = moved.withColumn(end, F.coalesce("neighbour", end)).drop("neighbour")
         edges = edges.where(F.col("u") != F.col("v"))
-        if not keep_parallel:
-            edges = edges.groupBy("u", "v").agg(F.min("edge").alias("edge"))
-        edges, counts = materialize_measured(edges, "edges", edges=F.count("*"))
-        if counts["edges"] <= max_remaining:
-            return levels, edges
+        if keep_edges:
+            edges, counts = materialize_measured(edges, "edges", edges=F.count("*"))
+        else:
+            ends = F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")
+            single = edges.groupBy(*ends).agg(F.min("edge").alias("edge"))
+            edges, counts = graphs.store(single, edges=F.count("*"))
+        if not counts["edges"]:
+            return levels
+
+
+def _stored_with_crowds(
+    rows: DataFrame, label: str, key: str, count: str
+) -> tuple[DataFrame, Crowds]:
+    """Store a table of counts. Its crowded keys cost a further job only if there are any."""
+    stored, measured = materialize_measured(rows, label, most=F.max(count))
+    is_even = (measured["most"] or 0) <= crowd_limit(rows.sparkSession)
+    return stored, NO_CROWDS if is_even else counted_crowds(stored, [key], count)
 
 
 def _ends(edges: DataFrame) -> DataFrame:
@@ -133,8 +132,8 @@ def _ends(edges: DataFrame) -> DataFrame:
     return edges.select("edge", both.alias("vertex", "neighbour", "sign"))
 
 
-def _merges(edges: DataFrame, seed: int) -> DataFrame:
-    """The vertices to merge on one level. No vertex is merged into one that is merged itself."""
+def _merges_and_hubs(edges: DataFrame, seed: int) -> DataFrame:
+    """The hubs of one level and the vertices to merge, none into one that is merged itself."""
     priority = F.xxhash64("neighbour", F.lit(seed))
     picks = (
         _ends(edges)
@@ -155,54 +154,17 @@ def _merges(edges: DataFrame, seed: int) -> DataFrame:
     )
     return (
         picks.join(picked, "vertex", "left")
-        .where(F.col("pickers").isNull() | yields)
-        .select("vertex", "pick.neighbour", "pick.edge", "pick.sign")
+        .withColumn("is_merged", F.col("pickers").isNull() | yields)
+        .select("vertex", "standing.degree", "is_merged", "pick.*")
+        .drop("priority")
+        .where(F.col("is_merged") | (F.col("degree") > crowd_limit(edges.sparkSession)))
     )
 
 
-def _finish(remaining: DataFrame) -> DataFrame:
-    """A spanning forest of the contracted graph, whose size ``_contract`` has checked."""
-    marked = remaining.withColumn("mark", F.xxhash64("edge"))
-    return materialize(marked.groupBy().applyInPandas(_spanning_forest, _FOREST_SCHEMA), "forest")
-
-
-@sent_with_the_task
-def _spanning_forest(edges: pd.DataFrame) -> pd.DataFrame:
-    """One row per vertex below a root, with the edge to its parent and that edge's flow and mark.
-
-    The flow is the number of original vertices below the edge: positive if they lie on the side
-    of ``u`` and negative if on the side of ``v``.
-    """
-    neighbours, sizes, marks = defaultdict(list), {}, defaultdict(int)
-    for edge in edges.itertuples():
-        for vertex, other, sign in ((edge.u, edge.v, -1), (edge.v, edge.u, 1)):
-            neighbours[vertex].append((other, edge.edge, edge.mark, sign))
-            marks[vertex] ^= edge.mark
-        sizes[edge.u], sizes[edge.v] = edge.u_size, edge.v_size
-
-    seen, found = set(), []
-    for root in neighbours:
-        queue = [] if root in seen else [root]
-        seen.add(root)
-        for parent in queue:
-            for vertex, *link in neighbours[parent]:
-                if vertex not in seen:
-                    seen.add(vertex)
-                    queue.append(vertex)
-                    found.append((vertex, parent, root, *link))
-
-    rows = []
-    for vertex, parent, root, edge, own_mark, sign in reversed(found):
-        rows.append((vertex, root, edge, sign * sizes[vertex], marks[vertex] ^ own_mark))
-        sizes[parent] += sizes[vertex]
-        marks[parent] ^= marks[vertex]
-    return pd.DataFrame(rows, columns=["vertex", "root", "edge", "flow", "mark"])
-
-
-def _members(levels: list[_Level], top: DataFrame) -> DataFrame:
+def _members(levels: list[_Level]) -> DataFrame:
     """Every ``vertex`` that is not the root of its component, with that ``root``."""
-    members = top.select("vertex", "root")
-    for level in reversed(levels):
+    members = levels[-1].merges.select("vertex", F.col("neighbour").alias("root"))
+    for level in reversed(levels[:-1]):
         merged = lookup(level.merges, members, {"neighbour": "vertex"}, crowds=level.hubs).select(
             "vertex", F.coalesce("root", "neighbour").alias("root")
         )

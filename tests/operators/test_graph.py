@@ -28,25 +28,27 @@ def reachable(edges, start):
     return found
 
 
-@pytest.mark.parametrize("max_remaining", [0, 1000])
-def test_components_equal_those_of_a_search(max_remaining):
+@pytest.mark.parametrize("hub_degree", [20, 1000])
+def test_components_equal_those_of_a_search(configure, hub_degree):
+    configure({CROWD_SETTING: hub_degree})
     edges = mixed_graph()
     members = {vertex: reachable(edges, vertex) for vertex in set().union(*edges)}
-    found = connected_components(frame(edges, u="string", v="string"), max_remaining)
+    found = connected_components(frame(edges, u="string", v="string"))
     assert by_key(found, "vertex", "component", "component_size") == {
         vertex: (min(others), len(others)) for vertex, others in members.items()
     }
 
 
-@pytest.mark.parametrize("max_remaining", [40, 1000])
-def test_bridges_equal_those_found_by_removing_each_edge(max_remaining):
+@pytest.mark.parametrize("hub_degree", [20, 1000])
+def test_bridges_equal_those_found_by_removing_each_edge(configure, hub_degree):
+    configure({CROWD_SETTING: hub_degree})
     edges = mixed_graph()
     expected = []
     for place, (u, v) in enumerate(edges):
         size, near = len(reachable(edges, u)), reachable(edges[:place] + edges[place + 1 :], u)
         sides = (None, None) if v in near else (len(near), size - len(near))
         expected.append((u, v, size, v not in near, *sides))
-    assert_same_rows(tuples(bridges(frame(edges, u="string", v="string"), max_remaining)), expected)
+    assert_same_rows(tuples(bridges(frame(edges, u="string", v="string"))), expected)
 
 
 def test_chains_end_or_run_into_cycles():
