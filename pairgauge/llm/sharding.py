@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pairgauge.llm.texts import unused_name, whole_text
-from pairgauge.operators.joins import lookup
 from pairgauge.sources.storage import materialize
 
 # A range is measured in 2**8 parts, together with this many of its neighbours on each side.
@@ -76,10 +75,15 @@ def assign_shards(
     lane_starts = (
         sizes.groupBy(shard.alias("shard"), lane)
         .count()
-        .select("shard", lane, (F.sum("count").over(earlier) - F.col("count")).alias(first_slot))
+        .select(F.struct("shard", lane), F.sum("count").over(earlier) - F.col("count"))
+        .toDF(lane, first_slot)
     )
-    in_lane = Window.partitionBy("shard", lane).orderBy(F.xxhash64("doc_id"), "doc_id", "group_key")
-    placed = lookup(keyed.withColumn("shard", shard), F.broadcast(lane_starts), ["shard", lane])
+    placed = (
+        keyed.withColumn("shard", shard)
+        .withColumn(lane, F.struct("shard", lane))
+        .join(F.broadcast(lane_starts), lane, "left")
+    )
+    in_lane = Window.partitionBy(lane).orderBy(F.xxhash64("doc_id"), "doc_id", "group_key")
     slot = F.col(first_slot) + F.row_number().over(in_lane) - 1
     return placed.withColumn("slot", slot).drop(lane, first_slot)
 
