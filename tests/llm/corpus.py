@@ -4,10 +4,20 @@ from collections.abc import Iterable
 from random import Random
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.support.rows import frame
 
 _SYLLABLES = "ba ko mi tu ren sol da vi no pe lar gu ché ña wo zi".split()
+INSULTS = ("snorkit", "blighox", "frizzup", "quidnuk")
+
+# Names of result and working columns, which a corpus may well use for its own.
+CLASHING_NAMES = """
+    block classes contaminated contexts copy count digest epoch evidence features first_slot fold
+    found hash held_out key kept lane lang_pred licenses measures n_tokens n_words position
+    predicted prediction probability row score set shard size slot spans start terms tokens toxic
+    turn within word words _salt a.b
+""".split()
 
 
 def prose(seed: object, words: int) -> str:
@@ -17,6 +27,11 @@ def prose(seed: object, words: int) -> str:
     return " ".join(made)
 
 
+def rude(seed: object) -> str:
+    """Prose with three of the insults."""
+    return " ".join([prose(seed, 40), *Random(str(seed)).sample(INSULTS, 3)])
+
+
 def edited(text: str, seed: object, edits: int) -> str:
     """The text with some of its words replaced."""
     random, words = Random(str(seed)), text.split()
@@ -34,6 +49,14 @@ def items(texts: Iterable[str | None]) -> DataFrame:
     return documents(texts).withColumnRenamed("doc_id", "item_id")
 
 
+def labels(marks: Iterable[int | None]) -> DataFrame:
+    return frame(list(enumerate(marks)), doc_id="bigint", toxic="int")
+
+
+def with_clashing_columns(docs: DataFrame) -> DataFrame:
+    return docs.withColumns(dict.fromkeys(CLASHING_NAMES, F.lit("mine")))
+
+
 def in_order(result: DataFrame, *names: str) -> list:
     """The values of one column, or tuples of several, in the order of ``doc_id``."""
     rows = sorted(result.select("doc_id", *names).collect(), key=lambda row: row[0])
