@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 CROWD_SETTING = "spark.pairgauge.crowdedKeyRows"
 
-# Keys are hashed into this many slots, so that any number of crowded keys fits into a plan.
+# Keys are hashed into this many slots. A slot with several crowded keys counts as crowded as a
+# whole, so any number of them fits into a plan.
 _SLOTS = 65_536
 # All crowds together get about this many parts, which bounds the copies that salting makes.
 _MAX_PARTS = 65_536
@@ -21,28 +22,27 @@ Keys = Sequence[Column | str]
 
 @dataclass(frozen=True)
 class Crowds:
-    """The slots that hold a table's crowded keys, with the number of parts to cut their keys into.
+    """The crowded keys of a table, by their hash or slot, with the number of parts for each.
 
-    They are estimates, which choose the plan for a key and never change a result. So it does no
-    harm that a key which shares its slot with a crowded one is cut as well. The methods take key
-    columns of the same types as those in which the crowds were found.
+    They are estimates, which choose the plan for a key and never change a result. The methods take
+    key columns of the same types as those in which the crowds were found.
     """
 
-    parts_by_slot: Mapping[int, int]
+    parts_by_hash: Mapping[int, int]
 
     def __bool__(self) -> bool:
-        return bool(self.parts_by_slot)
+        return bool(self.parts_by_hash)
 
     def include(self, keys: Keys) -> Column:
-        """Whether a row's key counts as crowded; never null."""
-        return _slot(keys).isin(list(self.parts_by_slot))
+        """Whether a row's key is crowded; never null."""
+        return _is_among(keys, list(self.parts_by_hash))
 
     def parts(self, keys: Keys) -> Column:
-        """The number of parts for a row's key, which is 1 unless it counts as crowded."""
+        """The number of parts for a row's key, which is 1 unless it is crowded."""
         parts = F.lit(1)
-        for count in set(self.parts_by_slot.values()):
-            slots = [slot for slot, own in self.parts_by_slot.items() if own == count]
-            parts = F.when(_slot(keys).isin(slots), count).otherwise(parts)
+        for count in set(self.parts_by_hash.values()):
+            hashes = [key for key, own in self.parts_by_hash.items() if own == count]
+            parts = F.when(_is_among(keys, hashes), count).otherwise(parts)
         return parts
 
 
@@ -61,13 +61,12 @@ def find_crowds(rows: DataFrame, keys: Keys) -> Crowds:
     """
     fraction = min(1.0, _DRAWS_AT_LIMIT / crowd_limit(rows.sparkSession))
     drawn = rows.select(F.xxhash64(*keys).alias("hash")).sample(fraction, seed=0)
-    counted = drawn.groupBy("hash").agg((F.count("*") / fraction).alias("rows"))
-    return _crowds(counted.select(F.pmod("hash", F.lit(_SLOTS)).alias("slot"), "rows"))
+    return _crowds(drawn.groupBy("hash").agg((F.count("*") / fraction).alias("rows")))
 
 
 def counted_crowds(counts: DataFrame, keys: Keys, rows: str) -> Crowds:
     """The crowded keys of a table whose number of ``rows`` per key is known already."""
-    return _crowds(counts.select(_slot(keys).alias("slot"), F.col(rows).alias("rows")))
+    return _crowds(counts.select(F.xxhash64(*keys).alias("hash"), F.col(rows).alias("rows")))
 
 
 def find_crowds_among(rows: DataFrame, columns: Sequence[str]) -> Crowds:
@@ -75,13 +74,22 @@ def find_crowds_among(rows: DataFrame, columns: Sequence[str]) -> Crowds:
     return find_crowds(rows.select(F.explode(F.array(*columns)).alias("key")), ["key"])
 
 
-def _slot(keys: Keys) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(_SLOTS))
+def _is_among(keys: Keys, hashes_and_slots: list[int]) -> Column:
+    key = F.xxhash64(*keys)
+    slots = [number for number in hashes_and_slots if 0 <= number < _SLOTS]
+    return key.isin(hashes_and_slots) | key.bitwiseAND(_SLOTS - 1).isin(slots)
 
 
 def _crowds(keys: DataFrame) -> Crowds:
-    """The crowds, given each key's ``slot`` and ``rows``. Parts are rounded up to powers of two."""
+    """The crowds, given each key's ``hash`` and ``rows``. Parts are rounded up to powers of two."""
     limit = crowd_limit(keys.sparkSession)
-    slots = keys.where(F.col("rows") > limit).groupBy("slot").agg(F.max("rows") / limit).collect()
-    scale = _MAX_PARTS / max(sum(parts for _, parts in slots), _MAX_PARTS)
-    return Crowds({slot: 2 ** max(ceil(log2(parts * scale)), 1) for slot, parts in slots})
+    name = F.when(F.count("*") == 1, F.max("hash")).otherwise(F.col("slot"))
+    crowded = (
+        keys.where(F.col("rows") > limit)
+        .groupBy(F.col("hash").bitwiseAND(_SLOTS - 1).alias("slot"))
+        .agg(name, F.max("rows") / limit)
+        .drop("slot")
+        .collect()
+    )
+    scale = _MAX_PARTS / max(sum(parts for _, parts in crowded), _MAX_PARTS)
+    return Crowds({key: 2 ** max(ceil(log2(parts * scale)), 1) for key, parts in crowded})

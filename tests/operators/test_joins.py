@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from pairgauge.operators.joins import absent_from, lookup, present_in, with_repeated_key
 from pairgauge.operators.ranking import latest_rows
-from pairgauge.operators.skew import CROWD_SETTING, find_crowds
+from pairgauge.operators.skew import CROWD_SETTING, counted_crowds, find_crowds
 from tests.support.compare import assert_same_table, tuples
 from tests.support.plans import final_plan, largest_task_share
 from tests.support.rows import frame
@@ -60,3 +60,9 @@ def test_salting_spreads_a_crowded_key_and_changes_no_row(skewed, configure, how
     salted = lookup(rows, table, ["key"], how, find_crowds(rows, ["key"]))
     assert_same_table(salted, lookup(rows, table, ["key"], how))
     assert largest_task_share(salted) < 0.4
+
+
+def test_any_number_of_crowded_keys_is_split(spark):
+    counts = spark.range(12_000).withColumn("rows", 20_000 + F.col("id"))
+    crowds = counted_crowds(counts, ["id"], "rows")
+    assert counts.agg(F.min(crowds.parts(["id"]))).first()[0] > 1
