@@ -56,9 +56,9 @@ class TruthStore:
         unseen = absent_from(invalid, self._quarantine.read(), ["change_id"])
         self._quarantine.write(unseen, self._quarantine.next_batch())
 
-        winners = newest_changes(changes)
-        known = self._rows.read(only=winners).select(*KEYS, "was_reviewed")
-        rows = winners.join(known, list(KEYS), "left").withColumn("present", is_upsert())
+        known = self._rows.read(only=changes).select(*KEYS, "was_reviewed")
+        rows = newest_changes(changes).join(known, list(KEYS), "left")
+        rows = rows.withColumn("present", is_upsert())
         self._rows.upsert(rows.fillna(False, ["was_reviewed"]), self._rows.upserts.next_batch())
 
     def read(self) -> DataFrame:

@@ -1,25 +1,38 @@
 """Plain Parquet tables that jobs extend batch by batch and can safely write again after a stop.
 
-One job writes to a table at a time; readers see only batches whose write has finished.
+One job writes to a table at a time; readers see only batches whose write has finished. Nothing is
+ever overwritten, and folders that newer ones supersede are left to the store's retention rules.
 """
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairgauge.operators.joins import absent_from, present_in
+from pairgauge.operators.joins import absent_from, lookup, present_in
 from pairgauge.operators.ranking import latest_rows
 from pairgauge.schema import ddl
-from pairgauge.sources.storage import finished_subfolders, join_path
+from pairgauge.sources.storage import create_marker, join_path, list_paths
 from pairgauge.sources.tables import constant_table
 
 BATCH = "batch"
 INITIAL_BATCH = -(2**63)
 
+# The number of hash partitions that a new UpsertTable gets, and keeps.
+PARTITIONS_SETTING = "spark.pairgauge.tablePartitions"
+_DEFAULT_PARTITIONS = 8
+
+_ATTEMPT = "attempt"
+_PARTITION = "key_partition"
+
 
 class BatchLog:
-    """A table with one folder ``batch=<number>`` per write. Writing a number again replaces it."""
+    """A table with one folder ``batch=<number>/attempt=<number>`` per write.
+
+    Writing a batch again replaces it, but only once the new attempt has finished.
+    """
 
     def __init__(
         self,
@@ -35,47 +48,52 @@ class BatchLog:
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store the table's columns of ``rows``; one that they lack is null."""
-        columns = (
-            (F.col(name) if name in rows.columns else F.lit(None)).cast(kind).alias(name)
-            for name, kind in self._types.items()
-        )
+        attempts = join_path(self._path, f"{BATCH}={batch}", f"{_ATTEMPT}=")
+        earlier = (_number(path, _ATTEMPT) for path in list_paths(self._spark, f"{attempts}*"))
         (
-            rows.select(*columns)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            _conformed(rows, self._types)
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
             .partitionBy(self._partition_by)
-            .parquet(self._folder(batch))
+            .parquet(f"{attempts}{max(earlier, default=-1) + 1}")
+        )
+
+    def folders(self, before: int | None = None) -> dict[int, str]:
+        """The finished batches in rising order, each with its last finished attempt's folder."""
+        markers = join_path(self._path, f"{BATCH}=*", f"{_ATTEMPT}=*", "_SUCCESS")
+        finished = sorted(
+            (_number(marker, BATCH), _number(marker, _ATTEMPT), marker.removesuffix("/_SUCCESS"))
+            for marker in list_paths(self._spark, markers)
         )
+        return {batch: folder for batch, _, folder in finished if before is None or batch < before}
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the finished batches, in rising order."""
-        folders = finished_subfolders(self._spark, self._path, f"{BATCH}=")
-        numbers = sorted(int(folder.removeprefix(f"{BATCH}=")) for folder in folders)
-        return [number for number in numbers if before is None or number < before]
+        return list(self.folders(before))
 
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default all, with their number in ``batch``."""
-        batches = self.batches() if batches is None else batches
+        folders = self.folders()
+        return self.scan(folders[batch] for batch in (folders if batches is None else batches))
+
+    def scan(self, folders: Iterable[str]) -> DataFrame:
+        """The rows in some of the table's ``folders``, or in partitions of them."""
         types = {**self._types, BATCH: "bigint"}
-        if not batches:
+        if not (paths := list(folders)):
             return constant_table(self._spark, [], types)
         reader = self._spark.read.schema(ddl(types)).option("basePath", self._path)
-        return reader.parquet(*map(self._folder, batches)).select(*types)
-
-    def _folder(self, batch: int) -> str:
-        return join_path(self._path, f"{BATCH}={batch}")
+        return reader.parquet(*paths).select(*types)
 
 
 class UpsertTable:
     """A table with one current row per key, where an upsert writes only the rows that it brings.
 
     A key's current row is the one that is highest in the ``version`` columns, by default the one
-    from the last batch. Every ``compact_after`` batches the current rows are written out as a new
-    snapshot, which keeps reads short; older folders are then left to the store's retention rules.
+    from the last batch. Rows are partitioned by a hash of their key, so looking up a few keys reads
+    only their partitions. Every ``compact_after`` batches the partitions that those touched are
+    written out as a new snapshot, which keeps reads short.
     """
 
     def __init__(
@@ -87,8 +105,12 @@ class UpsertTable:
         version: Sequence[str] = (BATCH,),
         compact_after: int = 32,
     ) -> None:
-        self.snapshots = BatchLog(spark, join_path(path, "snapshots"), types)
-        self.upserts = BatchLog(spark, join_path(path, "upserts"), types)
+        stored = {**types, _PARTITION: "int"}
+        self.snapshots = BatchLog(spark, join_path(path, "snapshots"), stored, [_PARTITION])
+        self.upserts = BatchLog(spark, join_path(path, "upserts"), stored, [_PARTITION])
+        self._spark = spark
+        self._path = path
+        self._types = dict(types)
         self._keys = list(keys)
         self._version = version
         self._compact_after = compact_after
@@ -96,33 +118,94 @@ class UpsertTable:
     def initialize(self, rows: DataFrame) -> None:
         """Store the rows that the table starts from, unless an earlier run has done so."""
         if not self.snapshots.batches():
-            self.snapshots.write(rows, INITIAL_BATCH)
+            self.snapshots.write(self._partitioned(rows), INITIAL_BATCH)
 
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Merge rows with distinct keys. Batch numbers rise, but the last may be repeated."""
-        self.upserts.write(rows, batch)
-        if len(self._batches_to_read(batch + 1)[1]) >= self._compact_after:
-            self.snapshots.write(self.read(before=batch + 1), batch)
+        self.upserts.write(self._partitioned(rows), batch)
+        if len(self._recent_batches(batch + 1)) >= self._compact_after:
+            base, recent = self._partition_folders(batch + 1)
+            touched = {_number(folder, _PARTITION) for folder in recent}
+            merged = self._merged(_among(base, touched), recent)
+            self.snapshots.write(self._partitioned(merged), batch)
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those before a batch; ``only`` keeps just the keys that it holds."""
-        snapshot, upserts = self._batches_to_read(before)
-        base, recent = self.snapshots.read(snapshot), self.upserts.read(upserts)
-        if only is not None:
-            base, recent = (present_in(rows, only, self._keys) for rows in (base, recent))
-        if len(snapshot) + len(upserts) <= 1:
-            return base.unionByName(recent).drop(BATCH)
-        if only is not None or not snapshot:
-            return self._latest(base, recent)
-        # Most rows of a snapshot have no later version, and need not be sorted to find that out.
-        untouched = absent_from(base, recent, self._keys).drop(BATCH)
-        return untouched.unionByName(self._latest(present_in(base, recent, self._keys), recent))
-
-    def _latest(self, base: DataFrame, recent: DataFrame) -> DataFrame:
-        return latest_rows(base.unionByName(recent), self._keys, self._version).drop(BATCH)
-
-    def _batches_to_read(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if there is one, and the upserts that came after it."""
-        snapshot = self.snapshots.batches(before)[-1:]
-        upserts = self.upserts.batches(before)
-        return snapshot, [batch for batch in upserts if not snapshot or batch > snapshot[0]]
+        """The current rows, or those before a batch.
+
+        ``only`` keeps just the keys that it holds. It is read more than once, so pass a scan.
+        """
+        base, recent = self._partition_folders(before)
+        if only is None or not (base or recent):
+            return self._merged(base, recent)
+        wanted = {number for (number,) in only.select(self._partition).distinct().collect()}
+        rows = self.snapshots.scan(_among(base, wanted))
+        if not recent:
+            return present_in(rows, only, self._keys).select(*self._types)
+        rows = rows.unionByName(self.upserts.scan(_among(recent, wanted)))
+        return self._latest(present_in(rows, only, self._keys)).select(*self._types)
+
+    def _merged(self, base: list[str], recent: list[str]) -> DataFrame:
+        """The current rows of some snapshot and upsert folders. The snapshot is never sorted."""
+        old, new = self.snapshots.scan(base), self.upserts.scan(recent)
+        if len({_number(folder, BATCH) for folder in recent}) > 1:
+            new = self._latest(new)
+        if not (base and recent):
+            return (old if base else new).select(*self._types)
+
+        newer = F.col("_newer")
+        version = F.struct(*(newer[name].alias(name) for name in self._version))
+        wins = newer.isNotNull() & (version > F.struct(*self._version))
+        offered = lookup(old, new.select(*self._keys, F.struct("*").alias("_newer")), self._keys)
+        kept = offered.select(F.when(wins, newer).otherwise(F.struct(*old.columns)).alias("row"))
+        added = absent_from(new, present_in(old.select(*self._keys), new, self._keys), self._keys)
+        return kept.select("row.*").unionByName(added).select(*self._types)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return latest_rows(rows, self._keys, self._version)
+
+    def _partitioned(self, rows: DataFrame) -> DataFrame:
+        placed = _conformed(rows, self._types).withColumn(_PARTITION, self._partition)
+        return placed.hint("rebalance", _PARTITION)
+
+    @cached_property
+    def _partition(self) -> Column:
+        """A row's partition. The first use of a table fixes their number, in a marker file."""
+        marker = join_path(self._path, "_partitions=")
+        if found := list_paths(self._spark, f"{marker}*"):
+            count = _number(found[0], "_partitions")
+        else:
+            count = int(self._spark.conf.get(PARTITIONS_SETTING, str(_DEFAULT_PARTITIONS)))
+            create_marker(self._spark, f"{marker}{count}")
+        keys = (F.col(name).cast(self._types[name]) for name in self._keys)
+        return F.pmod(F.xxhash64(*keys), F.lit(count)).cast("int")
+
+    def _recent_batches(self, before: int | None) -> list[str]:
+        """The folders of the upserts that came after the newest snapshot."""
+        compacted = max(self.snapshots.batches(before), default=INITIAL_BATCH - 1)
+        return [path for batch, path in self.upserts.folders(before).items() if batch > compacted]
+
+    def _partition_folders(self, before: int | None) -> tuple[list[str], list[str]]:
+        """Each partition's folder in the newest snapshot that has it, and in later upserts."""
+
+        def partitions(batches: Iterable[str]) -> list[str]:
+            patterns = (join_path(folder, f"{_PARTITION}=*") for folder in batches)
+            return [folder for pattern in patterns for folder in list_paths(self._spark, pattern)]
+
+        snapshots = partitions(self.snapshots.folders(before).values())
+        newest = {_number(folder, _PARTITION): folder for folder in snapshots}
+        return list(newest.values()), partitions(self._recent_batches(before))
+
+
+def _conformed(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    present = set(rows.columns)
+    values = {name: f"`{name}`" if name in present else "NULL" for name in types}
+    return rows.selectExpr(*(f"CAST({values[name]} AS {types[name]}) `{name}`" for name in types))
+
+
+def _number(path: str, name: str) -> int:
+    """The number in the last part ``<name>=<number>`` of a path."""
+    return int(re.findall(f"/{name}=(-?[0-9]+)", path)[-1])
+
+
+def _among(folders: list[str], partitions: set[int]) -> list[str]:
+    return [folder for folder in folders if _number(folder, _PARTITION) in partitions]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pairgauge.config import ConfigError
-from pairgauge.sources.storage import count_paths, is_file, join_path
+from pairgauge.sources.storage import count_paths, create_marker, is_file, join_path, rename
 
 # Quotes are doubled as in RFC 4180, and no space is trimmed. Null is written as an empty field
 # and the empty text as two quotes.
@@ -17,21 +17,34 @@ _CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_WRITE_OPTIONS = {"csv": _CSV, "json": {"ignoreNullFields": "false"}}
+_WRITE_OPTIONS = {
+    # A CSV file with line breaks in its values is read by one task, so it must not grow large.
+    "csv": {**_CSV, "maxRecordsPerFile": "500000"},
+    "json": {"ignoreNullFields": "false"},
+}
+_MARKER = "_PAIRGAUGE_EXPORT"
 
 
 def write_export(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
     """Replace the export at ``path``. Any format that the session has a writer for will do.
 
-    A path that holds anything but the part files of an export is refused, so that a mistyped one
-    cannot wipe out other data.
+    An earlier export stays in place until the new one is complete. It is then moved to a hidden
+    folder beside it, ``_replaced-<id>``, and left to the store's retention rules. A path that is
+    neither empty nor marked as an export is refused, so a mistyped one cannot displace other data.
     """
     spark = rows.sparkSession
-    visible, parts = (count_paths(spark, join_path(path, names)) for names in ("[^_.]*", "part-*"))
-    if visible > parts or is_file(spark, path):
+    occupied = count_paths(spark, join_path(path, "*")) > 0
+    if is_file(spark, path) or (occupied and not is_file(spark, join_path(path, _MARKER))):
         raise ConfigError(f"{path} holds other data than an export, and is not replaced")
+
+    attempt = uuid.uuid4().hex
+    folder = join_path(path, "..", f"_unfinished-{attempt}") if occupied else path
+    create_marker(spark, join_path(folder, _MARKER))
     options = _WRITE_OPTIONS.get(file_format.lower(), {})
-    rows.write.mode("overwrite").format(file_format).options(**options).save(path)
+    rows.write.mode("append").format(file_format).options(**options).save(folder)
+    if occupied:
+        rename(spark, path, join_path(path, "..", f"_replaced-{attempt}"))
+        rename(spark, folder, path)
 
 
 def read_export(
@@ -47,6 +60,6 @@ def read_export(
 
 
 def replace_table(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
-    """Write ``rows`` over whatever is at ``path`` and return a scan of what was written."""
+    """Replace the export at ``path`` by ``rows`` and return a scan of what was written."""
     write_export(rows, path, file_format)
     return read_export(rows.sparkSession, path, rows.schema, file_format)

@@ -107,10 +107,9 @@ def full_uri(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toASCIIString()
 
 
-def finished_subfolders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    """The subfolders with a prefix whose write has finished, as their ``_SUCCESS`` marker shows."""
-    markers = _matching(spark, join_path(folder, f"{prefix}*", "_SUCCESS"))
-    return [marker.getPath().getParent().getName() for marker in markers]
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern."""
+    return [status.getPath().toString() for status in _matching(spark, pattern)]
 
 
 def count_paths(spark: SparkSession, pattern: str) -> int:
@@ -118,6 +117,19 @@ def count_paths(spark: SparkSession, pattern: str) -> int:
     return len(_matching(spark, pattern))
 
 
+def create_marker(spark: SparkSession, location: str) -> None:
+    """Create an empty file, and the folders above it."""
+    file_system, path = _resolve(spark, location)
+    file_system.createNewFile(path)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new, unused path on the same file system."""
+    file_system, path = _resolve(spark, source)
+    if not file_system.rename(path, _resolve(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     file_system, path = _resolve(spark, location)
     return file_system.isFile(path)

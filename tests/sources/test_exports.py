@@ -6,6 +6,7 @@ from pairgauge import ConfigError
 from pairgauge.sources.exports import replace_table
 from tests.support.awkward import NUMBERS, TEXTS
 from tests.support.compare import tuples
+from tests.support.failures import failing_rows
 from tests.support.rows import frame
 
 # Made-up texts that trip up readers of delimited files.
@@ -26,3 +27,21 @@ def test_other_data_is_not_replaced(spark, tmp_path, target):
     with pytest.raises(ConfigError, match="other data"):
         replace_table(spark.range(1), str(tmp_path / target))
     assert (tmp_path / "pairs.parquet").read_text() == "kept"
+
+
+def test_a_table_that_spark_wrote_is_not_taken_for_an_export(spark, tmp_path):
+    table = str(tmp_path / "table")
+    spark.range(3).write.parquet(table)
+    with pytest.raises(ConfigError, match="other data"):
+        replace_table(spark.range(1), table)
+    assert spark.read.parquet(table).count() == 3
+
+
+def test_a_failed_export_leaves_the_last_one_in_place(spark, tmp_path):
+    export = str(tmp_path / "export")
+    with failing_rows(spark, "id") as rows:
+        replace_table(rows, export)
+    replace_table(spark.range(3), export)
+    with failing_rows(spark, "id") as rows:
+        replace_table(rows, export)
+    assert tuples(replace_table(spark.read.parquet(export).where("id > 0"), export)) == [(1,), (2,)]

@@ -2,13 +2,19 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from pairgauge import ConfigError
-from pairgauge.sources.batches import BatchLog, UpsertTable
-from pairgauge.sources.storage import materialize, scratch_scope, shared_folder
+from pairgauge.sources.batches import PARTITIONS_SETTING, BatchLog, UpsertTable
+from pairgauge.sources.storage import (
+    Succession,
+    materialize,
+    materialize_after,
+    scratch_scope,
+    shared_folder,
+)
 from tests.support.compare import tuples
+from tests.support.failures import failing_rows
 from tests.support.rows import frame
 
 TYPES = {"key": "string", "version": "int"}
@@ -38,6 +44,21 @@ def test_a_scope_deletes_only_the_scratch_tables_made_inside_it(spark):
     assert not inside.exists()
 
 
+def test_tables_on_the_way_to_a_result_are_deleted(spark):
+    steps, files = Succession("step"), []
+
+    def double_twice():
+        rows = spark.range(3)
+        for _ in range(2):
+            rows, _ = steps.store(rows.selectExpr("2 * id AS id"), size=F.count("*"))
+            files.append(stored_file(rows))
+        assert [file.exists() for file in files] == [False, True]
+        return rows
+
+    assert tuples(materialize_after(spark, double_twice, "result")) == [(0,), (4,), (8,)]
+    assert not files[-1].exists()
+
+
 def test_writing_a_batch_again_replaces_only_that_batch(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), TYPES)
     assert tuples(log.read()) == []
@@ -49,9 +70,8 @@ def test_writing_a_batch_again_replaces_only_that_batch(spark, tmp_path):
 
 def test_a_batch_whose_write_fails_stays_invisible(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), TYPES)
-    failing = F.when(F.col("id") < 7, "fine").otherwise(F.raise_error("lost executor"))
-    with pytest.raises(SparkRuntimeException, match="lost executor"):
-        log.write(spark.range(8).select(failing.alias("key")), 0)
+    with failing_rows(spark, "key") as rows:
+        log.write(rows, 0)
     assert log.batches() == []
 
 
@@ -66,3 +86,23 @@ def test_upserts_keep_the_highest_version_through_compactions(spark, tmp_path):
     assert tuples(table.read()) == [(None, 2), ("a", 5), ("b", None), ("c", 1)]
     assert tuples(table.read(before=3)) == [(None, 1), ("a", 5), ("b", None)]
     assert tuples(table.read(only=frame([("a",)], key="string"))) == [("a", 5)]
+
+
+def test_a_lookup_and_a_compaction_touch_only_their_partitions(spark, tmp_path, configure):
+    def partitions(rows):
+        return {Path(file).parent.name for file in rows.inputFiles()}
+
+    def opened():
+        return UpsertTable(spark, str(tmp_path), TYPES, ["key"], compact_after=1)
+
+    configure({PARTITIONS_SETTING: 5})
+    opened().initialize(frame([(f"k{number}", 0) for number in range(100)], **TYPES))
+    configure({PARTITIONS_SETTING: 3})
+    table, change = opened(), frame([("k7", 1)], **TYPES)
+    table.upsert(change, 0)
+
+    assert len(partitions(table.read())) == 5
+    assert len(partitions(table.read(only=change))) == 1
+    assert partitions(table.snapshots.read([0])) == partitions(table.read(only=change))
+    assert tuples(table.read(only=change)) == [("k7", 1)]
+    assert tuples(table.read().groupBy("version").count()) == [(0, 99), (1, 1)]

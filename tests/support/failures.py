@@ -7,11 +7,21 @@ from pathlib import Path
 from threading import Event, Thread
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pairgauge.sources.batches import BatchLog
 
 
+@contextmanager
+def failing_rows(spark: SparkSession, name: str) -> Iterator[DataFrame]:
+    """Expect the block to fail on computing these rows of one text column, after most are done."""
+    failing = F.when(F.col("id") < 7, "fine").otherwise(F.raise_error("failed by the test"))
+    with pytest.raises(SparkRuntimeException, match="by the test"):
+        yield spark.range(8).select(failing.alias(name))
+
+
 @contextmanager
 def stopped_at_write(number: int, folder: Path, committed: bool = False) -> Iterator[None]:
     """Expect the block to stop at its n-th batch write below a folder.
