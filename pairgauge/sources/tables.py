@@ -11,6 +11,9 @@ from pairgauge.functions.values import literal_rows
 from pairgauge.schema import EXCEPTION_TABLE, TABLE_TYPES, ddl
 from pairgauge.sources.storage import count_paths, join_path
 
+STREAM_BATCH_SETTING = "spark.pairgauge.streamBatchBytes"
+_DEFAULT_BATCH_BYTES = 32 << 30
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of a data folder. Only the exception list may be absent, and is then empty."""
@@ -38,8 +41,12 @@ def register_tables(spark: SparkSession, data_dir: str, *names: str) -> None:
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
     """A table as a stream of its files, read with its declared schema.
 
-    ``options`` are those of Spark's file source, such as ``maxBytesPerTrigger``.
+    ``options`` are those of Spark's file source. Unless they limit a batch, the session's
+    ``STREAM_BATCH_SETTING`` does, so that a backlog is taken and committed piece by piece.
     """
+    if "maxFilesPerTrigger" not in options:
+        batch_bytes = spark.conf.get(STREAM_BATCH_SETTING, str(_DEFAULT_BATCH_BYTES))
+        options.setdefault("maxBytesPerTrigger", batch_bytes)
     # The file source takes a plain path for a folder; a glob matches a single file as well.
     pattern = join_path(data_dir, f"{{{name}.parquet}}")
     return spark.readStream.schema(ddl(TABLE_TYPES[name])).options(**options).parquet(pattern)

@@ -1,6 +1,7 @@
 """Audits and monitors that stay current while their inputs arrive.
 
-No job sets a watermark by default, because a row may be days late and still has to count. Each
-keeps its checkpoint and its tables below one folder, and started on that folder again it goes on
-where it stopped: a batch that is repeated after a failure overwrites its own earlier attempt.
+No job sets a watermark, because a row may be days late and still has to count. What a job must
+remember therefore grows with its input, and is kept in tables on shared storage rather than in a
+state store on the executors. They lie below one folder with the checkpoint. Started on that folder
+again, a job goes on where it stopped: a repeated batch replaces its own earlier attempt.
 """

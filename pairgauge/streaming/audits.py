@@ -34,6 +34,7 @@ from pairgauge.streaming.runner import (
     set_aside,
 )
 
+_STATUS_TYPES = {**KEY_TYPES, TRUTH_STATUS: "string"}
 _CLASSED_TYPES = {
     **KEY_TYPES,
     ROW_ID: "bigint",
@@ -55,22 +56,21 @@ def start_classifying(
     """Class arriving matcher rows against a fixed truth, keeping one current row per pair.
 
     The result table is versioned by row id, so an old row that arrives late loses to the newer one
-    and the query needs no state. Rows with a null key go to ``<folder>/unkeyed``.
+    and the query needs no state. The truth's statuses are stored at the first start, and a batch
+    reads only the partitions of its pairs. Rows with a null key go to ``<folder>/unkeyed``.
     """
-    table = UpsertTable(
-        truth.sparkSession, join_path(folder, "result"), _CLASSED_TYPES, KEYS, [ROW_ID]
-    )
-    statuses = materialize(
-        current_truth(truth, exceptions, rule).select(*KEYS, TRUTH_STATUS), "statuses"
-    )
+    spark = truth.sparkSession
+    table = UpsertTable(spark, join_path(folder, "result"), _CLASSED_TYPES, KEYS, [ROW_ID])
+    statuses = UpsertTable(spark, join_path(folder, "statuses"), _STATUS_TYPES, KEYS)
+    statuses.initialize(current_truth(truth, exceptions, rule))
 
     def classify(rows: DataFrame, batch: int) -> None:
         arrived = current_er(rows, rule).select(*KEYS, ROW_ID, "er_score", ER_STATUS)
-        with scratch_scope(rows.sparkSession):
+        with scratch_scope(spark):
             # Once stored, a batch has a known size. If it is small, Spark broadcasts its keys and
             # only scans the statuses.
             pairs = materialize(arrived, "batch")
-            classed = pairs.join(statuses.join(pairs, list(KEYS), "left_semi"), list(KEYS), "left")
+            classed = pairs.join(statuses.read(only=pairs), list(KEYS), "left")
             table.upsert(classed.withColumn(ERROR_CLASS, error_class()), batch)
 
     queries = [
@@ -90,10 +90,10 @@ def start_reconciling(
 ) -> StreamJob:
     """Keep the pair audit current while both sides arrive.
 
-    The state holds each pair's latest row of either side. A batch audits and writes only the pairs
-    for which it brings a row. Rows with a null key go to ``<folder>/unkeyed``.
+    The table ``<folder>/sides`` holds each pair's latest row of either side, so the query needs no
+    state. A batch reads, audits and writes only the pairs for which it brings a row. Rows with a
+    null key go to ``<folder>/unkeyed``.
     """
-    table = UpsertTable(er_stream.sparkSession, join_path(folder, "result"), RECONCILED_TYPES, KEYS)
 
     def packed(rows: DataFrame, name: str, side: Side, status: str, *further: str) -> DataFrame:
         tagged = side.tag(rows.where(is_keyed()), TWO_SIDED_COLUMNS)
@@ -107,18 +107,23 @@ def start_reconciling(
             packed(truth_stream, "truth", TRUTH, TRUTH_STATUS, REVIEW),
         ]
     )
-    latest = arrivals.groupBy(*KEYS).agg(
-        F.max_by("er", f"er.{ER.name(ROW_ID)}").alias("er"),
-        F.max_by("truth", f"truth.{TRUTH.name(ROW_ID)}").alias("truth"),
-    )
-
-    def audit(changed: DataFrame, batch: int) -> None:
-        paired = changed.select(*KEYS, "er.*", "truth.*")
+    spark = er_stream.sparkSession
+    sides = UpsertTable(spark, join_path(folder, "sides"), dict(arrivals.dtypes), KEYS)
+    table = UpsertTable(spark, join_path(folder, "result"), RECONCILED_TYPES, KEYS)
+
+    def audit(arrived: DataFrame, batch: int) -> None:
+        versions = arrived.unionByName(sides.read(before=batch, only=arrived))
+        latest = versions.groupBy(*KEYS).agg(
+            F.max_by("er", f"er.{ER.name(ROW_ID)}").alias("er"),
+            F.max_by("truth", f"truth.{TRUTH.name(ROW_ID)}").alias("truth"),
+        )
+        sides.upsert(latest, batch)
+        paired = sides.upserts.read([batch]).select(*KEYS, "er.*", "truth.*")
         paired = apply_exceptions(paired, exceptions)
         table.upsert(describe_pairs(paired.withColumn(ERROR_CLASS, error_class())), batch)
 
     queries = [
-        for_each_batch(latest, audit, folder, trigger),
+        for_each_batch(arrivals, audit, folder, trigger),
         set_aside(unkeyed_rows(er_stream, truth_stream), folder, "unkeyed", trigger),
     ]
     return StreamJob(queries, table.read)

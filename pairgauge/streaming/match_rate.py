@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pairgauge.config import STANDARD_RULE, MatchRule
 from pairgauge.functions.rule import is_match
 from pairgauge.functions.values import any_of
-from pairgauge.operators.tasks import thin_out_copies
+from pairgauge.operators.joins import absent_from
+from pairgauge.operators.reshape import union_all
 from pairgauge.schema import ER_TABLE, ROW_ID, SCORES
 from pairgauge.sources.batches import UpsertTable
 from pairgauge.sources.storage import join_path, scratch_folder
@@ -14,12 +15,11 @@ from pairgauge.sources.tables import stream_table
 from pairgauge.streaming.runner import UNTIL_CAUGHT_UP, StreamJob, Trigger, for_each_batch
 
 _PERIOD_KEYS = ("window_start", "feed")
+_COUNTS = ("scorings", "matched", "incomplete")
 _PERIOD_TYPES = {
     "window_start": "timestamp",
     "feed": "string",
-    "scorings": "bigint",
-    "matched": "bigint",
-    "incomplete": "bigint",
+    **dict.fromkeys(_COUNTS, "bigint"),
     "match_rate": "double",
 }
 
@@ -29,40 +29,42 @@ def start_match_rate(
     folder: str,
     rule: MatchRule = STANDARD_RULE,
     trigger: Trigger = UNTIL_CAUGHT_UP,
-    max_delay: str | None = None,
 ) -> StreamJob:
     """Count each feed's scorings in periods of 24 hours that start every 6 hours.
 
     A row that is delivered twice counts once, and ``incomplete`` counts those that lack a score.
-    By default rows count however late they are, so the state keeps every row id. A ``max_delay``
-    such as '7 days' bounds the state, and gives up the rows that are later than that.
+    Rows count however late they are. The table ``<folder>/scorings`` therefore keeps every row id,
+    on shared storage, and a batch adds the rows that are new to it to the counts of their periods.
     """
-    table = UpsertTable(
-        er_stream.sparkSession, join_path(folder, "result"), _PERIOD_TYPES, _PERIOD_KEYS
+    scorings = er_stream.where(F.col("scored_at").isNotNull()).select(
+        ROW_ID,
+        "feed",
+        "scored_at",
+        is_match(rule).alias("matched"),
+        any_of(F.col(name).isNull() for name in SCORES).alias("incomplete"),
     )
-    delivered = thin_out_copies(
-        er_stream.where(F.col("scored_at").isNotNull()).select(
-            ROW_ID,
-            "feed",
-            "scored_at",
-            is_match(rule).alias("matched"),
-            any_of(F.col(name).isNull() for name in SCORES).alias("incomplete"),
-        )
-    )
-    if max_delay:
-        delivered = delivered.withWatermark("scored_at", max_delay)
-    scorings = delivered.dropDuplicates([ROW_ID, "scored_at"])
-    periods = (
-        scorings.groupBy(F.window("scored_at", "24 hours", "6 hours"), "feed")
-        .agg(
-            F.count("*").alias("scorings"),
-            F.count_if("matched").alias("matched"),
-            F.count_if("incomplete").alias("incomplete"),
-        )
-        .withColumn("window_start", F.col("window.start"))
-        .withColumn("match_rate", F.col("matched") / F.col("scorings"))
+    spark = er_stream.sparkSession
+    seen = UpsertTable(spark, join_path(folder, "scorings"), dict(scorings.dtypes), [ROW_ID])
+    table = UpsertTable(spark, join_path(folder, "result"), _PERIOD_TYPES, _PERIOD_KEYS)
+
+    def count(arrived: DataFrame, batch: int) -> None:
+        known = seen.read(before=batch, only=arrived)
+        seen.upsert(absent_from(arrived.distinct(), known, [ROW_ID]), batch)
+        gains = _count_by_period(seen.upserts.read([batch]))
+        periods = union_all([gains, table.read(before=batch, only=gains)]).groupBy(*_PERIOD_KEYS)
+        totals = periods.agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        table.upsert(totals.withColumn("match_rate", F.col("matched") / F.col("scorings")), batch)
+
+    return StreamJob([for_each_batch(scorings, count, folder, trigger)], table.read)
+
+
+def _count_by_period(scorings: DataFrame) -> DataFrame:
+    start = F.window("scored_at", "24 hours", "6 hours")["start"].alias("window_start")
+    return scorings.groupBy(start, "feed").agg(
+        F.count("*").alias("scorings"),
+        F.count_if("matched").alias("matched"),
+        F.count_if("incomplete").alias("incomplete"),
     )
-    return StreamJob([for_each_batch(periods, table.upsert, folder, trigger)], table.read)
 
 
 def stream_match_rate(

@@ -1,11 +1,10 @@
 """Starting the streaming queries of a job and waiting for them."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from pairgauge.sources.storage import join_path
@@ -14,14 +13,6 @@ from pairgauge.sources.storage import join_path
 Trigger = Mapping[str, Any]
 UNTIL_CAUGHT_UP: Trigger = {"availableNow": True}
 
-_STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -48,15 +39,13 @@ class StreamJob:
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, trigger: Trigger
 ) -> StreamingQuery:
-    """Start a query that hands each batch's new or changed rows, and its number, to ``handle``."""
-    with _state_on_disk(stream.sparkSession):
-        return (
-            stream.writeStream.outputMode("update")
-            .foreachBatch(handle)
-            .option("checkpointLocation", join_path(folder, "checkpoints", "result"))
-            .trigger(**trigger)
-            .start()
-        )
+    """Start a query that hands each batch's rows, and its number, to ``handle``."""
+    return (
+        stream.writeStream.foreachBatch(handle)
+        .option("checkpointLocation", join_path(folder, "checkpoints", "result"))
+        .trigger(**trigger)
+        .start()
+    )
 
 
 def set_aside(stream: DataFrame, folder: str, name: str, trigger: Trigger) -> StreamingQuery:
@@ -67,19 +56,3 @@ def set_aside(stream: DataFrame, folder: str, name: str, trigger: Trigger) -> St
         .trigger(**trigger)
         .start(join_path(folder, name))
     )
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep a query's state in RocksDB, as it outgrows the heap, unless the session chose a store.
-
-    A query copies the settings when it starts, so the session is left as it was.
-    """
-    unset = [key for key in _STATE_DEFAULTS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_DEFAULTS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

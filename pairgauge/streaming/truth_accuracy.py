@@ -38,8 +38,8 @@ def start_truth_accuracy(
     """Publish each feed's counts to ``<folder>/counts`` after every batch of corrections.
 
     A table remembers the counter that each matcher pair is in and the change that put it there. A
-    batch moves only the pairs for which it has a newer change, and the new counts are the previous
-    ones plus these moves, so the pairs are never counted again.
+    batch reads only the partitions of its pairs and moves those for which it has a newer change.
+    The new counts are the previous ones plus these moves, so the pairs are never counted again.
     """
     spark = er.sparkSession
     pairs = UpsertTable(spark, join_path(folder, "pairs"), _PAIR_TYPES, KEYS)
@@ -54,7 +54,7 @@ def start_truth_accuracy(
             *KEYS, TRUTH_STATUS, F.struct(*CHANGE_ORDER).alias("change")
         )
         moves = (
-            pairs.read(before=batch, only=newest)
+            pairs.read(before=batch, only=changes)
             .join(newest, list(KEYS))
             .where(F.col("change") > F.struct(*CHANGE_ORDER))
             .select(

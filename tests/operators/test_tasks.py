@@ -1,21 +1,12 @@
 import subprocess
 import sys
 
-import pytest
 from pyspark import cloudpickle
-from pyspark.sql import functions as F
 
-from pairgauge.operators import graph, isotonic
-from pairgauge.operators.tasks import thin_out_copies
-from tests.support.compare import tuples
+from pairgauge.operators import isotonic
 
 
-def test_a_flood_of_copies_shrinks_to_one_per_task(spark):
-    rows = spark.range(9_000, numPartitions=3).select(F.nullifzero(F.col("id") % 2).alias("x"))
-    assert tuples(thin_out_copies(rows)) == [(None,)] * 3 + [(1,)] * 3
-
-
-@pytest.mark.parametrize("function", [graph._spanning_forest, isotonic._pool_violators])
-def test_task_code_loads_where_this_package_is_absent(function):
+def test_task_code_loads_where_this_package_is_absent():
+    function = isotonic._pool_violators
     load = "import pickle, sys; sys.modules['pairgauge'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(function), check=True)

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from pairgauge.catalog import QUERIES
 from pairgauge.schema import CHANGE_TABLE, ER_TABLE, EXCEPTION_TABLE, SOURCE_KEY, TRUTH_TABLE
-from pairgauge.sources.tables import stream_table
-from pairgauge.streaming.match_rate import start_match_rate
+from pairgauge.sources.tables import STREAM_BATCH_SETTING, stream_table
 from pairgauge.streaming.truth_accuracy import start_truth_accuracy
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_table, by_key, defined_result, tuples
@@ -71,14 +70,35 @@ def test_a_late_review_updates_the_scorings_of_the_week_before_and_no_others(cat
     assert found == {1: (0, None), 2: (1, 7), 3: (2, 0), 4: (2, 5)}
 
 
-@pytest.mark.parametrize("max_delay, counted", [(None, 3), ("7 days", 2)])
-def test_a_very_late_scoring_counts_unless_a_delay_is_set(spark, tmp_path, max_delay, counted):
+def test_a_very_late_scoring_counts_and_a_repeated_one_does_not(catch_up, tmp_path):
     for days in ([30], [1, 25, 30]):
         rows = [pair("s", "t", row_id=day, scored_at=at(days=day)) for day in days]
         deliver(tmp_path, ER_TABLE, rows)
-        stream = stream_table(spark, str(tmp_path), ER_TABLE)
-        periods = start_match_rate(stream, str(tmp_path / "job"), max_delay=max_delay).finish()
-    assert periods.agg(F.sum("scorings")).first()[0] == 4 * counted
+        periods = catch_up("stream_match_rate")
+    assert periods.agg(F.sum("scorings")).first()[0] == 4 * 3
+
+
+def test_a_backlog_is_taken_in_several_batches_without_any_state(catch_up, tmp_path, configure):
+    configure({STREAM_BATCH_SETTING: 1})
+    for table, rows in awkward_tables().items():
+        for part in range(3):
+            deliver(tmp_path, table, rows[part::3])
+    assert_same_table(catch_up("stream_reconcile"), defined_result(tmp_path, "stream_reconcile"))
+    checkpoint = tmp_path / "job" / "checkpoints" / "result"
+    assert (checkpoint / "commits" / "2").exists()
+    assert not (checkpoint / "state").exists()
+
+
+def test_a_restart_does_not_store_the_statuses_again(catch_up, tmp_path):
+    deliver(tmp_path, TRUTH_TABLE, [pair("a", "t"), pair("b", "t", er_rank=2)])
+    deliver(tmp_path, ER_TABLE, [pair("a", "t")])
+    catch_up("stream_error_matrix")
+    stored = set((tmp_path / "job" / "statuses").rglob("*"))
+
+    deliver(tmp_path, ER_TABLE, [pair("b", "t", row_id=2)])
+    classes = by_key(catch_up("stream_error_matrix"), SOURCE_KEY, "error_matrix")
+    assert classes == {"a": "TP", "b": "FP"}
+    assert set((tmp_path / "job" / "statuses").rglob("*")) == stored
 
 
 def test_a_running_job_publishes_its_counts_after_each_batch(spark, tmp_path):
