@@ -2,14 +2,13 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pairgauge.operators.joins import salted_lookup
 from pairgauge.schema import LINE_TABLE, PAIR_COLUMNS, PAIR_TYPES
 from pairgauge.sources.batches import BatchLog
 from pairgauge.sources.lines import OK, read_csv_lines, read_json_lines
-from pairgauge.sources.storage import materialize, scratch_folder
+from pairgauge.sources.storage import scratch_folder
 from pairgauge.sources.tables import read_table
 
 _READERS: dict[str, Callable[[DataFrame], DataFrame]] = {
@@ -30,20 +29,19 @@ class DeliveryStore:
     """A typed pair table and a quarantine table, filled from delivered lines.
 
     A load reads its lines once and writes both tables in one commit, as the partitions
-    ``table=pairs`` and ``table=quarantine`` of a new batch. A file is thus loaded entirely or not
-    at all, and files that an earlier load has taken are skipped by name.
+    ``table=pairs`` and ``table=quarantine`` of a new batch. A load thus counts entirely or not at
+    all. Lines that an earlier load has taken are skipped by their id, so a file may grow.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._loads = BatchLog(spark, path, _LOADED_TYPES, partition_by=["table"])
 
     def load(self, lines: DataFrame, file_format: str) -> None:
-        """Load the new files of a format, 'csv' or 'json', from a table with all their lines."""
-        delivered = lines.where(F.col("file_name").endswith(f".{file_format}"))
+        """Load the new lines of the files of a format, 'csv' or 'json'."""
+        delivered = lines.where(_has_format(file_format))
         if self._loads.batches():
-            # Once stored, the names have a known size, and a short list spares the lines a shuffle.
-            loaded = materialize(self._loads.read().select("file_name").distinct(), "files")
-            delivered = salted_lookup(delivered, loaded, ["file_name"], "left_anti")
+            loaded = self.outcomes(file_format).select("line_id").hint("merge")
+            delivered = delivered.join(loaded, "line_id", "left_anti")
         read = _READERS[file_format](delivered)
         is_ok = F.col("status") == OK
         routed = read.withColumns(
@@ -62,20 +60,25 @@ class DeliveryStore:
         """The bad lines with their text; ``status`` is the reason."""
         return self._table("quarantine").select("line_id", "file_name", "status", "raw_line")
 
-    def outcomes(self) -> DataFrame:
-        """What became of every loaded line."""
-        return self._loads.read().select("line_id", "file_name", "status", *PAIR_COLUMNS)
+    def outcomes(self, file_format: str) -> DataFrame:
+        """What became of every loaded line of a format."""
+        loaded = self._loads.read().where(_has_format(file_format))
+        return loaded.select("line_id", "file_name", "status", *PAIR_COLUMNS)
 
     def _table(self, name: str) -> DataFrame:
         return self._loads.read().where(F.col("table") == name)
 
 
+def _has_format(file_format: str) -> Column:
+    return F.col("file_name").endswith(f".{file_format}")
+
+
 def _load_deliveries(
     spark: SparkSession, data_dir: str, output_dir: str | None, file_format: str
 ) -> DataFrame:
     store = DeliveryStore(spark, output_dir or scratch_folder(spark, "deliveries"))
     store.load(read_table(spark, data_dir, LINE_TABLE), file_format)
-    return store.outcomes()
+    return store.outcomes(file_format)
 
 
 def load_csv_deliveries(

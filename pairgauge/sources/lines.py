@@ -33,6 +33,11 @@ _JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_unreadable",
 }
+# The next number that is a value of its own, and all that comes before it.
+_JSON_NUMBER = (
+    r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)(?=\s*[,\]}])"
+)
 
 
 def read_csv_lines(lines: DataFrame) -> DataFrame:
@@ -58,7 +63,9 @@ def read_json_lines(lines: DataFrame) -> DataFrame:
     # Spark's JSON reader stops after the first value. Reading the line as the first of two array
     # elements, with a second that no line can imitate, proves that nothing follows it.
     token = uuid.uuid4().hex
-    closed = F.concat(F.lit("["), line, F.lit(f',{{"_end":"{token}"}}]'))
+    # The reader would also round the numbers in text columns, so they pass it as marked strings.
+    marked = F.regexp_replace(line, _JSON_NUMBER, f'$1"<{token}$2>"')
+    closed = F.concat(F.lit("["), marked, F.lit(f',{{"_end":"{token}"}}]'))
     texts = F.from_json(closed, f"array<struct<{ddl(_TEXT_TYPES)}, _end string>>", _JSON_OPTIONS)
     numbers = F.from_json(line, f"{ddl(_NUMBER_TYPES)}, _unreadable string", _JSON_OPTIONS)
     split = lines.where(line != "").withColumns({"texts": texts, "numbers": numbers})
@@ -66,7 +73,9 @@ def read_json_lines(lines: DataFrame) -> DataFrame:
     record, end = F.get("texts", 0), F.get("texts", 1)
     complete = (F.size("texts") == 2) & record.isNotNull() & (end["_end"] == token)
     values = {
-        name: record[name] if name in _TEXT_TYPES else F.col(f"numbers.{name}")
+        name: F.regexp_replace(record[name], f'"?<{token}([^>]*)>"?', "$1")
+        if name in _TEXT_TYPES
+        else F.col(f"numbers.{name}")
         for name in PAIR_COLUMNS
     }
     status = _status(~holds(complete), F.col("numbers._unreadable").isNotNull())

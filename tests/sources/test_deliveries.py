@@ -9,9 +9,9 @@ import pytest
 
 from pairgauge.catalog import QUERIES
 from pairgauge.plans.inputs.deliveries import DeliveryStore
-from pairgauge.schema import LINE_TYPES, PAIR_COLUMNS, PAIR_TYPES, SOURCE_KEY
+from pairgauge.schema import LINE_TABLE, LINE_TYPES, PAIR_COLUMNS, PAIR_TYPES, SOURCE_KEY
 from tests.support.compare import assert_same_rows, tuples
-from tests.support.rows import frame, pair
+from tests.support.rows import deliver, frame, pair
 
 HEADER = ",".join(PAIR_COLUMNS)
 NO_VALUES = (None,) * len(PAIR_COLUMNS)
@@ -57,6 +57,8 @@ JSON_LINES = [
     '{"source_city": "cut',
     "{'source_city': 'x'}",
     '{"er_score": NaN}',
+    "{1: 2}",
+    *(f'{{"source_city": {value}}}' for value in ("01", "1.", "-", "1 2", '"1, 2]"', '"\\"1,"')),
     '{"ER_SCORE": "ignored", "unknown": [1, {}], "er_rank": null}',
     json.dumps(pair("s", "", source_city='\t"é𠮷\\\n')),
     *(f'{{"source_city": {value}}}' for value in ("10482", "1.5", "true", '[1, {"a": "b"}]')),
@@ -129,7 +131,7 @@ def test_awkward_lines(spark, tmp_path, file_format, texts):
     lines = [(number, f"a.{file_format}", text) for number, text in enumerate(texts * 2)]
     store = DeliveryStore(spark, str(tmp_path))
     store.load(frame(lines, **LINE_TYPES), file_format)
-    assert_same_rows(tuples(store.outcomes()), expected_outcomes(lines, file_format))
+    assert_same_rows(tuples(store.outcomes(file_format)), expected_outcomes(lines, file_format))
 
 
 def test_a_file_is_loaded_once_and_its_bad_lines_are_kept(spark, tmp_path):
@@ -140,3 +142,22 @@ def test_a_file_is_loaded_once_and_its_bad_lines_are_kept(spark, tmp_path):
         store.load(frame(lines, **LINE_TYPES), "csv")
     assert tuples(store.pairs(), "line_id", SOURCE_KEY) == [(1, "s"), (4, "later")]
     assert tuples(store.quarantine()) == [(2, "a.csv", "malformed", "too,short")]
+
+
+def test_json_numbers_in_text_columns_stay_as_written(spark, tmp_path):
+    written = ["0.12345678901234567890123", "1e999", "12345678.5", "1.10", "-0", '[1.0,{"a":2E1}]']
+    lines = [(at, "a.json", f'{{"source_city": {text} }}') for at, text in enumerate(written)]
+    store = DeliveryStore(spark, str(tmp_path))
+    store.load(frame(lines, **LINE_TYPES), "json")
+    assert tuples(store.pairs(), "line_id", "source_city") == list(enumerate(written))
+
+
+def test_a_file_may_grow_and_formats_may_share_a_store(spark, tmp_path):
+    def loaded(file_format, *lines):
+        deliver(tmp_path, LINE_TABLE, [dict(zip(LINE_TYPES, line)) for line in lines])
+        load = QUERIES[f"load_{file_format}_deliveries"]
+        return tuples(load(spark, str(tmp_path), str(tmp_path / "store")), "line_id", "status")
+
+    assert loaded("csv", (1, "a.csv", csv_line())) == [(1, "ok")]
+    assert loaded("json", (2, "a.json", "{}")) == [(2, "ok")]
+    assert loaded("csv", (3, "a.csv", "cut,short")) == [(1, "ok"), (3, "malformed")]
