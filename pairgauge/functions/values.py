@@ -17,9 +17,14 @@ VERDICT_NO_MATCH = "no match"
 _SECONDS_PER_DAY = 86_400
 
 
+def quoted(name: str) -> str:
+    """A column's name as it is written in SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
 
 
 def all_of(conditions: Iterable[Column]) -> Column:

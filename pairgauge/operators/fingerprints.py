@@ -6,23 +6,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairgauge.config import column_list
-from pairgauge.functions.values import column
+from pairgauge.functions.values import column, quoted
 from pairgauge.schema import ER_STATUS, ERROR_CLASS, FINGERPRINT, KEY_TEXT, REVIEW, TRUTH_STATUS
 from pairgauge.sources.tables import as_table
 
 # Columns that judge a record rather than describe it, and so stay out of its fingerprint.
 JUDGEMENT_COLUMNS = (REVIEW, ER_STATUS, TRUTH_STATUS, ERROR_CLASS)
 
+# The JSON library that ships with Spark writes doubles like Java 19, whatever Java it runs on.
+_NUMBER_WRITER = "com.fasterxml.jackson.core.io.NumberOutput"
 
-def joined_text(names: Iterable[str], separator: str = "-") -> Column:
-    """The columns as text with the separator between them. Null is written like ''."""
-    values = F.array(*(column(name).cast("string") for name in names))
-    return F.array_join(values, separator, "")
 
+def shortest_text(name: str) -> Column:
+    """A double column with the fewest digits that read back exactly.
 
-def fingerprint(names: Iterable[str], separator: str = "-") -> Column:
-    """The MD5 of ``joined_text``, in lower-case hex."""
-    return F.md5(joined_text(names, separator))
+    Java 17's cast gives some numbers more, but only among those that it writes with an exponent.
+    """
+    number = quoted(name)
+    return F.expr(
+        f"CASE WHEN abs({number}) >= 1E7 OR ({number} != 0 AND abs({number}) < 1E-3) "
+        f"THEN java_method('{_NUMBER_WRITER}', 'toString', {number}, true) "
+        f"ELSE string({number}) END"
+    )
+
+
+def joined_text(
+    names: Iterable[str], separator: str = "-", doubles: Collection[str] = ()
+) -> Column:
+    """The columns as text with the separator between them. Null is written like ''.
+
+    ``doubles`` has the lower-case names of the columns to write as ``shortest_text``.
+    """
+    texts = (
+        shortest_text(name) if name.lower() in doubles else column(name).cast("string")
+        for name in names
+    )
+    return F.array_join(F.array(*texts), separator, "")
+
+
+def fingerprint(rows: DataFrame, names: Iterable[str], separator: str = "-") -> Column:
+    """The MD5 of the ``joined_text`` of some columns of ``rows``, in lower-case hex."""
+    doubles = {name.lower() for name, kind in rows.dtypes if kind == "double"}
+    return F.md5(joined_text(names, separator, doubles))
 
 
 def with_fingerprint(
@@ -46,6 +71,6 @@ def with_fingerprint(
     return rows.withColumns(
         {
             KEY_TEXT: joined_text(column_list(key_columns), separator),
-            FINGERPRINT: fingerprint(hashed, separator),
+            FINGERPRINT: fingerprint(rows, hashed, separator),
         }
     )

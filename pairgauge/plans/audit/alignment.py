@@ -7,7 +7,8 @@ result, which reduces the matcher's rows before it moves them and keeps the trut
 
 Aligned records hold the matcher's columns under their own names, the truth's with the suffix
 ``_truth``, both statuses, the matcher row's error class, and ``copies``: the number of equal
-records that a row stands for.
+records that a row stands for. Where the first plan made them, ``opens_pair`` marks one of the
+records of each matcher pair and ``opens_truth_row`` one of each truth row, for counting the inputs.
 """
 
 from dataclasses import dataclass, replace
@@ -39,6 +40,8 @@ from pairgauge.schema import (
 from pairgauge.sources.storage import materialize
 
 COPIES = "copies"
+OPENS_PAIR = "opens_pair"
+OPENS_TRUTH_ROW = "opens_truth_row"
 
 _TRUTH_KEYS = tuple(map(TRUTH.name, KEYS))
 
@@ -89,8 +92,12 @@ class _Sides:
         pairs = latest_rows(er.repartition(KEY_TEXT), [KEY_TEXT, *KEYS], [ROW_ID])
         # Several pairs can share a composite key. Among them, the source key tells which is meant.
         own_status = F.when(_is_keyed(PLAIN), F.try_element_at("statuses", F.col(SOURCE_KEY)))
+        # Every row of a key meets the other side's first row exactly once.
+        truth = self._settled_truth().withColumn(OPENS_PAIR, _is_first_of_key(_TRUTH_KEYS))
         return (
-            pairs.join(self._settled_truth().hint("merge"), KEY_TEXT, "full")
+            pairs.withColumn(OPENS_TRUTH_ROW, _is_first_of_key(KEYS))
+            .join(truth.hint("merge"), KEY_TEXT, "full")
+            .fillna(True, [OPENS_PAIR, OPENS_TRUTH_ROW])
             .withColumn("own_status", own_status)
             .withColumn(ERROR_CLASS, error_class(truth_status="own_status"))
             .drop("statuses", "own_status")
@@ -109,7 +116,8 @@ class _Sides:
         crowded_pairs = find_crowds(self.truth, KEYS)
         reviewed = apply_exceptions(compared, self.exceptions, crowded_pairs, _TRUTH_KEYS)
         extra = absent_from(pairs, self.truth.select(key_text(config)), [KEY_TEXT])
-        return union_all([reviewed, extra.withColumn(COPIES, F.lit(1))])
+        unmarked = dict.fromkeys((OPENS_PAIR, OPENS_TRUTH_ROW), F.lit(None).cast("boolean"))
+        return union_all([reviewed, extra.withColumn(COPIES, F.lit(1))]).withColumns(unmarked)
 
     def _settled_truth(self) -> DataFrame:
         """The truth partitioned by composite key, with exceptions applied and copies counted.
@@ -152,10 +160,14 @@ class _Sides:
     def _identified(self, rows: DataFrame, side: Side = PLAIN) -> DataFrame:
         """The rows under a side's column names, with their composite key and fingerprint."""
         config = self.config
-        hashed = fingerprint(map(side.name, config.selected_columns), config.separator)
         tagged = side.tag(rows, (ROW_ID, *config.selected_columns))
+        hashed = fingerprint(tagged, map(side.name, config.selected_columns), config.separator)
         return tagged.select("*", key_text(config, side), hashed.alias(side.name(FINGERPRINT)))
 
 
+def _is_first_of_key(pair_keys: tuple[str, ...]) -> Column:
+    return F.row_number().over(Window.partitionBy(KEY_TEXT).orderBy(*pair_keys)) == 1
+
+
 def _is_keyed(side: Side) -> Column:
     return all_of(side(key).isNotNull() for key in KEYS)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,13 @@ from pairgauge.operators.ranking import latest_rows
 from pairgauge.operators.reshape import union_labelled
 from pairgauge.operators.sides import PLAIN, TRUTH
 from pairgauge.operators.skew import find_crowds
-from pairgauge.plans.audit.alignment import COPIES, align_records, key_text
+from pairgauge.plans.audit.alignment import (
+    COPIES,
+    OPENS_PAIR,
+    OPENS_TRUTH_ROW,
+    align_records,
+    key_text,
+)
 from pairgauge.plans.audit.statuses import latest_er, load_er, load_truth
 from pairgauge.plans.pairs import apply_exceptions, read_audit_inputs, read_sides
 from pairgauge.schema import (
@@ -56,12 +63,12 @@ class RecordComparison:
         can disagree: fingerprints take null for '', while the code is lenient with names. With
         ``merge_copies``, equal truth rows give one record, and ``copies`` counts them.
         """
-        return self._judged(self._aligned(merge_copies))
+        return self.judged(self.aligned(merge_copies))
 
     def compared(self) -> DataFrame:
         """The records that are on both sides."""
         on_both_sides = PLAIN(FINGERPRINT).isNotNull() & TRUTH(FINGERPRINT).isNotNull()
-        return self._judged(self._aligned(merge_copies=False).where(on_both_sides))
+        return self.judged(self.aligned(merge_copies=False).where(on_both_sides))
 
     def matches(self) -> DataFrame:
         """The compared records whose fingerprints are equal."""
@@ -86,29 +93,15 @@ class RecordComparison:
         alone = self._one_sided(rows, missing=True)
         return apply_exceptions(alone, self.exceptions, find_crowds(rows, KEYS))
 
-    def _aligned(self, merge_copies: bool) -> DataFrame:
+    def aligned(self, merge_copies: bool) -> DataFrame:
+        """The records of both sides, brought together but not yet ``judged``."""
         return align_records(self.er, self.truth, self.exceptions, self.config, merge_copies)
 
-    def _one_sided(self, rows: DataFrame, missing: bool) -> DataFrame:
-        """An anti join that reads only the other side's keys, which are too many to broadcast."""
-        key = key_text(self.config)
-        own, other = (self.truth, self.er) if missing else (self.er, self.truth)
-        others = other.select(key).distinct().hint("merge")
-        alone = lookup(rows.select("*", key), others, [KEY_TEXT], "anti", find_crowds(own, [key]))
-        return alone.drop(KEY_TEXT).withColumns(
-            {
-                VALIDATION_STATUS: F.lit(MISMATCH),
-                CODE: F.lit("0" * self.config.one_sided_digits),
-                SIDE_FLAG: F.lit(missing),
-            }
-        )
-
-    def _judged(self, aligned: DataFrame) -> DataFrame:
+    def judged(self, aligned: DataFrame) -> DataFrame:
         """Add the status, the code and the side flag to aligned records."""
         config = self.config
         flag = side_flag(PLAIN(FINGERPRINT).isNotNull(), TRUTH(FINGERPRINT).isNotNull())
         identical = PLAIN(FINGERPRINT) == TRUTH(FINGERPRINT)
-        code = mismatch_code(map(self._agrees, config.selected_columns))
         if not config.keep_null_keys:
             # Records without a source key meet by accident, so a difference says nothing.
             has_sources = PLAIN(SOURCE_KEY).isNotNull() & TRUTH(SOURCE_KEY).isNotNull()
@@ -116,11 +109,29 @@ class RecordComparison:
         return aligned.withColumns(
             {
                 VALIDATION_STATUS: status_of(identical),
-                CODE: F.when(flag.isNull(), code).otherwise("0" * config.one_sided_digits),
+                CODE: F.when(flag.isNull(), self._code).otherwise("0" * config.one_sided_digits),
                 SIDE_FLAG: flag,
             }
         )
 
+    def _one_sided(self, rows: DataFrame, missing: bool) -> DataFrame:
+        """An anti join that reads only the other side's keys, which are too many to broadcast."""
+        key = key_text(self.config)
+        own, other = (self.truth, self.er) if missing else (self.er, self.truth)
+        others = other.select(key).distinct().hint("merge")
+        alone = lookup(rows.select("*", key), others, [KEY_TEXT], "anti", find_crowds(own, [key]))
+        return alone.drop(KEY_TEXT).withColumns(
+            {
+                VALIDATION_STATUS: F.lit(MISMATCH),
+                CODE: F.lit("0" * self.config.one_sided_digits),
+                SIDE_FLAG: F.lit(missing),
+            }
+        )
+
+    @cached_property
+    def _code(self) -> Column:
+        return mismatch_code(map(self._agrees, self.config.selected_columns))
+
     def _agrees(self, name: str) -> Column:
         ours, theirs = PLAIN(name), TRUTH(name)
         if name not in self.config.name_columns:
@@ -145,6 +156,17 @@ def outcome_counts() -> list[Column]:
     ]
 
 
+def aligned_input_counts() -> list[Column]:
+    """Aggregates that count both inputs among the aligned records; null if those lack the marks."""
+    pairs = F.count_if(F.col(OPENS_PAIR) & PLAIN(FINGERPRINT).isNotNull())
+    rows = F.sum(F.when(F.col(OPENS_TRUTH_ROW) & TRUTH(FINGERPRINT).isNotNull(), F.col(COPIES)))
+    marked = F.count(OPENS_PAIR) == F.count("*")
+    return [
+        F.when(marked, pairs).alias("source_records"),
+        F.when(marked, F.coalesce(rows, F.lit(0))).alias("target_records"),
+    ]
+
+
 def input_counts(comparison: RecordComparison) -> list[Column]:
     """The numbers of matcher pairs and of truth rows, as subqueries that read only the keys."""
     pairs = comparison.er.select(*KEYS).distinct()

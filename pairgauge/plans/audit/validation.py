@@ -15,7 +15,12 @@ from pairgauge.functions.codes import decoded, mismatch_type
 from pairgauge.functions.values import column
 from pairgauge.operators.reshape import fill_blank_text, union_all, union_labelled
 from pairgauge.operators.sides import TRUTH
-from pairgauge.plans.audit.records import RecordComparison, input_counts, outcome_counts
+from pairgauge.plans.audit.records import (
+    RecordComparison,
+    aligned_input_counts,
+    input_counts,
+    outcome_counts,
+)
 from pairgauge.schema import (
     CODE,
     ENTITY,
@@ -73,27 +78,33 @@ class StageCounts:
 
 @dataclass
 class _Run:
-    """A planned audit. Computing it leaves a ``stored`` table and the counted ``outcomes``."""
+    """A planned audit. Computing it leaves a ``stored`` table and the ``observed`` counts."""
 
     comparison: RecordComparison
-    records: DataFrame
+    aligned: DataFrame
     columns: list[Column]
     stored: DataFrame | None = None
-    outcomes: dict[str, int] | None = None
+    observed: dict[str, int | None] | None = None
+
+    @cached_property
+    def records(self) -> DataFrame:
+        return self.comparison.judged(self.aligned)
 
     @cached_property
     def counts(self) -> StageCounts:
-        outcomes = self.outcomes or self.records.agg(*outcome_counts()).first().asDict()
-        one_row = self.records.sparkSession.range(1, numPartitions=1)
-        inputs = one_row.select(*input_counts(self.comparison)).first()
-        return StageCounts(**inputs.asDict(), **outcomes)
+        counts = self.observed or self.records.agg(*outcome_counts()).first().asDict()
+        if counts.get("source_records") is None:
+            one_row = self.aligned.sparkSession.range(1, numPartitions=1)
+            counts = counts | one_row.select(*input_counts(self.comparison)).first().asDict()
+        return StageCounts(**counts)
 
     def store(self, path: str, file_format: str, names: Sequence[str] = ("*",)) -> DataFrame:
-        """Write the result, or some of its columns, and count the outcomes in the same pass."""
-        outcomes = Observation()
-        result = self.records.observe(outcomes, *outcome_counts()).select(*self.columns)
+        """Write the result, or some of its columns, and take all counts in the same pass."""
+        inputs, outcomes = Observation(), Observation()
+        records = self.comparison.judged(self.aligned.observe(inputs, *aligned_input_counts()))
+        result = records.observe(outcomes, *outcome_counts()).select(*self.columns)
         self.stored = replace_table(result.select(*names), path, file_format)
-        self.outcomes = outcomes.get
+        self.observed = inputs.get | outcomes.get
         return self.stored
 
 
@@ -101,7 +112,7 @@ class Audit:
     """Audits a matcher table against a truth table in the caller's session.
 
     ``run`` checks the inputs, looks for crowded keys and plans the work. ``save`` then computes the
-    result and counts its outcomes in one pass.
+    result and its counts in one pass.
     """
 
     def __init__(
@@ -116,14 +127,14 @@ class Audit:
 
         ``batch_id`` labels every row; by default it is the UTC time of this call.
         """
-        batch_id = batch_id or f"{datetime.now(timezone.utc):%Y%m%d%H%M%S}"
+        batch_id = batch_id or new_batch_id()
         comparison = RecordComparison(
             self._pair_table(self.config.er_table),
             self._pair_table(self.config.truth_table, REVIEW),
             self._exceptions(),
             self.config,
         )
-        run = _Run(comparison, comparison.records(merge_copies=True), self._columns(batch_id))
+        run = _Run(comparison, comparison.aligned(merge_copies=True), self._columns(batch_id))
         result = run.records.select(*run.columns)
         require_columns(result, self.config.report_columns, "the result for the report")
         self._last_run = run
@@ -148,7 +159,7 @@ class Audit:
         return report
 
     def counts(self) -> StageCounts:
-        """The stage counts. After ``show`` or ``save`` only the inputs' keys are read for them."""
+        """The stage counts. ``show`` and ``save`` take them on the way, unless keys are crowded."""
         return self._run.counts
 
     def save(self, path: str, file_format: str = "parquet") -> DataFrame:
@@ -218,6 +229,11 @@ class Audit:
         ]
 
 
+def new_batch_id() -> str:
+    """The current UTC time as ``yyyyMMddHHmmss``."""
+    return f"{datetime.now(timezone.utc):%Y%m%d%H%M%S}"
+
+
 def register_inputs(spark: SparkSession, data_dir: str, config: AuditConfig) -> None:
     """Put the configured tables of a data folder into the session's catalog."""
     names = (config.er_table, config.truth_table, config.exception_table)

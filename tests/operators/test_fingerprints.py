@@ -1,12 +1,16 @@
+from decimal import Decimal
 from hashlib import md5
 from math import inf, nan
+from random import Random
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from pairgauge import with_fingerprint
+from pairgauge.operators.fingerprints import shortest_text
 from pairgauge.schema import FINGERPRINT, KEY_TEXT
-from tests.support.compare import by_key
+from tests.support.compare import by_key, tuples
+from tests.support.plans import final_plan
 from tests.support.rows import frame
 
 
@@ -36,6 +40,23 @@ def test_scores_are_written_with_the_fewest_digits():
     assert by_key(result, KEY_TEXT, FINGERPRINT) == {text: hashed(text) for text in texts}
 
 
+def test_awkward_and_random_doubles_get_the_digits_of_python():
+    random = Random(1)
+    numbers = [1e23, 2e23, *(2.0**power for power in range(-70, 70))]
+    numbers += [random.uniform(-1, 1) * 10 ** random.randint(-9, 25) for _ in range(50_000)]
+    numbers += [random.random() * 10 ** random.randint(-300, 300) for _ in range(20_000)]
+    rows = frame([(number,) for number in numbers], x="double")
+    for number, text in tuples(rows.withColumn("text", shortest_text("x"))):
+        assert Decimal(text) == Decimal(repr(number))
+
+
+def test_fingerprints_use_the_fewest_digits_without_python():
+    rows = frame([("k", 2.0**-24, 2e23)], k="string", x="double", y="double")
+    result = with_fingerprint(rows, "k")
+    assert by_key(result, "k", FINGERPRINT) == {"k": hashed("k-5.960464477539063E-8-2.0E23")}
+    assert "Python" not in final_plan(result)
+
+
 def test_another_separator_tells_keys_with_dashes_apart():
     rows = frame([("a-b", "c"), ("a", "b-c")], left="string", right="string")
     assert with_fingerprint(rows, "left,right").select(KEY_TEXT).distinct().count() == 1
