@@ -4,11 +4,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairgauge.plans.audit.reconcile import RECONCILED_TYPES, reconcile
-from pairgauge.plans.pairs import read_audit_inputs
-from pairgauge.schema import KEYS, MISMATCH, RERUN_TABLE, VALIDATION_STATUS
+from pairgauge.plans.audit.validation import new_batch_id
+from pairgauge.schema import (
+    ER_TABLE,
+    EXCEPTION_TABLE,
+    KEYS,
+    MISMATCH,
+    TRUTH_TABLE,
+    VALIDATION_STATUS,
+)
 from pairgauge.sources.batches import BATCH, BatchLog
-from pairgauge.sources.storage import materialize, scratch_folder
-from pairgauge.sources.tables import constant_table, read_table
+from pairgauge.sources.storage import scratch_folder
+from pairgauge.sources.tables import constant_table, read_tables
 
 
 class AuditHistory:
@@ -51,18 +58,14 @@ def batch_history(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    batch_id: str = "20250601000000",
-    rerun_batch_id: str = "20250602000000",
+    batch_id: str | None = None,
+    er_table: str = ER_TABLE,
 ) -> DataFrame:
-    """Store the audits of both matcher versions as two batches and return the history.
+    """Add the pair audit of a matcher table to the history, and return the whole history.
 
-    The first batch is stored once more at the end, as a retried run would do; that changes nothing.
+    ``batch_id`` is by default the UTC time of this call; repeat it to retry a run.
     """
-    er, truth, exceptions = read_audit_inputs(spark, data_dir)
-    first = materialize(reconcile(er, truth, exceptions), "audit")
-    second = reconcile(read_table(spark, data_dir, RERUN_TABLE), truth, exceptions)
+    inputs = read_tables(spark, data_dir, er_table, TRUTH_TABLE, EXCEPTION_TABLE)
     history = AuditHistory(spark, output_dir or scratch_folder(spark, "history"))
-    history.store(first, batch_id)
-    history.store(second, rerun_batch_id)
-    history.store(first, batch_id)
+    history.store(reconcile(*inputs), batch_id or new_batch_id())
     return history.read()

@@ -40,16 +40,16 @@ def align_versions(
     statuses = current_truth(truth, exceptions, rule).select(*KEYS, TRUTH_STATUS).hint("merge")
 
     def decisions(er: DataFrame, side: Side) -> DataFrame:
-        classed = current_er(er, rule).join(statuses, list(KEYS), "left")
-        return classed.select(
+        return current_er(er, rule).select(
             *KEYS,
             F.col("feed").alias(side.name("feed")),
             F.col(ER_STATUS).alias(side.name("status")),
-            error_class().alias(side.name("class")),
             F.col("er_score").alias(side.name("score")),
         )
 
-    return decisions(before, _BEFORE).join(decisions(after, _AFTER).hint("merge"), list(KEYS), how)
+    both = decisions(before, _BEFORE).join(decisions(after, _AFTER).hint("merge"), list(KEYS), how)
+    classes = {side.name("class"): error_class(side.name("status")) for side in (_BEFORE, _AFTER)}
+    return both.join(statuses, list(KEYS), "left").withColumns(classes)
 
 
 def changed_decisions(aligned: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 import pytest
 
-from pairgauge.plans.releases.history import AuditHistory
+from pairgauge.plans.releases.history import AuditHistory, batch_history
 from pairgauge.plans.releases.versions import align_versions, judge_release, release_passes
-from pairgauge.schema import KEY_TYPES, SOURCE_KEY
+from pairgauge.schema import ER_TABLE, KEY_TYPES, SOURCE_KEY, TRUTH_TABLE
 from tests.support.compare import tuples
-from tests.support.failures import stopped_at_write
-from tests.support.rows import er_table, frame, pair, truth_table
+from tests.support.failures import failing_rows, stopped_at_write
+from tests.support.rows import deliver, er_table, frame, pair, truth_table
 
 MONDAY, TUESDAY, WEDNESDAY = "20250602000000", "20250603000000", "20250604000000"
 
@@ -41,6 +41,24 @@ def test_a_stopped_run_leaves_no_partial_batch(spark, tmp_path):
     assert tuples(history.read(), SOURCE_KEY) == [("a",)]
 
 
+def test_a_failed_retry_leaves_the_stored_batch_in_place(spark, tmp_path):
+    history = AuditHistory(spark, str(tmp_path))
+    history.store(audited(a="Match"), MONDAY)
+    with failing_rows(spark, SOURCE_KEY) as rows:
+        history.store(rows, MONDAY)
+    with stopped_at_write(1, tmp_path):
+        history.store(audited(partial="Match"), MONDAY)
+    assert tuples(history.read(), SOURCE_KEY) == [("a",)]
+
+
+def test_each_run_adds_one_batch_to_the_history(spark, tmp_path):
+    deliver(tmp_path, ER_TABLE, [pair("a", "t")])
+    deliver(tmp_path, TRUTH_TABLE, [pair("a", "t")])
+    folders = str(tmp_path), str(tmp_path / "history")
+    assert tuples(batch_history(spark, *folders, MONDAY), "trend") == [("new",)]
+    assert tuples(batch_history(spark, *folders), "trend") == [("new",), ("unchanged",)]
+
+
 def test_a_batch_id_cannot_name_another_folder(spark, tmp_path):
     with pytest.raises(ValueError, match="14 digits"):
         AuditHistory(spark, str(tmp_path)).store(audited(), "../elsewhere")

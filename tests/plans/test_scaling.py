@@ -11,7 +11,7 @@ from pairgauge.operators.skew import CROWD_SETTING
 from pairgauge.plans.accuracy.rules import compare_rule_sets
 from pairgauge.plans.audit.validation import audit_folder
 from pairgauge.plans.pairs import read_audit_inputs
-from pairgauge.schema import REVIEW, ROW_ID, SOURCE_KEY, TARGET_KEY
+from pairgauge.schema import REVIEW, ROW_ID, SOURCE_KEY, TARGET_KEY, TRUTH_TABLE
 from pairgauge.sources.tables import read_table
 from tests.support.compare import assert_same_table, defined_result
 from tests.support.failures import losing_shuffles
@@ -35,6 +35,21 @@ def test_the_pair_audit_shuffles_each_table_once(spark, small_dir):
     assert plan.count("FileScan") == plan.count("Exchange") == 3
 
 
+def test_saving_an_audit_leaves_no_job_for_its_counts(spark, awkward_dir, tmp_path):
+    audit = audit_folder(spark, awkward_dir)
+    audit.save(str(tmp_path))
+    tracker = spark.sparkContext.statusTracker()
+    last_job = max(tracker.getJobIdsForGroup())
+    [counts] = defined_result(awkward_dir, "validation_stage_counts").to_pylist()
+    assert asdict(audit.counts()) == counts
+    assert max(tracker.getJobIdsForGroup()) == last_job
+
+
+def test_two_versions_are_judged_by_one_join_with_the_truth(spark, small_dir, configure):
+    configure({"spark.sql.exchange.reuse": False, "spark.sql.maxMetadataStringLength": 10_000})
+    assert final_plan(QUERIES["rerun_regressions"](spark, small_dir)).count(TRUTH_TABLE) == 1
+
+
 @pytest.mark.parametrize("name", ["accuracy_summary", "rerun_regressions", "entity_assignments"])
 def test_jobs_on_decisions_read_no_names_or_addresses(spark, small_dir, configure, name):
     configure({"spark.sql.debug.maxToStringFields": 100})
