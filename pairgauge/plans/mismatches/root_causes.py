@@ -1,189 +1,240 @@
 """Grouping mismatching pairs by the fault that probably caused them.
 
-The model is a mixture of hidden causes. Each cause has its own chances for how every column
-differs and for the feed and week that it strikes, so a fault in one feed's postal codes becomes a
-group of its own, while a fault that occurs everywhere is not torn apart by feed. It is fitted by
-classification EM (Celeux and Govaert, 1992): a naive Bayes model is trained on the current groups
-and then regroups the pairs. The most frequent sets of differing columns seed the groups, which
-makes the outcome repeatable. Fitting works on distinct profiles weighted by their number of pairs.
+A fault shows in one symptom and drags others along: a lost postal code lowers two scores. From how
+often symptoms occur together, each pair gets the symptom as its root under which its others are
+likeliest; a text goes before a score, since scores are computed from texts. The pairs of one root
+are then split wherever the data calls for it: a feed, or a run of weeks, that has a far greater
+share of them than of all compared pairs is a cause of its own. The data thus sets the number of
+causes, and pairs that would form too small a group stay unexplained.
+
+After one pass over the pairs, all work is on counts per symptom set, feed and week.
 """
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pairgauge.functions.confusion import is_error
 from pairgauge.functions.values import any_of, most_frequent, utc_week
-from pairgauge.operators.joins import salted_lookup
-from pairgauge.operators.sides import ER, TRUTH
-from pairgauge.plans.mismatches.cells import differs, names_swapped, score_change, text_difference
+from pairgauge.operators.joins import lookup
+from pairgauge.operators.skew import counted_crowds
+from pairgauge.plans.mismatches.cells import differs
+from pairgauge.plans.mismatches.symptoms import symptoms
 from pairgauge.plans.pairs import on_both_sides, pair_up, read_audit_inputs
 from pairgauge.schema import KEYS, SOURCE_KEY, TARGET_KEY, TEXT_VALUES, VALUE_COLUMNS
 from pairgauge.sources.storage import materialize
 
-_EQUAL = "equal"
-_CONTEXT = ("feed", "week")
-_NUMBERS = tuple(name for name in VALUE_COLUMNS if name not in TEXT_VALUES)
-_COLUMNS = (*TEXT_VALUES, *_NUMBERS)
-_TRAITS = (*_COLUMNS, *_CONTEXT)
-_SEED_CANDIDATES_PER_CAUSE = 8
-_MAX_FEATURES = 4096
+# The cause of the pairs that fit no group.
+UNEXPLAINED = 0
+
+# A feed or week stands out with this many times the others' rate, and as many standard errors.
+_MIN_RATE_RATIO = 2.0
+_MIN_STANDARD_ERRORS = 4.0
+
+_PROFILE = ("symptom_set", "feed", "week")
+_CAUSE = ("root_symptom", "scope", "first_week", "last_week")
 
 
 @dataclass(frozen=True)
 class RootCauses:
-    """The mismatching pairs with their profiles, and the distinct profiles with their causes."""
+    """The mismatching pairs, and their distinct profiles, each with its counts and its cause."""
 
     pairs: DataFrame
     profiles: DataFrame
 
     def groups(self) -> DataFrame:
-        """Per cause: its size, error rate, usual symptoms, main feed and week, and an example."""
+        """Per cause: its root, size, error rate, usual symptoms, feed, weeks, and an example."""
         return _describe(self.profiles)
 
     def members(self) -> DataFrame:
-        """Each mismatching pair with its ``cause_id``."""
-        pairs = materialize(self.pairs.select(*KEYS, "profile"), "profiled")
-        causes = self.profiles.select("profile", "cause_id")
-        return salted_lookup(pairs, causes, ["profile"]).drop("profile")
-
-
-def find_root_causes(paired: DataFrame, max_causes: int = 20, passes: int = 4) -> RootCauses:
-    """Group the pairs that differ in any column into at most ``max_causes`` causes."""
-    pairs = (
-        on_both_sides(paired)
-        .where(any_of(map(differs, _COLUMNS)))
-        .select(*KEYS, is_error().alias("is_error"), _profile().alias("profile"))
+        """Each mismatching pair with its ``cause_id``, that cause's root and its own symptoms."""
+        causes = self.profiles.select(*_PROFILE, "cause_id", "root_symptom")
+        crowds = counted_crowds(self.profiles, _PROFILE, "pairs")
+        return lookup(self.pairs, causes, _PROFILE, "inner", crowds).select(
+            *KEYS, "cause_id", "root_symptom", F.array_join("symptom_set", ",").alias("symptoms")
+        )
+
+
+def find_root_causes(paired: DataFrame, min_pairs: int = 5) -> RootCauses:
+    """Group the pairs that differ in any column into causes of at least ``min_pairs`` pairs."""
+    is_mismatch = any_of(map(differs, VALUE_COLUMNS))
+    mismatch = F.struct(*KEYS, symptoms().alias("symptom_set"), is_error().alias("is_error"))
+    compared = on_both_sides(paired).select(
+        "feed", utc_week("scored_at").alias("week"), F.when(is_mismatch, mismatch).alias("mismatch")
     )
-    profiles = pairs.groupBy("profile").agg(
+    compared = materialize(compared, "compared").select("feed", "week", "mismatch.*")
+    counts = compared.groupBy(*_PROFILE).agg(
         F.count("*").alias("pairs"),
         F.count_if("is_error").alias("errors"),
         F.min(F.struct(*KEYS)).alias("example"),
     )
-    return RootCauses(pairs, _assign_causes(materialize(profiles, "profiles"), max_causes, passes))
-
-
-def _profile() -> Column:
-    """A pair's value for each trait: how each column differs, then its feed and week."""
-
-    def cells(names: tuple[str, ...]) -> Column:
-        return F.array(
-            *(
-                F.struct(
-                    ER(name).alias("er"),
-                    TRUTH(name).alias("truth"),
-                    names_swapped(name).alias("swapped"),
-                )
-                for name in names
-            )
-        )
+    counts = materialize(counts, "profiles")
+
+    has_symptoms = F.col("symptom_set").isNotNull()
+    profiles = counts.where(has_symptoms)
+    rooted = materialize(lookup(profiles, _roots(profiles, min_pairs), ["symptom_set"]), "roots")
+    causes = _causes(rooted, counts, min_pairs)
+    explained = lookup(rooted, causes, ["root_symptom", "feed", "week"]).withColumns(
+        {
+            "root_symptom": F.when(F.col("cause_id").isNotNull(), F.col("root_symptom")),
+            "cause_id": F.coalesce("cause_id", F.lit(UNEXPLAINED)),
+        }
+    )
+    return RootCauses(compared.where(has_symptoms), materialize(explained, "causes"))
 
-    def unless_equal(cell: Column, kind: Column) -> Column:
-        return F.when(cell.er.eqNullSafe(cell.truth), _EQUAL).otherwise(kind)
 
-    texts = F.transform(
-        cells(TEXT_VALUES),
-        lambda cell: unless_equal(cell, text_difference(cell.er, cell.truth, cell.swapped)),
+def _roots(profiles: DataFrame, min_pairs: int) -> DataFrame:
+    """The ``root_symptom`` of each symptom set that has a symptom of at least ``min_pairs``."""
+    root, other, pairs = F.col("root"), F.col("other"), F.col("pairs")
+    combinations = (
+        profiles.groupBy("symptom_set")
+        .agg(F.sum("pairs").alias("pairs"))
+        .select("*", F.posexplode("symptom_set").alias("place", "root"))
+        .withColumn("other", F.explode("symptom_set"))
+    )
+    # The columns and kinds bound this table, which has a row for any two symptoms at most.
+    together = (
+        combinations.groupBy("root", "other")
+        .agg(F.sum("pairs").alias("pairs"))
+        .withColumns(
+            {f"with_{end}": F.max(pairs).over(Window.partitionBy(end)) for end in ("root", "other")}
+        )
     )
-    numbers = F.transform(
-        cells(_NUMBERS), lambda cell: unless_equal(cell, score_change(cell.er, cell.truth))
+    # One fault can do the same to several columns. Its most frequent symptom then stands for it.
+    is_minor_form = (
+        (F.substring_index(root, ":", -1) == F.substring_index(other, ":", -1))
+        & (F.col("with_other") > F.col("with_root"))
+        & (2 * pairs > F.col("with_other"))
+    )
+    ranking = F.struct(
+        (~F.substring_index(root, ":", 1).isin(*TEXT_VALUES)).alias("is_score"),
+        F.bool_or(is_minor_form).alias("is_minor_form"),
+        F.round(F.sum(F.log(F.col("with_root") / pairs)), 9).alias("surprise"),
+        "place",
+        "root",
+    )
+    return (
+        combinations.drop("pairs")
+        .join(F.broadcast(together.where(F.col("with_root") >= min_pairs)), ["root", "other"])
+        .groupBy("symptom_set", "place", "root")
+        .agg(ranking.alias("ranking"))
+        .groupBy("symptom_set")
+        .agg(F.min("ranking")["root"].alias("root_symptom"))
     )
-    return F.concat(texts, numbers, F.array("feed", utc_week("scored_at").cast("string")))
 
 
-def _assign_causes(profiles: DataFrame, max_causes: int, passes: int) -> DataFrame:
-    """The profiles with the ``cause_id`` that explains each best."""
-    named = F.zip_with(
-        F.lit(list(_COLUMNS)), "profile", lambda name, kind: F.when(kind != _EQUAL, name)
+def _causes(rooted: DataFrame, counts: DataFrame, min_pairs: int) -> DataFrame:
+    """The cause of each root symptom, feed and week that has one; the largest is number 1.
+
+    A cause's ``scope`` is its feed in a struct, since a feed can be null, or null for any feed.
+    """
+    cells = rooted.where(F.col("root_symptom").isNotNull()).groupBy("root_symptom", "feed", "week")
+    cells = cells.agg(F.sum("pairs").alias("pairs"))
+    cells = _mark_outstanding(cells, counts, [], "feed", min_pairs)
+    cells = cells.withColumn("scope", F.when(F.col("stands_out"), F.struct("feed")))
+    cells = materialize(cells.drop("stands_out"), "cells")
+    by_scope = counts.withColumn("scope", F.explode(F.array(F.struct("feed"), F.lit(None))))
+    cells = _mark_outstanding(cells, by_scope, ["scope"], "week", min_pairs)
+
+    # Consecutive weeks stay equally far ahead of their rank.
+    peak_week = F.when(F.col("stands_out"), F.col("week"))
+    rank = F.dense_rank().over(Window.partitionBy("root_symptom", "scope").orderBy(peak_week))
+    cause = Window.partitionBy("root_symptom", "scope", "run")
+    own = F.struct(
+        F.sum("pairs").over(cause).alias("pairs"),
+        "scope",
+        F.min(peak_week).over(cause).alias("first_week"),
+        F.max(peak_week).over(cause).alias("last_week"),
     )
-    column_set = F.array_join(named, ",")
-    seeds = _seeds(profiles.withColumn("column_set", column_set), max_causes)
-    if len(seeds) < 2:
-        return profiles.withColumn("cause_id", F.lit(1))
+    # The few pairs that a split may leave over go with the largest cause of their root.
+    is_large = F.col("cause.pairs") >= min_pairs
+    largest = F.max("cause").over(Window.partitionBy("root_symptom"))
+    return (
+        cells.withColumn("run", F.date_sub(peak_week, 7 * rank))
+        .withColumn("cause", own)
+        .withColumn("cause", F.when(is_large, F.col("cause")).otherwise(largest))
+        .where(is_large)
+        .select("root_symptom", "feed", "week", "cause.*")
+        .withColumn("cause_id", F.dense_rank().over(Window.orderBy(F.desc("pairs"), *_CAUSE)))
+        .drop("pairs")
+    )
+
+
+def _mark_outstanding(
+    cells: DataFrame, compared: DataFrame, within: list[str], dimension: str, min_pairs: int
+) -> DataFrame:
+    """Add ``stands_out``: whether the root symptom is unusually frequent at a cell's value."""
 
-    terms = F.zip_with(
-        F.lit(list(_TRAITS)), "profile", lambda name, value: F.concat_ws("=", name, value)
+    def shares(rows: DataFrame, group: list[str], part: str, whole: str) -> DataFrame:
+        sums = rows.groupBy(*group, dimension).agg(F.sum("pairs").alias(part))
+        return sums.withColumn(whole, F.sum(part).over(Window.partitionBy(*group)))
+
+    group = ["root_symptom", *within]
+    here, total, expected = F.col("here"), F.col("total"), F.col("seen") / F.col("all_seen")
+    standard_error = F.sqrt(total * expected * (1 - expected))
+    stands_out = (
+        (here >= min_pairs)
+        & (here * (1 - expected) >= _MIN_RATE_RATIO * (total - here) * expected)
+        & (here - total * expected > _MIN_STANDARD_ERRORS * standard_error)
     )
-    worded = profiles.withColumn("terms", terms)
-    vectorizer = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=_MAX_FEATURES)
-    features = vectorizer.fit(worded).transform(worded)
-    seed = F.array_position(F.lit(seeds), column_set) - 1
-    features = materialize(features.withColumn("seed", seed).drop("terms"), "features")
-
-    learner = NaiveBayes(weightCol="pairs", smoothing=0.1, probabilityCol="", rawPredictionCol="")
-    grouped = features.where(F.col("seed") >= 0).withColumn("label", F.col("seed"))
-    for _ in range(passes):
-        grouped = learner.fit(grouped).transform(features).withColumnRenamed("prediction", "label")
-    cause_id = (F.col("label") + 1).cast("int").alias("cause_id")
-    return materialize(grouped.select(*profiles.columns, cause_id), "causes")
-
-
-def _seeds(profiles: DataFrame, max_causes: int) -> list[str]:
-    """The most frequent sets of differing columns, except mere combinations of earlier ones."""
-    frequent = (
-        profiles.groupBy("column_set")
-        .agg(F.sum("pairs").alias("pairs"))
-        .orderBy(F.desc("pairs"), "column_set")
-        .take(max_causes * _SEED_CANDIDATES_PER_CAUSE)
+    tested = lookup(
+        shares(cells, group, "here", "total"),
+        shares(compared, within, "seen", "all_seen"),
+        [*within, dimension],
     )
-    seeds: dict[str, set[str]] = {}
-    for row in frequent:
-        columns = set(row.column_set.split(","))
-        explained = set().union(*(seed for seed in seeds.values() if seed <= columns))
-        if explained != columns:
-            seeds[row.column_set] = columns
-    return list(seeds)[:max_causes]
+    verdicts = tested.select(*group, dimension, stands_out.alias("stands_out"))
+    return lookup(cells, verdicts, [*group, dimension])
 
 
-def _describe(grouped: DataFrame) -> DataFrame:
+def _describe(profiles: DataFrame) -> DataFrame:
     """A symptom is usual if half of a cause's pairs have it; a lift compares with all causes."""
-    # None of these windows holds more than one row per cause.
-    sizes = (
-        grouped.groupBy("cause_id")
-        .agg(
-            F.sum("pairs").alias("pairs"),
-            F.sum("errors").alias("errors"),
-            most_frequent("example", "pairs").alias("example"),
-        )
+    pairs = F.sum("pairs").alias("pairs")
+    described = (
+        profiles.groupBy("cause_id", *_CAUSE)
+        .agg(pairs, F.sum("errors").alias("errors"), most_frequent("example", "pairs").alias("one"))
         .withColumn("share", F.col("pairs") / F.sum("pairs").over(Window.partitionBy()))
     )
-    values = (
-        grouped.select("cause_id", "pairs", F.posexplode("profile").alias("position", "value"))
-        .where((F.col("position") >= len(_COLUMNS)) | (F.col("value") != _EQUAL))
-        .groupBy("cause_id", "position", "value")
-        .agg(F.sum("pairs").alias("inside"))
-        .withColumn("overall", F.sum("inside").over(Window.partitionBy("position", "value")))
-        .withColumn("counted", F.struct("value", "inside", "overall"))
+    counted_symptoms = (
+        profiles.withColumn("symptom", F.explode("symptom_set"))
+        .groupBy("cause_id", "symptom")
+        .agg((-F.sum("pairs")).alias("rarity"))
+        .groupBy("cause_id")
+        .agg(F.sort_array(F.collect_list(F.struct("rarity", "symptom"))).alias("counted"))
     )
-    traits = values.groupBy("cause_id", "position").agg(
-        most_frequent("counted", "inside").alias("main"), F.sum("inside").alias("affected")
-    )
-
-    position, main = F.col("position"), F.col("main")
-    symptom = F.concat_ws(":", F.lit(list(_TRAITS))[position], main.value).alias("text")
-    is_usual = (position < len(_COLUMNS)) & (2 * F.col("affected") >= F.col("pairs"))
-    usual = F.sort_array(F.collect_list(F.when(is_usual, F.struct(position, symptom))))
-    context = []
-    for name in _CONTEXT:
-        top = F.max(F.when(position == _TRAITS.index(name), main))
+    context: list[Column] = []
+    for name in ("feed", "week"):
+        main = (
+            profiles.groupBy("cause_id", name)
+            .agg(pairs)
+            .withColumn("overall", F.sum("pairs").over(Window.partitionBy(name)))
+            .withColumn("counted", F.struct(name, "pairs", "overall"))
+            .groupBy("cause_id")
+            .agg(most_frequent("counted", "pairs").alias(name))
+        )
+        described, top = described.join(main, "cause_id"), F.col(name)
         context += [
-            top.value.alias(f"main_{name}"),
-            (top.inside / F.col("pairs")).alias(f"{name}_share"),
-            (top.inside / top.overall / F.col("share")).alias(f"{name}_lift"),
+            top[name].alias(f"main_{name}"),
+            (top["pairs"] / F.col("pairs")).alias(f"{name}_share"),
+            (top["pairs"] / top["overall"] / F.col("share")).alias(f"{name}_lift"),
         ]
-    return (
-        sizes.join(traits, "cause_id")
-        .groupBy("cause_id", "pairs", "share", "errors")
-        .agg(
-            (F.col("errors") / F.col("pairs")).alias("error_rate"),
-            F.array_join(usual.text, ",").alias("symptoms"),
-            *context,
-            F.max("example")[SOURCE_KEY].alias("example_source_key"),
-            F.max("example")[TARGET_KEY].alias("example_target_key"),
-        )
+
+    usual = F.filter("counted", lambda counted: -2 * counted["rarity"] >= F.col("pairs"))
+    is_explained = F.col("cause_id") != UNEXPLAINED
+    return described.join(counted_symptoms, "cause_id").select(
+        "cause_id",
+        "root_symptom",
+        F.when(is_explained, F.array_join(usual["symptom"], ",")).alias("symptoms"),
+        "pairs",
+        "share",
+        "errors",
+        (F.col("errors") / F.col("pairs")).alias("error_rate"),
+        F.col("scope").isNotNull().alias("tied_to_feed"),
+        "first_week",
+        "last_week",
+        *context,
+        F.col("one")[SOURCE_KEY].alias("example_source_key"),
+        F.col("one")[TARGET_KEY].alias("example_target_key"),
     )
 
 
@@ -194,7 +245,4 @@ def mismatch_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def root_cause_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each mismatching pair under its likely fault, to hand it to the team that can fix it."""
-    causes = find_root_causes(pair_up(*read_audit_inputs(spark, data_dir)))
-    # There are at most max_causes groups.
-    symptoms = F.broadcast(causes.groups().select("cause_id", "symptoms"))
-    return causes.members().join(symptoms, "cause_id").select(*KEYS, "cause_id", "symptoms")
+    return find_root_causes(pair_up(*read_audit_inputs(spark, data_dir))).members()

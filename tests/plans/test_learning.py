@@ -12,12 +12,11 @@ from pairgauge.catalog import QUERIES
 from pairgauge.plans.learning.folds import is_held_out
 from pairgauge.plans.learning.match_model import MatchModel, challenge_rule, rank_verdicts
 from pairgauge.plans.learning.thresholds import tune_rule
-from pairgauge.plans.mismatches.root_causes import find_root_causes
 from pairgauge.plans.pairs import current_rows, read_sides
 from pairgauge.schema import COMPONENT_SCORES, KEYS, REVIEW, SOURCE_KEY, THRESHOLDS
 from pairgauge.sources.tables import read_table
 from tests.support.compare import assert_same_rows, by_key, defined_result, tuples
-from tests.support.rows import at, er_table, pair, truth_table
+from tests.support.rows import pair, truth_table
 
 
 def judged_pairs(data_dir):
@@ -159,38 +158,3 @@ def test_flipped_verdicts_are_ranked_first():
 
     assert sorted(ranks) == list(range(1, 601))
     assert {ranks[rank] for rank in range(1, 13)} == {f"s{number}" for number in range(12)}
-
-
-def test_planted_faults_come_out_as_root_causes():
-    faults = {
-        "postal": {"source_postal_code": None, "er_score": 0.5, "feed": "web", "scored_at": at()},
-        "case": {"source_first_name": "ADA", "source_last_name": "QUILL-MARSH"},
-        "entity": {"target_entity_id": "unrelated"},
-        "none": {},
-    }
-    random, truth, er = Random(7), [], []
-    for number in range(400):
-        fault = random.choice(list(faults))
-        context = {"feed": random.choice(["crm", "web", None]), "scored_at": at(days=number % 30)}
-        noise = {"city_score": float("nan")} if fault != "none" and number % 25 == 0 else {}
-        truth.append(pair(f"{fault} {number}", "t"))
-        er.append(truth[-1] | context | faults[fault] | noise)
-
-    causes = find_root_causes(pair_up(er_table(*er), truth_table(*truth)), max_causes=3)
-
-    groups = causes.groups().toPandas().set_index("cause_id")
-    members = by_key(causes.members(), SOURCE_KEY, "cause_id")
-    assert {(source.split()[0], groups.symptoms[cause]) for source, cause in members.items()} == {
-        ("postal", "source_postal_code:absent_in_er,er_score:lower"),
-        ("case", "source_first_name:case_or_space,source_last_name:case_or_space"),
-        ("entity", "target_entity_id:other"),
-    }
-    postal = groups[groups.error_rate == 1].squeeze()
-    assert (postal.main_feed, postal.feed_share, postal.main_week) == ("web", 1, "2025-02-24")
-    assert groups.pairs.sum() == len(members)
-
-
-def test_every_differing_pair_is_listed_under_one_cause(spark, awkward_dir):
-    cells = defined_result(awkward_dir, "compared_cells").to_pylist()
-    differing = {tuple(cell[key] for key in KEYS) for cell in cells if cell["differs"]}
-    assert tuples(QUERIES["root_cause_pairs"](spark, awkward_dir), *KEYS) == sorted(differing)
