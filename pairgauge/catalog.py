@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from pairgauge.plans.accuracy import confusion, coverage, ranking, rules, triage, verdicts
 from pairgauge.plans.audit import reconcile, records, statuses, validation
+from pairgauge.plans.candidates import blocking, lookalikes
 from pairgauge.plans.corrections import revalidation, timeline, upsert
 from pairgauge.plans.entities import assignments, clusters, merges
 from pairgauge.plans.inputs import consistency, deliveries, keys, profile, quarantine
@@ -58,6 +59,8 @@ QUERIES: dict[str, Callable[..., DataFrame]] = {
         verdicts.human_review_agreement,
         triage.review_sample,
         coverage.review_coverage,
+        blocking.blocking_key_quality,
+        lookalikes.unproposed_matches,
         patterns.mismatch_summary,
         cells.column_mismatch_rates,
         patterns.mismatch_patterns,

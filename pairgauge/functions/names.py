@@ -21,8 +21,9 @@ def share_piece(left: Column, right: Column) -> Column:
 
 def share_word(left: Column, right: Column) -> Column:
     """Whether two names share a run of Unicode letters, in any case; false on a null."""
-    return holds(F.arrays_overlap(_words(left), _words(right)))
+    return holds(F.arrays_overlap(name_words(left), name_words(right)))
 
 
-def _words(name: Column) -> Column:
+def name_words(name: Column) -> Column:
+    """The runs of Unicode letters in a name, in lower case."""
     return F.regexp_extract_all(F.lower(name), F.lit(_WORD), 0)
