@@ -14,6 +14,19 @@ from pairgauge.llm.words import random_odd, ranges, scramble, spaced_words
 _SLAB_CELLS = 1 << 21
 
 
+@dataclass(frozen=True)
+class JaccardJoin:
+    """When two texts are linked, and how hard the join looks for them."""
+
+    width: int = 5
+    threshold: float = 0.8
+    # The chance to find a pair that is exactly on the threshold; it is higher for any other link.
+    recall: float = 0.9999
+    max_hashes: int = 128
+    # The number of short texts in a block.
+    block_size: int = 128
+
+
 @dataclass(frozen=True)
 class Banding:
     """Two sets become candidates if all ``rows`` MinHash values agree in one of the ``bands``."""

@@ -1,48 +1,24 @@
 """A Jaccard self-join on word n-grams by MinHash banding, and near-duplicate removal built on it.
 
-1. Documents with equal n-gram sets are collapsed, so copies cost nothing further.
-2. The sets are shuffled on their band hashes. Those that share no bucket are done.
-3. The others gather in neighbourhoods around their largest nearby bucket, and each neighbourhood
-   is hashed into blocks of bounded size.
-4. Blocks whose neighbourhoods share a bucket meet in a tile, where one task compares the full sets.
-   A pair belongs to exactly one tile, however many bands it agrees in. A small group of near copies
-   is one tile, and a huge one is spread over many.
-5. A tile reports link counts and a spanning forest, never its pairs. The classes are the connected
-   components of all forests.
+Documents with equal n-gram sets are collapsed first, so copies cost nothing further. The distinct
+sets meet by their band hashes and are verified in ``tiles``. The classes are the connected
+components of the links that were found.
 """
 
-from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairgauge.llm.minhash import choose_banding, ngram_sets, signatures, similarities
+from pairgauge.llm.minhash import JaccardJoin, choose_banding, signatures
 from pairgauge.llm.texts import document_key, unused_name, whole_text, with_measures
+from pairgauge.llm.tiles import verified_links
 from pairgauge.operators.graph import connected_components
 from pairgauge.operators.joins import lookup
 from pairgauge.operators.ranking import first_rows
 from pairgauge.operators.skew import counted_crowds
 from pairgauge.sources.storage import materialize, materialize_after
 
-# A text fills one more place in its block for each so many n-grams, which bounds a tile's memory.
-_GRAMS_PER_PLACE = 4096
-
-
-@dataclass(frozen=True)
-class JaccardJoin:
-    """When two texts are linked, and how hard the join looks for them."""
-
-    width: int = 5
-    threshold: float = 0.8
-    # The chance to find a pair that is exactly on the threshold; it is higher for any other link.
-    recall: float = 0.9999
-    max_hashes: int = 128
-    # The number of short texts in a block.
-    block_size: int = 128
-
 
 def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id``, ``class_size`` and ``n_links``.
@@ -56,7 +32,9 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
     copies. A row without an id takes part like any other; a class of only such rows has no name.
     Other columns of ``docs`` are ignored.
     """
-    return _classified(docs, join).select(
+    # The Jaccard distance is a metric: two sets within half the allowed distance of a third one are
+    # certain to be linked.
+    return _classified(docs, join, core_similarity=(1 + join.threshold) / 2).select(
         "key.doc_id", F.col("first.key.doc_id").alias("class_id"), "class_size", "n_links"
     )
 
@@ -64,17 +42,20 @@ def similarity_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> Da
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
     """Exactly one row of each of the ``similarity_classes``: one with the smallest ``doc_id``."""
     key, copy = unused_name(docs, "key"), unused_name(docs, "copy")
-    firsts = _classified(docs, join).where(F.col("key") == F.col("first.key"))
+    # No links are counted here, and whatever is linked to one set is in one class.
+    classified = _classified(docs, join, core_similarity=join.threshold)
+    firsts = classified.where(F.col("key") == F.col("first.key"))
     single = first_rows(docs.withColumn(key, document_key()), [key], ["doc_id"], 1, copy)
     return single.join(firsts.select(F.col("key").alias(key)), key, "left_semi").drop(key, copy)
 
 
-def _classified(docs: DataFrame, join: JaccardJoin) -> DataFrame:
+def _classified(docs: DataFrame, join: JaccardJoin, core_similarity: float) -> DataFrame:
     """Each document's ``key`` and ``n_links``, with its class's ``first`` member and size."""
-    return materialize_after(docs.sparkSession, partial(_classify, docs, join), "classes")
+    work = partial(_classify, docs, join, core_similarity)
+    return materialize_after(docs.sparkSession, work, "classes")
 
 
-def _classify(docs: DataFrame, join: JaccardJoin) -> DataFrame:
+def _classify(docs: DataFrame, join: JaccardJoin, core_similarity: float) -> DataFrame:
     texts = docs.select(document_key().alias("key"), whole_text().alias("text"))
     banding = choose_banding(join.threshold, join.recall, join.max_hashes)
     sign = partial(signatures, join.width, banding)
@@ -89,15 +70,8 @@ def _classify(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     )
     sets = materialize(distinct.withColumn("set", F.monotonically_increasing_id()), "sets")
 
-    members = _tile_members(sets, join.block_size)
-    # Repeated rows share a key, and the tile keeps one of them.
-    tiles = members.join(texts, "key").select("set", "copies", "text", F.inline("places"))
-    verified = materialize(
-        tiles.groupBy("tile").applyInArrow(
-            lambda tile: _verify(join, tile), "set long, root long, links long"
-        ),
-        "links",
-    )
+    keyed = sets.withColumn("key", F.col("first.key"))
+    verified = materialize(verified_links(keyed, texts, join, core_similarity), "links")
     forest = verified.where(F.col("set") != F.col("root")).selectExpr("set AS u", "root AS v")
     components = connected_components(forest).select(F.col("vertex").alias("set"), "component")
     links = verified.groupBy("set").agg(F.sum("links").alias("links"))
@@ -120,75 +94,3 @@ def _classify(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     copied = counted_crowds(sets, ["digest"], "copies")
     found = lookup(signed.select("key", "digest"), named, ["digest"], "inner", copied)
     return found.drop("digest", "component")
-
-
-def _tile_members(sets: DataFrame, block_size: int) -> DataFrame:
-    """The sets that share a bucket, each with its ``places``: a ``tile`` and its ``side`` there."""
-    banded = sets.select("set", F.explode("buckets").alias("bucket"))
-    shared = materialize(banded.groupBy("bucket").count().where("count > 1"), "buckets")
-    crowds = counted_crowds(shared, ["bucket"], "count")
-    entries = materialize(lookup(banded, shared, ["bucket"], "inner", crowds), "candidates")
-
-    def by_bucket(table: DataFrame) -> DataFrame:
-        return lookup(entries.drop("count"), table, ["bucket"], "inner", crowds)
-
-    # A set's anchor is the largest bucket of any set that it shares a bucket with.
-    largest = F.max("anchor").alias("anchor")
-    own = entries.groupBy("set").agg(F.max(F.struct("count", "bucket")).alias("anchor"))
-    anchors = by_bucket(entries.join(own, "set").groupBy("bucket").agg(largest))
-    anchored = materialize(
-        anchors.groupBy("set")
-        .agg(F.max("anchor")["bucket"].alias("anchor"))
-        .join(sets, "set")
-        .select("set", "first.key", "digest", "copies", "n_grams", "anchor"),
-        "anchors",
-    )
-
-    places = F.sum(1 + F.floor(F.col("n_grams") / _GRAMS_PER_PLACE)).alias("places")
-    neighbourhoods = anchored.groupBy("anchor").agg(places)
-    large = counted_crowds(neighbourhoods, ["anchor"], "places")
-    blocked = materialize(
-        lookup(anchored, neighbourhoods, ["anchor"], "inner", large)
-        .withColumn("blocks", F.ceil(F.col("places") / block_size))
-        .withColumn("block", F.array("anchor", F.pmod(F.xxhash64("digest"), "blocks"))),
-        "blocks",
-    )
-
-    present = entries.join(blocked, "set").select("bucket", "anchor", "blocks").distinct()
-    neighbours = F.collect_set(F.struct("anchor", "blocks")).alias("met")
-    met = by_bucket(present).groupBy("set").agg(neighbours)
-
-    def places_with(other: Column) -> Column:
-        def place(number: Column) -> Column:
-            block = F.array(other["anchor"], number)
-            tile = F.concat(F.least("block", block), F.greatest("block", block))
-            return F.struct(tile.alias("tile"), (F.col("block") > block).alias("side"))
-
-        return F.transform(F.sequence(F.lit(0), other["blocks"] - 1), place)
-
-    return blocked.join(met, "set").select(
-        "set", "key", "copies", F.flatten(F.transform("met", places_with)).alias("places")
-    )
-
-
-def _verify(join: JaccardJoin, tile: pa.Table) -> pa.Table:
-    """The linked sets of a tile, each with its linked documents and the root of its tree."""
-    rows = np.unique(tile["set"].to_numpy(), return_index=True)[1]
-    sides = tile["side"].to_numpy()[rows]
-    tile, n_left = tile.take(rows[np.argsort(sides, kind="stable")]), np.count_nonzero(~sides)
-    sets = ngram_sets(tile["text"].combine_chunks(), join.width)
-    blocks = tile["tile"][0].as_py()
-    size = len(sets)
-
-    linked = np.zeros((size, size), bool)
-    if blocks[:2] == blocks[2:]:
-        linked = np.triu(similarities(sets) >= join.threshold, 1)
-    else:
-        linked[:n_left, n_left:] = similarities(sets[:n_left], sets[n_left:]) >= join.threshold
-    linked |= linked.T
-
-    names = roots = tile["set"].to_numpy()
-    while ((lowest := np.where(linked, roots, roots[:, None]).min(axis=1)) < roots).any():
-        roots = lowest
-    links = linked @ tile["copies"].to_numpy()
-    return pa.table({"set": names, "root": roots, "links": links}).filter(links > 0)

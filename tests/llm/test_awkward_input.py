@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark import cloudpickle
 
-from pairgauge.llm import language, licenses, privacy, repetition, similarity, warc
+from pairgauge.llm import language, licenses, privacy, repetition, similarity, tiles, warc
 from pairgauge.llm.decontamination import find_contamination
 from pairgauge.llm.mixing import MixTarget, mix_sources
 from pairgauge.llm.sharding import assign_shards
@@ -83,7 +83,7 @@ def test_task_code_loads_where_this_package_is_absent():
         licenses._scan,
         privacy._rewrite,
         repetition._measure,
-        similarity._verify,
+        tiles._verify,
         warc._write_records,
         warc._read_records,
     ]

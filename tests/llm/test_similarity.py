@@ -5,9 +5,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from pairgauge.llm.minhash import Banding, choose_banding, signatures
+from pairgauge.llm import tiles
+from pairgauge.llm.minhash import Banding, JaccardJoin, choose_banding, signatures
 from pairgauge.llm.queries import near_duplicate_classes
-from pairgauge.llm.similarity import JaccardJoin, similarity_classes
+from pairgauge.llm.similarity import drop_near_duplicates, similarity_classes
 from pairgauge.operators.skew import CROWD_SETTING
 from pairgauge.sources.tables import read_table
 from tests.llm.corpus import documents, edited, in_order, prose
@@ -65,7 +66,16 @@ def test_large_groups_chains_and_odd_texts_are_classed_as_by_comparing_all(confi
     texts = [*crowd, *chain, *on_and_below_threshold, *with_footer, *short, *very_long]
     texts += [crowd[0]] * 40
     found = similarity_classes(documents(texts), JaccardJoin(block_size=8))
-    assert in_order(found, *RESULT) == joined_plainly(texts)
+    expected = joined_plainly(texts)
+    assert in_order(found, *RESULT) == expected
+    kept = drop_near_duplicates(documents(texts), JaccardJoin(block_size=8))
+    assert sorted(row.doc_id for row in kept.collect()) == sorted({row[0] for row in expected})
+
+
+def test_a_crowd_of_close_copies_is_not_compared_pair_by_pair(monkeypatch):
+    monkeypatch.setattr(tiles, "_verify", None)
+    texts = [f"{prose('form letter', 300)} {number}" for number in range(1500)]
+    assert in_order(similarity_classes(documents(texts)), *RESULT) == [(0, 1500, 1499)] * 1500
 
 
 def test_the_sample_documents_lose_no_link(spark, sample_dir):
