@@ -43,9 +43,9 @@ class PrivacyPolicy:
     max_disclosure: float = 0.9
     # The number of words on each side of a mention that count as near it.
     window: int = 10
-    # One sighting is no evidence, however often it is copied: a term has to occur with the entity
-    # in this many differently worded contexts.
-    min_contexts: int = 2
+    # In how many differently worded contexts a term has to occur with the entity. With 1, a name
+    # that the corpus has only once is hidden too, and so is any other such word near an entity.
+    min_contexts: int = 1
     # A word is generalised to its broader term if it has one, and else to its first characters.
     broader_terms: Mapping[str, str] = field(default_factory=dict)
     kept_characters: int = 3

@@ -10,7 +10,7 @@ from pairgauge.llm.privacy import PrivacyPolicy, sanitize
 from pairgauge.llm.queries import personal_data
 from pairgauge.operators.skew import CROWD_SETTING
 from pairgauge.sources.tables import read_table
-from tests.llm.corpus import documents, in_order, prose
+from tests.llm.corpus import documents, in_order
 
 # All addresses, numbers and names in this file are made up.
 PATTERNS = {
@@ -83,15 +83,17 @@ def test_the_threshold_is_a_share_of_the_entitys_information(max_disclosure, rep
     ]
 
 
-def test_copies_of_one_context_are_no_evidence():
-    texts = [f"{prose(1, 5)} qb@example.org"] * 3 + BACKGROUND
-    assert in_order(sanitize(documents(texts)), "sanitized_text")[0] == f"{prose(1, 5)} [EMAIL]"
+@pytest.mark.parametrize(("min_contexts", "name"), [(1, "[REMOVED]"), (2, "Quorble")])
+def test_copies_are_one_context(min_contexts, name):
+    docs = documents(["ask Quorble qb@example.org"] * 3 + BACKGROUND)
+    sanitized = sanitize(docs, PrivacyPolicy(min_contexts=min_contexts))
+    assert in_order(sanitized, "sanitized_text")[0] == f"ask {name} [EMAIL]"
 
 
 def test_overlapping_identifiers_are_all_listed_and_masked_once():
-    found = sanitize(documents(["é 10.0.0.1@example.org!", None, ""]))
+    found = sanitize(documents(["😀 10.0.0.1@example.org!", None, ""]))
     assert in_order(found, "sanitized_text", "spans") == [
-        ("é [EMAIL]!", [("email", 2, 22, "[EMAIL]"), ("ip", 2, 10, "[IP]")]),
+        ("😀 [EMAIL]!", [("email", 2, 22, "[EMAIL]"), ("ip", 2, 10, "[IP]")]),
         (None, []),
         ("", []),
     ]
