@@ -153,10 +153,15 @@ def _end(entry: dict) -> int:
     return entry["offset"] + entry["length"]
 
 
+def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a folder. What Hadoop calls s3a, Arrow calls s3."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
 def _write_records(
     folder: str, date: str, max_file_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    file_system, path = fs.FileSystem.from_uri(folder)
+    file_system, path = _open_folder(folder)
     file_system.create_dir(path)
     with ExitStack() as current_file:
         offset = max_file_bytes
@@ -217,7 +222,7 @@ def _page_record(page: dict, date: str) -> tuple[dict, bytes]:
 
 
 def _read_records(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, path = fs.FileSystem.from_uri(folder)
+    file_system, path = _open_folder(folder)
     entries = (entry for batch in batches for entry in batch.to_pylist())
     for name, in_file in groupby(entries, itemgetter("file")):
         with file_system.open_input_file(f"{path}/{name}") as file:
