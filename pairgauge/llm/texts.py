@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 # Working arrays take some tens of times the size of a chunk. A longer text is a chunk of its own.
 _CHUNK_BYTES = 1 << 19
 _BYTES_PER_ROW = 64
+# A task adds up its counts whenever it holds this many, and hands them on if half of them remain.
+_HELD_COUNTS = 500_000
 
 # Takes a chunk's texts, which are never null, and its other inputs. Returns columns by name.
 ChunkFunction = Callable[..., Mapping[str, Any]]
@@ -73,20 +75,30 @@ def chosen_rows(docs: DataFrame, choose: Callable[[DataFrame], DataFrame]) -> Da
 def partial_counts(
     rows: DataFrame, work: ChunkFunction, keys: str, counts: Sequence[str], *inputs: Column
 ) -> DataFrame:
-    """The ``counts`` per key that ``work`` finds in the texts, added up within each Arrow batch.
+    """The ``counts`` per key that ``work`` finds in the texts, partly added up.
 
-    ``keys`` declares the key columns in DDL. The caller adds up the batches with a ``groupBy``.
+    ``keys`` declares the key columns in DDL. The caller finishes the sums with a ``groupBy``.
     """
     schema = StructType.fromDDL(", ".join([keys, *(f"{name} long" for name in counts)]))
     arrow_schema = to_arrow_schema(schema)
     key_names = schema.names[: -len(counts)]
 
+    def added_up(parts: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        groups = pa.Table.from_batches(parts, arrow_schema).group_by(key_names, use_threads=False)
+        sums = groups.aggregate([(name, "sum") for name in counts])
+        return sums.rename_columns(arrow_schema.names).to_batches()
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[pa.RecordBatch] = []
         for batch in batches:
-            found = pa.Table.from_batches(_by_chunk(work, batch.columns, arrow_schema))
-            groups = found.group_by(key_names, use_threads=False)
-            sums = groups.aggregate([(name, "sum") for name in counts])
-            yield from sums.rename_columns(arrow_schema.names).to_batches()
+            for found in _by_chunk(work, batch.columns, arrow_schema):
+                held.append(found)
+                if sum(map(len, held)) >= _HELD_COUNTS:
+                    held = added_up(held)
+                    if 2 * sum(map(len, held)) >= _HELD_COUNTS:
+                        yield from held
+                        held = []
+        yield from added_up(held)
 
     return rows.select(whole_text().alias("text"), *inputs).mapInArrow(count, schema)
 
