@@ -21,6 +21,8 @@ from pairgauge.operators.ranking import first_rows
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
+# A language's n-grams are ranked in this many parts first, so that no task sees all of them.
+_HEATS = 64
 _LONGEST_GRAM = 4
 _GRAM_BITS = 8 * _LONGEST_GRAM
 # Whatever stands between two words, unless it is one space already.
@@ -49,7 +51,10 @@ def learn_profiles(labelled: DataFrame, size: int = 400) -> LanguageProfiles:
         .groupBy("lang", "gram")
         .agg(F.sum("uses").alias("uses"))
     )
-    top = first_rows(counts, ["lang"], [F.desc("uses"), "gram"], size, "place")
+    order = [F.desc("uses"), "gram"]
+    heats = counts.withColumn("heat", F.pmod(F.xxhash64("gram"), F.lit(_HEATS)))
+    finalists = first_rows(heats, ["lang", "heat"], order, size, "place")
+    top = first_rows(finalists, ["lang"], order, size, "place")
     entries = top.limit(MAX_LANGUAGES * size + 1).toArrow()
     languages, column = np.unique(entries["lang"].to_numpy(), return_inverse=True)
     if len(languages) > MAX_LANGUAGES:
