@@ -3,17 +3,22 @@
 Each stage takes (session, documents, data folder) and works on all that the stage before it kept.
 All but the last return the columns that they were given, whatever their names. A null text counts
 as empty, texts of any length are read whole, and an empty table stays empty.
+
+    spark-submit corpus_pipeline.py DATA_FOLDER NEW_SHARD_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pairgauge.llm.decontamination import drop_contaminated
 from pairgauge.llm.mixing import MixTarget, draw_mix
 from pairgauge.llm.queries import SHARDS, toxicity_model
-from pairgauge.llm.sharding import assign_shards
+from pairgauge.llm.sharding import assign_shards, write_shards
 from pairgauge.llm.similarity import drop_near_duplicates
 from pairgauge.llm.toxicity import drop_toxic
-from pairgauge.sources.storage import materialize
+from pairgauge.session import create_session
+from pairgauge.sources.storage import materialize, scratch_scope
 from pairgauge.sources.tables import read_table
 
 # Repeating documents would undo the removal of copies, so large sources are thinned out instead.
@@ -60,3 +65,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline, write the shards and delete the tables between the stages."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data_dir", help="folder with documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the shards")
+    options = parser.parse_args(arguments)
+    spark = create_session()
+    with scratch_scope(spark):
+        write_shards(run(spark, options.data_dir), options.output)
+
+
+if __name__ == "__main__":
+    main()
