@@ -61,7 +61,8 @@ def test_each_stage_acts_on_what_the_last_one_kept_even_if_work_is_lost(spark, t
 
     placement = ("doc_id", "shard", "slot")
     with losing_shuffles(spark):
-        assert tuples(corpus_pipeline.run(spark, folder), *placement) == tuples(docs, *placement)
+        corpus_pipeline.main([folder, f"{folder}/shards"])
+    assert tuples(spark.read.parquet(f"{folder}/shards"), *placement) == tuples(docs, *placement)
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
