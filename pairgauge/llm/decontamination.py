@@ -144,6 +144,7 @@ def _hits(docs: DataFrame, windows: DataFrame) -> DataFrame:
         .select("*", F.posexplode_outer("words").alias("start", "word"))
         .join(F.broadcast(openings), "word")
         .withColumn("length", F.explode("lengths"))
+        .where(F.col("start") + F.col("length") <= F.size("words"))
         .withColumn("hash", F.xxhash64(words))
         .join(F.broadcast(windows.drop("openings")), "hash")
         .select(

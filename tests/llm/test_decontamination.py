@@ -43,6 +43,11 @@ def test_hits_equal_those_of_trying_every_window(max_broadcast_bytes):
     assert in_order(found, *RESULT) == [found_plainly(text, tests) for text in texts]
 
 
+def test_a_short_item_at_the_end_is_not_taken_for_a_longer_one():
+    found = find_contamination(documents(["so the end"]), items(["the end", "the end is near"]))
+    assert in_order(found, *RESULT) == [(3, 2, ["0"], True)]
+
+
 def test_exactly_a_twentieth_is_contaminated():
     texts = [f"answer key {prose(1, filler)}" for filler in (38, 39)]
     found = find_contamination(documents(texts), items(["Answer key"]))
