@@ -15,18 +15,23 @@ from pairgauge.schema import CODE, SIDE_FLAG, VALIDATION_STATUS
 _LEFT, _RIGHT = Side("_left"), Side("_right")
 
 
-def diff_tables(left: DataFrame, right: DataFrame, key_columns: str | Iterable[str]) -> DataFrame:
+def diff_tables(
+    left: DataFrame, right: DataFrame, key_columns: str | Iterable[str], check_keys: bool = True
+) -> DataFrame:
     """One row per key of either table, saying whether and where the two rows differ.
 
-    The key must identify a row in each table, which ``require_unique_key`` can check; null keys
-    equal each other. The compared columns are those that both tables have, in the left table's
-    order. Null equals null and NaN equals NaN. A key on the left only is flagged as extra, one on
-    the right only as missing.
+    The key must identify a row in each table, which a pass over the keys checks first unless
+    ``check_keys`` is off; null keys equal each other. The compared columns are those that both
+    tables have, in the left table's order. Null equals null and NaN equals NaN. A key on the left
+    only is flagged as extra, one on the right only as missing.
     """
     keys = column_list(key_columns)
     shared = [name for name in left.columns if name in right.columns]
     if not keys or not set(keys) <= set(shared):
         raise ConfigError(f"both tables need the key columns: {', '.join(keys)}")
+    if check_keys:
+        _require_unique_key(left, keys, "the left table")
+        _require_unique_key(right, keys, "the right table")
 
     joined = (
         _LEFT.tag(left)
@@ -51,9 +56,9 @@ def diff_tables(left: DataFrame, right: DataFrame, key_columns: str | Iterable[s
     )
 
 
-def require_unique_key(table: DataFrame, key_columns: str | Iterable[str], label: str) -> None:
+def _require_unique_key(table: DataFrame, key_columns: Iterable[str], label: str) -> None:
     """Stop if a key is on several rows, since all of them would meet all of the other table's."""
-    keys = table.groupBy(F.struct(*map(column, column_list(key_columns))).alias("key")).count()
+    keys = table.groupBy(F.struct(*map(column, key_columns)).alias("key")).count()
     if repeated := keys.where(F.col("count") > 1).first():
         raise ConfigError(f"{label} has {repeated['count']} rows with {repeated.key.asDict()}")
 

@@ -40,3 +40,9 @@ def test_nested_and_differing_types_on_a_composite_key(spark):
 def test_both_tables_need_the_key():
     with pytest.raises(ConfigError, match="key columns: id"):
         diff_tables(frame([], **TYPES), frame([], name="string"), "id")
+
+
+def test_a_repeated_key_is_refused():
+    repeated = frame([(None, "a", 1.0), (None, "b", 1.0)], **TYPES)
+    with pytest.raises(ConfigError, match="the right table has 2 rows with"):
+        diff_tables(frame([], **TYPES), repeated, "id")

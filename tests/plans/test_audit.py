@@ -46,6 +46,15 @@ def test_the_report_is_shown_and_returned(capsys):
     assert "Only WE_PID mismatch" in capsys.readouterr().out
 
 
+def test_tables_of_the_catalog_are_read_by_their_qualified_names(spark, tmp_path):
+    names = {"er_table": "spark_catalog.matching.scored", "truth_table": "matching.reviewed"}
+    spark.sql(f"CREATE DATABASE matching LOCATION '{tmp_path}'")
+    er_table(*ER_ROWS).write.saveAsTable(names["er_table"])
+    truth_table(*TRUTH_ROWS).write.saveAsTable(names["truth_table"])
+    audit = Audit(spark, DEFAULT_CONFIG.override(**names, exception_table=None))
+    assert_same_table(audit.run("same batch"), small_audit().run("same batch"))
+
+
 def test_saving_replaces_the_folder_and_reports_the_counts(spark, tmp_path, caplog):
     write_export(spark.range(5), str(tmp_path))
     audit = small_audit()
