@@ -14,6 +14,9 @@ SETTINGS = {
     "spark.sql.sources.fileCompressionFactor": "10",
     # Beyond 2000 shuffle partitions Spark would average the block sizes, which hides a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Iterative jobs run the same few plans again and again, and should compile them only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a call site for every column expression doubles the time to build wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
