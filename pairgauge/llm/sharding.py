@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from pairgauge.llm.texts import unused_name, whole_text
 from pairgauge.sources.storage import materialize
 
-# A range is measured in 2**8 parts, together with this many of its neighbours on each side.
+# A range is measured in 2**8 parts.
 _STEP_BITS = 8
-_NEIGHBOURS = 8
 # The rows are numbered in this many independent lanes per shuffle partition.
 _LANES_PER_PARTITION = 8
 
@@ -137,12 +136,12 @@ class _Line:
             cuts.append(position)
         return cuts
 
-    def uncertain(self) -> set[_Range]:
+    def uncertain(self, neighbours: int) -> set[_Range]:
         """The ranges of several groups in and around which ``cuts`` had to guess."""
         return {
             part
             for at in self.guessed
-            for part in self.ranges[max(at - _NEIGHBOURS, 0) : at + _NEIGHBOURS + 1]
+            for part in self.ranges[max(at - neighbours, 0) : at + neighbours + 1]
             if part.first < part.last
         }
 
@@ -150,8 +149,10 @@ class _Line:
 def _first_keys(sizes: DataFrame, shards: int) -> list[int]:
     """The keys of the groups with which the second and later shards start."""
     line = _Line(_measure(sizes, F.lit(64 - _STEP_BITS)))
-    cuts = line.cuts(shards)
-    while coarse := line.uncertain():
+    cuts, neighbours = line.cuts(shards), 0
+    while coarse := line.uncertain(neighbours):
+        # The finer the ranges, the more of them a cut passes when it moves.
+        neighbours += 2
         prefixes = defaultdict(list)
         for part in coarse:
             prefixes[part.bits].append(part.first >> part.bits)
