@@ -70,15 +70,15 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(_texts(spark, data_dir))
 
 
-def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> ToxicityModel:
-    """A model of the folder's ``labels``, a third of which are held out to evaluate it."""
-    return train_toxicity(docs, read_table(spark, data_dir, "labels").where(~_in_fold(1, 3)))
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """A model of the folder's labelled documents, a third of which are held out to evaluate it."""
+    docs, labels = read_tables(spark, data_dir, "documents", "labels")
+    return train_toxicity(docs, labels.where(~_in_fold(1, 3)))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document's toxicity, and tell whether its label was held out."""
-    docs = _texts(spark, data_dir)
-    scored = score_toxicity(docs, toxicity_model(spark, docs, data_dir))
+    scored = score_toxicity(_texts(spark, data_dir), toxicity_model(spark, data_dir))
     return scored.select("doc_id", _in_fold(1, 3).alias("held_out"), "score", "predicted")
 
 
