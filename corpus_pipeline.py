@@ -27,7 +27,7 @@ MIX = MixTarget(evenness=0.75, max_epochs=1.0, volume=0.8)
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model of the folder's labels finds toxic. Repeated rows stay or go together."""
-    return drop_toxic(docs, toxicity_model(spark, docs, sf_dir))
+    return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
