@@ -28,7 +28,9 @@ def whole_text() -> Column:
 
 def document_key() -> Column:
     """A join key that tells documents apart even where ``doc_id`` is null or used twice."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    # A hash that may be null has the type of a stored key. A cast between the two costs a shuffle.
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    return F.struct("doc_id", text_hash.alias("text_hash"))
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
