@@ -4,11 +4,13 @@ The letters and digits of each template are winnowed to fingerprints (Schleimer,
 Aiken, "Winnowing: local algorithms for document fingerprinting"), which an inverted index maps back
 to the template and the word where they start. A document is winnowed alike. Enough hits of one
 template at about the same shift make a candidate, and a local alignment of the words, confined to a
-band around those shifts, tells how much of the template is there and where.
+band around those shifts, tells how much of the template is there and where. All candidates that a
+chunk of texts has for one template are aligned together, since in source code nearly every file
+starts with a licence.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -20,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from pairgauge.llm.license_texts import Template, standard_templates
 from pairgauge.llm.texts import with_measures
-from pairgauge.llm.words import Words, plain_words, random_odd
+from pairgauge.llm.words import Words, plain_words, random_odd, ranges
 
 # The templates go to every task, so their total length is limited.
 MAX_TEMPLATE_CHARACTERS = 8 << 20
@@ -37,13 +39,30 @@ _MATCH, _MISMATCH, _GAP = 2, -1, -1
 _MATCHES = "array<struct<license: string, coverage: double, start: long, end: long>>"
 
 
-class Alignment(NamedTuple):
-    """``matched`` template words are found in order among the words ``start:end`` of a text."""
+class Bands(NamedTuple):
+    """Where to align: among the words ``start:end``, at shifts from ``low`` to ``high``."""
 
-    score: int
-    matched: int
-    start: int
-    end: int
+    low: np.ndarray
+    high: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+
+
+class Alignments(NamedTuple):
+    """In each band, ``matched`` template words are found in order among the words ``start:end``."""
+
+    score: np.ndarray
+    matched: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+
+
+class _Hits(NamedTuple):
+    """A ``fingerprint`` that starts in a template's ``word`` and in a chunk's words ``at``."""
+
+    fingerprint: int
+    word: int
+    at: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -53,7 +72,7 @@ class _Index:
     postings: dict[int, list[tuple[int, int]]]
     fingerprints: pa.Array
     licenses: list[str]
-    words: list[list[int]]
+    words: list[np.ndarray]
     needed_hits: list[float]
     min_coverage: float
 
@@ -94,26 +113,34 @@ def winnow(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places, hashes[places]
 
 
-def align(template: Sequence[int], text: Sequence[int], low: int, high: int) -> Alignment:
-    """The best local alignment in which each text word lies ``low`` to ``high`` places later."""
-    nothing = (0, 0, 0)
-    best, above = Alignment(0, 0, 0, 0), {}
+def align(template: np.ndarray, text: np.ndarray, bands: Bands) -> Alignments:
+    """The best local alignment of the template's words with those of the text, in each band."""
+    width = (bands.high - bands.low).max() + 1
+    places = bands.low + np.arange(len(template) + width)[:, None]
+    in_text = (bands.start <= places) & (places < bands.end)
+    facing = np.zeros(places.shape, text.dtype)
+    facing[in_text] = text[places[in_text]]
+
+    # A cell holds its score, matched words and start as the digits of one number, or 0.
+    per_match = len(places)
+    per_point = per_match * (len(template) + 1)
+    diagonal = np.arange(width)[:, None]
+    in_band, gaps = diagonal <= bands.high - bands.low, diagonal * _GAP * per_point
+    cells = np.zeros((width + 1, len(bands.low)), np.int64)
+    best, end = np.zeros((2, len(bands.low)), np.int64)
     for place, word in enumerate(template):
-        cells = {}
-        for at in range(max(place + low, 0), min(place + high + 1, len(text))):
-            score, matched, start = above.get(at - 1, (0, 0, at))
-            if text[at] == word:
-                cell = (score + _MATCH, matched + 1, start)
-            else:
-                cell = (score + _MISMATCH, matched, start)
-            score, matched, start = max(above.get(at, nothing), cells.get(at - 1, nothing))
-            cell = max(cell, (score + _GAP, matched, start))
-            if cell[0] > 0:
-                cells[at] = cell
-            if cell[0] > best.score:
-                best = Alignment(*cell, at + 1)
-        above = cells
-    return best
+        equal = (facing[place : place + width] == word) & in_text[place : place + width]
+        gain = np.where(equal, _MATCH * per_point + per_match, _MISMATCH * per_point)
+        paired = np.maximum(cells[:-1], place + diagonal) + gain
+        reached = np.maximum(paired, cells[1:] + _GAP * per_point)
+        reached = np.maximum.accumulate(reached - gaps) + gaps
+        cells[:-1] = reached * (in_band & (reached >= per_point))
+
+        better = np.flatnonzero(cells.max(axis=0) // per_point > best // per_point)
+        at = cells[:, better].argmax(axis=0)
+        best[better], end[better] = cells[at, better], place + at + 1
+    matched, start = np.divmod(best % per_point, per_match)
+    return Alignments(best // per_point, matched, bands.low + start, bands.low + end)
 
 
 def _index(templates: Sequence[Template], min_coverage: float) -> _Index:
@@ -127,7 +154,7 @@ def _index(templates: Sequence[Template], min_coverage: float) -> _Index:
             raise ValueError(f"{template.text!r} has fewer than {_GRAM + _WINDOW - 1} letters")
         for fingerprint, word in zip(fingerprints.tolist(), _words_at(words, places).tolist()):
             postings[fingerprint].append((number, word))
-        hashes.append(words.hashes().tolist())
+        hashes.append(words.hashes())
         # An n-gram reaches into three words or so, and survives only if they all do.
         share = 1 if len(words.row) < _SHORT_WORDS else min_coverage**3 / 2
         needed_hits.append(share * len(set(fingerprints.tolist())))
@@ -141,60 +168,62 @@ def _words_at(words: Words, places: np.ndarray) -> np.ndarray:
 
 
 def _scan(index: _Index, texts: pa.Array) -> dict:
-    # Winnowing the texts in one go can only add fingerprints, at their ends.
     words = plain_words(texts)
-    places, fingerprints = winnow(words.codes)
-    known = pc.is_in(fingerprints, index.fingerprints).to_numpy(zero_copy_only=False)
-    at = _words_at(words, places[known])
-    rows = words.row[at]
+    candidates = {
+        template: _bands(words, hits, index.needed_hits[template], len(index.words[template]))
+        for template, hits in _hits_by_template(index, words).items()
+        if len(hits) >= index.needed_hits[template]
+    }
+    candidates = {template: bands for template, bands in candidates.items() if len(bands.low)}
+    text, aligned = words.hashes() if candidates else None, []
+    for template, bands in candidates.items():
+        length = len(index.words[template])
+        found = align(index.words[template], text, bands)
+        aligned += [
+            (score, matched / length, -template, start, end)
+            for score, matched, start, end in np.column_stack(found).tolist()
+            if matched / length >= (1 if length < _SHORT_WORDS else index.min_coverage)
+        ]
+
+    # Of alignments that mostly overlap, the best is kept.
+    taken, matches = np.zeros(len(words.row), bool), [[] for _ in range(len(texts))]
+    for _, coverage, template, start, end in sorted(aligned, reverse=True):
+        if 2 * np.count_nonzero(taken[start:end]) < end - start:
+            taken[start:end] = True
+            span = int(words.start[start]), int(words.start[end - 1] + words.length[end - 1])
+            matches[words.row[start]].append((index.licenses[-template], coverage, *span))
+    return {"licenses": [sorted(own, key=lambda match: match[2:]) for own in matches]}
 
+
+def _hits_by_template(index: _Index, words: Words) -> dict[int, list[_Hits]]:
+    # Winnowing the texts in one go can only add fingerprints, at their ends.
+    places, fingerprints = winnow(words.codes)
+    known = pc.indices_nonzero(pc.is_in(fingerprints, index.fingerprints)).to_numpy()
+    known = known[np.argsort(fingerprints[known])]
+    distinct, firsts = np.unique(fingerprints[known], return_index=True)
+    occurrences = np.split(_words_at(words, places[known]), firsts[1:])
     hits = defaultdict(list)
-    for row, word, fingerprint in zip(
-        rows.tolist(), (at - words.bounds[rows]).tolist(), fingerprints[known].tolist()
-    ):
-        for template, own_word in index.postings[fingerprint]:
-            hits[row, template].append((word - own_word, fingerprint))
-    candidates = defaultdict(list)
-    for (row, template), found in hits.items():
-        for band in _bands(found, index.needed_hits[template], len(index.words[template])):
-            candidates[row].append((template, *band))
-    return {
-        "licenses": [
-            _matches(index, plain_words(texts[row : row + 1]), candidates[row])
-            if row in candidates
-            else []
-            for row in range(len(texts))
-        ]
-    }
+    for fingerprint, at in zip(distinct.tolist(), occurrences):
+        for template, word in index.postings[fingerprint]:
+            hits[template].append(_Hits(fingerprint, word, at))
+    return hits
 
 
-def _bands(hits: list[tuple[int, int]], needed: float, length: int) -> Iterator[tuple[int, int]]:
-    """The ranges of shifts in which a template of ``length`` words has enough distinct hits."""
+def _bands(words: Words, hits: list[_Hits], needed: float, length: int) -> Bands:
+    """The runs of shifts at which a template of ``length`` words has enough distinct hits."""
     slack = 0 if length < _SHORT_WORDS else _BAND
-    runs: list[list[tuple[int, int]]] = []
-    for shift, fingerprint in sorted(hits):
-        if not runs or shift - runs[-1][-1][0] > slack or shift - runs[-1][0][0] >= length:
-            runs.append([])
-        runs[-1].append((shift, fingerprint))
-    for run in runs:
-        if len({fingerprint for _, fingerprint in run}) >= needed:
-            yield run[0][0] - slack, run[-1][0] + slack
-
-
-def _matches(index: _Index, words: Words, candidates: list[tuple[int, int, int]]) -> list[tuple]:
-    """Align the candidates of one text, and keep the best of those that mostly overlap."""
-    text, aligned = words.hashes().tolist(), []
-    for template, low, high in candidates:
-        length = len(index.words[template])
-        found = align(index.words[template], text, low, high)
-        if found.matched / length >= (1 if length < _SHORT_WORDS else index.min_coverage):
-            aligned.append((found.score, found.matched / length, -template, found))
-
-    taken, matches = np.zeros(len(text), bool), []
-    for _, coverage, template, found in sorted(aligned, reverse=True):
-        if taken[found.start : found.end].mean() < 0.5:
-            taken[found.start : found.end] = True
-            start, last = words.start[found.start], found.end - 1
-            end = words.start[last] + words.length[last]
-            matches.append((index.licenses[-template], coverage, int(start), int(end)))
-    return sorted(matches, key=lambda match: match[2:])
+    fingerprints, own_words, places = zip(*hits)
+    at, counts = np.concatenate(places), list(map(len, places))
+    row, shift = words.row[at], at - np.repeat(own_words, counts)
+    order = np.lexsort((shift, row))
+    row, shift, fingerprint = row[order], shift[order], np.repeat(fingerprints, counts)[order]
+
+    opens = np.concatenate([[True], (np.diff(row) > 0) | (np.diff(shift) > slack)])
+    # A run is cut after each length of the template, where the next copy of it could begin.
+    lap = (shift - shift[opens][np.cumsum(opens) - 1]) // length
+    opens[1:] |= np.diff(lap) > 0
+    distinct = np.unique_counts((np.cumsum(opens) - 1) << 32 | fingerprint).values
+    enough = np.bincount(distinct >> 32) >= needed
+    first, last = np.flatnonzero(opens)[enough], np.flatnonzero(np.roll(opens, -1))[enough]
+    start, end = words.bounds[row[first]], words.bounds[row[first] + 1]
+    return Bands(shift[first] - slack, shift[last] + slack, start, end)

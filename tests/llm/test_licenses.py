@@ -6,20 +6,21 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pairgauge.llm.license_texts import Template, standard_templates
-from pairgauge.llm.licenses import align, scan_licenses, winnow
+from pairgauge.llm.licenses import Bands, align, scan_licenses, winnow
 from tests.llm.corpus import documents, edited, in_order, prose
 
 MIT = next(template.text for template in standard_templates() if template.license == "MIT")
-SEQUENCES = st.lists(st.integers(0, 3), max_size=12)
+SEQUENCES = st.lists(st.integers(0, 3), max_size=12).map(np.array)
+SHIFTS = st.lists(st.integers(-12, 12), min_size=2, max_size=2).map(sorted)
 
 
-def best_local_score(template, text):
+def best_local_score(template, text, low=-12, high=12):
     scores = np.zeros((len(template) + 1, len(text) + 1), int)
     for row, word in enumerate(template, 1):
         for column, other in enumerate(text, 1):
             paired = scores[row - 1, column - 1] + (2 if word == other else -1)
             skipped = max(scores[row - 1, column], scores[row, column - 1]) - 1
-            scores[row, column] = max(0, paired, skipped)
+            scores[row, column] = max(0, paired, skipped) * (low <= column - row <= high)
     return scores.max()
 
 
@@ -30,7 +31,20 @@ def names(scanned):
 @settings(database=None, deadline=None)
 @given(SEQUENCES, SEQUENCES)
 def test_a_wide_band_aligns_as_well_as_the_full_table(template, text):
-    assert align(template, text, -12, 12).score == best_local_score(template, text)
+    band = Bands(*np.transpose([(-12, 12, 0, len(text))]))
+    assert align(template, text, band).score == best_local_score(template, text)
+
+
+@settings(database=None, deadline=None)
+@given(SEQUENCES, st.lists(st.tuples(SEQUENCES, SHIFTS), min_size=1, max_size=4))
+def test_bands_that_are_aligned_together_keep_to_their_own_shifts_and_text(template, cases):
+    bands, start = [], 0
+    for text, (low, high) in cases:
+        bands.append((start + low, start + high, start, start + len(text)))
+        start += len(text)
+    texts = np.concatenate([text for text, _ in cases])
+    found = align(template, texts, Bands(*np.transpose(bands)))
+    assert list(found.score) == [best_local_score(template, text, *band) for text, band in cases]
 
 
 def test_any_shared_run_of_seventeen_letters_has_a_common_fingerprint():
@@ -73,6 +87,11 @@ def test_all_notices_of_a_very_long_text_are_found_in_order():
     assert found == [["All-Rights-Reserved", "MIT", "MIT", "CC-BY-NC-4.0"]]
 
 
+def test_each_copy_is_found_where_every_text_is_a_licence():
+    texts = [MIT] * 200 + [MIT * 50]
+    assert names(scan_licenses(documents(texts).coalesce(1))) == [["MIT"]] * 200 + [["MIT"] * 50]
+
+
 def test_own_templates_replace_the_standard_ones_and_the_first_wins_a_tie():
     # Terms made up for the test.
     terms = "For use inside the guild only"
