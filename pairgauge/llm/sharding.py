@@ -5,7 +5,7 @@ A binary search finds the smallest capacity at which filling the shards greedily
 
 The search never sees all groups. It works on the sizes of hash ranges, and assumes that a range of
 several groups can be cut anywhere, so its capacity is a lower bound. Spark then measures the ranges
-that it did cut in finer ranges, until all cuts fall between groups and the bound is the optimum.
+around its cuts in finer ranges, until all cuts fall between groups and the bound is the optimum.
 Rows are handled by DataFrame functions only, and are shuffled once, to number them.
 """
 
@@ -13,6 +13,7 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterable
 from itertools import accumulate
+from math import isqrt
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,8 +22,11 @@ from pyspark.sql import functions as F
 from pairgauge.llm.texts import unused_name, whole_text
 from pairgauge.sources.storage import materialize
 
-# A range is measured in 2**8 parts.
+# A range is measured in 2**8 parts, or in 2**4 if there are more than 2**8 ranges to measure.
 _STEP_BITS = 8
+_SMALL_STEP_BITS = 4
+# How often the margin that is measured around the cuts may double.
+_MAX_DOUBLINGS = 4
 # The rows are numbered in this many independent lanes per shuffle partition.
 _LANES_PER_PARTITION = 8
 
@@ -34,6 +38,7 @@ class _Range(NamedTuple):
     last: int
     bits: int
     size: int
+    rows: int
 
 
 def text_size() -> Column:
@@ -100,17 +105,13 @@ class _Line:
         self.ranges = sorted(ranges)
         self.edges = [0, *accumulate(part.size for part in self.ranges)]
         self.total = self.edges[-1]
-        self.guessed: set[int] = set()
 
     def cut_near(self, position: int, upward: bool = False) -> int:
-        """The closest cut at or below, or above, a position. Notes the range if it is a guess."""
+        """The closest cut at or below, or above, a position."""
         position = min(max(position, 0), self.total)
         at = bisect_right(self.edges, position) - 1
-        if self.edges[at] == position:
-            return position
-        if self.ranges[at].first == self.ranges[at].last:
+        if self.edges[at] < position and self.ranges[at].first == self.ranges[at].last:
             return self.edges[at + upward]
-        self.guessed.add(at)
         return position
 
     def fits(self, capacity: int, shards: int) -> bool:
@@ -122,7 +123,6 @@ class _Line:
     def cuts(self, shards: int) -> list[int]:
         """Where the second and later shards start, at the smallest capacity that fits."""
         capacity = bisect_left(range(self.total), True, key=lambda size: self.fits(size, shards))
-        self.guessed.clear()
         earliest = [self.total]
         for _ in range(shards - 1):
             earliest.append(self.cut_near(earliest[-1] - capacity, upward=True))
@@ -136,35 +136,46 @@ class _Line:
             cuts.append(position)
         return cuts
 
-    def uncertain(self, neighbours: int) -> set[_Range]:
-        """The ranges of several groups in and around which ``cuts`` had to guess."""
-        return {
-            part
-            for at in self.guessed
-            for part in self.ranges[max(at - neighbours, 0) : at + neighbours + 1]
-            if part.first < part.last
-        }
+    def coarse_near(self, cuts: list[int], margin: int = 0) -> set[_Range]:
+        """The ranges of several groups that are cut, or are closer to a cut than the margin."""
+        found = set()
+        for cut in cuts:
+            first = max(bisect_right(self.edges, cut - margin) - 1, 0)
+            near = self.ranges[first : bisect_left(self.edges, cut + margin)]
+            found.update(part for part in near if part.first < part.last)
+        return found
 
 
 def _first_keys(sizes: DataFrame, shards: int) -> list[int]:
     """The keys of the groups with which the second and later shards start."""
-    line = _Line(_measure(sizes, F.lit(64 - _STEP_BITS)))
-    cuts, neighbours = line.cuts(shards), 0
-    while coarse := line.uncertain(neighbours):
-        # The finer the ranges, the more of them a cut passes when it moves.
-        neighbours += 2
-        prefixes = defaultdict(list)
-        for part in coarse:
-            prefixes[part.bits].append(part.first >> part.bits)
-        finer = [
-            F.when(F.shiftright("group_key", bits).isin(wanted), bits - _STEP_BITS)
-            for bits, wanted in prefixes.items()
-        ]
-        line = _Line([*(set(line.ranges) - coarse), *_measure(sizes, F.coalesce(*finer))])
-        cuts = line.cuts(shards)
+    fresh = _measure(sizes, F.lit(64 - _STEP_BITS))
+    line, doublings = _Line(fresh), 0
+    # Each shard ends up to a group short of the capacity, so the cuts stray like a random walk.
+    stray = isqrt(shards) * line.total // max(sum(part.rows for part in fresh), 1)
+    while severed := line.coarse_near(cuts := line.cuts(shards)):
+        if not severed.issubset(fresh):
+            doublings = min(doublings + 1, _MAX_DOUBLINGS)
+        coarse = line.coarse_near(cuts, stray << doublings)
+        fresh = _measure(sizes, _finer_bits(coarse))
+        line = _Line([*(part for part in line.ranges if part not in coarse), *fresh])
     return [line.ranges[bisect_left(line.edges, cut)].first for cut in cuts if cut < line.total]
 
 
+def _finer_bits(coarse: set[_Range]) -> Column:
+    """The ``bits`` of the parts of some ranges. One of few rows falls into its groups at once."""
+    step = _STEP_BITS if len(coarse) <= 1 << _STEP_BITS else _SMALL_STEP_BITS
+    prefixes = defaultdict(list)
+    for part in coarse:
+        finer = max(part.bits - step, 0) if part.rows > 1 << _STEP_BITS else 0
+        prefixes[part.bits, finer].append(f"{part.first >> part.bits}L")
+    # One SQL text spares a call into the JVM for each of thousands of prefixes.
+    cases = (
+        f"WHEN shiftright(group_key, {bits}) IN ({', '.join(wanted)}) THEN {finer}"
+        for (bits, finer), wanted in prefixes.items()
+    )
+    return F.expr(f"CASE {' '.join(cases)} END")
+
+
 def _measure(sizes: DataFrame, bits: Column) -> list[_Range]:
     """The ranges of keys that agree above their low ``bits``, for the rows where that is given."""
     ranges = (
@@ -175,6 +186,7 @@ def _measure(sizes: DataFrame, bits: Column) -> list[_Range]:
             F.min("group_key").alias("first"),
             F.max("group_key").alias("last"),
             F.sum("size").alias("size"),
+            F.count("*").alias("rows"),
         )
     )
     return [_Range(*row) for row in ranges.select(*_Range._fields).collect()]

@@ -5,6 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from pairgauge.llm import sharding
 from pairgauge.llm.queries import shard_manifest
 from pairgauge.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import documents, in_order
@@ -49,6 +50,26 @@ def test_the_largest_shard_is_as_small_as_can_be(rows, shards):
     assert sum(loads.values()) == sum(size for _, _, size in sized)
 
 
+def test_hundreds_of_shards_are_cut_exactly_from_few_ranges_in_few_passes(spark, monkeypatch):
+    measure, passes = sharding._measure, []
+
+    def recorded(*arguments):
+        passes.append(measure(*arguments))
+        return passes[-1]
+
+    monkeypatch.setattr(sharding, "_measure", recorded)
+    docs = spark.range(600_000).selectExpr("id AS doc_id", "1 + pmod(hash(id), 4000) AS tokens")
+    sharded = assign_shards(docs, 300, size=F.col("tokens"), group=F.col("doc_id"))
+    rows = sharded.toArrow().sort_by("group_key")
+    assert len(passes) <= 8 and sum(map(len, passes)) < len(rows) / 2
+
+    loads = rows.group_by("shard").aggregate([("size", "sum")])["size_sum"].to_pylist()
+    smaller, needed, filled = max(loads) - 1, 1, 0
+    for size in rows["size"].to_pylist():
+        needed, filled = (needed, filled + size) if filled + size <= smaller else (needed + 1, size)
+    assert needed > len(loads) == 300
+
+
 def test_equal_groups_are_spread_evenly():
     sharded = assign_shards(documents(f"{number:03}" for number in range(17)), 8)
     assert sorted(loads_of_a_minimax_partition(sharded, 8).values()) == [8] * 7 + [12]
