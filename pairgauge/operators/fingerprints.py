@@ -46,8 +46,7 @@ def joined_text(
 
 def fingerprint(rows: DataFrame, names: Iterable[str], separator: str = "-") -> Column:
     """The MD5 of the ``joined_text`` of some columns of ``rows``, in lower-case hex."""
-    doubles = {name.lower() for name, kind in rows.dtypes if kind == "double"}
-    return F.md5(joined_text(names, separator, doubles))
+    return F.md5(joined_text(names, separator, _doubles(rows)))
 
 
 def with_fingerprint(
@@ -70,7 +69,11 @@ def with_fingerprint(
     hashed = [name for name in columns or rows.columns if name not in exclude]
     return rows.withColumns(
         {
-            KEY_TEXT: joined_text(column_list(key_columns), separator),
+            KEY_TEXT: joined_text(column_list(key_columns), separator, _doubles(rows)),
             FINGERPRINT: fingerprint(rows, hashed, separator),
         }
     )
+
+
+def _doubles(rows: DataFrame) -> set[str]:
+    return {name.lower() for name, kind in rows.dtypes if kind == "double"}

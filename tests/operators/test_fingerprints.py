@@ -57,6 +57,11 @@ def test_fingerprints_use_the_fewest_digits_without_python():
     assert "Python" not in final_plan(result)
 
 
+def test_a_double_in_a_composite_key_has_the_fewest_digits():
+    rows = frame([("k", 2e23)], k="string", x="double")
+    assert tuples(with_fingerprint(rows, "k, x"), KEY_TEXT) == [("k-2.0E23",)]
+
+
 def test_another_separator_tells_keys_with_dashes_apart():
     rows = frame([("a-b", "c"), ("a", "b-c")], left="string", right="string")
     assert with_fingerprint(rows, "left,right").select(KEY_TEXT).distinct().count() == 1

@@ -1,6 +1,7 @@
 import logging
 from dataclasses import asdict
 from datetime import datetime, timedelta, timezone
+from math import nan
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +47,15 @@ def test_the_report_is_shown_and_returned(capsys):
     assert "Only WE_PID mismatch" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("crowded_from", [1, 100])
+def test_truth_rows_merge_on_nan_and_null_but_not_on_zeros_of_either_sign(configure, crowded_from):
+    configure({CROWD_SETTING: crowded_from})
+    scores = {"nan": [nan, nan], "null": [None, None], "zero": [0.0, -0.0, 0.0]}
+    truth = [pair(key, "t", city_score=score) for key in scores for score in scores[key]]
+    result = audit_of(er_table(*(pair(key, "t") for key in scores)), truth_table(*truth)).run()
+    assert tuples(result, SOURCE_KEY) == [("nan",), ("null",), ("zero",), ("zero",)]
+
+
 def test_tables_of_the_catalog_are_read_by_their_qualified_names(spark, tmp_path):
     names = {"er_table": "spark_catalog.matching.scored", "truth_table": "matching.reviewed"}
     spark.sql(f"CREATE DATABASE matching LOCATION '{tmp_path}'")
