@@ -11,10 +11,12 @@ term is replaced by its generalisation if that passes, and is removed otherwise.
 """
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from hashlib import blake2b
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +58,15 @@ class PrivacyPolicy:
             raise ValueError(f"not single words of letters and digits: {odd}")
 
 
+class _Terms(NamedTuple):
+    """The words of one text: their spans, their ``own`` keys and those of their generalisations."""
+
+    start: np.ndarray
+    end: np.ndarray
+    own: np.ndarray
+    general: np.ndarray
+
+
 def sanitize(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFrame:
     """Add ``sanitized_text``, and the ``spans`` of the text that were replaced in it.
 
@@ -84,7 +95,8 @@ def sanitize(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFr
         f"sanitized_text string, spans {_SPANS}",
         F.col(revealing),
     )
-    untouched = scanned.where(F.size(contexts) == 0).withColumns(
+    searched = with_measures(docs, partial(_has_entity, policy, contexts), f"{contexts} boolean")
+    untouched = searched.where(~F.col(contexts)).withColumns(
         {"sanitized_text": F.col("text"), "spans": F.array().cast(_SPANS)}
     )
     return untouched.drop(contexts).unionByName(rewritten.drop(row, revealing))
@@ -132,13 +144,16 @@ def _term_keys(policy: PrivacyPolicy, words: Words) -> tuple[np.ndarray, np.ndar
     general = np.where(words.length > policy.kept_characters, shortened, own).view(np.int64)
     if policy.broader_terms:
         broader = pa.array([_key(term.encode()) for term in policy.broader_terms.values()])
-        general = pc.coalesce(broader.take(_broader_entries(policy, own)), general).to_numpy()
+        entries = pc.index_in(own, pa.array(_word_hashes(list(policy.broader_terms))))
+        general = pc.coalesce(broader.take(entries), general).to_numpy()
     return own.view(np.int64), general
 
 
-def _broader_entries(policy: PrivacyPolicy, hashes: np.ndarray) -> pa.Array:
-    """Each word's place among the policy's broader terms, or null."""
-    return pc.index_in(hashes.view(np.uint64), pa.array(_word_hashes(list(policy.broader_terms))))
+def _terms_by_text(policy: PrivacyPolicy, texts: pa.Array) -> Iterator[_Terms]:
+    words = plain_words(texts)
+    columns = (words.start, words.start + words.length, *_term_keys(policy, words))
+    for first, end in pairwise(words.bounds.tolist()):
+        yield _Terms(*(column[first:end] for column in columns))
 
 
 def _count_terms(policy: PrivacyPolicy, texts: pa.Array) -> dict:
@@ -163,73 +178,72 @@ def _mentions(policy: PrivacyPolicy, texts: pa.Array) -> list[list[Mention]]:
     return found
 
 
-def _word_ranges(words: Words, mentions: list[Mention]) -> tuple[list[range], np.ndarray]:
-    """The words of one text that each mention touches, and a mask of those that none touches."""
-    firsts = np.searchsorted(words.start + words.length, [m.start for m in mentions], "right")
-    touched = list(map(range, firsts, np.searchsorted(words.start, [m.end for m in mentions])))
-    free = np.ones(len(words.start), bool)
-    for inside in touched:
-        free[inside.start : inside.stop] = False
-    return touched, free
+def _has_entity(policy: PrivacyPolicy, name: str, texts: pa.Array) -> dict:
+    return {name: list(map(bool, _mentions(policy, texts)))}
+
+
+def _word_ranges(terms: _Terms, mentions: list[Mention]) -> tuple[list[range], set[int]]:
+    """The words of one text that each mention touches, and those that any of them touches."""
+    firsts = terms.end.searchsorted([mention.start for mention in mentions], "right")
+    ends = terms.start.searchsorted([mention.end for mention in mentions])
+    touched = list(map(range, firsts.tolist(), ends.tolist()))
+    return touched, set().union(*touched)
 
 
 def _contexts(policy: PrivacyPolicy, name: str, texts: pa.Array) -> dict:
-    return {
-        name: [
-            _contexts_of(policy, plain_words(texts[row : row + 1]), mentions) if mentions else []
-            for row, mentions in enumerate(_mentions(policy, texts))
-        ]
-    }
+    found = _mentions(policy, texts)
+    terms = _terms_by_text(policy, texts.filter(np.array(list(map(bool, found)), bool)))
+    return {name: [_contexts_of(policy, next(terms), own) if own else [] for own in found]}
 
 
-def _contexts_of(policy: PrivacyPolicy, words: Words, mentions: list[Mention]) -> list[tuple]:
+def _contexts_of(policy: PrivacyPolicy, terms: _Terms, mentions: list[Mention]) -> list[tuple]:
     """For each entity of one text: its key, a key of the wording around it, and the terms there."""
-    own, general = _term_keys(policy, words)
-    touched, free = _word_ranges(words, mentions)
-    around = defaultdict(list)
+    touched, masked = _word_ranges(terms, mentions)
+    places, around = range(len(terms.own)), defaultdict(list)
     for mention, inside in zip(mentions, touched):
-        first = max(inside.start - policy.window, 0)
-        near = np.flatnonzero(free[first : inside.stop + policy.window]) + first
-        around[_key(f"{mention.kind}:{mention.value}".encode())] += near.tolist()
-    return [
-        (entity, _key(own[near].tobytes()), np.union1d(own[near], general[near]))
-        for entity, near in around.items()
-    ]
+        near = places[max(inside.start - policy.window, 0) : inside.stop + policy.window]
+        entity = _key(f"{mention.kind}:{mention.value}".encode())
+        around[entity] += [at for at in near if at not in masked]
+    contexts = []
+    for entity, near in around.items():
+        own, general = terms.own[near], terms.general[near]
+        contexts.append((entity, _key(own.tobytes()), sorted({*own.tolist(), *general.tolist()})))
+    return contexts
 
 
 def _rewrite(policy: PrivacyPolicy, texts: pa.Array, revealing: pa.Array) -> dict:
+    narrower = _word_hashes(list(policy.broader_terms)).view(np.int64).tolist()
+    broader = dict(zip(narrower, policy.broader_terms.values()))
     result = {"sanitized_text": [], "spans": []}
-    for text, mentions, terms in zip(texts.tolist(), _mentions(policy, texts), revealing.tolist()):
+    for text, mentions, terms, risky in zip(
+        texts.tolist(), _mentions(policy, texts), _terms_by_text(policy, texts), revealing.tolist()
+    ):
         spans = [(kind, start, end, f"[{kind.upper()}]") for kind, start, end, _ in mentions]
-        if terms:
-            spans += _term_spans(policy, text, mentions, terms)
+        risky = set(risky or ())
+        for start, end, own, general in _revealing_words(terms, mentions, risky):
+            if general in risky:
+                spans.append(("removed", start, end, "[REMOVED]"))
+            else:
+                shortened = f"{text[start : start + policy.kept_characters]}*"
+                spans.append(("generalized", start, end, broader.get(own) or shortened))
         spans.sort(key=lambda span: span[1])
-
-        pieces, done = [], 0
-        for _, start, end, replacement in spans:
-            if start >= done:
-                pieces += [text[done:start], replacement]
-            done = max(done, end)
-        result["sanitized_text"].append("".join([*pieces, text[done:]]))
+        result["sanitized_text"].append(_replaced(text, spans))
         result["spans"].append(spans)
     return result
 
 
-def _term_spans(
-    policy: PrivacyPolicy, text: str, mentions: list[Mention], revealing: list[int]
-) -> list[tuple]:
-    words = plain_words(pa.array([text]))
-    own, general = _term_keys(policy, words)
-    chosen = np.flatnonzero(np.isin(own, revealing) & _word_ranges(words, mentions)[1])
-    broader = pa.array(list(policy.broader_terms.values()), pa.string())
-    return [
-        ("removed", start, end, "[REMOVED]")
-        if still_revealing
-        else ("generalized", start, end, term or f"{text[start : start + policy.kept_characters]}*")
-        for start, end, still_revealing, term in zip(
-            words.start[chosen].tolist(),
-            (words.start + words.length)[chosen].tolist(),
-            np.isin(general[chosen], revealing),
-            broader.take(_broader_entries(policy, own[chosen])).tolist(),
-        )
-    ]
+def _revealing_words(terms: _Terms, mentions: list[Mention], risky: set[int]) -> Iterator[tuple]:
+    """The entries of ``terms`` that have a risky key and are no part of a mention."""
+    _, masked = _word_ranges(terms, mentions)
+    chosen = [at for at, key in enumerate(terms.own.tolist()) if key in risky and at not in masked]
+    return zip(*(column[chosen].tolist() for column in terms))
+
+
+def _replaced(text: str, spans: list[tuple]) -> str:
+    """The text with its sorted spans replaced. Overlapping ones take the first's replacement."""
+    pieces, done = [], 0
+    for _, start, end, replacement in spans:
+        if start >= done:
+            pieces += [text[done:start], replacement]
+        done = max(done, end)
+    return "".join([*pieces, text[done:]])
