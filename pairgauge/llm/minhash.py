@@ -24,7 +24,7 @@ class JaccardJoin:
     recall: float = 0.9999
     max_hashes: int = 128
     # The number of short texts in a block.
-    block_size: int = 128
+    block_size: int = 512
 
 
 @dataclass(frozen=True)

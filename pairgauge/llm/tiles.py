@@ -26,7 +26,7 @@ from pairgauge.operators.skew import Crowds, counted_crowds
 from pairgauge.sources.storage import materialize
 
 # A text fills one more place in its block for each so many n-grams, which bounds a tile's memory.
-_GRAMS_PER_PLACE = 4096
+_GRAMS_PER_PLACE = 1024
 
 
 @dataclass(frozen=True)
