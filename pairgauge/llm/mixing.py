@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pairgauge.llm.copies import with_copy_numbers
 from pairgauge.llm.texts import chosen_rows, document_key, unpacked, unused_name, whole_text
 from pairgauge.operators.joins import salted_lookup
 from pairgauge.operators.ordered import running_totals, sort_into_slices
@@ -62,13 +63,15 @@ def mix_sources(
     is drawn again before all of its source have been.
 
     Null is a source of its own. Repeated rows and rows without an id are documents like any other.
+    The draws depend on the input's partitioning only if one row is repeated too often for a task.
     Sources of equal size get equal weights. Columns with the names above are replaced.
     """
     block, within, turn = (unused_name(docs, name) for name in ("block", "within", "turn"))
-    shuffled = F.xxhash64(F.lit(seed), document_key())
+    copy = unused_name(docs, "copy")
+    shuffled = F.xxhash64(F.lit(seed), document_key(), copy)
     number = F.pmod(shuffled, F.lit(docs.count() // block_rows + 1))
     tokens = word_tokens() if tokens is None else tokens
-    blocked = docs.withColumns(
+    blocked = with_copy_numbers(docs, F.col("text"), copy).withColumns(
         {
             "n_tokens": F.greatest(tokens, F.lit(1)).cast("long"),
             block: F.struct("source", number.alias("number")),
@@ -87,7 +90,7 @@ def mix_sources(
         .withColumn("position", middle / F.col(turn)["source_budget"])
         .withColumn(turn, F.col(turn).dropFields("start"))
     )
-    return unpacked(drawn, turn).drop(block, within)
+    return unpacked(drawn, turn).drop(block, within, copy)
 
 
 def draw_mix(docs: DataFrame, target: MixTarget = MixTarget()) -> DataFrame:
