@@ -19,6 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pairgauge.llm.copies import with_copy_numbers
 from pairgauge.llm.texts import unused_name, whole_text
 from pairgauge.sources.storage import materialize
 
@@ -56,8 +57,9 @@ def assign_shards(
     partitions with the smallest capacity an even one is taken. Slots are gapless within a shard and
     shuffled by a hash of ``doc_id``, so even a huge group is numbered by many tasks.
 
-    Repeated rows and rows without an id each get a slot of their own. Shards can be empty if there
-    are few groups or one dwarfs the others. Columns with the names above are replaced.
+    Repeated rows and rows without an id each get a slot of their own, and a crowd of them is spread
+    over tasks as well. Shards can be empty if there are few groups or one dwarfs the others.
+    Columns with the names above are replaced.
     """
     if shards < 1:
         raise ValueError("there has to be at least one shard")
@@ -69,8 +71,12 @@ def assign_shards(
     )
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lanes = _LANES_PER_PARTITION * partitions // shards + 1
-    lane, first_slot = unused_name(docs, "lane"), unused_name(docs, "first_slot")
-    keyed = keyed.withColumn(lane, F.pmod(F.xxhash64("doc_id", "group_key"), F.lit(lanes)))
+    lane, first_slot, copy = (unused_name(docs, name) for name in ("lane", "first_slot", "copy"))
+    keyed = (
+        with_copy_numbers(keyed, F.col("group_key"), copy)
+        .withColumn(lane, F.pmod(F.xxhash64("doc_id", "group_key", copy), F.lit(lanes)))
+        .drop(copy)
+    )
     sizes = materialize(keyed.select("group_key", "size", lane), "sizes")
     shard = _count_up_to(_first_keys(sizes, shards), F.col("group_key"))
 
