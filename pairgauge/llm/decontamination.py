@@ -163,8 +163,10 @@ def _merge_hits(hits: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("key").orderBy("start", "end")
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
+    # Repeated rows share a key. Thinning their hits first keeps its window the size of one text.
     spans = (
-        hits.withColumn("opens", F.col("start") > F.coalesce(reach, F.lit(-1)))
+        hits.distinct()
+        .withColumn("opens", F.col("start") > F.coalesce(reach, F.lit(-1)))
         .withColumn("start", F.max(F.when(F.col("opens"), F.col("start"))).over(in_order))
         .groupBy("key", "n_words", "start")
         .agg(F.max("end").alias("end"), item_ids.alias("item_ids"))
