@@ -4,7 +4,7 @@ Masking an address is of little use if a word beside it is hardly ever seen anyw
 corpus tells how much a term ``t`` reveals about an entity ``e``: their pointwise mutual information
 ``log p(e, t) / (p(e) p(t))``, as a share of the entity's own information ``-log p(e)`` (Sánchez and
 Batet, "C-sanitized: a privacy model for document redaction and sanitization"). Probabilities are
-shares of all documents, and a term occurs with an entity if it stands near a mention of it.
+shares of all documents, and a term occurs with an entity if one document holds both.
 
 Each term also has a generalisation, which is counted and tested like a term of its own. A revealing
 term is replaced by its generalisation if that passes, and is removed otherwise.
@@ -21,14 +21,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pairgauge.llm.identifiers import Mention, find_identifiers
 from pairgauge.llm.texts import partial_counts, unused_name, with_measures
 from pairgauge.llm.words import Words, plain_words
-from pairgauge.operators.joins import lookup
-from pairgauge.operators.skew import find_crowds
+from pairgauge.operators.joins import salted_lookup
 from pairgauge.sources.storage import materialize
 
 _SPANS = "array<struct<kind: string, start: long, end: long, replacement: string>>"
@@ -43,9 +42,10 @@ class PrivacyPolicy:
     protected_words: Sequence[str] = ()
     # A term is revealing from this share of an entity's information.
     max_disclosure: float = 0.9
-    # The number of words on each side of a mention that count as near it.
+    # The number of words on each side of a mention that count as near it. A term that is never
+    # that near has to occur with the entity in two differently worded texts at least.
     window: int = 10
-    # In how many differently worded contexts a term has to occur with the entity. With 1, a name
+    # In how many differently worded texts any term has to occur with the entity. With 1, a name
     # that the corpus has only once is hidden too, and so is any other such word near an entity.
     min_contexts: int = 1
     # A word is generalised to its broader term if it has one, and else to its first characters.
@@ -72,8 +72,8 @@ def sanitize(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFr
 
     A span has a ``kind``, ``start`` and ``end`` in code points, and its ``replacement``. The kinds
     are those of the identifiers, ``protected``, ``generalized`` and ``removed``; spans are ordered
-    by start and then in that order. A revealing term is replaced throughout the documents that
-    have it near its entity. Documents without an entity stay as they are and are not shuffled.
+    by start and then in that order. A revealing term is replaced throughout all documents that
+    hold its entity. Documents without an entity stay as they are and are not shuffled.
 
     A null or empty text has no spans and stays as it is. Texts of any length are read whole.
     Repeated rows count as documents each and get equal results; ``doc_id`` is not used. A term
@@ -86,8 +86,8 @@ def sanitize(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFr
         scanned.where(F.size(contexts) > 0).withColumn(row, F.monotonically_increasing_id()),
         "exposed",
     )
-    mentions = exposed.select(F.col(row).alias("row"), F.inline(contexts))
-    terms = _revealing_terms(docs, mentions, policy).toDF(row, revealing)
+    texts = exposed.select(row, "text", contexts).toDF("row", "text", "contexts")
+    terms = _revealing_terms(docs, texts, policy).toDF(row, revealing)
 
     rewritten = with_measures(
         exposed.drop(contexts).join(terms, row, "left"),
@@ -102,33 +102,63 @@ def sanitize(docs: DataFrame, policy: PrivacyPolicy = PrivacyPolicy()) -> DataFr
     return untouched.drop(contexts).unionByName(rewritten.drop(row, revealing))
 
 
-def _revealing_terms(docs: DataFrame, mentions: DataFrame, policy: PrivacyPolicy) -> DataFrame:
-    """For each ``row``, the ``terms`` that disclose too much about an entity that they are near."""
-    pairs = mentions.select("row", "entity", "wording", F.explode("terms").alias("term"))
-    together = (
-        pairs.groupBy("entity", "term")
-        .agg(F.count("*").alias("with_both"), F.count_distinct("wording").alias("wordings"))
-        .where(F.col("wordings") >= policy.min_contexts)
-    )
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
+def _revealing_terms(docs: DataFrame, exposed: DataFrame, policy: PrivacyPolicy) -> DataFrame:
+    """For each ``row``, its ``terms`` that disclose too much about one of its entities."""
+    information = F.log(F.lit(docs.count()) / F.col("with_entity"))
+
+    def reveals(with_both: Column) -> Column:
+        mutual = information + F.log(with_both / F.col("with_term"))
+        return (information > 0) & (mutual >= policy.max_disclosure * information)
+
     terms = (
         partial_counts(docs, partial(_count_terms, policy), "term long", ["with_term"])
         .groupBy("term")
         .agg(F.sum("with_term").alias("with_term"))
     )
-    together = materialize(together, "cooccurrences")
-    counted = lookup(together, entities, ["entity"], "inner", find_crowds(together, ["entity"]))
-    counted = lookup(counted, terms, ["term"], "inner", find_crowds(together, ["term"]))
-
-    information = F.log(F.lit(docs.count()) / F.col("with_entity"))
-    mutual = information + F.log(F.col("with_both") / F.col("with_term"))
-    risky = counted.where((information > 0) & (mutual >= policy.max_disclosure * information))
-    keys = ["entity", "term"]
-    risky = materialize(risky.select(*keys), "disclosures")
-    found = lookup(pairs, risky, keys, "left_semi", find_crowds(pairs, keys))
+    keys, counts = ["circle", "term"], ["with_entity", "with_term"]
+    # Most terms are too common to be revealing even if every document of the entity has them.
+    pairs = materialize(
+        _pairs(exposed, materialize(terms, "terms"), policy)
+        .where(reveals(F.least(*counts)))
+        .groupBy("row", "wording", *keys, *counts)
+        .agg(F.max("near").alias("near")),
+        "cooccurrences",
+    )
+    together = pairs.groupBy(*keys, *counts).agg(
+        F.count("*").alias("with_both"),
+        F.count_distinct("wording").alias("wordings"),
+        F.max("near").alias("near"),
+    )
+    needed = F.when(F.col("near"), policy.min_contexts).otherwise(max(policy.min_contexts, 2))
+    risky = together.where((F.col("wordings") >= needed) & reveals(F.col("with_both")))
+    found = salted_lookup(pairs, risky.select(*keys), keys, "left_semi")
     return found.groupBy("row").agg(F.collect_set("term").alias("terms"))
 
 
+def _pairs(exposed: DataFrame, terms: DataFrame, policy: PrivacyPolicy) -> DataFrame:
+    """Each ``row``'s entities with the counted terms that are ``near`` them or anywhere in it.
+
+    Entities that are in exactly the same rows form a ``circle``. They have equal counts with every
+    term, so a list of many addresses is paired with its words once and not once per address.
+    """
+    mentions = exposed.select("row", F.inline("contexts"))
+    entities = mentions.groupBy("entity").agg(
+        F.count("*").alias("with_entity"), F.bit_xor(F.xxhash64("row")).alias("circle")
+    )
+    mentions = materialize(salted_lookup(mentions, entities, ["entity"], "inner"), "mentions")
+    holder = ["row", "wording", "circle", "with_entity"]
+    near = mentions.select(*holder, F.explode("terms").alias("term"), F.lit(True).alias("near"))
+
+    # An entity or a term of a single document cannot be in the two texts that a far pair needs.
+    recurring = mentions.where(F.col("with_entity") > 1).select(*holder).distinct()
+    texts = exposed.select("row", "text").join(recurring, "row", "left_semi")
+    listed = with_measures(texts, partial(_distinct_terms, policy), "terms array<long>")
+    uses = materialize(listed.select("row", F.explode("terms").alias("term")), "uses")
+    counted = salted_lookup(uses, terms.where(F.col("with_term") > 1), ["term"], "inner")
+    anywhere = counted.join(recurring, "row").withColumn("near", F.lit(False))
+    return salted_lookup(near, terms, ["term"], "inner").unionByName(anywhere)
+
+
 def _key(value: bytes) -> int:
     return int.from_bytes(blake2b(value, digest_size=8).digest(), "big", signed=True)
 
@@ -156,6 +186,10 @@ def _terms_by_text(policy: PrivacyPolicy, texts: pa.Array) -> Iterator[_Terms]:
         yield _Terms(*(column[first:end] for column in columns))
 
 
+def _distinct_terms(policy: PrivacyPolicy, texts: pa.Array) -> dict:
+    return {"terms": [np.union1d(text.own, text.general) for text in _terms_by_text(policy, texts)]}
+
+
 def _count_terms(policy: PrivacyPolicy, texts: pa.Array) -> dict:
     words = plain_words(texts)
     terms = np.concatenate(_term_keys(policy, words))
@@ -197,17 +231,17 @@ def _contexts(policy: PrivacyPolicy, name: str, texts: pa.Array) -> dict:
 
 
 def _contexts_of(policy: PrivacyPolicy, terms: _Terms, mentions: list[Mention]) -> list[tuple]:
-    """For each entity of one text: its key, a key of the wording around it, and the terms there."""
+    """For each entity of one text: its key, a key of the text's wording, and the terms near it."""
     touched, masked = _word_ranges(terms, mentions)
     places, around = range(len(terms.own)), defaultdict(list)
     for mention, inside in zip(mentions, touched):
         near = places[max(inside.start - policy.window, 0) : inside.stop + policy.window]
         entity = _key(f"{mention.kind}:{mention.value}".encode())
         around[entity] += [at for at in near if at not in masked]
-    contexts = []
+    wording, contexts = _key(terms.own.tobytes()), []
     for entity, near in around.items():
         own, general = terms.own[near], terms.general[near]
-        contexts.append((entity, _key(own.tobytes()), sorted({*own.tolist(), *general.tolist()})))
+        contexts.append((entity, wording, sorted({*own.tolist(), *general.tolist()})))
     return contexts
 
 

@@ -90,6 +90,25 @@ def test_copies_are_one_context(min_contexts, name):
     assert in_order(sanitized, "sanitized_text")[0] == f"ask {name} [EMAIL]"
 
 
+@pytest.mark.parametrize("crowd_limit", [1, 10_000])
+def test_a_far_name_is_hidden_once_two_texts_have_it_with_the_address(configure, crowd_limit):
+    configure({CROWD_SETTING: crowd_limit})
+    letters = [f"Quorble Zintar {'or ' * 40}qb@example.org"] * 2
+    letters.append(f"Quorble {'the ' * 400}qb@example.org")
+    assert in_order(sanitize(documents(letters + BACKGROUND)), "sanitized_text")[1:3] == [
+        f"[REMOVED] Zintar {'or ' * 40}[EMAIL]",
+        f"[REMOVED] {'the ' * 400}[EMAIL]",
+    ]
+
+
+def test_near_and_far_sightings_add_up_and_only_texts_with_the_address_change():
+    texts = [f"Quorble {'or ' * gap}qb@example.org" for gap in (0, 11, 12, 13, 14, 15, 16)]
+    docs = documents([*texts, "ask Quorble 10.0.0.1", *BACKGROUND])
+    sanitized = in_order(sanitize(docs), "sanitized_text")
+    assert [text.split()[0] for text in sanitized[:7]] == ["[REMOVED]"] * 7
+    assert sanitized[7] == "ask Quorble [IP]"
+
+
 def test_overlapping_identifiers_are_all_listed_and_masked_once():
     found = sanitize(documents(["😀 10.0.0.1@example.org!", None, ""]))
     assert in_order(found, "sanitized_text", "spans") == [
