@@ -4,10 +4,14 @@ from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording that puts a text under a licence, which is named by its SPDX id if it has one."""
+    """A wording that puts a text under a licence, which is named by its SPDX id if it has one.
+
+    In a one-line reference, ``name`` is the part of ``text`` that names the licence and version.
+    """
 
     license: str
     text: str
+    name: str = ""
 
 
 _BSD_CONDITIONS = """
@@ -140,7 +144,9 @@ def standard_templates() -> list[Template]:
 
     templates = [Template(*wording) for wording in wordings.items()]
     for spdx_id, spellings in names.items():
-        templates.append(Template(spdx_id, f"SPDX-License-Identifier: {spdx_id}"))
-        for name in spellings:
-            templates += [Template(spdx_id, f"{verb} under {name}") for verb in _VERBS]
+        tag = f"SPDX-License-Identifier: {spdx_id}"
+        templates.append(Template(spdx_id, tag, tag))
+        for spelling in spellings:
+            name = spelling.removeprefix("the ").removeprefix("a ")
+            templates += [Template(spdx_id, f"{verb} under {spelling}", name) for verb in _VERBS]
     return templates

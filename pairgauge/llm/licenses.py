@@ -6,7 +6,7 @@ to the template and the word where they start. A document is winnowed alike. Eno
 template at about the same shift make a candidate, and a local alignment of the words, confined to a
 band around those shifts, tells how much of the template is there and where. All candidates that a
 chunk of texts has for one template are aligned together, since in source code nearly every file
-starts with a licence.
+starts with a licence. One-line references are aligned from their names, in ``license_lines``.
 """
 
 from collections import defaultdict
@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from pairgauge.llm.license_lines import Line, as_line, find_lines
 from pairgauge.llm.license_texts import Template, standard_templates
 from pairgauge.llm.texts import with_measures
 from pairgauge.llm.words import Words, plain_words, random_odd, ranges
@@ -32,7 +33,7 @@ _GRAM = 10
 _WINDOW = 8
 # How many words an alignment may stray from the shifts of its hits.
 _BAND = 16
-# One other word makes a short template another licence, so it only counts word for word.
+# A template of fewer words is a one-line reference.
 _SHORT_WORDS = 20
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
 
@@ -74,6 +75,7 @@ class _Index:
     licenses: list[str]
     words: list[np.ndarray]
     needed_hits: list[float]
+    lines: dict[int, Line]
     min_coverage: float
 
 
@@ -87,6 +89,9 @@ def scan_licenses(
     licences. Where matches overlap the best aligned wins, on a tie the more complete and then the
     earlier template. There is no shuffle.
 
+    A template under 20 words also needs its whole ``name`` and half of its other words, or all of
+    them if it has no name. Words may be inserted between those, within one sentence.
+
     A null or empty text has no licences. Texts of any length are read whole, and each row is
     scanned alone, repeated or not. A column named ``licenses`` is replaced.
     """
@@ -146,21 +151,23 @@ def align(template: np.ndarray, text: np.ndarray, bands: Bands) -> Alignments:
 def _index(templates: Sequence[Template], min_coverage: float) -> _Index:
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError("the templates are too long to send to every task; scan for them in parts")
-    postings, hashes, needed_hits = defaultdict(list), [], []
+    postings, hashes, needed_hits, lines = defaultdict(list), [], [], {}
     for number, template in enumerate(templates):
         words = plain_words(pa.array([template.text]))
         places, fingerprints = winnow(words.codes)
         if not len(places):
             raise ValueError(f"{template.text!r} has fewer than {_GRAM + _WINDOW - 1} letters")
-        for fingerprint, word in zip(fingerprints.tolist(), _words_at(words, places).tolist()):
-            postings[fingerprint].append((number, word))
+        if len(words.row) < _SHORT_WORDS:
+            lines[number] = as_line(template)
+        else:
+            for fingerprint, word in zip(fingerprints.tolist(), _words_at(words, places).tolist()):
+                postings[fingerprint].append((number, word))
         hashes.append(words.hashes())
         # An n-gram reaches into three words or so, and survives only if they all do.
-        share = 1 if len(words.row) < _SHORT_WORDS else min_coverage**3 / 2
-        needed_hits.append(share * len(set(fingerprints.tolist())))
+        needed_hits.append(min_coverage**3 / 2 * len(set(fingerprints.tolist())))
     licenses = [template.license for template in templates]
     fingerprints = pa.array(list(postings), pa.uint32())
-    return _Index(dict(postings), fingerprints, licenses, hashes, needed_hits, min_coverage)
+    return _Index(dict(postings), fingerprints, licenses, hashes, needed_hits, lines, min_coverage)
 
 
 def _words_at(words: Words, places: np.ndarray) -> np.ndarray:
@@ -175,26 +182,37 @@ def _scan(index: _Index, texts: pa.Array) -> dict:
         if len(hits) >= index.needed_hits[template]
     }
     candidates = {template: bands for template, bands in candidates.items() if len(bands.low)}
-    text, aligned = words.hashes() if candidates else None, []
+    text, aligned = words.hashes(), []
     for template, bands in candidates.items():
         length = len(index.words[template])
         found = align(index.words[template], text, bands)
         aligned += [
-            (score, matched / length, -template, start, end)
+            (score, matched / length, -template, start, end, [(start, end)])
             for score, matched, start, end in np.column_stack(found).tolist()
-            if matched / length >= (1 if length < _SHORT_WORDS else index.min_coverage)
         ]
+    # A line claims only its name, since one sentence may go on to name another licence.
+    for template, matched, start, end, name in find_lines(index.lines, texts, words, text):
+        coverage = matched / len(index.words[template])
+        aligned.append((_MATCH * matched, coverage, -template, start, end, [name]))
 
-    # Of alignments that mostly overlap, the best is kept.
+    # Of alignments that claim mostly the same words, the best is kept.
     taken, matches = np.zeros(len(words.row), bool), [[] for _ in range(len(texts))]
-    for _, coverage, template, start, end in sorted(aligned, reverse=True):
-        if 2 * np.count_nonzero(taken[start:end]) < end - start:
-            taken[start:end] = True
+    for _, coverage, template, start, end, claimed in sorted(aligned, reverse=True):
+        if coverage >= index.min_coverage and _claim(taken, claimed):
             span = int(words.start[start]), int(words.start[end - 1] + words.length[end - 1])
             matches[words.row[start]].append((index.licenses[-template], coverage, *span))
     return {"licenses": [sorted(own, key=lambda match: match[2:]) for own in matches]}
 
 
+def _claim(taken: np.ndarray, spans: list[tuple[int, int]]) -> bool:
+    """Mark the spans as taken if most of their words are free, and tell whether they were."""
+    if sum(end - start - 2 * np.count_nonzero(taken[start:end]) for start, end in spans) <= 0:
+        return False
+    for start, end in spans:
+        taken[start:end] = True
+    return True
+
+
 def _hits_by_template(index: _Index, words: Words) -> dict[int, list[_Hits]]:
     # Winnowing the texts in one go can only add fingerprints, at their ends.
     places, fingerprints = winnow(words.codes)

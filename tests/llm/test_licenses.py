@@ -75,6 +75,23 @@ def test_coverage_and_spans_survive_layout_edits_and_insertions():
     ]
 
 
+def test_a_reference_may_vary_around_its_name_but_not_in_it():
+    lines = {
+        "licensed under the terms of the MIT License": ["MIT"],
+        "dual licensed under the terms of the Apache License, Version 2.0": ["Apache-2.0"],
+        "released to all under the terms and conditions of CC BY-SA 4.0": ["CC-BY-SA-4.0"],
+        "provided under the Mozilla Public License, version 2.0": ["MPL-2.0"],
+        "licensed under the MIT License or the Apache License 2.0": ["MIT", "Apache-2.0"],
+        "licensed under the terms of the Apache License, Version 1.1": [],
+        "licensed under the GNU Library General Public License, version 2": [],
+        "an essay about the MIT License": [],
+        "It was released under the bridge. Nobody read the MIT License": [],
+    }
+    scanned = scan_licenses(documents(lines).coalesce(1))
+    assert names(scanned) == list(lines.values())
+    assert in_order(scanned, "licenses")[0] == [("MIT", 1.0, 0, 43)]
+
+
 def test_fragments_and_unknown_licences_are_no_match():
     # The licence names are made up.
     texts = [None, "", MIT[:300], "Released under the MYT License.", "All rights", "reserved."]
