@@ -2,15 +2,16 @@
 
 The letters and digits of each template are winnowed to fingerprints (Schleimer, Wilkerson and
 Aiken, "Winnowing: local algorithms for document fingerprinting"), which an inverted index maps back
-to the template and the word where they start. A document is winnowed alike. Enough hits of one
-template at about the same shift make a candidate, and a local alignment of the words, confined to a
-band around those shifts, tells how much of the template is there and where. All candidates that a
+to the template and the word where they start. A document is winnowed alike. Hits of one template at
+about the same shift and place make a candidate, and a local alignment of the words, confined to a
+band around those shifts, tells which piece of the template is there. Pieces that follow each other
+in the template and in the text are chained, however much stands between them. The candidates that a
 chunk of texts has for one template are aligned together, since in source code nearly every file
 starts with a licence. One-line references are aligned from their names, in ``license_lines``.
 """
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -36,6 +37,10 @@ _BAND = 16
 # A template of fewer words is a one-line reference.
 _SHORT_WORDS = 20
 _MATCH, _MISMATCH, _GAP = 2, -1, -1
+# Chaining scores like the longest gap in a band, so a stock phrase far off is no part of a match.
+_JOIN = _BAND * _GAP
+# Any 33 letters in a row have this many hits, which is less text than can pay for a join.
+_PIECE_HITS = 3
 
 _MATCHES = "array<struct<license: string, coverage: double, start: long, end: long>>"
 
@@ -50,27 +55,44 @@ class Bands(NamedTuple):
 
 
 class Alignments(NamedTuple):
-    """In each band, ``matched`` template words are found in order among the words ``start:end``."""
+    """In each band, ``matched`` of the template's words ``first:last`` are among ``start:end``."""
 
     score: np.ndarray
     matched: np.ndarray
     start: np.ndarray
     end: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+
+class _Piece(NamedTuple):
+    """One of the ``Alignments``."""
+
+    score: int
+    matched: int
+    start: int
+    end: int
+    first: int
+    last: int
 
 
 class _Hits(NamedTuple):
-    """A ``fingerprint`` that starts in a template's ``word`` and in a chunk's words ``at``."""
+    """Each ``fingerprint`` starts in a template's ``word`` and in a chunk's word ``at``."""
 
-    fingerprint: int
-    word: int
+    fingerprint: np.ndarray
+    word: np.ndarray
     at: np.ndarray
 
 
 @dataclass(frozen=True)
 class _Index:
-    """``postings`` maps a fingerprint to (template, word); the lists have an entry per template."""
+    """Fingerprint ``i`` has the (template, word) rows ``bounds[i]:bounds[i + 1]`` of ``postings``.
+
+    The lists have an entry per template.
+    """
 
-    postings: dict[int, list[tuple[int, int]]]
+    postings: np.ndarray
+    bounds: np.ndarray
     fingerprints: pa.Array
     licenses: list[str]
     words: list[np.ndarray]
@@ -87,7 +109,7 @@ def scan_licenses(
     Coverage is the share of a template's words that the alignment matches, and the span is in code
     points. Case, punctuation and layout do not matter. Templates default to those of common
     licences. Where matches overlap the best aligned wins, on a tie the more complete and then the
-    earlier template. There is no shuffle.
+    earlier template. Passages of any length may be inserted. There is no shuffle.
 
     A template under 20 words also needs its whole ``name`` and half of its other words, or all of
     them if it has no name. Words may be inserted between those, within one sentence.
@@ -126,32 +148,36 @@ def align(template: np.ndarray, text: np.ndarray, bands: Bands) -> Alignments:
     facing = np.zeros(places.shape, text.dtype)
     facing[in_text] = text[places[in_text]]
 
-    # A cell holds its score, matched words and start as the digits of one number, or 0.
-    per_match = len(places)
+    # A cell holds its score, matched words, start and first diagonal as digits of a number, or 0.
+    per_match = len(places) * int(width)
     per_point = per_match * (len(template) + 1)
+    if per_point * (_MATCH * len(template) + int(width)) >= 1 << 63:
+        raise ValueError("a template is too long to align; scan for it in parts")
     diagonal = np.arange(width)[:, None]
     in_band, gaps = diagonal <= bands.high - bands.low, diagonal * _GAP * per_point
     cells = np.zeros((width + 1, len(bands.low)), np.int64)
-    best, end = np.zeros((2, len(bands.low)), np.int64)
+    best, end, last = np.zeros((3, len(bands.low)), np.int64)
     for place, word in enumerate(template):
         equal = (facing[place : place + width] == word) & in_text[place : place + width]
         gain = np.where(equal, _MATCH * per_point + per_match, _MISMATCH * per_point)
-        paired = np.maximum(cells[:-1], place + diagonal) + gain
+        paired = np.maximum(cells[:-1], (place + diagonal) * width + diagonal) + gain
         reached = np.maximum(paired, cells[1:] + _GAP * per_point)
         reached = np.maximum.accumulate(reached - gaps) + gaps
         cells[:-1] = reached * (in_band & (reached >= per_point))
 
         better = np.flatnonzero(cells.max(axis=0) // per_point > best // per_point)
         at = cells[:, better].argmax(axis=0)
-        best[better], end[better] = cells[at, better], place + at + 1
-    matched, start = np.divmod(best % per_point, per_match)
-    return Alignments(best // per_point, matched, bands.low + start, bands.low + end)
+        best[better], end[better], last[better] = cells[at, better], place + at + 1, place + 1
+    matched, origin = np.divmod(best % per_point, per_match)
+    start, shift = np.divmod(origin, width)
+    span = bands.low + start, bands.low + end
+    return Alignments(best // per_point, matched, *span, start - shift, last)
 
 
 def _index(templates: Sequence[Template], min_coverage: float) -> _Index:
     if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError("the templates are too long to send to every task; scan for them in parts")
-    postings, hashes, needed_hits, lines = defaultdict(list), [], [], {}
+    postings, hashes, needed_hits, lines = [np.zeros((0, 3), np.int64)], [], [], {}
     for number, template in enumerate(templates):
         words = plain_words(pa.array([template.text]))
         places, fingerprints = winnow(words.codes)
@@ -160,14 +186,16 @@ def _index(templates: Sequence[Template], min_coverage: float) -> _Index:
         if len(words.row) < _SHORT_WORDS:
             lines[number] = as_line(template)
         else:
-            for fingerprint, word in zip(fingerprints.tolist(), _words_at(words, places).tolist()):
-                postings[fingerprint].append((number, word))
+            numbers = np.full(len(places), number)
+            postings.append(np.column_stack([fingerprints, numbers, _words_at(words, places)]))
         hashes.append(words.hashes())
         # An n-gram reaches into three words or so, and survives only if they all do.
         needed_hits.append(min_coverage**3 / 2 * len(set(fingerprints.tolist())))
     licenses = [template.license for template in templates]
-    fingerprints = pa.array(list(postings), pa.uint32())
-    return _Index(dict(postings), fingerprints, licenses, hashes, needed_hits, lines, min_coverage)
+    postings = np.unique(np.concatenate(postings), axis=0)
+    distinct, firsts = np.unique(postings[:, 0], return_index=True)
+    inverted = postings[:, 1:], np.append(firsts, len(postings)), pa.array(distinct, pa.uint32())
+    return _Index(*inverted, licenses, hashes, needed_hits, lines, min_coverage)
 
 
 def _words_at(words: Words, places: np.ndarray) -> np.ndarray:
@@ -176,20 +204,15 @@ def _words_at(words: Words, places: np.ndarray) -> np.ndarray:
 
 def _scan(index: _Index, texts: pa.Array) -> dict:
     words = plain_words(texts)
-    candidates = {
-        template: _bands(words, hits, index.needed_hits[template], len(index.words[template]))
-        for template, hits in _hits_by_template(index, words).items()
-        if len(hits) >= index.needed_hits[template]
-    }
-    candidates = {template: bands for template, bands in candidates.items() if len(bands.low)}
     text, aligned = words.hashes(), []
-    for template, bands in candidates.items():
-        length = len(index.words[template])
-        found = align(index.words[template], text, bands)
-        aligned += [
-            (score, matched / length, -template, start, end, [(start, end)])
-            for score, matched, start, end in np.column_stack(found).tolist()
-        ]
+    for template, hits in _hits_by_template(index, words):
+        own = index.words[template]
+        for pieces in _pieces_by_text(own, words, text, hits, index.needed_hits[template]):
+            # A chain claims only its pieces, since what is inserted may be another licence.
+            aligned += [
+                (score, matched / len(own), -template, spans[0][0], spans[-1][1], spans)
+                for score, matched, spans in _chains(pieces)
+            ]
     # A line claims only its name, since one sentence may go on to name another licence.
     for template, matched, start, end, name in find_lines(index.lines, texts, words, text):
         coverage = matched / len(index.words[template])
@@ -213,35 +236,126 @@ def _claim(taken: np.ndarray, spans: list[tuple[int, int]]) -> bool:
     return True
 
 
-def _hits_by_template(index: _Index, words: Words) -> dict[int, list[_Hits]]:
+def _hits_by_template(index: _Index, words: Words) -> Iterator[tuple[int, _Hits]]:
     # Winnowing the texts in one go can only add fingerprints, at their ends.
     places, fingerprints = winnow(words.codes)
-    known = pc.indices_nonzero(pc.is_in(fingerprints, index.fingerprints)).to_numpy()
-    known = known[np.argsort(fingerprints[known])]
-    distinct, firsts = np.unique(fingerprints[known], return_index=True)
-    occurrences = np.split(_words_at(words, places[known]), firsts[1:])
-    hits = defaultdict(list)
-    for fingerprint, at in zip(distinct.tolist(), occurrences):
-        for template, word in index.postings[fingerprint]:
-            hits[template].append(_Hits(fingerprint, word, at))
-    return hits
-
-
-def _bands(words: Words, hits: list[_Hits], needed: float, length: int) -> Bands:
-    """The runs of shifts at which a template of ``length`` words has enough distinct hits."""
-    slack = 0 if length < _SHORT_WORDS else _BAND
-    fingerprints, own_words, places = zip(*hits)
-    at, counts = np.concatenate(places), list(map(len, places))
-    row, shift = words.row[at], at - np.repeat(own_words, counts)
-    order = np.lexsort((shift, row))
-    row, shift, fingerprint = row[order], shift[order], np.repeat(fingerprints, counts)[order]
-
-    opens = np.concatenate([[True], (np.diff(row) > 0) | (np.diff(shift) > slack)])
+    entries = pc.index_in(fingerprints, index.fingerprints).fill_null(-1).to_numpy()
+    places, entries = places[entries >= 0], entries[entries >= 0]
+    counts = index.bounds[entries + 1] - index.bounds[entries]
+    templates, word = index.postings[ranges(index.bounds[entries], counts)].T
+    fingerprint, at = np.repeat(entries, counts), np.repeat(_words_at(words, places), counts)
+    for template in np.flatnonzero(np.bincount(templates)).tolist():
+        own = np.flatnonzero(templates == template)
+        own = own[_distinct(words.row[at[own]], fingerprint[own]) >= index.needed_hits[template]]
+        if len(own):
+            yield template, _Hits(fingerprint[own], word[own], at[own])
+
+
+def _distinct(group: np.ndarray, fingerprint: np.ndarray) -> np.ndarray:
+    """For each hit, the number of distinct fingerprints in its group."""
+    return np.bincount(np.unique_counts(group << 32 | fingerprint).values >> 32)[group]
+
+
+def _split(group: np.ndarray, values: np.ndarray, gap: int) -> np.ndarray:
+    """Number the groups from 0 after cutting them where their values are over ``gap`` apart."""
+    order = np.lexsort((values, group))
+    parts = np.zeros(len(order), np.int64)
+    parts[order[1:]] = np.cumsum((np.diff(group[order]) > 0) | (np.diff(values[order]) > gap))
+    return parts
+
+
+def _extent(group: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The least and the greatest value of each group."""
+    low, high = (np.full(group.max() + 1, bound) for bound in (values.max(), values.min()))
+    np.minimum.at(low, group, values)
+    np.maximum.at(high, group, values)
+    return low, high
+
+
+def _candidates(words: Words, hits: _Hits, needed: float, length: int) -> tuple[np.ndarray, _Hits]:
+    """The hits that may lie in a piece of a template of ``length`` words, and its number."""
+    # A phrase that the template repeats also hits at other shifts, inside the longer true run.
+    run = _split(_split(words.row[hits.at], hits.at - hits.word, 0), hits.at, _BAND)
+    start, end = _extent(run, hits.at)
+    reached, ending = np.full((2, len(words.row) + 1), -1)
+    np.maximum.at(ending, start, end)
+    reached[1:] = np.maximum.accumulate(ending)[:-1]
+    outer = (reached[start] < end) & (ending[start] == end)
+    fingerprint, word, at = (column[outer[run]] for column in hits)
+
+    row, shift = words.row[at], at - word
+    group = _split(row, shift, _BAND)
     # A run is cut after each length of the template, where the next copy of it could begin.
-    lap = (shift - shift[opens][np.cumsum(opens) - 1]) // length
-    opens[1:] |= np.diff(lap) > 0
-    distinct = np.unique_counts((np.cumsum(opens) - 1) << 32 | fingerprint).values
-    enough = np.bincount(distinct >> 32) >= needed
-    first, last = np.flatnonzero(opens)[enough], np.flatnonzero(np.roll(opens, -1))[enough]
-    start, end = words.bounds[row[first]], words.bounds[row[first] + 1]
-    return Bands(shift[first] - slack, shift[last] + slack, start, end)
+    group = _split(group, (shift - _extent(group, shift)[0][group]) // length, 0)
+    group = _split(_split(group, at, 2 * _BAND), shift, _BAND)
+    kept = np.flatnonzero(_distinct(group, fingerprint) >= min(_PIECE_HITS, needed))
+    return _split(group[kept], group[kept], 0), _Hits(fingerprint[kept], word[kept], at[kept])
+
+
+def _pieces_by_text(
+    template: np.ndarray, words: Words, text: np.ndarray, hits: _Hits, needed: float
+) -> list[list[_Piece]]:
+    """The local alignments with a template, for each text that has any, in the text's order."""
+    group, hits = _candidates(words, hits, needed, len(template))
+    if not len(group):
+        return []
+    (low, high), (first, last) = _extent(group, hits.at - hits.word), _extent(group, hits.word)
+    row = words.row[_extent(group, hits.at)[0]]
+    bands = np.array([low - _BAND, high + _BAND, words.bounds[row], words.bounds[row + 1]])
+
+    # A candidate faces the part of the template around its hits, and a part twice as long whenever
+    # its alignment comes near an end of that.
+    sizes = 2 ** np.ceil(np.log2(last - first + 3 * _BAND)).astype(np.int64)
+    pieces = []
+    while sizes.any():
+        sizes = np.minimum(sizes, len(template))
+        size = sizes[sizes > 0].min()
+        now = np.flatnonzero(sizes == size)
+        offset = ((first + last - size)[now] // 2).clip(0, len(template) - size)
+        part = template[offset + np.arange(size)[:, None]]
+        found = align(part, text, Bands(*(bands[:2, now] + offset), *bands[2:, now]))
+        cut = (found.first < _BAND) & (offset > 0)
+        cut |= (found.last > size - _BAND) & (offset + size < len(template))
+        cut &= found.score > 0
+        found = found._replace(first=found.first + offset, last=found.last + offset)
+        pieces += np.column_stack(found)[~cut & (found.score > 0)].tolist()
+        sizes[now] = 2 * size * cut
+
+    taken, by_text = np.zeros(len(text), bool), defaultdict(list)
+    for piece in map(_Piece._make, sorted(pieces, reverse=True)):
+        if _claim(taken, [(piece.start, piece.end)]):
+            by_text[words.row[piece.start]].append(piece)
+    return [sorted(own, key=lambda piece: piece.start) for own in by_text.values()]
+
+
+def _chains(pieces: list[_Piece]) -> Iterator[tuple[int, int, list[tuple[int, int]]]]:
+    """The score, matched words and spans of the chains that one text's pieces form, best first."""
+    totals, links = [], []
+    for at, piece in enumerate(pieces):
+        # Passing over a piece costs its score, which keeps the copies of a licence apart.
+        total, link, gain = (piece.score, piece.matched), None, piece.score + _JOIN
+        for before in reversed(range(at)):
+            if gain <= 0:
+                break
+            other, (score, matched) = pieces[before], totals[before]
+            shared = max(other.last - piece.first, other.end - piece.start, 0)
+            joined = score + gain - _MATCH * shared, matched + piece.matched - shared
+            if 2 * shared < min(piece.matched, other.matched) and joined[0] > total[0]:
+                total, link = joined, before
+            gain -= max(other.score + _JOIN, 0)
+        totals.append(total)
+        links.append(link)
+
+    free = set(range(len(pieces)))
+    for last in sorted(free, key=totals.__getitem__, reverse=True):
+        chain, at = [], last
+        while at in free:
+            free.remove(at)
+            chain.insert(0, at)
+            at = links[at]
+        if chain:
+            score, matched = (
+                totals[last][part] - totals[chain[0]][part] + pieces[chain[0]][part]
+                for part in (0, 1)
+            )
+            yield score, matched, [(pieces[at].start, pieces[at].end) for at in chain]

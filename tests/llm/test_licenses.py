@@ -75,6 +75,28 @@ def test_coverage_and_spans_survive_layout_edits_and_insertions():
     ]
 
 
+@pytest.mark.parametrize("inserted", [20, 100, 5000])
+def test_a_licence_is_whole_around_an_inserted_paragraph(inserted):
+    notice = next(own.text for own in standard_templates() if own.license == "GPL-3.0")
+    cases = [
+        ("MIT", MIT, "The above copyright"),
+        ("MIT", MIT, "The Software is provided"),
+        ("GPL-3.0", notice, "This program is distributed"),
+    ]
+    texts = [text.strip().replace(at, f"{prose(4, inserted)}\n{at}") for _, text, at in cases]
+    assert in_order(scan_licenses(documents(texts).coalesce(1)), "licenses") == [
+        [(name, 1.0, 0, len(text) - 1)] for (name, _, _), text in zip(cases, texts)
+    ]
+
+
+def test_pieces_are_chained_in_order_and_within_one_copy_of_one_text():
+    head, tail = " ".join(MIT.split()[:80]), " ".join(MIT.split()[80:])
+    parted = f"{head} {prose(5, 200)} All rights reserved. {tail} "
+    texts = [head, tail, f"{tail} {prose(5, 200)} {head}", parted * 2]
+    found = names(scan_licenses(documents(texts).coalesce(1)))
+    assert found == [[], [], [], ["MIT", "All-Rights-Reserved"] * 2]
+
+
 def test_a_reference_may_vary_around_its_name_but_not_in_it():
     lines = {
         "licensed under the terms of the MIT License": ["MIT"],
