@@ -1,5 +1,7 @@
-"""Templates of common licences: their texts or standard notices, and one-line references."""
+"""Templates of common licences: their texts, standard notices and one-line references."""
 
+import re
+from importlib.resources import files
 from typing import NamedTuple
 
 
@@ -97,6 +99,17 @@ _WORDINGS = {
         Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software,
         either in source code form or as a compiled binary, for any purpose, commercial or
         non-commercial, and by any means.
+        In jurisdictions that recognize copyright laws, the author or authors of this software
+        dedicate any and all copyright interest in the software to the public domain. We make this
+        dedication for the benefit of the public at large and to the detriment of our heirs and
+        successors. We intend this dedication to be an overt act of relinquishment in perpetuity of
+        all present and future rights to this software under copyright law.
+        The software is provided "as is", without warranty of any kind, express or implied,
+        including but not limited to the warranties of merchantability, fitness for a particular
+        purpose and noninfringement. In no event shall the authors be liable for any claim, damages
+        or other liability, whether in an action of contract, tort or otherwise, arising from, out
+        of or in connection with the software or the use or other dealings in the software.
+        For more information, please refer to <https://unlicense.org>
     """,
     "All-Rights-Reserved": "All rights reserved.",
 }
@@ -130,7 +143,7 @@ _VERBS = ("available", "distributed", "licensed", "released")
 
 
 def standard_templates() -> list[Template]:
-    """The wordings above, and for each licence its SPDX tag and sentences that refer to it."""
+    """The wordings above, whole texts, and each licence's SPDX tag and one-line references."""
     wordings, names = dict(_WORDINGS), dict(_NAMES)
     for family, (name, versions) in _GNU.items():
         for version in versions:
@@ -143,6 +156,9 @@ def standard_templates() -> list[Template]:
             names[f"CC-{code}-{version}"] = [f"CC {code} {version}", *in_full]
 
     templates = [Template(*wording) for wording in wordings.items()]
+    # The opening of the Unlicense also serves as its notice.
+    templates.append(Template("Unlicense", wordings["Unlicense"].partition("In jurisdictions")[0]))
+    templates += [Template(*whole) for whole in sorted(_whole_texts().items())]
     for spdx_id, spellings in names.items():
         tag = f"SPDX-License-Identifier: {spdx_id}"
         templates.append(Template(spdx_id, tag, tag))
@@ -150,3 +166,20 @@ def standard_templates() -> list[Template]:
             name = spelling.removeprefix("the ").removeprefix("a ")
             templates += [Template(spdx_id, f"{verb} under {spelling}", name) for verb in _VERBS]
     return templates
+
+
+def _whole_texts() -> dict[str, str]:
+    """The texts of the long licences, by SPDX id."""
+    texts = {
+        file.name.removesuffix(".txt"): file.read_text("utf-8")
+        for file in (files("pairgauge.llm") / "license_files").iterdir()
+        if file.name.endswith(".txt")
+    }
+    # Outside its preamble and section 13 the AGPL is the GPL under another name, and would be
+    # reported as that. The GPL with the two names exchanged stands in for its text.
+    exchanged = re.sub(
+        r"GNU\s+(Affero\s+)?General",
+        lambda name: "GNU General" if name[1] else "GNU Affero General",
+        texts["GPL-3.0"],
+    )
+    return {"AGPL-3.0": exchanged, **texts}

@@ -1,3 +1,4 @@
+from importlib.resources import files
 from random import Random
 
 import numpy as np
@@ -97,6 +98,23 @@ def test_pieces_are_chained_in_order_and_within_one_copy_of_one_text():
     assert found == [[], [], [], ["MIT", "All-Rights-Reserved"] * 2]
 
 
+def test_long_licences_are_found_by_their_whole_texts():
+    ids = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    texts = [(files("pairgauge.llm") / f"license_files/{name}.txt").read_text() for name in ids]
+    texts.append(texts[0].partition("APPENDIX")[0])
+    found = in_order(scan_licenses(documents(texts).coalesce(1)), "licenses")
+    for name, text, (match,) in zip([*ids, "Apache-2.0"], texts, found):
+        assert match.license == name
+        assert not any(map(str.isalnum, text[: match.start] + text[match.end :]))
+    assert [match.coverage for (match,) in found[:-1]] == [1.0] * len(ids)
+
+
+def test_the_unlicense_is_matched_to_its_last_line():
+    text = next(own.text for own in standard_templates() if own.license == "Unlicense")
+    [[match]] = in_order(scan_licenses(documents([text])), "licenses")
+    assert text[: match.end].endswith("unlicense.org")
+
+
 def test_a_reference_may_vary_around_its_name_but_not_in_it():
     lines = {
         "licensed under the terms of the MIT License": ["MIT"],
