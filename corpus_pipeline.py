@@ -22,7 +22,8 @@ from pairgauge.sources.storage import materialize, scratch_scope
 from pairgauge.sources.tables import read_table
 
 # Repeating documents would undo the removal of copies, so large sources are thinned out instead.
-MIX = MixTarget(evenness=0.75, max_epochs=1.0, volume=0.8)
+# The weights may cost a fifth of the tokens at most.
+MIX = MixTarget(evenness=0.75, max_epochs=1.0, volume=0.8, fill=True)
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -41,7 +42,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep four fifths of the tokens, spread more evenly over the sources, of which null is one."""
+    """Drop only the tokens that it takes to even out the sources, of which null is one."""
     return draw_mix(docs, MIX)
 
 

@@ -35,6 +35,8 @@ class MixTarget:
     max_epochs: float = 4.0
     # The tokens to draw, as a multiple of those in the corpus.
     volume: float = 1.0
+    # Whether to raise the volume, once the weights are chosen, as far as ``max_epochs`` allows.
+    fill: bool = False
 
     def __post_init__(self) -> None:
         if not 0 <= self.evenness <= 1 or not 0 < self.volume <= self.max_epochs:
@@ -152,10 +154,14 @@ def _budgets(blocks: DataFrame, target: MixTarget) -> DataFrame:
     sizes, sources = (column.to_numpy().astype(float) for column in histogram.columns)
     exponent = choose_exponent(sizes, sources, target)
     weight = F.pow("source_tokens", F.lit(exponent)) / float(sizes**exponent @ sources)
+    volume = target.volume
+    if target.fill and len(sizes):
+        shares, weights = sizes / (sizes @ sources), sizes**exponent / (sizes**exponent @ sources)
+        volume = target.max_epochs * float(np.min(shares / weights))
     return totals.withColumns(
         {
             "exponent": F.lit(exponent),
             "source_weight": weight,
-            "source_budget": F.round(weight * target.volume * float(sizes @ sources)).cast("long"),
+            "source_budget": F.round(weight * volume * float(sizes @ sources)).cast("long"),
         }
     )

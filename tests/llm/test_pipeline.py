@@ -65,5 +65,13 @@ def test_each_stage_acts_on_what_the_last_one_kept_even_if_work_is_lost(spark, t
     assert tuples(spark.read.parquet(f"{folder}/shards"), *placement) == tuples(docs, *placement)
 
 
+@pytest.mark.parametrize(("web", "kept"), [(0, 0), (100, 100), (121, 110)])
+def test_mixing_drops_only_what_the_weights_require(spark, web, kept):
+    rows = [(key, "word", source) for key, source in enumerate(["books"] * 100 + ["web"] * web)]
+    docs = frame(rows, doc_id="bigint", text="string", source="string")
+    sources = [row.source for row in corpus_pipeline.mix(spark, docs, "").collect()]
+    assert (sources.count("books"), sources.count("web")) == (100, kept)
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, {})).collect() == []
