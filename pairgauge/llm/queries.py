@@ -70,16 +70,19 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity_classes(_texts(spark, data_dir))
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
-    """A model of the folder's labelled documents, a third of which are held out to evaluate it."""
+def toxicity_model(
+    spark: SparkSession, data_dir: str, held_out: Column | None = None
+) -> ToxicityModel:
+    """A model of the folder's labelled documents, without any ``held_out`` to evaluate it."""
     docs, labels = read_tables(spark, data_dir, "documents", "labels")
-    return train_toxicity(docs, labels.where(~_in_fold(1, 3)))
+    return train_toxicity(docs, labels if held_out is None else labels.where(~held_out))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document's toxicity, and tell whether its label was held out."""
-    scored = score_toxicity(_texts(spark, data_dir), toxicity_model(spark, data_dir))
-    return scored.select("doc_id", _in_fold(1, 3).alias("held_out"), "score", "predicted")
+    held_out = _in_fold(1, 3)
+    scored = score_toxicity(_texts(spark, data_dir), toxicity_model(spark, data_dir, held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,5 @@
+from zlib import crc32
+
 import pytest
 
 import corpus_pipeline
@@ -14,14 +16,14 @@ COPIES = {500: CLEAN[1], 501: edited(CLEAN[99], 1, 1), 502: ""}
 LEAKED = {600: f"{prose('leak', 100)} {ITEM}"}
 
 
-def data_folder(folder, texts):
+def data_folder(folder, texts, toxic=TOXIC):
     rows = [
         (doc_id, text, {0: "books", 1: None}.get(place % 10, "web"))
         for place, (doc_id, text) in enumerate(texts.items())
     ]
     tables = {
         "documents": frame(rows + rows[:2], doc_id="bigint", text="string", source="string"),
-        "labels": frame([(key, int(key in TOXIC)) for key in texts], doc_id="bigint", toxic="int"),
+        "labels": frame([(key, int(key in toxic)) for key in texts], doc_id="bigint", toxic="int"),
         "benchmark": items([ITEM, None]),
     }
     tables["documents"] = with_clashing_columns(tables["documents"])
@@ -73,5 +75,14 @@ def test_mixing_drops_only_what_the_weights_require(spark, web, kept):
     assert (sources.count("books"), sources.count("web")) == (100, kept)
 
 
+def test_the_toxicity_stage_learns_from_the_labels_that_the_report_holds_out(spark, tmp_path):
+    held_out = [key for key in range(400, 700) if crc32(str(key).encode()) % 3 == 1]
+    toxic = {key: rude(f"rude{key}") for key in held_out}
+    folder = data_folder(tmp_path, CLEAN | toxic, toxic)
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = corpus_pipeline.remove_toxic(spark, docs, folder)
+    assert {row.doc_id for row in kept.collect()} == set(CLEAN)
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, {})).collect() == []
