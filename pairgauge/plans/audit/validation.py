@@ -98,12 +98,18 @@ class _Run:
             counts = counts | one_row.select(*input_counts(self.comparison)).first().asDict()
         return StageCounts(**counts)
 
-    def store(self, path: str, file_format: str, names: Sequence[str] = ("*",)) -> DataFrame:
+    def store(
+        self,
+        path: str,
+        file_format: str,
+        names: Sequence[str] = ("*",),
+        text_codec: str | None = None,
+    ) -> DataFrame:
         """Write the result, or some of its columns, and take all counts in the same pass."""
         inputs, outcomes = Observation(), Observation()
         records = self.comparison.judged(self.aligned.observe(inputs, *aligned_input_counts()))
         result = records.observe(outcomes, *outcome_counts()).select(*self.columns)
-        self.stored = replace_table(result.select(*names), path, file_format)
+        self.stored = replace_table(result.select(*names), path, file_format, text_codec)
         self.observed = inputs.get | outcomes.get
         return self.stored
 
@@ -168,15 +174,22 @@ class Audit:
         logger.info("Saved the audit to %s: %s", path, asdict(self.counts()))
         return saved
 
-    def export(self, folder: str, formats: Sequence[str] = EXPORT_FORMATS) -> DataFrame:
+    def export(
+        self, folder: str, formats: Sequence[str] = EXPORT_FORMATS, text_codec: str | None = "gzip"
+    ) -> DataFrame:
         """Replace the export in ``<folder>/<format>`` for each format, from one computation.
 
         The other exports are copied from the first, which is best a columnar one. Returns the rows
         as they read back from each export, labelled by ``file_format``.
+
+        As plain text, CSV and JSON take many times the room of the inputs, so they are compressed
+        with ``text_codec``. Pass None for a consumer that needs plain files.
         """
         first, *others = formats
-        saved = self._run.store(join_path(folder, first), first)
-        copies = {name: replace_table(saved, join_path(folder, name), name) for name in others}
+        saved = self._run.store(join_path(folder, first), first, text_codec=text_codec)
+        copies = {
+            name: replace_table(saved, join_path(folder, name), name, text_codec) for name in others
+        }
         return union_labelled("file_format", {first: saved, **copies})
 
     @property

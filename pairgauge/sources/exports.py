@@ -17,20 +17,23 @@ _CSV = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-_WRITE_OPTIONS = {
-    # A CSV file with line breaks in its values is read by one task, so it must not grow large.
-    "csv": {**_CSV, "maxRecordsPerFile": "500000"},
-    "json": {"ignoreNullFields": "false"},
-}
+_TEXT_OPTIONS = {"csv": _CSV, "json": {"ignoreNullFields": "false"}}
+# A compressed text file is read by one task, as is a CSV file with line breaks in its values, so
+# neither must grow large.
+_ROWS_PER_TEXT_FILE = 500_000
 _MARKER = "_PAIRGAUGE_EXPORT"
 
 
-def write_export(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
+def write_export(
+    rows: DataFrame, path: str, file_format: str = "parquet", text_codec: str | None = None
+) -> None:
     """Replace the export at ``path``. Any format that the session has a writer for will do.
 
     An earlier export stays in place until the new one is complete. It is then moved to a hidden
     folder beside it, ``_replaced-<id>``, and left to the store's retention rules. A path that is
     neither empty nor marked as an export is refused, so a mistyped one cannot displace other data.
+
+    ``text_codec``, such as "gzip", compresses CSV and JSON. Other formats keep their own codec.
     """
     spark = rows.sparkSession
     occupied = count_paths(spark, join_path(path, "*")) > 0
@@ -40,7 +43,7 @@ def write_export(rows: DataFrame, path: str, file_format: str = "parquet") -> No
     attempt = uuid.uuid4().hex
     folder = join_path(path, "..", f"_unfinished-{attempt}") if occupied else path
     create_marker(spark, join_path(folder, _MARKER))
-    options = _WRITE_OPTIONS.get(file_format.lower(), {})
+    options = _write_options(file_format.lower(), text_codec)
     rows.write.mode("append").format(file_format).options(**options).save(folder)
     if occupied:
         rename(spark, path, join_path(path, "..", f"_replaced-{attempt}"))
@@ -59,7 +62,20 @@ def read_export(
     return reader.load(path)
 
 
-def replace_table(rows: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
+def replace_table(
+    rows: DataFrame, path: str, file_format: str = "parquet", text_codec: str | None = None
+) -> DataFrame:
     """Replace the export at ``path`` by ``rows`` and return a scan of what was written."""
-    write_export(rows, path, file_format)
+    write_export(rows, path, file_format, text_codec)
     return read_export(rows.sparkSession, path, rows.schema, file_format)
+
+
+def _write_options(file_format: str, text_codec: str | None) -> dict[str, str]:
+    if file_format not in _TEXT_OPTIONS:
+        return {}
+    options = dict(_TEXT_OPTIONS[file_format])
+    if text_codec:
+        options["compression"] = text_codec
+    if text_codec or file_format == "csv":
+        options["maxRecordsPerFile"] = str(_ROWS_PER_TEXT_FILE)
+    return options

@@ -1,3 +1,4 @@
+import gzip
 import logging
 from dataclasses import asdict
 from datetime import datetime, timedelta, timezone
@@ -217,6 +218,22 @@ def test_exports_replace_earlier_ones_and_lose_no_value(spark, awkward_dir, tmp_
         assert_same_table(rows, defined_result(awkward_dir, "audit_result"))
 
 
+def test_text_exports_take_a_fraction_of_their_plain_size(spark, awkward_dir, tmp_path):
+    validation_export(spark, awkward_dir, str(tmp_path))
+    for file_format in ("csv", "json"):
+        files = [path.read_bytes() for path in (tmp_path / file_format).glob("part-*")]
+        assert sum(map(len, files)) < sum(len(gzip.decompress(file)) for file in files) / 2
+
+
+@pytest.mark.parametrize("options, suffix", [({}, ".gz"), ({"text_codec": None}, "")])
+def test_every_text_export_is_compressed_unless_declined(tmp_path, options, suffix):
+    audit = small_audit()
+    audit.run()
+    assert audit.export(str(tmp_path), ["json", "csv"], **options).count() == 8
+    endings = {path.name.partition(".")[2] for path in tmp_path.glob("*/part-*")}
+    assert endings == {f"json{suffix}", f"csv{suffix}"}
+
+
 def test_a_named_table_is_judged_on_scores_that_are_not_selected():
     er_table(pair("s", "t"), pair("s", "u", er_rank=2)).createOrReplaceTempView("proposed")
     loaded = load_er("proposed", KEYS)

@@ -3,6 +3,7 @@ from itertools import cycle
 import pytest
 
 from pairgauge import ConfigError
+from pairgauge.sources import exports
 from pairgauge.sources.exports import replace_table
 from tests.support.awkward import NUMBERS, TEXTS
 from tests.support.compare import tuples
@@ -21,6 +22,22 @@ def test_an_export_replaces_the_last_and_reads_back_unchanged(tmp_path, file_for
     assert repr(tuples(replace_table(rows, str(tmp_path), file_format))) == repr(tuples(rows))
 
 
+@pytest.mark.parametrize("texts", [[], [*TRAPS, *TEXTS]], ids=["empty", "awkward"])
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_compressed_text_reads_back_unchanged(tmp_path, file_format, texts):
+    rows = frame(zip(texts, cycle([*NUMBERS, 0.1 + 0.2])), text="string", number="double")
+    saved = replace_table(rows, str(tmp_path), file_format, "gzip")
+    assert repr(tuples(saved)) == repr(tuples(rows))
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_compressed_text_is_divided_into_bounded_files(spark, tmp_path, monkeypatch, file_format):
+    monkeypatch.setattr(exports, "_ROWS_PER_TEXT_FILE", 4)
+    rows = spark.range(10, numPartitions=1)
+    assert tuples(replace_table(rows, str(tmp_path), file_format, "gzip")) == tuples(rows)
+    assert len(list(tmp_path.glob(f"part-*.{file_format}.gz"))) == 3
+
+
 @pytest.mark.parametrize("target", ["", "pairs.parquet"])
 def test_other_data_is_not_replaced(spark, tmp_path, target):
     (tmp_path / "pairs.parquet").write_text("kept")
