@@ -13,6 +13,7 @@ from pairgauge.functions.names import share_word
 from pairgauge.functions.values import all_of, is_keyed
 from pairgauge.operators.reshape import union_labelled
 from pairgauge.operators.sides import ER, TRUTH
+from pairgauge.operators.text_lines import TextLine
 from pairgauge.plans.pairs import pair_up, read_audit_inputs
 from pairgauge.schema import (
     CODE,
@@ -25,6 +26,7 @@ from pairgauge.schema import (
     PAIR_COLUMNS,
     REVIEW,
     SIDE_FLAG,
+    TEXT_VALUES,
     TRUTH_STATUS,
     VALIDATION_STATUS,
     VALUE_COLUMNS,
@@ -54,7 +56,15 @@ def reconcile(
     rule: MatchRule = STANDARD_RULE,
 ) -> DataFrame:
     """One audited row per keyed pair of either side, from its latest row on each."""
-    return describe_pairs(pair_up(er, truth, exceptions, rule, how="full"))
+    same_type = dict(set(er.dtypes) & set(truth.dtypes))
+    compared_only = [name for name in TEXT_VALUES if name in same_type and name != ENTITY]
+    ours, theirs = TextLine(er, compared_only, ER), TextLine(truth, compared_only, TRUTH)
+    paired = pair_up(ours.fold(er), theirs.fold(truth), exceptions, rule, how="full")
+    # Only lines that differ are split again. Equal ones become nulls, which agree just the same.
+    two_sided = F.col(ER_STATUS).isNotNull() & F.col(TRUTH_STATUS).isNotNull()
+    differ = two_sided & ~F.col(ours.name).eqNullSafe(F.col(theirs.name))
+    lines = {name: F.when(differ, F.col(name)) for name in (ours.name, theirs.name)}
+    return describe_pairs(theirs.unfold(ours.unfold(paired.withColumns(lines))))
 
 
 def describe_pairs(paired: DataFrame, *kept: str | Column) -> DataFrame:

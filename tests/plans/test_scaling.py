@@ -9,13 +9,14 @@ from pairgauge import RecordComparison, pair_up
 from pairgauge.catalog import QUERIES
 from pairgauge.operators.skew import CROWD_SETTING
 from pairgauge.plans.accuracy.rules import compare_rule_sets
+from pairgauge.plans.audit.reconcile import describe_pairs, reconcile
 from pairgauge.plans.audit.validation import audit_folder
 from pairgauge.plans.pairs import read_audit_inputs
 from pairgauge.schema import REVIEW, ROW_ID, SOURCE_KEY, TARGET_KEY, TRUTH_TABLE
 from pairgauge.sources.tables import read_table
 from tests.support.compare import assert_same_table, defined_result
 from tests.support.failures import losing_shuffles
-from tests.support.plans import final_plan, largest_task_share
+from tests.support.plans import final_plan, largest_task_share, shuffled_bytes
 from tests.support.rows import ACCEPTED
 
 
@@ -35,6 +36,13 @@ def test_the_pair_audit_shuffles_each_table_once(spark, small_dir):
     assert plan.count("FileScan") == plan.count("Exchange") == 3
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_pair_audit_shuffles_less_than_a_join_of_whole_rows(spark, sample_dir):
+    inputs = read_audit_inputs(spark, sample_dir)
+    whole_rows = describe_pairs(pair_up(*inputs, how="full"))
+    assert shuffled_bytes(reconcile(*inputs)) < 0.85 * shuffled_bytes(whole_rows)
+
+
 def test_saving_an_audit_leaves_no_job_for_its_counts(spark, awkward_dir, tmp_path):
     audit = audit_folder(spark, awkward_dir)
     audit.save(str(tmp_path))

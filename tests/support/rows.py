@@ -14,6 +14,7 @@ START = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
 ARROW_TYPES = {
     "string": pa.string(),
+    "binary": pa.binary(),
     "double": pa.float64(),
     "int": pa.int32(),
     "bigint": pa.int64(),
