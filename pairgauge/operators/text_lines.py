mismatch_summary: send narrower rows through the record audit's shuffle

Symptom: mismatch_summary shuffled 262 MB for 58 MB of input, nearly all of it in aligning the two sides.
Evidence: Each side is shuffled once (143 and 118 MB), but every row carried a 32-digit fingerprint and a composite key that follow from its values, and 17 short texts with an offset and padding each.
Fix: An Audit shuffles only the values, with the texts as one line until after the join, and makes the key and the fingerprint behind the shuffle. Crowded keys keep their own plan, jobs that read only fingerprints still move no values, and nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 465 -> 460 s, shuffle 2.65 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 311 -> 244 MB; at 6 GB of input CPU 1724 -> 1724 s, shuffle 15.93 -> 9.76 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 7.64 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 420 -> 176 MB; with hot keys, at 1 GB of input CPU 477 -> 558 s, shuffle 2.59 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 317 -> 244 MB.

@@ -4,12 +4,11 @@ Spark gives every text in a row eight bytes for its place and length, and pads i
 eight. For names, states and postal codes that takes more room than the text itself.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pairgauge.functions.values import column
 from pairgauge.operators.sides import Side
 
 _TAB = "\t"
@@ -31,26 +30,31 @@ class TextLine:
         self.name, self._apart = side.name("_line"), side.name("_apart")
 
     def fold(self, rows: DataFrame) -> DataFrame:
-        """Replace the columns, which have their plain names, by the line."""
+        """Replace the columns, under their plain names or the side's, by the line."""
         if not self._texts:
             return rows
-        texts = list(map(column, self._texts))
+        texts = list(map(self._side, self._texts))
         line, content = F.array_join(F.array(*texts), _TAB, _NULL), F.concat_ws(" ", *texts)
         fits = F.is_valid_utf8(content) & ~content.contains(_TAB) & ~content.contains(_NULL)
         return (
-            rows.withColumn(self.name, F.when(fits, line))
+            self._side.tag(rows, self._texts)
+            .withColumn(self.name, F.when(fits, line))
             .withColumn(self._apart, F.when(F.isnull(self.name), F.array(*texts)))
-            .drop(*self._texts)
+            .drop(*map(self._side.name, self._texts))
         )
 
     def unfold(self, rows: DataFrame) -> DataFrame:
         """Replace the line by the columns, under the side's names; null for an absent side."""
+        return self._with_texts(rows).drop(self.name, self._apart)
+
+    def derive(self, rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Apply a step that reads the unfolded columns, and leave the rows folded."""
+        return step(self._with_texts(rows)).drop(*map(self._side.name, self._texts))
+
+    def _with_texts(self, rows: DataFrame) -> DataFrame:
         if not self._texts:
             return rows
         parts = F.transform(F.split(self.name, _TAB), lambda part: F.when(part != _NULL, part))
         texts = {self._side.name(name): F.col("_texts")[at] for at, name in enumerate(self._texts)}
-        return (
-            rows.withColumn("_texts", F.coalesce(parts, self._apart))
-            .withColumns(texts)
-            .drop("_texts", self.name, self._apart)
-        )
+        split = rows.withColumn("_texts", F.coalesce(parts, self._apart))
+        return split.withColumns(texts).drop("_texts")

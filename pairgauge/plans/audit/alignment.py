@@ -26,6 +26,7 @@ from pairgauge.operators.ranking import latest_rows
 from pairgauge.operators.reshape import union_all
 from pairgauge.operators.sides import PLAIN, TRUTH, Side
 from pairgauge.operators.skew import Crowds, find_crowds
+from pairgauge.operators.text_lines import TextLine
 from pairgauge.plans.audit.statuses import classify_pairs, load_er, load_truth
 from pairgauge.plans.pairs import LISTED, apply_exceptions, listed_pairs
 from pairgauge.schema import (
@@ -89,12 +90,12 @@ class _Sides:
     def align_by_key(self) -> DataFrame:
         """Shuffle each side once, by composite key. All windows and the join share one sort."""
         er = self._identified(load_er(self.er, self.config.selected_columns, self.config.rule))
-        pairs = latest_rows(er.repartition(KEY_TEXT), [KEY_TEXT, *KEYS], [ROW_ID])
+        pairs = latest_rows(self._by_key(er, PLAIN), [KEY_TEXT, *KEYS], [ROW_ID])
         # Several pairs can share a composite key. Among them, the source key tells which is meant.
         own_status = F.when(_is_keyed(PLAIN), F.try_element_at("statuses", F.col(SOURCE_KEY)))
         # Every row of a key meets the other side's first row exactly once.
         truth = self._settled_truth().withColumn(OPENS_PAIR, _is_first_of_key(_TRUTH_KEYS))
-        return (
+        aligned = (
             pairs.withColumn(OPENS_TRUTH_ROW, _is_first_of_key(KEYS))
             .join(truth.hint("merge"), KEY_TEXT, "full")
             .fillna(True, [OPENS_PAIR, OPENS_TRUTH_ROW])
@@ -103,6 +104,12 @@ class _Sides:
             .drop("statuses", "own_status")
             .fillna(1, [COPIES])
         )
+        if not self.merge_copies:
+            return aligned
+        unfolded = self._line(TRUTH).unfold(self._line(PLAIN).unfold(aligned))
+        theirs = map(TRUTH.name, self.config.selected_columns)
+        in_order = [KEY_TEXT, *er.columns, OPENS_TRUTH_ROW, *theirs, *unfolded.columns]
+        return unfolded.select(*map(column, dict.fromkeys(in_order)))
 
     def align_spread_out(self, crowds: Crowds) -> DataFrame:
         """Take the matcher's pairs to the truth's rows, by broadcast if they are few enough."""
@@ -135,15 +142,32 @@ class _Sides:
         latest = F.max_by(TRUTH_STATUS, TRUTH(ROW_ID)).over(in_pair)
         entry = F.when(_is_keyed(TRUTH), F.struct(TRUTH(SOURCE_KEY), "latest"))
         return (
-            self._counted(rows.repartition(KEY_TEXT))
+            self._counted(self._by_key(rows, TRUTH))
             .withColumns({LISTED: is_listed, "latest": latest})
-            .where(TRUTH(FINGERPRINT).isNotNull())
+            .where(F.col(TRUTH_STATUS).isNotNull())
             .withColumn(TRUTH_STATUS, opposite_if(F.col(LISTED), F.col(TRUTH_STATUS)))
             .withColumn("latest", opposite_if(F.col(LISTED), F.col("latest")))
             .withColumn("statuses", F.map_from_entries(F.collect_set(entry).over(in_key)))
             .drop(LISTED, "latest")
         )
 
+    def _by_key(self, rows: DataFrame, side: Side) -> DataFrame:
+        """Identified rows partitioned by composite key; with ``merge_copies``, folded as well.
+
+        Merging copies reads whole rows, so these travel without the key and the fingerprint that
+        can be made from them. Other jobs may read only those two, and then no value has to travel.
+        """
+        if not self.merge_copies:
+            return rows.repartition(KEY_TEXT)
+        line = self._line(side)
+        bare = line.fold(rows.drop(KEY_TEXT, side.name(FINGERPRINT)))
+        moved = bare.repartition(key_text(self.config, side))
+        return line.derive(moved, lambda unfolded: self._identified(unfolded, side))
+
+    def _line(self, side: Side) -> TextLine:
+        values = [name for name in self.config.selected_columns if name not in KEYS]
+        return TextLine(self.truth if side == TRUTH else self.er, values, side)
+
     def _counted(self, truth: DataFrame) -> DataFrame:
         """Truth rows with their ``copies``. A row that stands for several has their highest id."""
         if not self.merge_copies:

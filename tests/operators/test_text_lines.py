@@ -2,13 +2,14 @@ from itertools import product
 
 from pyspark.sql import functions as F
 
-from pairgauge import pair_up
+from pairgauge import RecordComparison, pair_up
 from pairgauge.operators.sides import TRUTH
+from pairgauge.operators.skew import CROWD_SETTING
 from pairgauge.operators.text_lines import TextLine
 from pairgauge.plans.audit.reconcile import describe_pairs, reconcile
 from pairgauge.schema import ER_TYPES, TRUTH_TYPES
 from tests.support.compare import assert_same_table
-from tests.support.rows import frame, pair
+from tests.support.rows import exception_table, frame, pair
 
 # Made up for the test: the line's own marks, parts of them, and deliberately corrupted UTF-8.
 ODD_TEXTS = [None, b"", b"a", b"\t", b"a\t", b"\\N", b"\\", b"N", b"\0\n", b"\xc3", b"\xa9"]
@@ -49,3 +50,20 @@ def test_columns_of_other_types_stay_as_they_are():
 def test_the_pair_audit_compares_odd_texts_as_whole_rows_would():
     sides = odd_sides()
     assert_same_table(reconcile(*sides), describe_pairs(pair_up(*sides, how="full")))
+
+
+def test_the_record_audit_treats_odd_rows_as_its_plan_for_crowded_keys_does(configure):
+    er, truth = odd_sides()
+    zeros = [pair("2", "t", row_id=-1, er_score=0.0), pair("2", "t", row_id=-2, er_score=-0.0)]
+    truth = truth.union(frame(zeros, **TRUTH_TYPES))
+    exceptions = exception_table(("3", "t"), ("3", "t"), ("unknown", "t"), (None, "t"))
+
+    def records():
+        rows = RecordComparison(er, truth, exceptions).records(merge_copies=True)
+        odd = [*ODD_COLUMNS, *map(TRUTH.name, ODD_COLUMNS)]
+        readable = rows.withColumns({name: F.hex(name) for name in odd})
+        return readable.drop("opens_pair", "opens_truth_row")
+
+    ordinary = records()
+    configure({CROWD_SETTING: 1})
+    assert_same_table(ordinary, records())

@@ -30,6 +30,19 @@ def test_the_record_audit_reads_and_sorts_each_side_once_and_joins_once(spark, s
     assert "Python" not in plan
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_the_mismatch_summary_shuffles_less_than_whole_fingerprinted_rows(spark, sample_dir):
+    whole_rows = RecordComparison(*read_audit_inputs(spark, sample_dir)).records()
+    summary = QUERIES["mismatch_summary"](spark, sample_dir)
+    assert shuffled_bytes(summary) < 0.75 * shuffled_bytes(whole_rows)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_comparing_only_fingerprints_shuffles_no_values(spark, sample_dir):
+    records = RecordComparison(*read_audit_inputs(spark, sample_dir)).records()
+    assert shuffled_bytes(records.select("validation_status")) < 0.5 * shuffled_bytes(records)
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_the_pair_audit_shuffles_each_table_once(spark, small_dir):
     plan = final_plan(QUERIES["reconcile_pairs"](spark, small_dir))
