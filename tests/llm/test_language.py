@@ -1,10 +1,12 @@
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from pairgauge.llm.language import identify_language, learn_profiles
+from pairgauge.llm.language import _count_grams, _identify, identify_language, learn_profiles
 from pairgauge.llm.queries import document_languages
 from pairgauge.sources.tables import read_table
 from tests.llm.corpus import documents, in_order
@@ -43,6 +45,50 @@ def test_scores_are_out_of_place_distances():
     ]
 
 
+def test_odd_texts_are_judged_alone_wherever_they_stand():
+    # Made up for the test: control characters, wide separators, single letters and no letters.
+    odd = [None, "a", "a", "", "the\0\0\0cat\x7f", "42", "«Küche»\u00a0—\u2003😀 и", "z z", " ", "字"]
+    texts = [*odd, LESSONS["de"] * 500, *odd, *LESSONS.values()] * 2
+    taught = {lang: profile(text, 120) for lang, text in LESSONS.items()}
+
+    def verdict(text):
+        if not any(map(str.isalpha, text or "")):
+            return "und", 0.0, 0.0
+        scores = {lang: closeness(profile(text, 120), own, 120) for lang, own in taught.items()}
+        second, best = sorted(scores.values())[-2:]
+        return max(scores, key=scores.get), best, best - second
+
+    profiles = learn_profiles(lessons(LESSONS.items()), size=120)
+    found = identify_language(documents(texts).coalesce(1), profiles)
+    assert in_order(found, "lang_pred", "score", "margin") == list(map(verdict, texts))
+
+
+def test_repeated_lessons_count_each_time_and_no_n_gram_spans_two():
+    rows = [("x", "ab"), ("y", "b"), ("z", "12"), ("x", "ab"), ("x", ""), ("y", "é")]
+    expected = Counter()
+    for lang, text in rows:
+        data = f" {text} ".encode() if text.isalpha() else b""
+        grams = (data[at : at + n] for n in range(1, 5) for at in range(len(data) - n + 1))
+        expected.update((lang, int.from_bytes(gram, "big")) for gram in grams)
+
+    languages, texts = map(pa.array, zip(*rows))
+    counted = pa.table(_count_grams(texts, languages)).to_pylist()
+    assert {(row["lang"], row["gram"]): row["uses"] for row in counted} == expected
+
+
+def test_n_grams_of_all_lengths_are_never_held_at_once():
+    profiles = learn_profiles(lessons(LESSONS.items()))
+    texts, languages = pa.array([LESSONS["en"] * 10_000]), pa.array(["en"])
+    tracemalloc.start()
+    try:
+        _count_grams(texts, languages)
+        _identify(profiles, texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 25 * texts.nbytes
+
+
 def test_texts_without_letters_are_undetermined_and_teach_nothing():
     profiles = learn_profiles(lessons([*LESSONS.items(), (None, "abc"), ("x", None), ("y", "12")]))
     assert profiles.languages == ("de", "en", "ru")
