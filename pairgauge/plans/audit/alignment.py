mismatch_summary: merge equal truth rows in the join's sort

Symptom: With narrower rows Spark fits more of them into a task when it merges shuffle partitions, which can raise the memory of a record audit's task.
Evidence: Behind the shuffle the truth's rows were held three times, by two hash aggregates and a sort. The largest task held 105 MB on 58 MB of input.
Fix: Count and merge copies with a window over the sort that the join needs anyway. Crowded keys are still grouped before their shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 465 -> 460 s, shuffle 2.65 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 311 -> 244 MB; at 6 GB of input CPU 1724 -> 1724 s, shuffle 15.93 -> 9.76 GB, spill 0.00 -> 0.00 GB, read 7.64 -> 7.64 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 420 -> 176 MB; with hot keys, at 1 GB of input CPU 477 -> 558 s, shuffle 2.59 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 317 -> 244 MB.

@@ -142,7 +142,7 @@ class _Sides:
         latest = F.max_by(TRUTH_STATUS, TRUTH(ROW_ID)).over(in_pair)
         entry = F.when(_is_keyed(TRUTH), F.struct(TRUTH(SOURCE_KEY), "latest"))
         return (
-            self._counted(self._by_key(rows, TRUTH))
+            self._counted(self._by_key(rows, TRUTH), partitioned=True)
             .withColumns({LISTED: is_listed, "latest": latest})
             .where(F.col(TRUTH_STATUS).isNotNull())
             .withColumn(TRUTH_STATUS, opposite_if(F.col(LISTED), F.col(TRUTH_STATUS)))
@@ -168,13 +168,27 @@ class _Sides:
         values = [name for name in self.config.selected_columns if name not in KEYS]
         return TextLine(self.truth if side == TRUTH else self.er, values, side)
 
-    def _counted(self, truth: DataFrame) -> DataFrame:
-        """Truth rows with their ``copies``. A row that stands for several has their highest id."""
+    def _counted(self, truth: DataFrame, partitioned: bool = False) -> DataFrame:
+        """Truth rows with their ``copies``. A row that stands for several has their highest id.
+
+        Rows that are ``partitioned`` by composite key are merged in the sort that the join needs
+        anyway. Grouping them would hold each row twice more.
+        """
         if not self.merge_copies:
             return truth.withColumn(COPIES, F.lit(1))
         row_id = TRUTH.name(ROW_ID)
-        content = (column(name) for name in truth.columns if name != row_id)
-        return truth.groupBy(*content).agg(F.max(row_id).alias(row_id), F.count("*").alias(COPIES))
+        names = [name for name in truth.columns if name != row_id]
+        content, copies = list(map(column, names)), F.count("*")
+        if not partitioned:
+            return truth.groupBy(*content).agg(F.max(row_id).alias(row_id), copies.alias(COPIES))
+        keys_first = map(column, dict.fromkeys([KEY_TEXT, *_TRUTH_KEYS, *names]))
+        equal = Window.partitionBy(*keys_first).orderBy(F.desc(row_id))
+        all_equal = equal.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return (
+            truth.withColumns({"_age": F.row_number().over(equal), COPIES: copies.over(all_equal)})
+            .where(F.col("_age") == 1)
+            .select(*content, row_id, COPIES)
+        )
 
     def _truth_rows(self) -> DataFrame:
         """Every truth row, with the status that the rule gives it before any exception."""

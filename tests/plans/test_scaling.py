@@ -56,6 +56,11 @@ def test_the_pair_audit_shuffles_less_than_a_join_of_whole_rows(spark, sample_di
     assert shuffled_bytes(reconcile(*inputs)) < 0.85 * shuffled_bytes(whole_rows)
 
 
+def test_merging_copies_holds_no_truth_rows_beside_the_sort(spark, small_dir):
+    steps = final_plan(audit_folder(spark, small_dir).result).splitlines()
+    assert not [step for step in steps if "Aggregate" in step and "er_score_truth" in step]
+
+
 def test_saving_an_audit_leaves_no_job_for_its_counts(spark, awkward_dir, tmp_path):
     audit = audit_folder(spark, awkward_dir)
     audit.save(str(tmp_path))
